@@ -35,6 +35,7 @@ SEED = "_seed"
 STEP = "_step"
 STATE = "_state"
 PREV = "_prev"
+WON = "_won"
 ACTION = "_action"
 IS_UPDATE = "_is_update"
 BATCH_TS = "_batch_ts"
@@ -68,7 +69,9 @@ class Upsert:
     """Lazy results of applying batches to a clean table.
 
     ``states``: one row per (key, applied batch that mentions it) holding the
-    clean row after that batch, plus ``_step`` (the batch) and change flags.
+    clean row after that batch (``_state``), the row before it (``_prev``),
+    the batch's winning row as cast (``_won``), ``_step`` (the batch) and
+    change flags.
     ``clean``: the clean table after the last batch.
     ``changes``: the change feed, one row per image.
     """
@@ -130,11 +133,12 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         audit[BATCH] = F.col("_first_copy_ts")
     state_struct = F.struct(*[state[c].alias(c) for c in entity.business_columns],
                             *[audit[a].alias(a) for a in AUDIT_COLUMNS])
+    won = F.struct(*[F.col(c) for c in entity.business_columns])
     p2 = p1.select(*keys, SEED, STEP, "_seed_sk", (F.col("_first_row") & ~F.col(SEED)).alias("_new_key"),
-                   state_struct.alias(STATE))
+                   state_struct.alias(STATE), won.alias(WON))
 
     # Pass 3: the row before it, and whether this is the key's last batch.
-    stepped = p2.select(*keys, SEED, STEP, "_seed_sk", "_new_key", STATE,
+    stepped = p2.select(*keys, SEED, STEP, "_seed_sk", "_new_key", STATE, WON,
                         F.lag(F.col(STATE)).over(w).alias(PREV),
                         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
 
@@ -142,7 +146,7 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
     numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
     states = (stepped.join(numbered, keys, "left")
                      .select(F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
-                             SEED, STEP, "_last", STATE, PREV)
+                             SEED, STEP, "_last", STATE, PREV, WON)
                      .withColumn("_changed", F.col(PREV).isNull() | _differs(F.col(STATE), F.col(PREV))))
 
     last = states.filter(F.col("_last")).select(sk, *[F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
