@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
 from dimflow.operators.conform import applied_rows, batch_status, conform
+from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import Upsert, apply_batches, winning_rows
 from dimflow.session import configure, read_table
@@ -62,17 +63,27 @@ class EntityLoad:
     def upsert(self) -> Upsert:
         return apply_batches(self.entity, self.winners)
 
+    @property
+    def tags(self) -> dict[str, str]:
+        """Column tags of the clean and dimension layers."""
+        return {f.name: f.tag for f in self.entity.fields if f.tag}
+
+    @property
+    def tagged_stage(self) -> DataFrame:
+        return tag(self.stage, {f.stage: f.tag for f in self.entity.fields if f.tag and f.stage})
+
     @property
     def clean(self) -> DataFrame:
-        return self.upsert.clean.select(*self.entity.clean_columns)
+        return tag(self.upsert.clean.select(*self.entity.clean_columns), self.tags)
 
     @property
     def changes(self) -> DataFrame:
-        return self.upsert.changes.select(*self.entity.clean_columns, *CHANGE_COLUMNS)
+        return tag(self.upsert.changes.select(*self.entity.clean_columns, *CHANGE_COLUMNS), self.tags)
 
     @property
     def dimension(self) -> DataFrame:
-        return dimension_from_changes(self.entity, self.upsert.changes).select(*dimension_columns(self.entity))
+        dim = dimension_from_changes(self.entity, self.upsert.changes).select(*dimension_columns(self.entity))
+        return tag(dim, self.tags)
 
 
 def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:

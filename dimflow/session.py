@@ -36,22 +36,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's own state, under the cluster's shared
-    ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The setting is read from the session; when it is unset (a local test
-    session) a folder under the system temporary directory is chosen and
-    set, so that later ``checkpoint()`` calls use it too.
+    The setting is read from the session. Only when it is unset, as in a
+    local test session, a folder under the system temporary directory is
+    chosen, so that ``checkpoint()`` works there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         import tempfile
-        root = tempfile.mkdtemp(prefix="dimflow-")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimflow-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    root = root.rstrip("/")
+    return root.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's own state, under the shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
