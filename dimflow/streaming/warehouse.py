@@ -39,43 +39,39 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: dict[str, list[tuple]] = {}
 
     # Progress.
-    def _markers(self, entity: str) -> DataFrame | None:
-        try:
-            return (self.spark.read.option("recursiveFileLookup", "true")
-                        .schema("layer string, epoch int, b timestamp_ntz")
-                        .parquet(f"{self.root}/progress/{entity}"))
-        except AnalysisException:
-            return None
+    def _markers(self, entity: str) -> list[tuple]:
+        """All commit markers of ``entity`` as (layer, epoch, batch), read once
+        per change (one small job; there is one marker per committed write)."""
+        if entity not in self._cache:
+            try:
+                df = (self.spark.read.option("recursiveFileLookup", "true")
+                          .schema("layer string, epoch int, b timestamp_ntz")
+                          .parquet(f"{self.root}/progress/{entity}"))
+                self._cache[entity] = [(r[0], r[1], r[2]) for r in df.collect()]
+            except AnalysisException:
+                self._cache[entity] = []
+        return self._cache[entity]
 
     def _commit(self, entity: str, layer: str, epoch: int, b) -> None:
         name = f"{layer}-{epoch}-{token(b) if b is not None else 'start'}"
         row = self.spark.createDataFrame([(layer, epoch, b)], "layer string, epoch int, b timestamp_ntz")
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/{entity}/{name}")
+        self._cache.pop(entity, None)
 
     def epoch(self, entity: str) -> int:
-        m = self._markers(entity)
-        if m is None:
-            return 0
-        v = m.agg(F.max("epoch")).collect()[0][0]
-        return int(v) if v is not None else 0
-
-    def position(self, entity: str, layer: str):
-        """Last committed batch of ``layer`` in the current epoch (None: empty)."""
-        m = self._markers(entity)
-        if m is None:
-            return None
-        e = self.epoch(entity)
-        return m.filter((F.col("layer") == layer) & (F.col("epoch") == e)).agg(F.max("b")).collect()[0][0]
+        return max((e for _, e, _ in self._markers(entity)), default=0)
 
     def committed(self, entity: str, layer: str) -> list:
-        m = self._markers(entity)
-        if m is None:
-            return []
         e = self.epoch(entity)
-        rows = m.filter((F.col("layer") == layer) & (F.col("epoch") == e) & F.col("b").isNotNull()).select("b")
-        return sorted(r[0] for r in rows.distinct().collect())
+        return sorted({b for lay, ep, b in self._markers(entity) if lay == layer and ep == e and b is not None})
+
+    def position(self, entity: str, layer: str):
+        """Last committed batch of ``layer`` in the current epoch (None: empty)."""
+        done = self.committed(entity, layer)
+        return done[-1] if done else None
 
     def reset(self, entity: str) -> None:
         """Empty every layer of ``entity`` for readers by starting a new epoch."""
