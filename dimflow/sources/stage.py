@@ -148,8 +148,14 @@ def daily_load_summary(spark, tables_dir):
     return _union(out)
 
 
-def approx_distinct_keys_per_batch(spark, tables_dir, rsd: float = 0.01):
-    """Estimated distinct business-key texts per entity and batch (HyperLogLog++)."""
+def approx_distinct_keys_per_batch(spark, tables_dir, rsd: float = 0.003):
+    """Estimated distinct business-key texts per entity and batch (HyperLogLog++).
+
+    ``rsd`` 0.003 gives 2^18 registers per batch (about 200 KB of aggregation
+    buffer): a 5% error is over ten standard deviations at any count, and
+    small counts are effectively exact. The sketch merges map-side, so a
+    batch of any size costs one pass and a tiny shuffle.
+    """
     configure(spark)
     out = []
     for e in ENTITIES.values():
