@@ -17,6 +17,38 @@ from dimflow.functions import geo
 from dimflow.session import configure, read_table
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+# Reference SQL (DuckDB dialect) for the lookups, over the stage tables as views.
+STATE_CODE_SQL = (
+    "SELECT state, CASE state "
+    + " ".join(f"WHEN {_sql_text(k)} THEN {_sql_text(v)}" for k, v in geo.STATE_CODES.items())
+    + " END AS state_code FROM (SELECT DISTINCT state FROM stage_location WHERE state IS NOT NULL)"
+)
+UNION_TERRITORY_SQL = (
+    "SELECT state, coalesce(state IN (" + ", ".join(_sql_text(s) for s in geo.UNION_TERRITORIES)
+    + "), false) AS is_union_territory FROM (SELECT DISTINCT state FROM stage_location)"
+)
+CAPITAL_FLAG_SQL = (
+    "SELECT state, city, coalesce((state, city) IN ("
+    + ", ".join(f"({_sql_text(a)}, {_sql_text(b)})" for a, b in geo.CAPITAL_CITIES)
+    + "), false) AS capital_city_flag FROM (SELECT DISTINCT state, city FROM stage_location)"
+)
+CITY_TIER_SQL = (
+    "SELECT city, CASE WHEN city IN (" + ", ".join(_sql_text(c) for c in geo.TIER_1_CITIES) + ") THEN 'TIER-1' "
+    "WHEN city IN (" + ", ".join(_sql_text(c) for c in geo.TIER_2_CITIES) + ") THEN 'Tier-2' "
+    "ELSE 'Tier-3' END AS city_tier FROM (SELECT DISTINCT city FROM stage_location)"
+)
+AGENT_RATING_SQL = r"""
+SELECT raw_rating,
+       CASE WHEN regexp_matches(raw_rating, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN TRY_CAST(trim(raw_rating) AS DECIMAL(4,2)) END AS rating
+FROM (SELECT DISTINCT rating AS raw_rating FROM stage_agent WHERE rating IS NOT NULL)
+"""
+
+
 def _stage(spark, tables_dir, name) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, name)

@@ -25,6 +25,38 @@ HISTORY_SINCE = "2024-03-01 00:00:00"
 MAX_BROADCAST_FILE_LOADS = 1_000_000
 
 
+# Reference SQL (DuckDB dialect) for the stage-file reports, over the stage tables as views.
+FILES_BY_PREFIX_SQL = """
+SELECT * FROM stage_restaurant WHERE starts_with(_stg_file_name, 'delta/restaurant/day-0')
+"""
+SKIP_LOADED_FILES_SQL = """
+SELECT s.* FROM stage_restaurant s
+JOIN (SELECT _stg_file_name, _stg_file_md5, min(_copy_data_ts) AS first_ts
+      FROM stage_restaurant GROUP BY ALL) f
+  ON s._stg_file_name = f._stg_file_name AND s._stg_file_md5 = f._stg_file_md5 AND s._copy_data_ts = f.first_ts
+"""
+COPY_HISTORY_SQL = """
+SELECT _stg_file_name AS file_name, _copy_data_ts AS loaded_at, max(_stg_file_md5) AS file_md5,
+       max(_stg_file_load_ts) AS file_modified, count(*) AS row_count
+FROM stage_menu WHERE _copy_data_ts >= TIMESTAMP '2024-03-01 00:00:00'
+GROUP BY _stg_file_name, _copy_data_ts
+"""
+HEAVY_HITTER_AGENTS_SQL = """
+WITH c AS (SELECT deliveryagentid AS delivery_agent_id, count(*)::DOUBLE AS approx_rows
+           FROM stage_delivery WHERE deliveryagentid IS NOT NULL GROUP BY 1),
+     t AS (SELECT count(*)::DOUBLE AS total FROM stage_delivery)
+SELECT delivery_agent_id, approx_rows, approx_rows / total AS share FROM c, t WHERE approx_rows >= 0.01 * total
+"""
+LANDED_FILE_LISTING_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, _stg_file_name AS file_name, _stg_file_md5 AS file_md5,
+           arg_min(n, _copy_data_ts) AS lines, count(*) AS loads, min(_copy_data_ts) AS first_loaded,
+           max(_copy_data_ts) AS last_loaded, arg_min(modified, _copy_data_ts) AS file_modified
+    FROM (SELECT _stg_file_name, _stg_file_md5, _copy_data_ts, count(*) AS n, max(_stg_file_load_ts) AS modified
+          FROM stage_{entity} GROUP BY 1, 2, 3)
+    GROUP BY 1, 2, 3"""
+    for entity in ("location", "restaurant", "customer", "address", "menu", "agent", "delivery"))
+
+
 def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
