@@ -23,12 +23,13 @@ def assign_surrogate_keys(new_keys: DataFrame, keys: list[str], batch_col: str,
     from ``base`` upwards; returns ``keys`` plus ``name``."""
     bucketed = new_keys.select(*keys, batch_col,
                                F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket"))
-    counts = bucketed.groupBy(batch_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(batch_col, "_bucket").orderBy(*keys)
+    ranked = bucketed.withColumn("_rn", F.row_number().over(within))
+    # Counts come from the ranked rows, so both branches share one exchange.
+    counts = ranked.groupBy(batch_col, "_bucket").agg(F.max("_rn").alias("_n"))
     before = Window.orderBy(batch_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(batch_col, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(batch_col, "_bucket").orderBy(*keys)
-    ranked = bucketed.withColumn("_rn", F.row_number().over(within))
     return (ranked.join(F.broadcast(offsets), [batch_col, "_bucket"])
                   .select(*keys, (F.lit(base) + F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias(name)))
 

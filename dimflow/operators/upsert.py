@@ -142,7 +142,11 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
                         F.lag(F.col(STATE)).over(w).alias(PREV),
                         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
 
-    new_keys = stepped.filter(F.col("_new_key")).select(*keys, STEP)
+    if prior is None:
+        # Every key is new: its first batch is a cheap partial/final aggregate.
+        new_keys = winners.groupBy(*keys).agg(F.min(BATCH).alias(STEP))
+    else:
+        new_keys = stepped.filter(F.col("_new_key")).select(*keys, STEP)
     numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
     states = (stepped.join(numbered, keys, "left")
                      .select(F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
