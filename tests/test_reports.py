@@ -90,3 +90,32 @@ def test_asof_join_finds_at_most_one_version(spark, request, folder):
     assert out.count() == clean.count()
     keys = ["delivery_id", "order_id_fk", "delivery_agent_id_fk"]
     assert out.groupBy(*keys).count().filter(F.col("count") > 1).count() == 0
+
+
+def test_consumer_peek_and_consume(spark, small):
+    from dimflow.entities import RESTAURANT
+    from dimflow.operators.changes import ChangeConsumer
+    from dimflow.session import work_dir
+    feed = derived._load(spark, small, RESTAURANT).changes
+    consumer = ChangeConsumer(spark, work_dir(spark, "test-consumer"), "restaurant_changes")
+    consumer.seek("2024-03-15 00:00:00")
+    first = consumer.peek(feed).count()
+    assert first == consumer.peek(feed).count()
+    assert first == feed.filter(F.col("_batch_ts") > F.lit("2024-03-15 00:00:00").cast("timestamp_ntz")).count()
+    assert consumer.consume(feed).count() == first
+    assert consumer.peek(feed).count() == 0
+
+
+def test_duplicate_keys_match_pandas(spark, small):
+    from dimflow.entities import CUSTOMER
+    st = pq.read_table(f"{small}/stage_customer.parquet").to_pandas()
+    st = st[st["customerid"].notna()]
+    fields = CUSTOMER.stage_columns
+    exp = {}
+    for (b, k), g in st.groupby(["_copy_data_ts", "customerid"]):
+        if len(g) > 1:
+            exp[(b.to_pydatetime(), k)] = (len(g), len(g[fields].astype(object).where(g[fields].notna(), None)
+                                                       .apply(tuple, axis=1).unique()))
+    got = {(r["batch_ts"], r["key_value"]): (r["lines"], r["variants"])
+           for r in reports.duplicate_business_keys(spark, small).filter(F.col("entity") == "customer").collect()}
+    assert got == exp
