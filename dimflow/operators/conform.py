@@ -109,3 +109,16 @@ def applied_rows(typed: DataFrame, entity: Entity) -> DataFrame:
     if not rejected:
         return typed
     return typed.filter(~F.col(BATCH).isin(rejected))
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, object], types: dict[str, str] | None = None) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks, holding its default
+    value. Columns present keep their values, an explicit NULL included,
+    as an INSERT that lists them would."""
+    types = types or {}
+    out = df
+    for name, value in defaults.items():
+        if name not in df.columns:
+            lit = F.lit(value)
+            out = out.withColumn(name, lit.cast(types[name]) if name in types else lit)
+    return out

@@ -119,14 +119,26 @@ def generic_merge(spark, tables_dir):
     return merge(target, source, list(LOCATION.keys), matched, not_matched)
 
 
+def insert_select(target_path: str, rows) -> None:
+    """Append typed rows to a table folder with no key matching."""
+    rows.write.mode("append").parquet(target_path)
+
+
 def customer_bulk_insert(spark, tables_dir):
-    """The initial customer batch appended to an empty clean table as typed rows, without key matching."""
+    """The initial customer batch appended to an empty clean table as typed rows, without key matching.
+
+    Every staged line becomes a row, repeated lines and keys included; the
+    surrogate key only has to be unique.
+    """
     configure(spark)
     stage = read_table(spark, tables_dir, CUSTOMER.stage_table)
     first = stage.agg(F.min(BATCH)).collect()[0][0]
     typed = conform(stage.filter(F.col(BATCH) == F.lit(first)), CUSTOMER)
-    return typed.select((F.monotonically_increasing_id() + 1).alias(CUSTOMER.surrogate_key),
+    rows = typed.select((F.monotonically_increasing_id() + 1).alias(CUSTOMER.surrogate_key),
                         *CUSTOMER.business_columns, *AUDIT_COLUMNS)
+    target = f"{work_dir(spark, 'customer-bulk')}/customer"
+    insert_select(target, rows)
+    return spark.read.parquet(target)
 
 
 __all__ = ["customer_stream_load", "delivery_stream_upsert", "customer_load_restart", "restaurant_full_refresh",

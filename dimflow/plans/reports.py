@@ -20,6 +20,7 @@ from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, ST
 from dimflow.plans.loads import EntityLoad, _load
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
+MAX_BROADCAST_KEYS = 1_000_000
 ALL = [LOCATION, RESTAURANT, CUSTOMER, ADDRESS, MENU, AGENT, DELIVERY]
 WITH_DIMENSION = [e for e in ALL if e.dimension is not None]
 
@@ -242,7 +243,12 @@ def orphan_references(spark, tables_dir):
         c = clean[child].filter(F.col(fk).isNotNull()).select(
             key_column(child_keys).alias("child_key"), F.col(fk).cast("string").alias("_fk"))
         p = clean[parent].select(F.col(pk).cast("string").alias("_fk"))
-        out.append(c.join(p, "_fk", "left_anti")
+        # Distinct foreign keys first (a partial aggregate absorbs hot keys),
+        # then only the missing ones are matched back to child rows.
+        missing = c.select("_fk").distinct().join(p, "_fk", "left_anti")
+        n = missing.limit(MAX_BROADCAST_KEYS + 1).count()
+        side = F.broadcast(missing) if n <= MAX_BROADCAST_KEYS else missing
+        out.append(c.join(side, "_fk", "left_semi")
                     .select(F.lit(f"{child}.{fk}").alias("relation"), "child_key", F.col("_fk").alias("missing_key")))
     return _union(out)
 

@@ -39,17 +39,30 @@ CSV_OPTIONS = {
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str], prefix: str | None = None) -> DataFrame:
     """All-text rows of the CSV files under ``path`` (a file or a folder),
-    field ``n`` named after ``columns[n]``."""
+    field ``n`` named after ``columns[n]``.
+
+    ``prefix`` keeps only files whose path relative to ``path`` starts with
+    it, byte for byte: a folder when it ends in ``/``, one file when it is a
+    full name, otherwise every name beginning with it.
+    """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    if prefix is None:
+        return rows
+    return rows.filter(_relative(F.col("_metadata.file_path"), path, decode=True).startswith(prefix))
 
 
-def _relative(path_col, root: str):
+def _relative(path_col, root: str, decode: bool = False):
+    """Path below ``root``. ``decode`` undoes the percent-encoding of
+    ``_metadata.file_path`` (only ``%xx`` sequences; a ``+`` stays a plus)."""
     base = root.rstrip("/")
     base = re.sub(r"^file:(//)?", "", base)
-    return F.regexp_extract(path_col, re.escape(base) + r"/(.*)$", 1)
+    rel = F.regexp_extract(path_col, re.escape(base) + r"/(.*)$", 1)
+    if decode:
+        rel = F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
+    return rel
 
 
 def list_files(spark: SparkSession, root: str, checksum: bool = False) -> DataFrame:
@@ -68,23 +81,27 @@ def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts) -> Dat
     files = list_files(spark, root, checksum=True).select("_file_path", "file_name", "modified", "md5")
     n = files.limit(MAX_BROADCAST_FILES + 1).count()
     side = F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
-    tagged = rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
+    if "_file_path" in rows.columns:
+        tagged = rows
+    else:
+        tagged = rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
     joined = tagged.join(side, "_file_path")
-    return joined.select(*rows.columns,
+    return joined.select(*[c for c in rows.columns if c != "_file_path"],
                          F.col("file_name").alias("_stg_file_name"),
                          F.col("modified").alias("_stg_file_load_ts"),
                          F.col("md5").alias("_stg_file_md5"),
                          F.lit(batch_ts).cast("timestamp_ntz").alias("_copy_data_ts"))
 
 
-def load_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts) -> DataFrame:
+def load_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts,
+               prefix: str | None = None) -> DataFrame:
     """Load every CSV file under ``root`` into the stage table folder
     ``stage_path`` as one append job, and return the rows written.
 
     The rows are written by a single job: if any line is malformed the job
     fails and the stage table gains no rows at all.
     """
-    rows = with_audit(spark, read_csv(spark, root, columns), root, batch_ts)
+    rows = with_audit(spark, read_csv(spark, root, columns, prefix), root, batch_ts)
     rows.write.mode("append").parquet(stage_path)
     return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))
 
@@ -97,13 +114,14 @@ def load_new_files(spark: SparkSession, root: str, columns: list[str], stage_pat
     if loaded is not None:
         done = loaded.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_file_md5").alias("md5")).distinct()
         files = files.join(done, ["file_name", "md5"], "left_anti")
-    new = [r["_file_path"] for r in files.select("_file_path").limit(MAX_BROADCAST_FILES + 1).collect()]
-    if not new:
+    new = files.select("_file_path")
+    n = new.limit(MAX_BROADCAST_FILES + 1).count()
+    if n == 0:
         return None
-    if len(new) > MAX_BROADCAST_FILES:
-        raise ValueError("too many new files for one load run; load them in several runs")
+    side = F.broadcast(new) if n <= MAX_BROADCAST_FILES else new
     rows = read_csv(spark, root, columns)
-    rows = rows.filter(F.col("_metadata.file_path").isin(new))
+    rows = (rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
+                .join(side, "_file_path", "left_semi"))
     out = with_audit(spark, rows, root, batch_ts)
     out.write.mode("append").parquet(stage_path)
     return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))

@@ -94,9 +94,15 @@ def skip_loaded(stage: DataFrame) -> DataFrame:
     return stage.join(side, [*FILE, BATCH], "left_semi").select(*stage.columns)
 
 
-def load_history(stage: DataFrame, since: str) -> DataFrame:
-    """One row per file copied at or after ``since``."""
-    recent = stage.filter(F.col(BATCH) >= F.lit(since).cast("timestamp_ntz"))
+def load_history(stage: DataFrame, since: str | None = None, hours: int | None = None, now=None) -> DataFrame:
+    """One row per file copied at or after ``since``, or within the last
+    ``hours`` before ``now`` (the time of the run when not given)."""
+    if since is not None:
+        start = F.lit(since).cast("timestamp_ntz")
+    else:
+        clock = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+        start = F.timestamp_add("HOUR", F.lit(-(hours or 1)), clock)
+    recent = stage.filter(F.col(BATCH) >= start)
     return (recent.groupBy("_stg_file_name", BATCH)
                   .agg(F.max("_stg_file_md5").alias("file_md5"), F.max("_stg_file_load_ts").alias("file_modified"),
                        F.count(F.lit(1)).alias("row_count"))

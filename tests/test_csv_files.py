@@ -71,3 +71,18 @@ def test_second_load_of_same_files_adds_nothing(spark):
     more = load_new_files(spark, root, COLS, stage, datetime(2024, 1, 3), spark.read.parquet(stage))
     assert [r["id"] for r in more.collect()] == ["2"]
     assert read_csv(spark, root, COLS).count() == 2
+
+
+def test_prefix_selects_folder_file_or_name_start(spark):
+    root = work_dir(spark, "test-landing").replace("file:", "", 1)
+    _write(root, "delta/x/day-01 a+b.csv", HEADER + "1,a,b\n")
+    _write(root, "delta/x/day-02.csv", HEADER + "2,a,b\n")
+    _write(root, "delta/y/day-01.csv", HEADER + "3,a,b\n")
+
+    def ids(prefix):
+        return sorted(r["id"] for r in read_csv(spark, root, COLS, prefix).collect())
+
+    assert ids("delta/x/") == ["1", "2"]
+    assert ids("delta/x/day-01 a+b.csv") == ["1"]
+    assert ids("delta/") == ["1", "2", "3"]
+    assert ids("Delta/") == []
