@@ -47,6 +47,50 @@ SELECT raw_rating,
             THEN TRY_CAST(trim(raw_rating) AS DECIMAL(4,2)) END AS rating
 FROM (SELECT DISTINCT rating AS raw_rating FROM stage_agent WHERE rating IS NOT NULL)
 """
+MENU_TEXT_CLEANING_SQL = """
+WITH v AS (
+    SELECT DISTINCT column_name, raw_value FROM (
+        SELECT 'itemname' AS column_name, itemname AS raw_value FROM stage_menu
+        UNION ALL SELECT 'description', description FROM stage_menu
+        UNION ALL SELECT 'category', category FROM stage_menu
+        UNION ALL SELECT 'itemtype', itemtype FROM stage_menu
+        UNION ALL SELECT 'availability', availability FROM stage_menu)
+    WHERE raw_value IS NOT NULL)
+SELECT column_name, raw_value,
+       CASE WHEN column_name = 'availability'
+            THEN CASE WHEN lower(raw_value) IN ('true', 'false') THEN lower(raw_value) END
+            ELSE trim(raw_value, ' ') END AS cleaned
+FROM v
+"""
+DECIMAL_CASTS_SQL = r"""
+WITH v AS (
+    SELECT DISTINCT column_name, raw_value FROM (
+        SELECT 'pricing_for_2' AS column_name, pricing_for_2 AS raw_value FROM stage_restaurant
+        UNION ALL SELECT 'latitude', latitude FROM stage_restaurant
+        UNION ALL SELECT 'longitude', longitude FROM stage_restaurant)
+    WHERE raw_value IS NOT NULL)
+SELECT column_name, raw_value,
+       CASE WHEN NOT regexp_matches(raw_value, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$') THEN NULL
+            WHEN column_name = 'pricing_for_2' THEN TRY_CAST(trim(raw_value) AS DECIMAL(10,2))::DECIMAL(16,6)
+            ELSE TRY_CAST(trim(raw_value) AS DECIMAL(9,6))::DECIMAL(16,6) END AS parsed
+FROM v
+"""
+DATE_PARSING_SQL = r"""
+WITH v AS (
+    SELECT DISTINCT column_name, raw_value FROM (
+        SELECT 'dob' AS column_name, dob AS raw_value FROM stage_customer
+        UNION ALL SELECT 'anniversary', anniversary FROM stage_customer
+        UNION ALL SELECT 'createddate', createddate FROM stage_customer
+        UNION ALL SELECT 'modifieddate', modifieddate FROM stage_customer)
+    WHERE raw_value IS NOT NULL)
+SELECT column_name, raw_value,
+       CASE WHEN column_name IN ('dob', 'anniversary') AND regexp_matches(raw_value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN TRY_CAST(raw_value AS DATE) END AS parsed_date,
+       CASE WHEN column_name NOT IN ('dob', 'anniversary')
+             AND regexp_matches(raw_value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+            THEN TRY_CAST(replace(raw_value, 'T', ' ') AS TIMESTAMP) END AS parsed_ts
+FROM v
+"""
 
 
 def _stage(spark, tables_dir, name) -> DataFrame:

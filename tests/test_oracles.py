@@ -17,6 +17,9 @@ CASES = [
     (lookups.location_capital_flag, lookups.CAPITAL_FLAG_SQL),
     (lookups.location_city_tier, lookups.CITY_TIER_SQL),
     (lookups.agent_rating_parse, lookups.AGENT_RATING_SQL),
+    (lookups.menu_text_cleaning, lookups.MENU_TEXT_CLEANING_SQL),
+    (lookups.restaurant_decimal_casts, lookups.DECIMAL_CASTS_SQL),
+    (lookups.customer_date_parsing, lookups.DATE_PARSING_SQL),
     (stage.files_by_prefix, stage.FILES_BY_PREFIX_SQL),
     (stage.skip_loaded_files, stage.SKIP_LOADED_FILES_SQL),
     (stage.copy_history, stage.COPY_HISTORY_SQL),
