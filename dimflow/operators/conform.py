@@ -85,6 +85,18 @@ def batch_status(typed: DataFrame, entity: Entity) -> DataFrame:
 MAX_LISTED_BATCHES = 100_000
 
 
+STATUS_SCHEMA = "batch_ts timestamp_ntz, rows bigint, bad_rows bigint, rejected boolean"
+
+
+def collect_status(typed: DataFrame, entity: Entity) -> list | None:
+    """The batch status rows on the driver: one row per load run, so the
+    list is small; None beyond ``MAX_LISTED_BATCHES`` runs."""
+    rows = batch_status(typed, entity).limit(MAX_LISTED_BATCHES + 1).collect()
+    if len(rows) > MAX_LISTED_BATCHES:
+        return None
+    return [tuple(r) for r in rows]
+
+
 def rejected_batch_list(typed: DataFrame, entity: Entity) -> list | None:
     """Batch timestamps that are rejected, collected to the driver.
 
@@ -100,9 +112,11 @@ def rejected_batch_list(typed: DataFrame, entity: Entity) -> list | None:
     return [r[0] for r in bad]
 
 
-def applied_rows(typed: DataFrame, entity: Entity) -> DataFrame:
-    """Stage rows of the batches that are not rejected."""
-    rejected = rejected_batch_list(typed, entity)
+def applied_rows(typed: DataFrame, entity: Entity, rejected: list | None = None) -> DataFrame:
+    """Stage rows of the batches that are not rejected (``rejected``: the
+    rejected batch list when the caller already has it)."""
+    if rejected is None:
+        rejected = rejected_batch_list(typed, entity)
     if rejected is None:
         bad = typed.filter(offends(entity)).select(F.col(BATCH).alias("_bad_batch")).distinct()
         return typed.join(bad, typed[BATCH] == bad["_bad_batch"], "left_anti")

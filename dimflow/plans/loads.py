@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
-from dimflow.operators.conform import applied_rows, batch_status, conform
+from dimflow.operators.conform import STATUS_SCHEMA, applied_rows, batch_status, collect_status, conform
 from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import Upsert, apply_batches, winning_rows
@@ -47,13 +47,22 @@ class EntityLoad:
     def typed(self) -> DataFrame:
         return conform(self.stage, self.entity)
 
+    @cached_property
+    def status_rows(self) -> list | None:
+        """Per-batch status collected once (one row per load run)."""
+        return collect_status(self.typed, self.entity)
+
     @cached_property
     def status(self) -> DataFrame:
-        return batch_status(self.typed, self.entity)
+        """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``."""
+        if self.status_rows is None:
+            return batch_status(self.typed, self.entity)
+        return self.spark.createDataFrame(self.status_rows, STATUS_SCHEMA)
 
     @cached_property
     def applied(self) -> DataFrame:
-        return applied_rows(self.typed, self.entity)
+        rejected = None if self.status_rows is None else [r[0] for r in self.status_rows if r[3]]
+        return applied_rows(self.typed, self.entity, rejected)
 
     @cached_property
     def winners(self) -> DataFrame:
