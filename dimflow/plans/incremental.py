@@ -17,7 +17,7 @@ from dimflow.operators.changes import ChangeConsumer
 from dimflow.operators.conform import applied_rows, conform
 from dimflow.operators.merge import When, merge, s, t
 from dimflow.operators.upsert import clean_as_of, winning_rows
-from dimflow.plans.loads import _load
+from dimflow.plans.loads import EntityLoad, _load
 from dimflow.session import configure, read_table, work_dir
 from dimflow.spec import AUDIT_COLUMNS, BATCH
 from dimflow.streaming.runner import LoadStopped, full_refresh, run_load, stream_load
@@ -30,12 +30,26 @@ def _applied_batches(load) -> list:
     return sorted(r[0] for r in load.status.filter(~F.col("rejected")).select("batch_ts").collect())
 
 
+def _layer(spark, wh: Warehouse, layer: str, entity, tables_dir):
+    """A committed layer, or an empty table of the right schema when no batch
+    was ever applied (for instance when every batch was rejected)."""
+    df = wh.read(layer, entity.name)
+    if df is not None:
+        return df
+    empty = EntityLoad(spark, entity, read_table(spark, tables_dir, entity.stage_table).limit(0))
+    return empty.dimension if layer == "dim" else empty.clean
+
+
+def _middle(batches: list):
+    return batches[len(batches) // 2] if batches else None
+
+
 def customer_stream_load(spark, tables_dir):
     """Customer load run as a stream over the stage table; returns the dimension."""
     configure(spark)
     root = work_dir(spark, "customer-stream")
     wh = stream_load(spark, CUSTOMER, tables_dir, f"{CUSTOMER.stage_table}.parquet", root)
-    return wh.read("dim", CUSTOMER.name)
+    return _layer(spark, wh, "dim", CUSTOMER, tables_dir)
 
 
 def delivery_stream_upsert(spark, tables_dir):
@@ -43,7 +57,7 @@ def delivery_stream_upsert(spark, tables_dir):
     configure(spark)
     root = work_dir(spark, "delivery-stream")
     wh = stream_load(spark, DELIVERY, tables_dir, f"{DELIVERY.stage_table}.parquet", root)
-    return wh.read("clean", DELIVERY.name)
+    return _layer(spark, wh, "clean", DELIVERY, tables_dir)
 
 
 def resume_after_stop(spark, entity, stage, root, stop_at) -> Warehouse:
@@ -63,11 +77,13 @@ def customer_load_restart(spark, tables_dir, stop_at=None):
     """
     load = _load(spark, tables_dir, CUSTOMER)
     if stop_at is None:
-        batches = _applied_batches(load)
-        stop_at = batches[len(batches) // 2]
+        stop_at = _middle(_applied_batches(load))
     root = work_dir(spark, "customer-restart")
-    wh = resume_after_stop(spark, CUSTOMER, load.stage, root, stop_at)
-    return wh.read("dim", CUSTOMER.name)
+    if stop_at is None:
+        wh = run_load(spark, CUSTOMER, load.stage, root)
+    else:
+        wh = resume_after_stop(spark, CUSTOMER, load.stage, root, stop_at)
+    return _layer(spark, wh, "dim", CUSTOMER, tables_dir)
 
 
 def restaurant_full_refresh(spark, tables_dir):
@@ -77,14 +93,15 @@ def restaurant_full_refresh(spark, tables_dir):
     clean write of the middle batch), which the refresh must discard.
     """
     load = _load(spark, tables_dir, RESTAURANT)
-    batches = _applied_batches(load)
+    middle = _middle(_applied_batches(load))
     root = work_dir(spark, "restaurant-refresh")
-    try:
-        run_load(spark, RESTAURANT, load.stage, root, upto=batches[len(batches) // 2], stop_before_dimension=True)
-    except LoadStopped:
-        pass
+    if middle is not None:
+        try:
+            run_load(spark, RESTAURANT, load.stage, root, upto=middle, stop_before_dimension=True)
+        except LoadStopped:
+            pass
     wh = full_refresh(spark, RESTAURANT, load.stage, root)
-    return wh.read("dim", RESTAURANT.name)
+    return _layer(spark, wh, "dim", RESTAURANT, tables_dir)
 
 
 def pending_changes(spark, tables_dir, position: str = CONSUMER_POSITION):
@@ -109,8 +126,10 @@ def generic_merge(spark, tables_dir):
     before that batch, with ordered conditional clauses."""
     load = _load(spark, tables_dir, LOCATION)
     batches = _applied_batches(load)
-    last = batches[-1]
     cols = [*LOCATION.business_columns, *AUDIT_COLUMNS]
+    if not batches:
+        return load.clean.select(*cols)
+    last = batches[-1]
     target = clean_as_of(load.upsert, batches[-2]).select(*cols) if len(batches) > 1 else None
     source = load.winners.filter(F.col(BATCH) == F.lit(last)).select(*cols)
     if target is None:

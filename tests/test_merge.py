@@ -33,3 +33,13 @@ def test_two_source_rows_for_one_target_fail(spark):
     out = merge(target, source, ["id"], [When(None, {"v": s("v")})], [])
     with pytest.raises(Exception):
         out.collect()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_location_merge_of_last_batch_equals_the_load(spark, request, folder):
+    from dimflow.plans.incremental import generic_merge
+    from dimflow.plans.loads import location_clean
+    tables = request.getfixturevalue(folder)
+    merged = generic_merge(spark, tables)
+    clean = location_clean(spark, tables).select(*merged.columns)
+    assert merged.exceptAll(clean).count() == 0 and clean.exceptAll(merged).count() == 0
