@@ -149,11 +149,12 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         new_keys = stepped.filter(F.col("_new_key")).select(*keys, STEP)
     numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
     states = (stepped.join(numbered, keys, "left")
-                     .select(F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
+                     .select(*keys, F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
                              SEED, STEP, "_last", STATE, PREV, WON)
                      .withColumn("_changed", F.col(PREV).isNull() | _differs(F.col(STATE), F.col(PREV))))
 
-    last = states.filter(F.col("_last")).select(sk, *[F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
+    last = states.filter(F.col("_last")).select(
+        sk, *[F.col(c) if c in keys else F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
     clean = last if untouched is None else untouched.unionByName(last)
 
     new_rows = states.filter(~F.col(SEED))
@@ -163,9 +164,11 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
                      F.struct(F.lit("DELETE").alias("a"), F.lit(True).alias("u"), F.col(PREV).alias("r")))
     ins_upd = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
                      F.struct(F.lit("INSERT").alias("a"), F.lit(True).alias("u"), F.col(STATE).alias("r")))
-    events = new_rows.select(sk, STEP, F.explode(F.filter(F.array(ins_new, del_old, ins_upd),
-                                                          lambda x: x.isNotNull())).alias("_e"))
-    changes = events.select(sk, *[F.col(f"_e.r.{c}").alias(c) for c in clean_cols],
+    events = new_rows.select(*keys, sk, STEP, F.explode(F.filter(F.array(ins_new, del_old, ins_upd),
+                                                                 lambda x: x.isNotNull())).alias("_e"))
+    # Keys stay top-level columns so the feed keeps the key partitioning of
+    # the fold, and windows over the feed need no new shuffle.
+    changes = events.select(*keys, sk, *[F.col(f"_e.r.{c}").alias(c) for c in clean_cols if c not in keys],
                             F.col("_e.a").alias(ACTION), F.col("_e.u").alias(IS_UPDATE),
                             F.col(STEP).alias(BATCH_TS))
     return Upsert(entity=entity, states=states, clean=clean, changes=changes)

@@ -184,7 +184,7 @@ def late_arriving_updates(spark, tables_dir):
         m = e.modified
         st = load.upsert.states.filter(~F.col(SEED) & F.col(PREV).isNotNull())
         new, old = F.col(f"{WON}.{m}"), F.col(f"{PREV}.{m}")
-        key = key_column([f"{STATE}.{k}" for k in e.keys]) if len(e.keys) > 1 else F.col(f"{STATE}.{e.keys[0]}").cast("string")
+        key = key_column(list(e.keys))
         out.append(st.filter(new.isNotNull() & old.isNotNull() & (new < old))
                      .select(F.lit(e.name).alias("entity"), key.alias("key_value"), F.col(STEP).alias("batch_ts"),
                              new.cast("timestamp_ntz").alias("new_modified"), old.cast("timestamp_ntz").alias("old_modified")))
@@ -200,7 +200,7 @@ def change_feed_replay_check(spark, tables_dir):
         keys = list(e.keys)
         cols = [*e.business_columns, *AUDIT_COLUMNS]
         st = (load.upsert.states.filter(~F.col(SEED))
-                  .select(*[F.col(f"{STATE}.{k}").alias(k) for k in keys], F.col(STEP).alias(BATCH_TS),
+                  .select(*keys, F.col(STEP).alias(BATCH_TS),
                           F.struct(*[F.col(f"{PREV}.{c}").alias(c) for c in cols]).alias("_before"),
                           F.col(PREV).isNull().alias("_no_before"),
                           F.struct(*[F.col(f"{STATE}.{c}").alias(c) for c in cols]).alias("_after")))
