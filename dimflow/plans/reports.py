@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
-from dimflow.operators.conform import RAW, rule_violations
+from dimflow.operators.conform import RAW, cast_failures, rule_violations
 from dimflow.operators.keys import key_column
 from dimflow.operators.scd2 import dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, STATE, STEP, WON
@@ -38,6 +38,24 @@ def rejected_batches(spark, tables_dir):
     return _union(out)
 
 
+def rejected_rows(spark, tables_dir):
+    """Every stage row that rejects its batch, with its file and the rules it
+    breaks (``column:cast``, ``column:not_null``, ``column:max_length``), so
+    the file can be corrected and sent again."""
+    out = []
+    for e in ALL:
+        typed = _load(spark, tables_dir, e).typed
+        checks = [(c, "cast", cond) for c, cond in cast_failures(e)] + rule_violations(e)
+        broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(f"{c}:{r}"))
+                                    for c, r, cond in checks]), lambda x: x.isNotNull())
+        out.append(typed.select(F.lit(e.name).alias("entity"), F.col(BATCH).alias("batch_ts"),
+                                F.col("_stg_file_name").alias("file_name"),
+                                F.col(f"{RAW}.{e.first_stage_column}").alias("key_text"),
+                                broken.alias("broken_rules"))
+                        .filter(F.size("broken_rules") > 0))
+    return _union(out)
+
+
 def required_field_violations(spark, tables_dir):
     """Rows breaking a NOT NULL or maximum-length rule, per entity, batch, column and rule."""
     out = []

@@ -119,3 +119,9 @@ def test_duplicate_keys_match_pandas(spark, small):
     got = {(r["batch_ts"], r["key_value"]): (r["lines"], r["variants"])
            for r in reports.duplicate_business_keys(spark, small).filter(F.col("entity") == "customer").collect()}
     assert got == exp
+
+
+def test_rejected_rows_add_up_to_rejected_batches(spark, odd):
+    per_batch = {(r["entity"], r["batch_ts"]): r["bad_rows"] for r in reports.rejected_batches(spark, odd).collect()}
+    rows = reports.rejected_rows(spark, odd).groupBy("entity", "batch_ts").count().collect()
+    assert {(r["entity"], r["batch_ts"]): r["count"] for r in rows} == per_batch
