@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +97,3 @@ class ChangeConsumer:
             self._save(str(last))
         return rows
 
-
-def any_differs(cols: list[str], left: str, right: str):
-    return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])

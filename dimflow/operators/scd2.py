@@ -44,18 +44,14 @@ def opened_versions(entity: Entity, changes: DataFrame) -> DataFrame:
     return marked.filter(opens).select(*keys, *tracked, F.col(BATCH_TS).alias("_start"))
 
 
-def _validity(ts: Column, validity_type: str) -> Column:
-    return ts.cast(validity_type)
-
-
 def _finish(entity: Entity, versions: DataFrame) -> DataFrame:
     """Attach hash key, validity and current flag; ``_end`` NULL means open."""
     dim = entity.dimension
     out = [hash_key(*entity.keys, F.col("_start").cast("string"), *dim.tracked).alias(dim.hash_key)]
     for c in dim.columns:
         out.append(F.col(c).cast(dim.casts[c]).alias(c) if c in dim.casts else F.col(c))
-    out += [_validity(F.col("_start"), dim.validity_type).alias(dim.start),
-            _validity(F.col("_end"), dim.validity_type).alias(dim.end),
+    out += [F.col("_start").cast(dim.validity_type).alias(dim.start),
+            F.col("_end").cast(dim.validity_type).alias(dim.end),
             F.col("_end").isNull().alias(dim.current)]
     return versions.select(*out)
 
@@ -74,7 +70,6 @@ def dimension_from_changes(entity: Entity, changes: DataFrame, prior: DataFrame
         versions = opened.withColumn("_end", F.lead(F.col("_start")).over(w))
         return _finish(entity, versions)
 
-    start_ntz = F.col(dim.start).cast("timestamp_ntz")
     touched = opened.select(*keys).distinct()
     open_prior = prior.filter(F.col(dim.current))
     keep = prior.filter(~F.col(dim.current)).unionByName(open_prior.join(touched, keys, "left_anti"))
@@ -84,7 +79,7 @@ def dimension_from_changes(entity: Entity, changes: DataFrame, prior: DataFrame
                       .withColumn(dim.end, F.col("_close_at").cast(dim.validity_type))
                       .withColumn(dim.current, F.lit(False))
                       .drop("_close_at"))
-    # Tracked columns come from the clean table's types; restore them before hashing.
+    # New versions take the column order of the stored dimension.
     new = _finish(entity, opened.withColumn("_end", F.lead(F.col("_start")).over(w)))
     return keep.unionByName(closed).unionByName(new.select(*prior.columns))
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from dimflow.entities import CUSTOMER, DELIVERY, LOCATION, RESTAURANT
 from dimflow.operators.changes import ChangeConsumer
-from dimflow.operators.conform import applied_rows, conform
+from dimflow.operators.conform import conform
 from dimflow.operators.merge import When, merge, s, t
-from dimflow.operators.upsert import clean_as_of, winning_rows
+from dimflow.operators.upsert import clean_as_of
 from dimflow.plans.loads import EntityLoad, _load
 from dimflow.session import configure, read_table, work_dir
 from dimflow.spec import AUDIT_COLUMNS, BATCH
@@ -159,6 +159,3 @@ def customer_bulk_insert(spark, tables_dir):
     insert_select(target, rows)
     return spark.read.parquet(target)
 
-
-__all__ = ["customer_stream_load", "delivery_stream_upsert", "customer_load_restart", "restaurant_full_refresh",
-           "pending_changes", "generic_merge", "customer_bulk_insert", "applied_rows", "winning_rows"]

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimflow.spec import AUDIT_COLUMNS
 
 CSV_OPTIONS = {
     "header": "true",
@@ -131,5 +130,3 @@ def preview_file(spark: SparkSession, path: str, columns: list[str], n: int = 10
     """Up to ``n`` data lines of one landed file, read in place by position."""
     return read_csv(spark, path, columns).limit(n)
 
-
-STAGE_AUDIT = AUDIT_COLUMNS

@@ -23,10 +23,6 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-LAYERS = ("clean", "changes", "dim", "rejected")
-
 
 def token(b) -> str:
     """Folder-safe text of a batch timestamp."""
