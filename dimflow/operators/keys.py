@@ -1,12 +1,15 @@
-"""Auto-increment surrogate keys, assigned without a global sort.
-
-New keys are spread over ``buckets`` hash buckets per batch. Counting each
-(batch, bucket) gives a table bounded by load runs x buckets; a running sum
-over that small table gives each bucket's offset, and a ``row_number``
-inside each (batch, bucket) finishes the numbering. The result equals a
-dense global rank ordered by (batch, bucket, key): unique, growing with load
-order, and reproducible on retry, while every step but the tiny offset
-table runs in parallel.
+"""Auto-increment surrogate keys, assigned without a single-task sort.
+
+A new key's surrogate key is its rank among all keys ordered by (the batch
+that first inserted it, the key itself), counted from ``base``. The rank is
+computed like a distributed ``zipWithIndex``: a range repartition on
+(batch, key) and a sort within each partition give a total order across
+partitions; one small aggregate counts the rows of each partition (one row
+per partition), a running sum over those counts gives each partition's
+offset, and a row's key is its partition offset plus its position in the
+partition. The result is dense, grows with load order, equals
+``row_number() OVER (ORDER BY batch, key)``, and does not depend on how many
+partitions the sort used, so a retry reproduces it.
 """
 
 from __future__ import annotations
@@ -20,18 +23,20 @@ DEFAULT_BUCKETS = 64
 def assign_surrogate_keys(new_keys: DataFrame, keys: list[str], batch_col: str, name: str,
                           base: int = 1, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Number ``new_keys`` (one row per key, with the batch that inserts it)
-    from ``base`` upwards; returns ``keys`` plus ``name``."""
-    bucketed = new_keys.select(*keys, batch_col,
-                               F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket"))
-    within = Window.partitionBy(batch_col, "_bucket").orderBy(*keys)
-    ranked = bucketed.withColumn("_rn", F.row_number().over(within))
-    # Counts come from the ranked rows, so both branches share one exchange.
-    counts = ranked.groupBy(batch_col, "_bucket").agg(F.max("_rn").alias("_n"))
-    before = Window.orderBy(batch_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(batch_col, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ranked.join(F.broadcast(offsets), [batch_col, "_bucket"])
-                  .select(*keys, (F.lit(base) + F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias(name)))
+    from ``base`` upwards in (batch, key) order; returns ``keys`` plus ``name``.
+    ``buckets`` is the number of range partitions of the sort."""
+    ordered = (new_keys.select(*keys, batch_col)
+                       .repartitionByRange(buckets, batch_col, *keys)
+                       .sortWithinPartitions(batch_col, *keys)
+                       .select(*keys, F.spark_partition_id().alias("_part"),
+                               F.monotonically_increasing_id().alias("_pos")))
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the sort: a bounded table, safe to broadcast.
+    return (ordered.join(F.broadcast(offsets), "_part")
+                   .select(*keys, (F.lit(base) + F.col("_offset") + F.col("_pos") - F.col("_first"))
+                           .cast("bigint").alias(name)))
 
 
 def max_key(df: DataFrame, name: str) -> int:

@@ -29,6 +29,100 @@ from dimflow.spec import Entity
 
 CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
 
+# Reference SQL (DuckDB dialect) for the customer tables over the stage table
+# as a view. Casts, batch rejection and the winning row of each batch are
+# shared; the clean table takes each key's latest applied state, with the
+# surrogate key as the rank of (first batch, key); the change feed pairs each
+# state with the one before it; the dimension opens a version whenever the
+# tracked columns change, keyed by the digest of its unambiguous text.
+_CUSTOMER_BATCHES_SQL = r"""
+WITH typed AS (
+    SELECT customerid AS customer_id, name, mobile, email, loginbyusing AS login_by_using, gender,
+           CASE WHEN regexp_matches(dob, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(dob AS DATE) END AS dob_d,
+           CASE WHEN regexp_matches(anniversary, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN TRY_CAST(anniversary AS DATE) END AS anniversary_d,
+           preferences,
+           CASE WHEN regexp_matches(createddate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+                THEN TRY_CAST(replace(createddate, 'T', ' ') AS TIMESTAMP) END AS created_dt,
+           CASE WHEN regexp_matches(modifieddate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$')
+                THEN TRY_CAST(replace(modifieddate, 'T', ' ') AS TIMESTAMP) END AS modified_dt,
+           customerid, loginbyusing, dob, anniversary, createddate, modifieddate,
+           _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts
+    FROM stage_customer),
+bad AS (
+    SELECT DISTINCT _copy_data_ts FROM typed
+    WHERE customer_id IS NULL OR name IS NULL OR length(name) > 100 OR length(email) > 100
+       OR length(mobile) > 15 OR length(login_by_using) > 50 OR length(gender) > 10),
+won AS (
+    SELECT * FROM typed WHERE _copy_data_ts NOT IN (SELECT _copy_data_ts FROM bad)
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, _copy_data_ts
+        ORDER BY modified_dt DESC NULLS LAST, _stg_file_load_ts DESC NULLS LAST, _stg_file_name DESC NULLS LAST,
+                 customerid DESC NULLS LAST, name DESC NULLS LAST, mobile DESC NULLS LAST, email DESC NULLS LAST,
+                 loginbyusing DESC NULLS LAST, gender DESC NULLS LAST, dob DESC NULLS LAST,
+                 anniversary DESC NULLS LAST, preferences DESC NULLS LAST, createddate DESC NULLS LAST,
+                 modifieddate DESC NULLS LAST, _stg_file_md5 DESC NULLS LAST) = 1)
+"""
+
+CUSTOMER_CLEAN_SQL = _CUSTOMER_BATCHES_SQL + """,
+latest AS (
+    SELECT *, min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch FROM won
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _copy_data_ts DESC) = 1)
+SELECT row_number() OVER (ORDER BY first_batch, customer_id) AS customer_sk,
+       customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
+       preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts
+FROM latest
+"""
+
+CUSTOMER_CHANGES_SQL = _CUSTOMER_BATCHES_SQL + """,
+seq AS (
+    SELECT *, lag(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS prev_batch,
+           min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch
+    FROM won),
+numbered AS (
+    SELECT customer_id, row_number() OVER (ORDER BY first_batch, customer_id) AS customer_sk
+    FROM (SELECT DISTINCT customer_id, first_batch FROM seq)),
+images AS (
+    SELECT customer_id, name, mobile, email, login_by_using, gender, dob_d, anniversary_d, preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts,
+           'INSERT' AS _action, prev_batch IS NOT NULL AS _is_update, _copy_data_ts AS _batch_ts
+    FROM seq
+    UNION ALL
+    SELECT p.customer_id, p.name, p.mobile, p.email, p.login_by_using, p.gender, p.dob_d, p.anniversary_d, p.preferences, p.created_dt, p.modified_dt, p._stg_file_name, p._stg_file_load_ts, p._stg_file_md5, p._copy_data_ts,
+           'DELETE', true, s._copy_data_ts
+    FROM seq s JOIN seq p ON p.customer_id = s.customer_id AND p._copy_data_ts = s.prev_batch)
+SELECT n.customer_sk, i.customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob,
+       anniversary_d AS anniversary, preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts,
+       _stg_file_md5, _copy_data_ts, _action, _is_update, _batch_ts
+FROM images i JOIN numbered n ON n.customer_id = i.customer_id
+"""
+
+
+def _sql_piece(expr: str) -> str:
+    """SQL for one length-prefixed, NULL-marked piece of a digest input."""
+    text = f"CAST({expr} AS VARCHAR)"
+    return f"CASE WHEN {expr} IS NULL THEN '-' ELSE CAST(length({text}) AS VARCHAR) || ':' || {text} END"
+
+
+_CUSTOMER_TRACKED = "name, mobile, email, login_by_using, gender, dob_d, anniversary_d, preferences"
+
+CUSTOMER_LOAD_SQL = _CUSTOMER_BATCHES_SQL + """,
+marked AS (
+    SELECT *, lag(struct_pack(""" + _CUSTOMER_TRACKED + """))
+              OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS prev_tracked
+    FROM won),
+opened AS (
+    SELECT * FROM marked
+    WHERE prev_tracked IS NULL OR prev_tracked IS DISTINCT FROM struct_pack(""" + _CUSTOMER_TRACKED + """)),
+versions AS (
+    SELECT *, lead(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS end_batch FROM opened)
+SELECT ('0x' || substr(sha1(concat_ws('|', """ + ", ".join(
+    _sql_piece(c.strip()) for c in ["customer_id", "_copy_data_ts", *_CUSTOMER_TRACKED.split(",")]) + """)), 1, 15))::BIGINT
+           AS customer_hk,
+       customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
+       preferences, _copy_data_ts AS eff_start_date, end_batch AS eff_end_date, end_batch IS NULL AS is_current
+FROM versions
+"""
+
 
 @dataclass
 class EntityLoad:

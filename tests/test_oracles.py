@@ -8,10 +8,13 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dimflow.plans import lookups
+from dimflow.plans import loads, lookups
 from dimflow.sources import stage
 
 CASES = [
+    (loads.customer_clean, loads.CUSTOMER_CLEAN_SQL),
+    (loads.customer_changes, loads.CUSTOMER_CHANGES_SQL),
+    (loads.customer_load, loads.CUSTOMER_LOAD_SQL),
     (lookups.location_state_code, lookups.STATE_CODE_SQL),
     (lookups.location_union_territory, lookups.UNION_TERRITORY_SQL),
     (lookups.location_capital_flag, lookups.CAPITAL_FLAG_SQL),
