@@ -13,9 +13,15 @@ from dimflow.operators.changes import changed_columns as changed_columns_of
 from dimflow.operators.changes import net_changes as net_changes_of
 from dimflow.operators.conform import conform
 from dimflow.operators.upsert import STEP, clean_as_of, clean_states
-from dimflow.plans.loads import _load
+from dimflow.plans.loads import CUSTOMER_CLEAN_SQL, _load
 from dimflow.spec import AUDIT_COLUMNS, BATCH
 
+# Reference SQL (DuckDB dialect): the digest of each final customer row's attributes.
+DIMENSION_HASH_KEY_SQL = (
+    "SELECT customer_id, sha1(customer_id || name || mobile || email || login_by_using || gender"
+    " || CAST(dob AS VARCHAR) || CAST(anniversary AS VARCHAR) || preferences) AS sha1_hex FROM ("
+    + CUSTOMER_CLEAN_SQL + ")")
+
 NET_FROM = "2024-02-01 00:00:00"
 NET_TO = "2024-02-15 00:00:00"
 AS_OF = "2024-02-15 12:00:00"

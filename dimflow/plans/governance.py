@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 
 from dimflow.entities import CUSTOMER, RESTAURANT
 from dimflow.operators.governance import mask, reachable, tags_of
-from dimflow.plans.loads import _load
+from dimflow.plans.loads import CUSTOMER_LOAD_SQL, _load
 from dimflow.session import configure, read_table
 
+# Reference SQL (DuckDB dialect): the customer dimension with tagged columns masked.
+MASKED_CUSTOMER_DIM_SQL = (
+    "SELECT customer_hk, customer_id, name, '**PII**' AS mobile, '**EMAIL**' AS email, login_by_using,"
+    " '**PII**' AS gender, '**PII**' AS dob, anniversary, preferences, eff_start_date, eff_end_date, is_current"
+    " FROM (" + CUSTOMER_LOAD_SQL + ")")
+
 LINEAGE_START = "clean.customer"
 COLUMN_STARTS = (("downstream", "stage.customer", "mobile"), ("upstream", "consumption.customer_dim", "customer_hk"))
 

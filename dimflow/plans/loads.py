@@ -96,6 +96,9 @@ SELECT n.customer_sk, i.customer_id, name, mobile, email, login_by_using, gender
 FROM images i JOIN numbered n ON n.customer_id = i.customer_id
 """
 
+# Reference SQL (DuckDB dialect): the change rows of overwrites only.
+UPDATES_ONLY_SQL = "SELECT * FROM (" + CUSTOMER_CHANGES_SQL + ") WHERE _is_update"
+
 
 def _sql_piece(expr: str) -> str:
     """SQL for one length-prefixed, NULL-marked piece of a digest input."""

@@ -8,13 +8,18 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dimflow.plans import loads, lookups
+from dimflow.plans import derived, governance, incremental, loads, lookups
 from dimflow.sources import stage
 
 CASES = [
     (loads.customer_clean, loads.CUSTOMER_CLEAN_SQL),
     (loads.customer_changes, loads.CUSTOMER_CHANGES_SQL),
     (loads.customer_load, loads.CUSTOMER_LOAD_SQL),
+    (loads.updates_only, loads.UPDATES_ONLY_SQL),
+    (derived.dimension_hash_key, derived.DIMENSION_HASH_KEY_SQL),
+    (governance.masked_customer_dim, governance.MASKED_CUSTOMER_DIM_SQL),
+    (incremental.customer_stream_load, incremental.CUSTOMER_STREAM_LOAD_SQL),
+    (incremental.customer_load_restart, incremental.CUSTOMER_LOAD_RESTART_SQL),
     (lookups.location_state_code, lookups.STATE_CODE_SQL),
     (lookups.location_union_territory, lookups.UNION_TERRITORY_SQL),
     (lookups.location_capital_flag, lookups.CAPITAL_FLAG_SQL),
