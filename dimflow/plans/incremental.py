@@ -17,7 +17,7 @@ from dimflow.operators.changes import ChangeConsumer
 from dimflow.operators.conform import conform
 from dimflow.operators.merge import When, merge, s, t
 from dimflow.operators.upsert import clean_as_of
-from dimflow.plans.loads import CUSTOMER_LOAD_SQL, EntityLoad, _load
+from dimflow.plans.loads import CUSTOMER_LOAD_SQL, DELIVERY_LOAD_SQL, EntityLoad, _load
 from dimflow.session import configure, read_table, work_dir
 from dimflow.spec import AUDIT_COLUMNS, BATCH
 from dimflow.streaming.runner import LoadStopped, full_refresh, run_load, stream_load
@@ -29,6 +29,7 @@ CONSUMER_POSITION = "2024-03-15 00:00:00"
 # exactly the dimension of the one-pass load.
 CUSTOMER_STREAM_LOAD_SQL = CUSTOMER_LOAD_SQL
 CUSTOMER_LOAD_RESTART_SQL = CUSTOMER_LOAD_SQL
+DELIVERY_STREAM_UPSERT_SQL = DELIVERY_LOAD_SQL
 
 
 def _applied_batches(load) -> list:

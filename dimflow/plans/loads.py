@@ -100,6 +100,55 @@ FROM images i JOIN numbered n ON n.customer_id = i.customer_id
 UPDATES_ONLY_SQL = "SELECT * FROM (" + CUSTOMER_CHANGES_SQL + ") WHERE _is_update"
 
 
+_SQL_NUMBER = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
+_SQL_DATETIME = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+
+
+def _sql_id(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, {_SQL_NUMBER}) "
+            f"THEN TRY_CAST(TRY_CAST(trim({col}) AS DECIMAL(38,0)) AS BIGINT) END")
+
+
+def _sql_ts(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, {_SQL_DATETIME}) THEN TRY_CAST({col} AS TIMESTAMP) END"
+
+
+_DELIVERY_RAW = ["deliveryid", "orderid", "deliveryagentid", "deliverystatus", "estimatedtime", "addressid",
+                 "deliverydate", "createddate", "modifieddate"]
+_DELIVERY_IDS = {"delivery_id": "deliveryid", "order_id_fk": "orderid", "delivery_agent_id_fk": "deliveryagentid",
+                 "customer_address_id_fk": "addressid"}
+_DELIVERY_TS = {"delivery_date": "deliverydate", "created_date": "createddate", "modified_date": "modifieddate"}
+
+# Reference SQL (DuckDB dialect) for the clean delivery table: strict casts
+# reject a batch, the winning row per (delivery, order, agent) and batch, the
+# latest applied row per key, and the surrogate key as the rank of
+# (first batch, key).
+DELIVERY_LOAD_SQL = (
+    "WITH typed AS (SELECT "
+    + ", ".join(f"{_sql_id(raw)} AS {name}" for name, raw in _DELIVERY_IDS.items())
+    + ", deliverystatus AS delivery_status, estimatedtime AS estimated_time, "
+    + ", ".join(f"{_sql_ts(raw)} AS {name}" for name, raw in _DELIVERY_TS.items())
+    + ", " + ", ".join(_DELIVERY_RAW)
+    + ", _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts FROM stage_delivery),\n"
+    "bad AS (SELECT DISTINCT _copy_data_ts FROM typed WHERE "
+    + " OR ".join(f"{name} IS NULL" for name in _DELIVERY_IDS)
+    + " OR " + " OR ".join(f"({raw} IS NOT NULL AND {name} IS NULL)" for name, raw in _DELIVERY_TS.items())
+    + "),\n"
+    "won AS (SELECT * FROM typed WHERE _copy_data_ts NOT IN (SELECT _copy_data_ts FROM bad)\n"
+    "    QUALIFY row_number() OVER (PARTITION BY delivery_id, order_id_fk, delivery_agent_id_fk, _copy_data_ts\n"
+    "    ORDER BY modified_date DESC NULLS LAST, _stg_file_load_ts DESC NULLS LAST, _stg_file_name DESC NULLS LAST, "
+    + ", ".join(f"{raw} DESC NULLS LAST" for raw in _DELIVERY_RAW)
+    + ", _stg_file_md5 DESC NULLS LAST) = 1),\n"
+    "latest AS (SELECT *, min(_copy_data_ts) OVER (PARTITION BY delivery_id, order_id_fk, delivery_agent_id_fk)"
+    " AS first_batch FROM won\n"
+    "    QUALIFY row_number() OVER (PARTITION BY delivery_id, order_id_fk, delivery_agent_id_fk"
+    " ORDER BY _copy_data_ts DESC) = 1)\n"
+    "SELECT row_number() OVER (ORDER BY first_batch, delivery_id, order_id_fk, delivery_agent_id_fk) AS delivery_sk,"
+    " delivery_id, order_id_fk, delivery_agent_id_fk, delivery_status, estimated_time, customer_address_id_fk,"
+    " delivery_date, created_date, modified_date, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts"
+    " FROM latest"
+)
+
 def _sql_piece(expr: str) -> str:
     """SQL for one length-prefixed, NULL-marked piece of a digest input."""
     text = f"CAST({expr} AS VARCHAR)"

@@ -16,6 +16,8 @@ CASES = [
     (loads.customer_changes, loads.CUSTOMER_CHANGES_SQL),
     (loads.customer_load, loads.CUSTOMER_LOAD_SQL),
     (loads.updates_only, loads.UPDATES_ONLY_SQL),
+    (loads.delivery_load, loads.DELIVERY_LOAD_SQL),
+    (incremental.delivery_stream_upsert, incremental.DELIVERY_STREAM_UPSERT_SQL),
     (derived.dimension_hash_key, derived.DIMENSION_HASH_KEY_SQL),
     (governance.masked_customer_dim, governance.MASKED_CUSTOMER_DIM_SQL),
     (incremental.customer_stream_load, incremental.CUSTOMER_STREAM_LOAD_SQL),
