@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dimflow.plans import derived, governance, incremental, loads, lookups
+from dimflow.plans import derived, governance, incremental, load_sql, loads, lookups
 from dimflow.sources import stage
 
 CASES = [
@@ -17,6 +17,13 @@ CASES = [
     (loads.customer_load, loads.CUSTOMER_LOAD_SQL),
     (loads.updates_only, loads.UPDATES_ONLY_SQL),
     (loads.delivery_load, loads.DELIVERY_LOAD_SQL),
+    (incremental.restaurant_full_refresh, load_sql.RESTAURANT_FULL_REFRESH_SQL),
+    (derived.restaurant_as_of, load_sql.RESTAURANT_AS_OF_SQL),
+    (governance.masked_restaurant_dim, load_sql.MASKED_RESTAURANT_DIM_SQL),
+    (incremental.pending_changes, load_sql.PENDING_CHANGES_SQL),
+    (derived.surrogate_keys, load_sql.SURROGATE_KEYS_SQL),
+    (derived.menu_price_history, load_sql.MENU_PRICE_HISTORY_SQL),
+    (derived.agent_phone_conflicts, load_sql.AGENT_PHONE_CONFLICTS_SQL),
     (incremental.delivery_stream_upsert, incremental.DELIVERY_STREAM_UPSERT_SQL),
     (derived.dimension_hash_key, derived.DIMENSION_HASH_KEY_SQL),
     (governance.masked_customer_dim, governance.MASKED_CUSTOMER_DIM_SQL),
@@ -39,6 +46,8 @@ CASES = [
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, Decimal):
@@ -67,3 +76,21 @@ def test_query_matches_sql(spark, request, folder, query, sql):
     assert df.columns == cols
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     assert Counter(got) == Counter(expected)
+
+
+GENERATED = ["restaurant", "address", "menu", "agent"]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("entity", GENERATED)
+@pytest.mark.parametrize("kind", ["clean", "changes", "load"])
+def test_entity_layers_match_sql(spark, request, folder, entity, kind):
+    from dimflow.plans import load_sql
+    tables = request.getfixturevalue(folder)
+    sql = getattr(load_sql, f"{entity.upper()}_{kind.upper()}_SQL")
+    query = getattr(loads, f"{entity}_{kind}")
+    cols, expected = _duck(tables, sql)
+    df = query(spark, tables)
+    assert df.columns == cols
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    assert Counter(got) == Counter(expected)
