@@ -11,8 +11,9 @@ Spark queries with it.
 
 from __future__ import annotations
 
-from dimflow.entities import ADDRESS, AGENT, MENU, RESTAURANT
+from dimflow.entities import ADDRESS, AGENT, LOCATION, MENU, RESTAURANT
 from dimflow.functions import casts as C
+from dimflow.functions import geo
 from dimflow.spec import AUDIT_COLUMNS, Entity
 
 _NUMBER = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
@@ -51,9 +52,29 @@ def _cast_sql(parse, col: str, dtype: str) -> str:
     raise ValueError(f"no SQL for {parse}")
 
 
+def _text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+def _enrichment_sql() -> dict[str, str]:
+    """Location enrichment over the staged ``r_state`` and ``r_city``."""
+    codes = " ".join(f"WHEN {_text(k)} THEN {_text(v)}" for k, v in geo.STATE_CODES.items())
+    pairs = ", ".join(f"({_text(a)}, {_text(b)})" for a, b in geo.CAPITAL_CITIES)
+    return {
+        "state_code": f"CASE r_state {codes} END",
+        "is_union_territory": "coalesce(r_state IN (" + ", ".join(_text(x) for x in geo.UNION_TERRITORIES) + "), false)",
+        "capital_city_flag": f"coalesce((r_state, r_city) IN ({pairs}), false)",
+        "city_tier": ("CASE WHEN r_city IN (" + ", ".join(_text(c) for c in geo.TIER_1_CITIES) + ") THEN 'TIER-1' "
+                      "WHEN r_city IN (" + ", ".join(_text(c) for c in geo.TIER_2_CITIES) + ") THEN 'Tier-2' "
+                      "ELSE 'Tier-3' END"),
+    }
+
+
 def _batches_sql(e: Entity) -> str:
     """CTEs ``typed``, ``bad`` and ``won`` (one winning row per key and batch)."""
-    typed = [f"{_cast_sql(f.parse, 'r_' + f.stage, f.dtype)} AS {f.name}" for f in e.fields]
+    derived = _enrichment_sql() if e.enrich is not None else {}
+    typed = [f"{_cast_sql(f.parse, 'r_' + f.stage, f.dtype)} AS {f.name}" if f.stage else f"{derived[f.name]} AS {f.name}"
+             for f in e.fields]
     raw = [f"{s} AS r_{s}" for s in e.stage_columns]
     offending = []
     for f in e.fields:
@@ -81,9 +102,26 @@ def _states_sql(e: Entity) -> str:
     (``state_row``), the row before it (``prev_row``), ``first_batch`` and ``sk``."""
     keys = ", ".join(e.keys)
     by_key = f"PARTITION BY {keys} ORDER BY _copy_data_ts"
+    upto = f"({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    audit = "struct_pack(" + ", ".join(AUDIT_COLUMNS) + ")"
     cols = []
+    pre = ""
+    source = "won"
+    if e.compare is not None:
+        # Guarded overwrite: a batch overwrites only when a compared column
+        # differs from the current row; the audit columns are those of the
+        # last overwrite.
+        differs = " OR ".join(
+            f"{c} IS DISTINCT FROM first_value({c}) OVER ({by_key})" if c in e.insert_only
+            else f"{c} IS DISTINCT FROM lag({c}) OVER ({by_key})" for c in e.compare)
+        pre = (f"guarded AS (SELECT *, row_number() OVER ({by_key}) = 1 OR {differs} AS overwrites FROM won),\n"
+               f"audited AS (SELECT *, last_value(CASE WHEN overwrites THEN {audit} END IGNORE NULLS) OVER {upto}"
+               " AS kept FROM guarded),\n")
+        source = "audited"
     for c in [*e.business_columns, *AUDIT_COLUMNS]:
-        if c in e.insert_only:
+        if e.compare is not None and c in AUDIT_COLUMNS:
+            cols.append(f"kept.{c} AS {c}")
+        elif c in e.insert_only:
             cols.append(f"first_value({c}) OVER ({by_key}) AS {c}")
         elif c == "_copy_data_ts" and e.keep_first_copy_ts:
             cols.append(f"min(_copy_data_ts) OVER (PARTITION BY {keys}) AS {c}")
@@ -91,8 +129,8 @@ def _states_sql(e: Entity) -> str:
             cols.append(c)
     state = "struct_pack(" + ", ".join([*e.business_columns, *AUDIT_COLUMNS]) + ")"
     return (
-        "folded AS (SELECT " + ", ".join(cols) + ", _copy_data_ts AS batch,"
-        f" min(_copy_data_ts) OVER (PARTITION BY {keys}) AS first_batch FROM won),\n"
+        pre + "folded AS (SELECT " + ", ".join(cols) + ", _copy_data_ts AS batch,"
+        f" min(_copy_data_ts) OVER (PARTITION BY {keys}) AS first_batch FROM {source}),\n"
         f"states AS (SELECT *, {state} AS state_row, lag({state}) OVER (PARTITION BY {keys} ORDER BY batch) AS prev_row,"
         f" dense_rank() OVER (ORDER BY first_batch, {keys}) AS sk FROM folded)\n"
     )
@@ -151,6 +189,29 @@ AGENT_CLEAN_SQL = clean_sql(AGENT)
 AGENT_CHANGES_SQL = changes_sql(AGENT)
 AGENT_LOAD_SQL = dimension_sql(AGENT)
 
+LOCATION_CLEAN_SQL = clean_sql(LOCATION)
+LOCATION_CHANGES_SQL = changes_sql(LOCATION)
+LOCATION_LOAD_SQL = dimension_sql(LOCATION)
+
+# The literal location merge: each (location id, active flag) pair is opened
+# by its first INSERT image and closed by the latest later DELETE image.
+LOCATION_LITERAL_SCD2_SQL = (
+    "WITH ch AS (" + LOCATION_CHANGES_SQL + "),\n"
+    "ins AS (SELECT location_id, active_flag, min(_batch_ts) AS batch,"
+    " arg_min(struct_pack(city, state, state_code, is_union_territory, capital_city_flag, city_tier, zip_code),"
+    " _batch_ts) AS v FROM ch WHERE _action = 'INSERT' GROUP BY ALL),\n"
+    "closing AS (SELECT i.location_id, i.active_flag, max(d._batch_ts) AS end_batch FROM ins i"
+    " JOIN ch d ON d._action = 'DELETE' AND d.location_id = i.location_id AND d.active_flag = i.active_flag"
+    " AND d._batch_ts > i.batch GROUP BY ALL)\n"
+    "SELECT ('0x' || substr(sha1(concat_ws('|', " + ", ".join(
+        _piece(c) for c in ["location_id", "batch", "v.city", "v.state", "v.state_code", "v.is_union_territory",
+                            "v.capital_city_flag", "v.city_tier", "v.zip_code", "active_flag"]) + ")), 1, 15))::BIGINT"
+    " AS restaurant_location_hk, location_id, v.city AS city, v.state AS state, v.state_code AS state_code,"
+    " v.is_union_territory AS is_union_territory, v.capital_city_flag AS capital_city_flag, v.city_tier AS city_tier,"
+    " v.zip_code AS zip_code, active_flag, CAST(batch AS TIMESTAMP) AS eff_start_dt,"
+    " CAST(end_batch AS TIMESTAMP) AS eff_end_dt, end_batch IS NULL AS current_flag"
+    " FROM ins LEFT JOIN closing USING (location_id, active_flag)")
+
 # Queries derived from those tables.
 RESTAURANT_FULL_REFRESH_SQL = RESTAURANT_LOAD_SQL
 RESTAURANT_AS_OF_SQL = ("SELECT * FROM (" + RESTAURANT_LOAD_SQL + ") WHERE eff_start_date <= TIMESTAMP '2024-02-15 12:00:00'"
@@ -166,3 +227,10 @@ MENU_PRICE_HISTORY_SQL = (
 AGENT_PHONE_CONFLICTS_SQL = (
     "SELECT phone, count(DISTINCT delivery_agent_id) AS agents, list_sort(list(DISTINCT delivery_agent_id)) AS agent_ids"
     " FROM (" + AGENT_LOAD_SQL + ") WHERE is_current GROUP BY phone HAVING count(DISTINCT delivery_agent_id) >= 2")
+CURRENT_MENU_CATALOG_SQL = (
+    "WITH m AS (" + MENU_LOAD_SQL + "), r AS (" + RESTAURANT_LOAD_SQL + "), l AS (" + LOCATION_LOAD_SQL + ")\n"
+    "SELECT m.menu_id, m.item_name, m.price, m.availability, r.restaurant_id, r.name AS restaurant_name,"
+    " l.city, l.state_code, l.city_tier FROM m"
+    " LEFT JOIN r ON r.restaurant_id = m.restaurant_id_fk AND r.is_current"
+    " LEFT JOIN l ON l.location_id = r.location_id_fk AND l.current_flag"
+    " WHERE m.is_current")

@@ -17,6 +17,8 @@ CASES = [
     (loads.customer_load, loads.CUSTOMER_LOAD_SQL),
     (loads.updates_only, loads.UPDATES_ONLY_SQL),
     (loads.delivery_load, loads.DELIVERY_LOAD_SQL),
+    (loads.location_literal_scd2, load_sql.LOCATION_LITERAL_SCD2_SQL),
+    (derived.current_menu_catalog, load_sql.CURRENT_MENU_CATALOG_SQL),
     (incremental.restaurant_full_refresh, load_sql.RESTAURANT_FULL_REFRESH_SQL),
     (derived.restaurant_as_of, load_sql.RESTAURANT_AS_OF_SQL),
     (governance.masked_restaurant_dim, load_sql.MASKED_RESTAURANT_DIM_SQL),
@@ -78,7 +80,7 @@ def test_query_matches_sql(spark, request, folder, query, sql):
     assert Counter(got) == Counter(expected)
 
 
-GENERATED = ["restaurant", "address", "menu", "agent"]
+GENERATED = ["location", "restaurant", "address", "menu", "agent"]
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
