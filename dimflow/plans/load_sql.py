@@ -11,7 +11,7 @@ Spark queries with it.
 
 from __future__ import annotations
 
-from dimflow.entities import ADDRESS, AGENT, LOCATION, MENU, RESTAURANT
+from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
 from dimflow.functions import casts as C
 from dimflow.functions import geo
 from dimflow.spec import AUDIT_COLUMNS, Entity
@@ -23,6 +23,7 @@ _T_TS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$'"
 _NANOS_TS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$'"
 _ISO_TS = (r"'^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
            r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*$'")
+_EITHER_TS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$'"
 _OFFSET = r"'(Z|[+-][0-9]{2}(:?[0-9]{2})?)\s*$'"
 
 
@@ -42,6 +43,9 @@ def _cast_sql(parse, col: str, dtype: str) -> str:
         return f"CASE WHEN regexp_matches({col}, {_T_TS}) THEN TRY_CAST(replace({col}, 'T', ' ') AS TIMESTAMP) END"
     if parse is C.ts_space_nanos:
         return f"CASE WHEN regexp_matches({col}, {_NANOS_TS}) THEN TRY_CAST(substr({col}, 1, 26) AS TIMESTAMP) END"
+    if parse is C.ts_either_micros:
+        return (f"CASE WHEN regexp_matches({col}, {_EITHER_TS}) "
+                f"THEN TRY_CAST(replace({col}, 'T', ' ') AS TIMESTAMP) END")
     if parse is C.ts_iso_ntz:
         local = f"replace(trim(regexp_replace(trim({col}), {_OFFSET}, '')), 'T', ' ')"
         return f"CASE WHEN regexp_matches({col}, {_ISO_TS}) THEN TRY_CAST({local} AS TIMESTAMP) END"
@@ -70,28 +74,38 @@ def _enrichment_sql() -> dict[str, str]:
     }
 
 
-def _batches_sql(e: Entity) -> str:
-    """CTEs ``typed``, ``bad`` and ``won`` (one winning row per key and batch)."""
-    derived = _enrichment_sql() if e.enrich is not None else {}
-    typed = [f"{_cast_sql(f.parse, 'r_' + f.stage, f.dtype)} AS {f.name}" if f.stage else f"{derived[f.name]} AS {f.name}"
-             for f in e.fields]
-    raw = [f"{s} AS r_{s}" for s in e.stage_columns]
-    offending = []
+def _offending(e: Entity) -> str:
+    """SQL condition: the typed row rejects its batch."""
+    out = []
     for f in e.fields:
         if f.strict:
-            offending.append(f"(r_{f.stage} IS NOT NULL AND {f.name} IS NULL)")
+            out.append(f"(r_{f.stage} IS NOT NULL AND {f.name} IS NULL)")
         if f.required:
-            offending.append(f"{f.name} IS NULL")
+            out.append(f"{f.name} IS NULL")
         if f.max_len is not None:
-            offending.append(f"length({f.name}) > {f.max_len}")
+            out.append(f"coalesce(length({f.name}) > {f.max_len}, false)")
+    return " OR ".join(out)
+
+
+def _typed_sql(e: Entity) -> str:
+    """CTEs ``raw`` (staged text as ``r_<column>``) and ``typed``."""
+    derived = _enrichment_sql() if e.enrich is not None else {}
+    typed = [f"{_cast_sql(f.parse, 'r_' + f.stage, f.dtype)} AS {f.name}" if f.stage else f"{derived[f.name]} AS {f.name}"
+             for f in e.fields]
+    raw = [f"{s} AS r_{s}" for s in e.stage_columns]
+    return ("WITH raw AS (SELECT " + ", ".join(raw) + ", " + ", ".join(AUDIT_COLUMNS) + f" FROM {e.stage_table}),\n"
+            "typed AS (SELECT " + ", ".join(typed) + ", * FROM raw)")
+
+
+def _batches_sql(e: Entity) -> str:
+    """CTEs ``typed``, ``bad`` and ``won`` (one winning row per key and batch)."""
     keys = ", ".join(e.keys)
     order = ", ".join([f"{e.modified} DESC NULLS LAST", "_stg_file_load_ts DESC NULLS LAST",
                        "_stg_file_name DESC NULLS LAST", *[f"r_{s} DESC NULLS LAST" for s in e.stage_columns],
                        "_stg_file_md5 DESC NULLS LAST"])
     return (
-        "WITH raw AS (SELECT " + ", ".join(raw) + ", " + ", ".join(AUDIT_COLUMNS) + f" FROM {e.stage_table}),\n"
-        "typed AS (SELECT " + ", ".join(typed) + ", * FROM raw),\n"
-        "bad AS (SELECT DISTINCT _copy_data_ts FROM typed WHERE " + " OR ".join(offending) + "),\n"
+        _typed_sql(e) + ",\n"
+        "bad AS (SELECT DISTINCT _copy_data_ts FROM typed WHERE " + _offending(e) + "),\n"
         "won AS (SELECT * FROM typed WHERE _copy_data_ts NOT IN (SELECT _copy_data_ts FROM bad)\n"
         f"    QUALIFY row_number() OVER (PARTITION BY {keys}, _copy_data_ts ORDER BY {order}) = 1),\n"
     )
@@ -234,3 +248,70 @@ CURRENT_MENU_CATALOG_SQL = (
     " LEFT JOIN r ON r.restaurant_id = m.restaurant_id_fk AND r.is_current"
     " LEFT JOIN l ON l.location_id = r.location_id_fk AND l.current_flag"
     " WHERE m.is_current")
+
+
+ALL = [LOCATION, RESTAURANT, CUSTOMER, ADDRESS, MENU, AGENT, DELIVERY]
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+REJECTED_BATCHES_SQL = _union([
+    _typed_sql(e) + f"\nSELECT '{e.name}' AS entity, _copy_data_ts AS batch_ts,"
+    f" count(*) FILTER (WHERE {_offending(e)}) AS bad_rows FROM typed GROUP BY ALL HAVING bad_rows > 0"
+    for e in ALL])
+
+LENIENT_CAST_NULLS_SQL = _union([
+    _typed_sql(e) + "\nSELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT '{e.name}' AS entity, '{f.name}' AS column_name,"
+        f" count(*) FILTER (WHERE r_{f.stage} IS NOT NULL AND {f.name} IS NULL) AS failed FROM typed"
+        for f in e.fields if f.lenient) + ")"
+    for e in ALL if any(f.lenient for f in e.fields)])
+
+
+def _count(sql: str, what: str = "count(*)") -> str:
+    return f"(SELECT {what} FROM ({sql}))"
+
+
+LAYER_ROW_COUNTS_SQL = _union([
+    f"SELECT '{e.name}' AS entity, (SELECT count(*) FROM {e.stage_table}) AS stage_rows,"
+    f" {_count(clean_sql(e))} AS clean_rows,"
+    + (f" {_count(dimension_sql(e))} AS dim_rows,"
+       f" {_count(dimension_sql(e), f'count(*) FILTER (WHERE {e.dimension.current})')} AS current_rows"
+       if e.dimension else " CAST(NULL AS BIGINT) AS dim_rows, CAST(NULL AS BIGINT) AS current_rows")
+    for e in ALL])
+
+VERSION_CHURN_SQL = _union([
+    f"SELECT '{e.name}' AS entity, count(*) AS keys, coalesce(sum(v), 0) AS versions, coalesce(sum(c), 0) AS current,"
+    " count(*) FILTER (WHERE v >= 2) AS changed_keys, max(v) AS max_versions FROM ("
+    f"SELECT {e.keys[0]}, count(*) AS v, count(*) FILTER (WHERE {e.dimension.current}) AS c"
+    f" FROM ({dimension_sql(e)}) GROUP BY 1)"
+    for e in ALL if e.dimension])
+
+
+def _merge_counts_sql(e: Entity) -> str:
+    applied = (_typed_sql(e) + ",\nbad AS (SELECT DISTINCT _copy_data_ts FROM typed WHERE " + _offending(e) + ")\n"
+               "SELECT DISTINCT _copy_data_ts AS batch_ts FROM typed"
+               " WHERE _copy_data_ts NOT IN (SELECT _copy_data_ts FROM bad)")
+    counts = ("SELECT _batch_ts AS batch_ts,"
+              " count(*) FILTER (WHERE _action = 'INSERT' AND NOT _is_update) AS inserted,"
+              " count(*) FILTER (WHERE _action = 'INSERT' AND _is_update) AS updated,"
+              f" count(*) AS change_rows FROM ({changes_sql(e)}) GROUP BY 1")
+    if e.dimension:
+        d = e.dimension
+        dim = dimension_sql(e)
+        versions = (f"SELECT CAST({d.start} AS TIMESTAMP) AS batch_ts, count(*) AS opened FROM ({dim}) GROUP BY 1")
+        closes = (f"SELECT CAST({d.end} AS TIMESTAMP) AS batch_ts, count(*) AS closed FROM ({dim})"
+                  f" WHERE {d.end} IS NOT NULL GROUP BY 1")
+        opened, closed = "coalesce(o.opened, 0)", "coalesce(x.closed, 0)"
+        joins = f" LEFT JOIN ({versions}) o USING (batch_ts) LEFT JOIN ({closes}) x USING (batch_ts)"
+    else:
+        opened, closed, joins = "CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)", ""
+    return (f"SELECT '{e.name}' AS entity, a.batch_ts, coalesce(c.inserted, 0) AS inserted,"
+            " coalesce(c.updated, 0) AS updated, coalesce(c.change_rows, 0) AS change_rows,"
+            f" {opened} AS opened, {closed} AS closed"
+            f" FROM ({applied}) a LEFT JOIN ({counts}) c USING (batch_ts){joins}")
+
+
+MERGE_CHANGE_COUNTS_SQL = _union([_merge_counts_sql(e) for e in ALL])

@@ -123,7 +123,7 @@ def layer_row_counts(spark, tables_dir):
             cur = e.dimension.current
             parts.append(load.dimension.agg(
                 F.count(F.lit(1)).alias("dim_rows"),
-                F.sum(F.when(F.col(cur), 1).otherwise(0)).cast("bigint").alias("current_rows"))
+                F.count(F.when(F.col(cur), 1)).alias("current_rows"))
                 .select(name, none.alias("stage_rows"), none.alias("clean_rows"), "dim_rows", "current_rows"))
     return (_union(parts).groupBy("entity")
                          .agg(*[F.max(c).alias(c) for c in ("stage_rows", "clean_rows", "dim_rows", "current_rows")]))
@@ -137,9 +137,10 @@ def version_churn(spark, tables_dir):
         key = e.keys[0]
         per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_v"),
                                        F.sum(F.when(F.col(e.dimension.current), 1).otherwise(0)).alias("_c"))
-        out.append(per_key.agg(F.count(F.lit(1)).alias("keys"), F.sum("_v").cast("bigint").alias("versions"),
-                               F.sum("_c").cast("bigint").alias("current"),
-                               F.sum(F.when(F.col("_v") >= 2, 1).otherwise(0)).cast("bigint").alias("changed_keys"),
+        out.append(per_key.agg(F.count(F.lit(1)).alias("keys"),
+                               F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("versions"),
+                               F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("current"),
+                               F.count(F.when(F.col("_v") >= 2, 1)).alias("changed_keys"),
                                F.max("_v").cast("bigint").alias("max_versions"))
                           .select(F.lit(e.name).alias("entity"), "keys", "versions", "current", "changed_keys",
                                   "max_versions"))

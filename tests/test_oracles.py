@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dimflow.plans import derived, governance, incremental, load_sql, loads, lookups
+from dimflow.plans import derived, governance, incremental, load_sql, loads, lookups, reports
 from dimflow.sources import stage
 
 CASES = [
@@ -18,6 +18,11 @@ CASES = [
     (loads.updates_only, loads.UPDATES_ONLY_SQL),
     (loads.delivery_load, loads.DELIVERY_LOAD_SQL),
     (loads.location_literal_scd2, load_sql.LOCATION_LITERAL_SCD2_SQL),
+    (reports.rejected_batches, load_sql.REJECTED_BATCHES_SQL),
+    (reports.lenient_cast_nulls, load_sql.LENIENT_CAST_NULLS_SQL),
+    (reports.layer_row_counts, load_sql.LAYER_ROW_COUNTS_SQL),
+    (reports.version_churn, load_sql.VERSION_CHURN_SQL),
+    (reports.merge_change_counts, load_sql.MERGE_CHANGE_COUNTS_SQL),
     (derived.current_menu_catalog, load_sql.CURRENT_MENU_CATALOG_SQL),
     (incremental.restaurant_full_refresh, load_sql.RESTAURANT_FULL_REFRESH_SQL),
     (derived.restaurant_as_of, load_sql.RESTAURANT_AS_OF_SQL),
@@ -80,16 +85,17 @@ def test_query_matches_sql(spark, request, folder, query, sql):
     assert Counter(got) == Counter(expected)
 
 
-GENERATED = ["location", "restaurant", "address", "menu", "agent"]
+GENERATED = ["location", "restaurant", "customer", "address", "menu", "agent"]
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("entity", GENERATED)
 @pytest.mark.parametrize("kind", ["clean", "changes", "load"])
 def test_entity_layers_match_sql(spark, request, folder, entity, kind):
-    from dimflow.plans import load_sql
+    from dimflow.entities import ENTITIES
     tables = request.getfixturevalue(folder)
-    sql = getattr(load_sql, f"{entity.upper()}_{kind.upper()}_SQL")
+    build = {"clean": load_sql.clean_sql, "changes": load_sql.changes_sql, "load": load_sql.dimension_sql}[kind]
+    sql = build(ENTITIES[entity])
     query = getattr(loads, f"{entity}_{kind}")
     cols, expected = _duck(tables, sql)
     df = query(spark, tables)
