@@ -21,7 +21,6 @@ gives exactly what N sequential applications give.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,22 +63,34 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-@dataclass
 class Upsert:
-    """Lazy results of applying batches to a clean table.
+    """Lazy results of applying batches to a clean table; each part is built
+    on first use, so a query pays only for what it reads.
 
     ``states``: one row per (key, applied batch that mentions it) holding the
     clean row after that batch (``_state``), the row before it (``_prev``),
     the batch's winning row as cast (``_won``), ``_step`` (the batch) and
-    change flags.
-    ``clean``: the clean table after the last batch.
-    ``changes``: the change feed, one row per image.
+    change flags. ``clean``: the clean table after the last batch.
+    ``changes``: the change feed, one row per image. ``core`` and ``feed``:
+    ``states`` and ``changes`` without the surrogate key, for plans that do
+    not need it (dimensions, counts, checks), so they skip the key numbering.
     """
 
-    entity: Entity
-    states: DataFrame
-    clean: DataFrame
-    changes: DataFrame
+    def __init__(self, entity: Entity, builders: dict):
+        self.entity = entity
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    states = property(lambda self: self._get("states"))
+    clean = property(lambda self: self._get("clean"))
+    changes = property(lambda self: self._get("changes"))
+    core = property(lambda self: self._get("core"))
+    feed = property(lambda self: self._get("feed"))
 
 
 def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None = None,
@@ -147,31 +158,46 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         new_keys = winners.groupBy(*keys).agg(F.min(BATCH).alias(STEP))
     else:
         new_keys = stepped.filter(F.col("_new_key")).select(*keys, STEP)
-    numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
-    states = (stepped.join(numbered, keys, "left")
-                     .select(*keys, F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
-                             SEED, STEP, "_last", STATE, PREV, WON)
-                     .withColumn("_changed", F.col(PREV).isNull() | _differs(F.col(STATE), F.col(PREV))))
-
-    last = states.filter(F.col("_last")).select(
-        sk, *[F.col(c) if c in keys else F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
-    clean = last if untouched is None else untouched.unionByName(last)
-
-    new_rows = states.filter(~F.col(SEED))
-    ins_new = F.when(F.col(PREV).isNull(),
-                     F.struct(F.lit("INSERT").alias("a"), F.lit(False).alias("u"), F.col(STATE).alias("r")))
-    del_old = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
-                     F.struct(F.lit("DELETE").alias("a"), F.lit(True).alias("u"), F.col(PREV).alias("r")))
-    ins_upd = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
-                     F.struct(F.lit("INSERT").alias("a"), F.lit(True).alias("u"), F.col(STATE).alias("r")))
-    events = new_rows.select(*keys, sk, STEP, F.explode(F.filter(F.array(ins_new, del_old, ins_upd),
-                                                                 lambda x: x.isNotNull())).alias("_e"))
-    # Keys stay top-level columns so the feed keeps the key partitioning of
-    # the fold, and windows over the feed need no new shuffle.
-    changes = events.select(*keys, sk, *[F.col(f"_e.r.{c}").alias(c) for c in clean_cols if c not in keys],
-                            F.col("_e.a").alias(ACTION), F.col("_e.u").alias(IS_UPDATE),
-                            F.col(STEP).alias(BATCH_TS))
-    return Upsert(entity=entity, states=states, clean=clean, changes=changes)
+    changed = F.col(PREV).isNull() | _differs(F.col(STATE), F.col(PREV))
+
+    def core() -> DataFrame:
+        return stepped.select(*keys, SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed"))
+
+    def states() -> DataFrame:
+        numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
+        return (stepped.join(numbered, keys, "left")
+                       .select(*keys, F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
+                               SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed")))
+
+    def clean() -> DataFrame:
+        last = up.states.filter(F.col("_last")).select(
+            sk, *[F.col(c) if c in keys else F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
+        return last if untouched is None else untouched.unionByName(last)
+
+    def feed_of(rows: DataFrame, extra: list[str]) -> DataFrame:
+        ins_new = F.when(F.col(PREV).isNull(),
+                         F.struct(F.lit("INSERT").alias("a"), F.lit(False).alias("u"), F.col(STATE).alias("r")))
+        del_old = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
+                         F.struct(F.lit("DELETE").alias("a"), F.lit(True).alias("u"), F.col(PREV).alias("r")))
+        ins_upd = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
+                         F.struct(F.lit("INSERT").alias("a"), F.lit(True).alias("u"), F.col(STATE).alias("r")))
+        events = rows.filter(~F.col(SEED)).select(
+            *keys, *extra, STEP,
+            F.explode(F.filter(F.array(ins_new, del_old, ins_upd), lambda x: x.isNotNull())).alias("_e"))
+        # Keys stay top-level columns so the feed keeps the key partitioning
+        # of the fold, and windows over the feed need no new shuffle.
+        return events.select(*keys, *extra, *[F.col(f"_e.r.{c}").alias(c) for c in clean_cols if c not in keys],
+                             F.col("_e.a").alias(ACTION), F.col("_e.u").alias(IS_UPDATE),
+                             F.col(STEP).alias(BATCH_TS))
+
+    up = Upsert(entity, {
+        "core": core,
+        "states": states,
+        "clean": clean,
+        "changes": lambda: feed_of(up.states, [sk]),
+        "feed": lambda: feed_of(up.core, []),
+    })
+    return up
 
 
 def clean_states(up: Upsert) -> DataFrame:

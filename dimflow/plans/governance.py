@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dimflow.entities import CUSTOMER, RESTAURANT
 from dimflow.operators.governance import mask, reachable, tags_of
 from dimflow.plans.loads import CUSTOMER_LOAD_SQL, _load
-from dimflow.session import configure, read_table
+from dimflow.session import configure, local_rows, read_table
 
 # Reference SQL (DuckDB dialect): the customer dimension with tagged columns masked.
 MASKED_CUSTOMER_DIM_SQL = (
@@ -33,7 +33,7 @@ def tagged_columns(spark, tables_dir):
         for layer, table, df in layers:
             for column, value in tags_of(df).items():
                 rows.append((layer, table, column, value))
-    return spark.createDataFrame(rows, "layer string, table_name string, column_name string, tag string")
+    return local_rows(spark, rows, "layer string, table_name string, column_name string, tag string")
 
 
 def masked_customer_dim(spark, tables_dir):

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
-from dimflow.operators.conform import STATUS_SCHEMA, applied_rows, batch_status, collect_status, conform
+from dimflow.operators.conform import (MAX_LISTED_BATCHES, STATUS_SCHEMA, applied_rows, batch_status,
+                                       collect_status, conform)
 from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import Upsert, apply_batches, winning_rows
-from dimflow.session import configure, read_table
+from dimflow.session import configure, local_rows, read_table
 from dimflow.spec import Entity
 
 CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
@@ -203,7 +204,7 @@ class EntityLoad:
         """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``."""
         if self.status_rows is None:
             return batch_status(self.typed, self.entity)
-        return self.spark.createDataFrame(self.status_rows, STATUS_SCHEMA)
+        return local_rows(self.spark, self.status_rows, STATUS_SCHEMA)
 
     @cached_property
     def applied(self) -> DataFrame:
@@ -237,7 +238,7 @@ class EntityLoad:
 
     @property
     def dimension(self) -> DataFrame:
-        dim = dimension_from_changes(self.entity, self.upsert.changes).select(*dimension_columns(self.entity))
+        dim = dimension_from_changes(self.entity, self.upsert.feed).select(*dimension_columns(self.entity))
         return tag(dim, self.tags)
 
 
@@ -246,6 +247,22 @@ def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:
     return EntityLoad.read(spark, tables_dir, entity)
 
 
+def load_all(spark: SparkSession, tables_dir: str, entities: list[Entity]) -> dict[str, EntityLoad]:
+    """Loads of several entities whose batch statuses come from one job (a
+    union of per-entity aggregates, one row per entity and load run)."""
+    loads = {e.name: _load(spark, tables_dir, e) for e in entities}
+    parts = [batch_status(ld.typed, ld.entity).select(F.lit(name).alias("_entity"), "*") for name, ld in loads.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    limit = MAX_LISTED_BATCHES * len(parts)
+    rows = union.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        for name, ld in loads.items():
+            ld.__dict__["status_rows"] = [tuple(r[1:]) for r in rows if r[0] == name]
+    return loads
+
+
 # Clean tables (latest state per key).
 def location_clean(spark, tables_dir):
     """Latest typed, enriched location per id; overwritten only when a compared column changes."""
@@ -352,7 +369,7 @@ def agent_load(spark, tables_dir):
 def location_literal_scd2(spark, tables_dir):
     """The location dimension as the literal merge on (location id, active flag) leaves it."""
     load = _load(spark, tables_dir, LOCATION)
-    return literal_location_merge(load.upsert.changes)
+    return literal_location_merge(load.upsert.feed)
 
 
 def updates_only(spark, tables_dir):

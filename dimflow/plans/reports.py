@@ -17,7 +17,7 @@ from dimflow.operators.conform import RAW, cast_failures, rule_violations
 from dimflow.operators.keys import key_column
 from dimflow.operators.scd2 import dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, STATE, STEP, WON
-from dimflow.plans.loads import EntityLoad, _load
+from dimflow.plans.loads import EntityLoad, _load, load_all
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -32,8 +32,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def rejected_batches(spark, tables_dir):
     """Stage batches rejected whole, with the number of offending rows."""
     out = []
+    loads = load_all(spark, tables_dir, ALL)
     for e in ALL:
-        st = _load(spark, tables_dir, e).status
+        st = loads[e.name].status
         out.append(st.filter(F.col("rejected")).select(F.lit(e.name).alias("entity"), "batch_ts", "bad_rows"))
     return _union(out)
 
@@ -109,9 +110,10 @@ def duplicate_business_keys(spark, tables_dir):
 def layer_row_counts(spark, tables_dir):
     """Rows per entity in stage, clean and dimension after all batches."""
     parts = []
+    loads = load_all(spark, tables_dir, ALL)
     none = F.lit(None).cast("bigint")
     for e in ALL:
-        load = _load(spark, tables_dir, e)
+        load = loads[e.name]
         name = F.lit(e.name).alias("entity")
         parts.append(load.stage.agg(F.count(F.lit(1)).alias("stage_rows"))
                      .select(name, "stage_rows", none.alias("clean_rows"), none.alias("dim_rows"),
@@ -132,8 +134,9 @@ def layer_row_counts(spark, tables_dir):
 def version_churn(spark, tables_dir):
     """Keys, versions, current rows and change frequency of each dimension."""
     out = []
+    loads = load_all(spark, tables_dir, WITH_DIMENSION)
     for e in WITH_DIMENSION:
-        dim = _load(spark, tables_dir, e).dimension
+        dim = loads[e.name].dimension
         key = e.keys[0]
         per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_v"),
                                        F.sum(F.when(F.col(e.dimension.current), 1).otherwise(0)).alias("_c"))
@@ -152,40 +155,46 @@ def _applied_batches(load: EntityLoad) -> DataFrame:
 
 
 def merge_change_counts(spark, tables_dir):
-    """Keys inserted and updated, and versions opened and closed, per entity and applied batch."""
+    """Keys inserted and updated, and versions opened and closed, per entity and applied batch.
+
+    All counts come from one aggregate over the fold's states: a new key is
+    an insert and opens a version; a changed known key is an update, and
+    also closes and opens a version when a tracked column changed.
+    """
     out = []
+    loads = load_all(spark, tables_dir, ALL)
     for e in ALL:
-        load = _load(spark, tables_dir, e)
-        ch = load.upsert.changes
-        counts = ch.groupBy(F.col(BATCH_TS).alias("batch_ts")).agg(
-            F.sum(F.when((F.col(ACTION) == "INSERT") & ~F.col(IS_UPDATE), 1).otherwise(0)).cast("bigint").alias("inserted"),
-            F.sum(F.when((F.col(ACTION) == "INSERT") & F.col(IS_UPDATE), 1).otherwise(0)).cast("bigint").alias("updated"),
-            F.count(F.lit(1)).alias("change_rows"))
+        load = loads[e.name]
+        st = load.upsert.core.filter(~F.col(SEED))
+        inserted = F.col(PREV).isNull()
+        updated = F.col(PREV).isNotNull() & F.col("_changed")
+        aggs = [F.count(F.when(inserted, 1)).alias("inserted"), F.count(F.when(updated, 1)).alias("updated")]
+        if e.dimension is not None:
+            tracked = reduce(lambda a, b: a | b, [~F.col(f"{STATE}.{c}").eqNullSafe(F.col(f"{PREV}.{c}"))
+                                                  for c in e.dimension.tracked])
+            aggs.append(F.count(F.when(updated & tracked, 1)).alias("_versioned"))
+        counts = st.groupBy(F.col(STEP).alias("batch_ts")).agg(*aggs)
         base = _applied_batches(load).join(counts, "batch_ts", "left")
+        ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint")
+        upd = F.coalesce(F.col("updated"), F.lit(0)).cast("bigint")
         if e.dimension is not None:
-            d = e.dimension
-            dim = dimension_from_changes(e, ch)
-            opened = dim.groupBy(F.col(d.start).cast("timestamp_ntz").alias("batch_ts")).agg(
-                F.count(F.lit(1)).alias("opened"))
-            closed = dim.filter(F.col(d.end).isNotNull()).groupBy(
-                F.col(d.end).cast("timestamp_ntz").alias("batch_ts")).agg(F.count(F.lit(1)).alias("closed"))
-            base = (base.join(opened, "batch_ts", "left").join(closed, "batch_ts", "left")
-                        .withColumn("opened", F.coalesce("opened", F.lit(0)).cast("bigint"))
-                        .withColumn("closed", F.coalesce("closed", F.lit(0)).cast("bigint")))
+            ver = F.coalesce(F.col("_versioned"), F.lit(0)).cast("bigint")
+            opened, closed = ins + ver, ver
         else:
-            base = base.withColumn("opened", F.lit(None).cast("bigint")).withColumn("closed", F.lit(None).cast("bigint"))
-        out.append(base.select(F.lit(e.name).alias("entity"), "batch_ts",
-                               *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "change_rows")],
-                               "opened", "closed"))
+            opened = closed = F.lit(None).cast("bigint")
+        out.append(base.select(F.lit(e.name).alias("entity"), "batch_ts", ins.alias("inserted"),
+                               upd.alias("updated"), (ins + 2 * upd).alias("change_rows"),
+                               opened.alias("opened"), closed.alias("closed")))
     return _union(out)
 
 
 def noop_resends(spark, tables_dir):
     """Known keys whose incoming row repeats the current clean values, per entity and applied batch."""
     out = []
+    loads = load_all(spark, tables_dir, ALL)
     for e in ALL:
-        load = _load(spark, tables_dir, e)
-        st = load.upsert.states.filter(~F.col(SEED) & F.col(PREV).isNotNull())
+        load = loads[e.name]
+        st = load.upsert.core.filter(~F.col(SEED) & F.col(PREV).isNotNull())
         same = reduce(lambda a, b: a & b, [F.col(f"{WON}.{c}").eqNullSafe(F.col(f"{PREV}.{c}")) for c in e.business_columns])
         counts = st.groupBy(F.col(STEP).alias("batch_ts")).agg(
             F.sum(F.when(same, 1).otherwise(0)).cast("bigint").alias("unchanged_keys"))
@@ -201,7 +210,7 @@ def late_arriving_updates(spark, tables_dir):
     for e in [RESTAURANT, CUSTOMER, ADDRESS, MENU, AGENT, DELIVERY]:
         load = _load(spark, tables_dir, e)
         m = e.modified
-        st = load.upsert.states.filter(~F.col(SEED) & F.col(PREV).isNotNull())
+        st = load.upsert.core.filter(~F.col(SEED) & F.col(PREV).isNotNull())
         new, old = F.col(f"{WON}.{m}"), F.col(f"{PREV}.{m}")
         key = key_column(list(e.keys))
         out.append(st.filter(new.isNotNull() & old.isNotNull() & (new < old))
@@ -214,16 +223,17 @@ def change_feed_replay_check(spark, tables_dir):
     """Per entity and applied batch: keys where the previous snapshot plus the
     batch's change rows does not rebuild the next snapshot (0 when correct)."""
     out = []
+    loads = load_all(spark, tables_dir, ALL)
     for e in ALL:
-        load = _load(spark, tables_dir, e)
+        load = loads[e.name]
         keys = list(e.keys)
         cols = [*e.business_columns, *AUDIT_COLUMNS]
-        st = (load.upsert.states.filter(~F.col(SEED))
+        st = (load.upsert.core.filter(~F.col(SEED))
                   .select(*keys, F.col(STEP).alias(BATCH_TS),
                           F.struct(*[F.col(f"{PREV}.{c}").alias(c) for c in cols]).alias("_before"),
                           F.col(PREV).isNull().alias("_no_before"),
                           F.struct(*[F.col(f"{STATE}.{c}").alias(c) for c in cols]).alias("_after")))
-        ch = load.upsert.changes
+        ch = load.upsert.feed
         img = F.struct(*[F.col(c) for c in cols])
         feed = ch.groupBy(*keys, BATCH_TS).agg(
             F.max_by(img, F.col(ACTION) == "DELETE").alias("_del"),
@@ -275,7 +285,7 @@ def orphan_references(spark, tables_dir):
 def scd2_integrity_report(spark, tables_dir):
     """Keys whose version history breaks the dimension rules, per dimension."""
     out = []
-    dims = [("literal_location", LOCATION, literal_location_merge(_load(spark, tables_dir, LOCATION).upsert.changes))]
+    dims = [("literal_location", LOCATION, literal_location_merge(_load(spark, tables_dir, LOCATION).upsert.feed))]
     for e in WITH_DIMENSION:
         dims.append((e.dimension.table, e, _load(spark, tables_dir, e).dimension))
     far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")

@@ -60,3 +60,27 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def local_rows(spark: SparkSession, rows: list[tuple], ddl: str):
+    """A small DataFrame of literal rows (a JVM-side local relation, so no
+    Python worker runs when it is read). For bounded driver-side lists only:
+    batch statuses, commit markers, schema listings."""
+    from datetime import date, datetime
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(ddl)
+
+    def value(v, dtype):
+        if v is None:
+            return F.lit(None).cast(dtype)
+        if isinstance(v, (datetime, date)):
+            return F.lit(v.isoformat(sep=" ") if isinstance(v, datetime) else v.isoformat()).cast(dtype)
+        return F.lit(v).cast(dtype)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[value(v, f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -26,6 +26,7 @@ from dimflow.operators.conform import batch_status, conform
 from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
 from dimflow.operators.upsert import apply_batches, winning_rows
+from dimflow.session import local_rows
 from dimflow.spec import BATCH, Entity
 from dimflow.streaming.warehouse import Warehouse
 
@@ -78,7 +79,7 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
     applied = sorted(r["batch_ts"] for r in status if not r["rejected"])
     rejected = sorted((r["batch_ts"], r["bad_rows"]) for r in status if r["rejected"])
     if rejected:
-        report = spark.createDataFrame(rejected, "batch_ts timestamp_ntz, bad_rows bigint")
+        report = local_rows(spark, rejected, "batch_ts timestamp_ntz, bad_rows bigint")
         wh.write("rejected", name, rejected[-1][0], report)
         wh.commit("rejected", name, rejected[-1][0])
     step = batches_per_run or max(len(applied), 1)

@@ -24,6 +24,8 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dimflow.session import local_rows
+
 def token(b) -> str:
     """Folder-safe text of a batch timestamp."""
     if isinstance(b, str):
@@ -53,7 +55,7 @@ class Warehouse:
 
     def _commit(self, entity: str, layer: str, epoch: int, b) -> None:
         name = f"{layer}-{epoch}-{token(b) if b is not None else 'start'}"
-        row = self.spark.createDataFrame([(layer, epoch, b)], "layer string, epoch int, b timestamp_ntz")
+        row = local_rows(self.spark, [(layer, epoch, b)], "layer string, epoch int, b timestamp_ntz")
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/{entity}/{name}")
         self._cache.pop(entity, None)
 
