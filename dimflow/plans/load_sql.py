@@ -315,3 +315,56 @@ def _merge_counts_sql(e: Entity) -> str:
 
 
 MERGE_CHANGE_COUNTS_SQL = _union([_merge_counts_sql(e) for e in ALL])
+
+
+def _rules(e: Entity) -> list[tuple[str, str, str]]:
+    out = []
+    for f in e.fields:
+        if f.required:
+            cond = f"{f.name} IS NULL" + (f" AND r_{f.stage} IS NULL" if f.strict and f.stage else "")
+            out.append((f.name, "not_null", cond))
+        if f.max_len is not None:
+            out.append((f.name, "max_length", f"coalesce(length({f.name}) > {f.max_len}, false)"))
+    return out
+
+
+REQUIRED_FIELD_VIOLATIONS_SQL = _union([
+    _typed_sql(e) + "\nSELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT '{e.name}' AS entity, _copy_data_ts AS batch_ts, '{c}' AS column_name, '{r}' AS rule,"
+        f" count(*) FILTER (WHERE {cond}) AS violations FROM typed GROUP BY ALL"
+        for c, r, cond in _rules(e)) + ") WHERE violations > 0"
+    for e in ALL])
+
+
+def _key_text(e: Entity) -> str:
+    parts = [f"CAST({k} AS VARCHAR)" for k in e.keys]
+    return parts[0] if len(parts) == 1 else "concat_ws('|', " + ", ".join(parts) + ")"
+
+
+DUPLICATE_BUSINESS_KEYS_SQL = _union([
+    _typed_sql(e) + f"\nSELECT '{e.name}' AS entity, _copy_data_ts AS batch_ts, {_key_text(e)} AS key_value,"
+    " count(*) AS lines, count(DISTINCT struct_pack(" + ", ".join(f"r_{s}" for s in e.stage_columns) + "))"
+    " AS variants FROM typed WHERE " + " AND ".join(f"{k} IS NOT NULL" for k in e.keys)
+    + " GROUP BY ALL HAVING count(*) > 1"
+    for e in ALL])
+
+DELIVERY_REASSIGNMENTS_SQL = (
+    "SELECT delivery_id, order_id_fk, count(DISTINCT delivery_agent_id_fk) AS agents,"
+    " list_sort(list(DISTINCT delivery_agent_id_fk)) AS agent_ids,"
+    " arg_max(delivery_agent_id_fk, struct_pack(modified_date, delivery_agent_id_fk)) AS latest_agent"
+    " FROM (" + clean_sql(DELIVERY) + ") GROUP BY ALL HAVING count(DISTINCT delivery_agent_id_fk) >= 2")
+
+_RELATIONS = [
+    (RESTAURANT, "location_id_fk", LOCATION, "location_id"),
+    (AGENT, "location_id_fk", LOCATION, "location_id"),
+    (MENU, "restaurant_id_fk", RESTAURANT, "restaurant_id"),
+    (ADDRESS, "customer_id_fk", CUSTOMER, "customer_id"),
+    (DELIVERY, "delivery_agent_id_fk", AGENT, "delivery_agent_id"),
+    (DELIVERY, "customer_address_id_fk", ADDRESS, "address_id"),
+]
+
+ORPHAN_REFERENCES_SQL = _union([
+    f"SELECT '{child.name}.{fk}' AS relation, {_key_text(child)} AS child_key, CAST({fk} AS VARCHAR) AS missing_key"
+    f" FROM ({clean_sql(child)}) c WHERE {fk} IS NOT NULL AND CAST({fk} AS VARCHAR) NOT IN"
+    f" (SELECT CAST({pk} AS VARCHAR) FROM ({clean_sql(parent)}) WHERE {pk} IS NOT NULL)"
+    for child, fk, parent, pk in _RELATIONS])

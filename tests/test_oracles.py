@@ -19,6 +19,10 @@ CASES = [
     (loads.delivery_load, loads.DELIVERY_LOAD_SQL),
     (loads.location_literal_scd2, load_sql.LOCATION_LITERAL_SCD2_SQL),
     (reports.rejected_batches, load_sql.REJECTED_BATCHES_SQL),
+    (reports.required_field_violations, load_sql.REQUIRED_FIELD_VIOLATIONS_SQL),
+    (reports.duplicate_business_keys, load_sql.DUPLICATE_BUSINESS_KEYS_SQL),
+    (reports.orphan_references, load_sql.ORPHAN_REFERENCES_SQL),
+    (derived.delivery_reassignments, load_sql.DELIVERY_REASSIGNMENTS_SQL),
     (reports.lenient_cast_nulls, load_sql.LENIENT_CAST_NULLS_SQL),
     (reports.layer_row_counts, load_sql.LAYER_ROW_COUNTS_SQL),
     (reports.version_churn, load_sql.VERSION_CHURN_SQL),
