@@ -368,3 +368,10 @@ ORPHAN_REFERENCES_SQL = _union([
     f" FROM ({clean_sql(child)}) c WHERE {fk} IS NOT NULL AND CAST({fk} AS VARCHAR) NOT IN"
     f" (SELECT CAST({pk} AS VARCHAR) FROM ({clean_sql(parent)}) WHERE {pk} IS NOT NULL)"
     for child, fk, parent, pk in _RELATIONS])
+
+LATEST_PER_KEY_SQL = (
+    _typed_sql(MENU) + "\nSELECT menu_id, " + ", ".join(f"r_{s} AS {s}" for s in MENU.stage_columns)
+    + ", _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts FROM typed WHERE menu_id IS NOT NULL"
+    " QUALIFY row_number() OVER (PARTITION BY menu_id, _copy_data_ts ORDER BY modified_dt DESC NULLS LAST,"
+    " _stg_file_load_ts DESC NULLS LAST, _stg_file_name DESC NULLS LAST, "
+    + ", ".join(f"r_{s} DESC NULLS LAST" for s in MENU.stage_columns) + ", _stg_file_md5 DESC NULLS LAST) = 1")

@@ -23,6 +23,7 @@ CASES = [
     (reports.duplicate_business_keys, load_sql.DUPLICATE_BUSINESS_KEYS_SQL),
     (reports.orphan_references, load_sql.ORPHAN_REFERENCES_SQL),
     (derived.delivery_reassignments, load_sql.DELIVERY_REASSIGNMENTS_SQL),
+    (derived.latest_per_key, load_sql.LATEST_PER_KEY_SQL),
     (reports.lenient_cast_nulls, load_sql.LENIENT_CAST_NULLS_SQL),
     (reports.layer_row_counts, load_sql.LAYER_ROW_COUNTS_SQL),
     (reports.version_churn, load_sql.VERSION_CHURN_SQL),
