@@ -1,4 +1,4 @@
-"""A deliberately naive, row-by-row reference of the batch-by-batch load,
+"""A deliberately naive, row-by-row model of the batch-by-batch load,
 used to check the window-based implementation. It applies each batch in
 order to a Python dict, exactly as the rules read."""
 
