@@ -375,3 +375,24 @@ LATEST_PER_KEY_SQL = (
     " QUALIFY row_number() OVER (PARTITION BY menu_id, _copy_data_ts ORDER BY modified_dt DESC NULLS LAST,"
     " _stg_file_load_ts DESC NULLS LAST, _stg_file_name DESC NULLS LAST, "
     + ", ".join(f"r_{s} DESC NULLS LAST" for s in MENU.stage_columns) + ", _stg_file_md5 DESC NULLS LAST) = 1")
+
+
+def _daily_summary_sql(e: Entity) -> str:
+    return (
+        _typed_sql(e) + ",\n"
+        "bad AS (SELECT DISTINCT _copy_data_ts FROM typed WHERE " + _offending(e) + "),\n"
+        f"fl AS (SELECT _stg_file_name, _stg_file_md5, _copy_data_ts, count(*) AS n,"
+        f" max(_stg_file_load_ts) AS modified FROM {e.stage_table} GROUP BY ALL),\n"
+        "firsts AS (SELECT _stg_file_name, _stg_file_md5, min(_copy_data_ts) AS first_batch FROM fl GROUP BY ALL),\n"
+        "by_name AS (SELECT _stg_file_md5, _stg_file_name, min(_copy_data_ts) AS name_first FROM fl GROUP BY ALL)\n"
+        f"SELECT '{e.name}' AS entity, fl._copy_data_ts AS batch_ts, count(*) AS files, CAST(sum(n) AS BIGINT) AS rows,"
+        " count(*) FILTER (WHERE modified < fl._copy_data_ts - INTERVAL 24 HOURS) AS late_files,"
+        " count(*) FILTER (WHERE f.first_batch < fl._copy_data_ts) AS reloaded_files,"
+        " count(*) FILTER (WHERE EXISTS (SELECT 1 FROM by_name b WHERE b._stg_file_md5 = fl._stg_file_md5"
+        " AND b._stg_file_name <> fl._stg_file_name AND b.name_first < fl._copy_data_ts)) AS resent_files,"
+        " fl._copy_data_ts IN (SELECT _copy_data_ts FROM bad) AS rejected"
+        " FROM fl JOIN firsts f USING (_stg_file_name, _stg_file_md5) GROUP BY fl._copy_data_ts"
+    )
+
+
+DAILY_LOAD_SUMMARY_SQL = _union([_daily_summary_sql(e) for e in ALL])

@@ -24,6 +24,7 @@ CASES = [
     (reports.orphan_references, load_sql.ORPHAN_REFERENCES_SQL),
     (derived.delivery_reassignments, load_sql.DELIVERY_REASSIGNMENTS_SQL),
     (derived.latest_per_key, load_sql.LATEST_PER_KEY_SQL),
+    (stage.daily_load_summary, load_sql.DAILY_LOAD_SUMMARY_SQL),
     (reports.lenient_cast_nulls, load_sql.LENIENT_CAST_NULLS_SQL),
     (reports.layer_row_counts, load_sql.LAYER_ROW_COUNTS_SQL),
     (reports.version_churn, load_sql.VERSION_CHURN_SQL),
