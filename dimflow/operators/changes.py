@@ -4,9 +4,7 @@ rows it has not yet read."""
 
 from __future__ import annotations
 
-import json
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +55,8 @@ def changed_columns(entity: Entity, changes: DataFrame, tracked: list[str]) -> D
 
 class ChangeConsumer:
     """A reader of a change feed with a saved position (the last batch it
-    consumed), stored as a small JSON file under ``root``.
+    consumed), kept as a small Parquet table under ``root``, which may be on
+    any file system Spark reads. Every move appends a row; the last one counts.
 
     ``peek`` returns the unread rows without moving the position;
     ``consume`` returns the same rows and moves the position to the last
@@ -66,19 +65,22 @@ class ChangeConsumer:
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.path = os.path.join(root.replace("file:", ""), f"{name}.position.json")
-
-    def position(self):
-        if not os.path.exists(self.path):
-            return None
-        with open(self.path) as fh:
-            return json.load(fh)["batch_ts"]
-
-    def _save(self, batch_ts) -> None:
-        tmp = self.path + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"batch_ts": batch_ts}, fh)
-        os.replace(tmp, self.path)
+        self.path = f"{root.rstrip('/')}/{name}.position"
+
+    def _last_move(self) -> tuple[int, str | None]:
+        try:
+            row = self.spark.read.schema("move int, batch_ts string").parquet(self.path).orderBy(F.desc("move")).first()
+        except AnalysisException:
+            row = None
+        return (row.move, row.batch_ts) if row else (0, None)
+
+    def position(self) -> str | None:
+        return self._last_move()[1]
+
+    def _save(self, batch_ts: str) -> None:
+        move = self._last_move()[0] + 1
+        (self.spark.range(1).select(F.lit(move).alias("move"), F.lit(batch_ts).alias("batch_ts"))
+             .coalesce(1).write.mode("append").parquet(self.path))
 
     def seek(self, batch_ts: str) -> None:
         """Set the position explicitly (e.g. a consumer that stopped at a known batch)."""

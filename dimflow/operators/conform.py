@@ -82,34 +82,14 @@ def batch_status(typed: DataFrame, entity: Entity) -> DataFrame:
                  .withColumn("rejected", F.col("bad_rows") > 0))
 
 
-MAX_LISTED_BATCHES = 100_000
-
-
-STATUS_SCHEMA = "batch_ts timestamp_ntz, rows bigint, bad_rows bigint, rejected boolean"
-
-
-def collect_status(typed: DataFrame, entity: Entity) -> list | None:
-    """The batch status rows on the driver: one row per load run, so the
-    list is small; None beyond ``MAX_LISTED_BATCHES`` runs."""
-    rows = batch_status(typed, entity).limit(MAX_LISTED_BATCHES + 1).collect()
-    if len(rows) > MAX_LISTED_BATCHES:
-        return None
-    return [tuple(r) for r in rows]
-
-
-def rejected_batch_list(typed: DataFrame, entity: Entity) -> list | None:
+def rejected_batch_list(typed: DataFrame, entity: Entity) -> list:
     """Batch timestamps that are rejected, collected to the driver.
 
-    The list holds at most one value per load run, so it stays tiny at any
+    There is at most one value per load run, so the list stays tiny at any
     data size, and it lets the applied-rows filter reach the Parquet scan as
-    a pushed predicate. Beyond ``MAX_LISTED_BATCHES`` values it returns None
-    and callers fall back to a shuffled anti join.
+    a pushed predicate.
     """
-    bad = (typed.filter(offends(entity)).select(F.col(BATCH)).distinct()
-                .limit(MAX_LISTED_BATCHES + 1).collect())
-    if len(bad) > MAX_LISTED_BATCHES:
-        return None
-    return [r[0] for r in bad]
+    return [r[0] for r in typed.filter(offends(entity)).select(F.col(BATCH)).distinct().collect()]
 
 
 def applied_rows(typed: DataFrame, entity: Entity, rejected: list | None = None) -> DataFrame:
@@ -117,9 +97,6 @@ def applied_rows(typed: DataFrame, entity: Entity, rejected: list | None = None)
     rejected batch list when the caller already has it)."""
     if rejected is None:
         rejected = rejected_batch_list(typed, entity)
-    if rejected is None:
-        bad = typed.filter(offends(entity)).select(F.col(BATCH).alias("_bad_batch")).distinct()
-        return typed.join(bad, typed[BATCH] == bad["_bad_batch"], "left_anti")
     if not rejected:
         return typed
     return typed.filter(~F.col(BATCH).isin(rejected))

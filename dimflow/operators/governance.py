@@ -9,6 +9,8 @@ table costs no more than reading it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,7 @@ def mask(df: DataFrame, masks: dict[str, str] | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def reachable(spark: SparkSession, edges: DataFrame, starts: DataFrame, node_cols: list[str],
-              max_depth: int = 10_000) -> DataFrame:
+def reachable(spark: SparkSession, edges: DataFrame, starts: DataFrame, node_cols: list[str]) -> DataFrame:
     """Breadth-first reachability over a directed edge table.
 
     ``edges`` has ``src_<c>`` and ``dst_<c>`` for each node column ``c``;
@@ -64,7 +65,7 @@ def reachable(spark: SparkSession, edges: DataFrame, starts: DataFrame, node_col
     e = edges.select(*src, *[F.col(f"dst_{c}") for c in node_cols]).dropna(subset=node_cols).distinct()
     seen = starts.select("start", *node_cols).withColumn("depth", F.lit(0)).checkpoint()
     frontier = seen
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         step = (frontier.join(e, node_cols)
                         .select("start", *[F.col(f"dst_{c}").alias(c) for c in node_cols])
                         .distinct()

@@ -79,8 +79,7 @@ def merge(target: DataFrame, source: DataFrame, on: list[str], matched: list[Whe
     deleted = reduce(lambda a, b: a | b, [F.col("_m") == i for i, c in enumerate(matched, start=1) if c.delete],
                      F.lit(False))
     keep = (F.col("_t").isNotNull() & ~deleted) | (F.col("_n") > 0)
-    failure = F.when(F.col("_ambiguous") & (F.col("_m") > 0),
-                     F.raise_error(F.lit("merge: several source rows match one target row")))
-    out = [value(c) for c in cols]
-    out[0] = F.coalesce(failure, value(cols[0])).alias(cols[0])
-    return j.filter(keep).select(*out)
+    # The check is part of the row filter, which no later column selection can prune.
+    checked = F.when(F.col("_ambiguous") & (F.col("_m") > 0),
+                     F.raise_error(F.lit("merge: several source rows match one target row"))).otherwise(keep)
+    return j.filter(checked).select(*[value(c) for c in cols])

@@ -14,19 +14,18 @@ reuse the key partitioning of the change feed.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
-from dimflow.operators.conform import (MAX_LISTED_BATCHES, STATUS_SCHEMA, applied_rows, batch_status,
-                                       collect_status, conform)
+from dimflow.operators.conform import applied_rows, batch_status, conform, offends, rejected_batch_list
 from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import Upsert, apply_batches, winning_rows
-from dimflow.session import configure, local_rows, read_table
-from dimflow.spec import Entity
+from dimflow.session import configure, read_table
+from dimflow.spec import BATCH, Entity
 
 CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
 
@@ -194,22 +193,19 @@ class EntityLoad:
     def typed(self) -> DataFrame:
         return conform(self.stage, self.entity)
 
-    @cached_property
-    def status_rows(self) -> list | None:
-        """Per-batch status collected once (one row per load run)."""
-        return collect_status(self.typed, self.entity)
-
     @cached_property
     def status(self) -> DataFrame:
         """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``."""
-        if self.status_rows is None:
-            return batch_status(self.typed, self.entity)
-        return local_rows(self.spark, self.status_rows, STATUS_SCHEMA)
+        return batch_status(self.typed, self.entity)
+
+    @cached_property
+    def rejected(self) -> list:
+        """Timestamps of the batches that are rejected whole."""
+        return rejected_batch_list(self.typed, self.entity)
 
     @cached_property
     def applied(self) -> DataFrame:
-        rejected = None if self.status_rows is None else [r[0] for r in self.status_rows if r[3]]
-        return applied_rows(self.typed, self.entity, rejected)
+        return applied_rows(self.typed, self.entity, self.rejected)
 
     @cached_property
     def winners(self) -> DataFrame:
@@ -248,18 +244,12 @@ def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:
 
 
 def load_all(spark: SparkSession, tables_dir: str, entities: list[Entity]) -> dict[str, EntityLoad]:
-    """Loads of several entities whose batch statuses come from one job (a
-    union of per-entity aggregates, one row per entity and load run)."""
+    """Loads of several entities whose rejected batches are found by one job."""
     loads = {e.name: _load(spark, tables_dir, e) for e in entities}
-    parts = [batch_status(ld.typed, ld.entity).select(F.lit(name).alias("_entity"), "*") for name, ld in loads.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    limit = MAX_LISTED_BATCHES * len(parts)
-    rows = union.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        for name, ld in loads.items():
-            ld.__dict__["status_rows"] = [tuple(r[1:]) for r in rows if r[0] == name]
+    parts = [ld.typed.filter(offends(ld.entity)).select(F.lit(name), F.col(BATCH)).distinct() for name, ld in loads.items()]
+    rows = reduce(DataFrame.union, parts).collect()
+    for name, ld in loads.items():
+        ld.__dict__["rejected"] = [batch for entity, batch in rows if entity == name]
     return loads
 
 

@@ -20,7 +20,6 @@ from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, ST
 from dimflow.plans.loads import EntityLoad, _load, load_all
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
-MAX_BROADCAST_KEYS = 1_000_000
 ALL = [LOCATION, RESTAURANT, CUSTOMER, ADDRESS, MENU, AGENT, DELIVERY]
 WITH_DIMENSION = [e for e in ALL if e.dimension is not None]
 
@@ -32,9 +31,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def rejected_batches(spark, tables_dir):
     """Stage batches rejected whole, with the number of offending rows."""
     out = []
-    loads = load_all(spark, tables_dir, ALL)
     for e in ALL:
-        st = loads[e.name].status
+        st = _load(spark, tables_dir, e).status
         out.append(st.filter(F.col("rejected")).select(F.lit(e.name).alias("entity"), "batch_ts", "bad_rows"))
     return _union(out)
 
@@ -275,9 +273,7 @@ def orphan_references(spark, tables_dir):
         # Distinct foreign keys first (a partial aggregate absorbs hot keys),
         # then only the missing ones are matched back to child rows.
         missing = c.select("_fk").distinct().join(p, "_fk", "left_anti")
-        n = missing.limit(MAX_BROADCAST_KEYS + 1).count()
-        side = F.broadcast(missing) if n <= MAX_BROADCAST_KEYS else missing
-        out.append(c.join(side, "_fk", "left_semi")
+        out.append(c.join(missing, "_fk", "left_semi")
                     .select(F.lit(f"{child}.{fk}").alias("relation"), "child_key", F.col("_fk").alias("missing_key")))
     return _union(out)
 

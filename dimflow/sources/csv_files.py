@@ -35,7 +35,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "recursiveFileLookup": "true",
 }
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str], prefix: str | None = None) -> DataFrame:
@@ -78,13 +77,11 @@ def list_files(spark: SparkSession, root: str, checksum: bool = False) -> DataFr
 def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts) -> DataFrame:
     """Add the four audit columns to CSV rows read from under ``root``."""
     files = list_files(spark, root, checksum=True).select("_file_path", "file_name", "modified", "md5")
-    n = files.limit(MAX_BROADCAST_FILES + 1).count()
-    side = F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
     if "_file_path" in rows.columns:
         tagged = rows
     else:
         tagged = rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
-    joined = tagged.join(side, "_file_path")
+    joined = tagged.join(files, "_file_path")
     return joined.select(*[c for c in rows.columns if c != "_file_path"],
                          F.col("file_name").alias("_stg_file_name"),
                          F.col("modified").alias("_stg_file_load_ts"),
@@ -114,13 +111,11 @@ def load_new_files(spark: SparkSession, root: str, columns: list[str], stage_pat
         done = loaded.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_file_md5").alias("md5")).distinct()
         files = files.join(done, ["file_name", "md5"], "left_anti")
     new = files.select("_file_path")
-    n = new.limit(MAX_BROADCAST_FILES + 1).count()
-    if n == 0:
+    if new.isEmpty():
         return None
-    side = F.broadcast(new) if n <= MAX_BROADCAST_FILES else new
     rows = read_csv(spark, root, columns)
     rows = (rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
-                .join(side, "_file_path", "left_semi"))
+                .join(new, "_file_path", "left_semi"))
     out = with_audit(spark, rows, root, batch_ts)
     out.write.mode("append").parquet(stage_path)
     return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))

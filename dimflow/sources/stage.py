@@ -22,7 +22,6 @@ from dimflow.spec import BATCH
 FILE = ["_stg_file_name", "_stg_file_md5"]
 PREFIX = "delta/restaurant/day-0"
 HISTORY_SINCE = "2024-03-01 00:00:00"
-MAX_BROADCAST_FILE_LOADS = 1_000_000
 
 
 # Reference SQL (DuckDB dialect) for the stage-file reports, over the stage tables as views.
@@ -84,14 +83,10 @@ def skip_loaded(stage: DataFrame) -> DataFrame:
     a file load is kept when no earlier batch loaded the same (name,
     checksum).
 
-    The first-load table has one row per file. It is broadcast when a size
-    check shows it small, and joined with a shuffle (where adaptive
-    execution splits a file with a very large share of rows) otherwise.
+    The first-load table has one row per file, so adaptive execution joins
+    it as its real size allows.
     """
-    first = first_loads(stage)
-    n = first.limit(MAX_BROADCAST_FILE_LOADS + 1).count()
-    side = F.broadcast(first) if n <= MAX_BROADCAST_FILE_LOADS else first
-    return stage.join(side, [*FILE, BATCH], "left_semi").select(*stage.columns)
+    return stage.join(first_loads(stage), [*FILE, BATCH], "left_semi").select(*stage.columns)
 
 
 def load_history(stage: DataFrame, since: str | None = None, hours: int | None = None, now=None) -> DataFrame:

@@ -11,9 +11,8 @@ batch time (never the restart time).
 
 ``stream_load`` drives the same function from ``foreachBatch`` of a file
 stream over the stage table, with the stream's checkpoint in the warehouse
-root. A micro-batch may hold several stage batches; they are applied in
-batch order with their own timestamps, so any grouping into micro-batches
-gives the same tables.
+root. A micro-batch may hold several stage batches, or part of one; any
+grouping into micro-batches gives the same tables.
 """
 
 from __future__ import annotations
@@ -26,12 +25,10 @@ from dimflow.operators.conform import batch_status, conform
 from dimflow.operators.governance import tag
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
 from dimflow.operators.upsert import apply_batches, winning_rows
-from dimflow.session import local_rows
 from dimflow.spec import BATCH, Entity
 from dimflow.streaming.warehouse import Warehouse
 
 CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
-MAX_BATCHES_PER_CALL = 100_000
 
 
 class LoadStopped(RuntimeError):
@@ -73,15 +70,13 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
         typed = typed.filter(F.col(BATCH) > F.lit(done))
     if upto is not None:
         typed = typed.filter(F.col(BATCH) <= F.lit(upto).cast("timestamp_ntz"))
-    status = batch_status(typed, entity).limit(MAX_BATCHES_PER_CALL + 1).collect()
-    if len(status) > MAX_BATCHES_PER_CALL:
-        raise ValueError(f"more than {MAX_BATCHES_PER_CALL} batches in one call; pass a smaller 'upto'")
-    applied = sorted(r["batch_ts"] for r in status if not r["rejected"])
-    rejected = sorted((r["batch_ts"], r["bad_rows"]) for r in status if r["rejected"])
+    status = batch_status(typed, entity)
+    runs = status.select("batch_ts", "rejected").collect()  # one row per load run
+    applied = sorted(r["batch_ts"] for r in runs if not r["rejected"])
+    rejected = [r["batch_ts"] for r in runs if r["rejected"]]
     if rejected:
-        report = local_rows(spark, rejected, "batch_ts timestamp_ntz, bad_rows bigint")
-        wh.write("rejected", name, rejected[-1][0], report)
-        wh.commit("rejected", name, rejected[-1][0])
+        wh.write("rejected", name, max(rejected), status.filter("rejected").select("batch_ts", "bad_rows"))
+        wh.commit("rejected", name, max(rejected))
     step = batches_per_run or max(len(applied), 1)
     for i in range(0, len(applied), step):
         chunk = applied[i:i + step]
@@ -91,7 +86,6 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
         up = apply_batches(entity, winners, prior)
         feed = wh.write("changes", name, end,
                         tag(up.changes.select(*entity.clean_columns, *CHANGE_COLUMNS), _tags(entity)))
-        wh.commit("changes", name, end)
         wh.write("clean", name, end, tag(apply_changes(entity, prior, feed), _tags(entity)))
         wh.commit("clean", name, end)
         if stop_before_dimension and i + step >= len(applied):
@@ -108,16 +102,34 @@ def full_refresh(spark: SparkSession, entity: Entity, stage: DataFrame, root: st
 
 def stream_load(spark: SparkSession, entity: Entity, source_dir: str, source_name: str, root: str,
                 max_files_per_trigger: int | None = None) -> Warehouse:
-    """Run the load as a file stream over ``<source_dir>/<source_name>`` until
-    all available input is processed; progress lives under ``root``."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{source_name}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", source_name)
+    """Run the load as a file stream over the table ``<source_dir>/<source_name>``,
+    one file or a folder of them, until all available input is processed.
+
+    Every micro-batch first goes to an inbox under ``root``. If it only brings
+    batches newer than the clean table, they are applied on top. If it brings
+    rows of a batch already passed, because the batch arrived late or in
+    several files, the tables are rebuilt from the inbox: whether a batch
+    applies, and what follows from it, depends on all of its rows.
+    """
+    table = f"{source_dir.rstrip('/')}/{source_name}"
+    schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # As a pattern (its last letter in brackets) the path may name a file as well as a folder.
+    stream = reader.parquet(f"{table[:-1]}[{table[-1]}]")
+    inbox = f"{root.rstrip('/')}/inbox/{entity.name}"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        run_load(batch.sparkSession, entity, batch, root)
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{inbox}/micro_batch={batch_id}")
+        oldest = session.read.schema(schema).parquet(f"{inbox}/micro_batch={batch_id}").agg(F.min(BATCH)).first()[0]
+        if oldest is None:
+            return
+        arrived = session.read.schema(schema).parquet(inbox).select(*schema.names)
+        seen = [b for layer in ("clean", "rejected") if (b := Warehouse(session, root).position(entity.name, layer))]
+        load = full_refresh if seen and oldest <= max(seen) else run_load
+        load(session, entity, arrived, root)
 
     query = (stream.writeStream.foreachBatch(each)
                    .option("checkpointLocation", f"{root}/_stream/{entity.name}")

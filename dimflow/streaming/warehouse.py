@@ -96,8 +96,12 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, entity, b))
 
     def read_changes(self, entity: str, after=None, upto=None) -> DataFrame | None:
-        """Change rows of the committed change folders with batch in (after, upto]."""
-        bs = [b for b in self.committed(entity, "changes")
+        """Change rows of the committed loads with batch in (after, upto].
+
+        A load commits its change rows together with the clean snapshot built
+        from them; a feed folder without that commit is never read.
+        """
+        bs = [b for b in self.committed(entity, "clean")
               if (after is None or b > after) and (upto is None or b <= upto)]
         if not bs:
             return None

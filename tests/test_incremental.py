@@ -10,6 +10,7 @@ from dimflow.plans.incremental import resume_after_stop
 from dimflow.plans.loads import EntityLoad
 from dimflow.session import work_dir
 from dimflow.streaming.runner import full_refresh, run_load, stream_load
+from dimflow.streaming.warehouse import Warehouse
 
 
 def _same(a, b, drop):
@@ -70,3 +71,40 @@ def test_full_refresh_discards_earlier_state(spark, small):
     assert _same(once, load.dimension, {"restaurant_hk"})
     twice = full_refresh(spark, RESTAURANT, load.stage, root).read("dim", "restaurant")
     assert _same(twice, once, set())
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, small, tmp_path_factory):
+    """The customer stage table as a folder of four part files, each holding rows of most batches."""
+    folder = tmp_path_factory.mktemp("parts")
+    stage = spark.read.parquet(f"{small}/stage_customer.parquet")
+    stage.repartition(4, "customerid").write.parquet(f"{folder}/stage_customer.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("files_per_trigger", [None, 2])
+def test_stream_over_a_folder_applies_split_and_late_batches(spark, small, in_parts, files_per_trigger):
+    wh = stream_load(spark, CUSTOMER, in_parts, "stage_customer.parquet", work_dir(spark, "test-parts"), files_per_trigger)
+    load = EntityLoad.read(spark, small, CUSTOMER)
+    assert wh.read("clean", "customer").count() > 0
+    assert _same(wh.read("clean", "customer"), load.clean, {"customer_sk"})
+    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
+
+
+def test_stop_between_feed_and_clean_then_new_batches(spark, small, monkeypatch):
+    load = EntityLoad.read(spark, small, CUSTOMER)
+    batches, root = _applied(load), work_dir(spark, "test-feed-stop")
+    write = Warehouse.write
+
+    def stop_at_clean(self, layer, *args):
+        if layer == "clean":
+            raise RuntimeError("stopped")
+        return write(self, layer, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "write", stop_at_clean)
+        with pytest.raises(RuntimeError):
+            run_load(spark, CUSTOMER, load.stage, root, upto=batches[len(batches) // 2])
+    wh = run_load(spark, CUSTOMER, load.stage, root)
+    assert _same(wh.read_changes("customer"), load.changes, {"customer_sk"})
+    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})

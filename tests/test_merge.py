@@ -31,8 +31,9 @@ def test_two_source_rows_for_one_target_fail(spark):
     target = spark.createDataFrame([(1, "a")], "id int, v string")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "id int, v string")
     out = merge(target, source, ["id"], [When(None, {"v": s("v")})], [])
-    with pytest.raises(Exception):
-        out.collect()
+    for some in (out, out.select("v")):
+        with pytest.raises(Exception, match="several source rows"):
+            some.collect()
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
