@@ -142,14 +142,21 @@ class ToxicityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Slope and offset of a one-variable logistic regression, by Newton's method."""
+    """Slope and offset of a one-variable logistic regression, by Newton's method with halved steps."""
     design, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+
+    def loss(b: np.ndarray) -> float:
+        z = (design * b).sum(axis=1)
+        return float((np.logaddexp(0, z) - target * z).sum() + ridge / 2 * (b * b).sum())
+
     for _ in range(50):
-        p = 1 / (1 + np.exp(-design @ beta))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
-        step = np.linalg.solve(hessian, design.T @ (target - p) - ridge * beta)
-        beta += np.clip(step, -2, 2)
+        p = 1 / (1 + np.exp(-np.clip((design * beta).sum(axis=1), -30, 30)))
+        hessian = np.einsum("ni,nj->ij", design * (p * (1 - p))[:, None], design) + ridge * np.eye(2)
+        step = np.linalg.solve(hessian, (design * (target - p)[:, None]).sum(axis=0) - ridge * beta)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta + step
     return max(float(beta[0]), 0.0), float(beta[1])
 
 
