@@ -119,7 +119,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     result = "asked_block bigint, bounds binary, found array<struct<query_id: bigint, vec_id: bigint, score: bigint>>"
     asked = asked.select(F.col("block").alias("asked_block"), F.col("ids").alias("asked_ids"), F.col("vectors").alias("asked"))
-    first = shared_table(asked.withColumn("bounds", F.lit(None).cast("binary")).withColumn("block", F.lit(order[0]))
+    first = shared_table(asked.withColumn("bounds", F.lit(None).cast("binary")).withColumn("block", F.explode(F.lit(order[:1])))
                               .join(buckets, "block").mapInArrow(search, result), "first")
     found = first.select(F.inline("found"))
     if order[1:]:
