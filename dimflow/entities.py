@@ -32,8 +32,8 @@ LOCATION = Entity(
         Field("city", "string", "city", C.keep, required=True, max_len=100),
         Field("state", "string", "state", C.keep, required=True, max_len=100),
         Field("state_code", "string", required=True),
-        Field("is_union_territory", "boolean"),
-        Field("capital_city_flag", "boolean"),
+        Field("is_union_territory", "boolean", default=False),
+        Field("capital_city_flag", "boolean", default=False),
         Field("city_tier", "string"),
         Field("zip_code", "string", "zipcode", C.keep, required=True, max_len=10),
         Field("active_flag", "string", "activeflag", C.keep, required=True, max_len=10),

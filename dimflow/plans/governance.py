@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from dimflow.entities import CUSTOMER, RESTAURANT
 from dimflow.operators.governance import mask, reachable, tags_of
+from dimflow.plans.incremental import committed_layer
 from dimflow.plans.loads import CUSTOMER_LOAD_SQL, _load
-from dimflow.session import configure, local_rows, read_table
+from dimflow.session import configure, local_rows, read_table, work_dir
+from dimflow.streaming.runner import run_load
 
 # Reference SQL (DuckDB dialect): the customer dimension with tagged columns masked.
 MASKED_CUSTOMER_DIM_SQL = (
@@ -22,14 +24,17 @@ COLUMN_STARTS = (("downstream", "stage.customer", "mobile"), ("upstream", "consu
 def tagged_columns(spark, tables_dir):
     """Tags carried by customer and restaurant columns in the stage, clean and dimension layers.
 
-    The tags are read back from the schemas of the layers as the loads build
-    them, so a tag lost on the way (for instance by a cast) is missing here.
+    The layers are written by the loader and the tags read back from the stored
+    tables, so a tag lost on the way (for instance by a cast) is missing here.
     """
-    rows = []
+    root, rows = work_dir(spark, "tagged-layers"), []
     for e in (CUSTOMER, RESTAURANT):
-        load = _load(spark, tables_dir, e)
-        layers = (("stage", e.stage_table, load.tagged_stage), ("clean", e.clean_table, load.clean),
-                  ("dimension", e.dimension.table, load.dimension))
+        _load(spark, tables_dir, e).tagged_stage.write.parquet(f"{root}/stage/{e.name}")
+        stage = spark.read.parquet(f"{root}/stage/{e.name}")
+        wh = run_load(spark, e, stage, root)
+        layers = (("stage", e.stage_table, stage),
+                  ("clean", e.clean_table, committed_layer(spark, wh, "clean", e, tables_dir)),
+                  ("dimension", e.dimension.table, committed_layer(spark, wh, "dim", e, tables_dir)))
         for layer, table, df in layers:
             for column, value in tags_of(df).items():
                 rows.append((layer, table, column, value))

@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.entities import CUSTOMER, DELIVERY, LOCATION, RESTAURANT
+from dimflow.entities import CUSTOMER, DELIVERY, ENTITIES, LOCATION, RESTAURANT
 from dimflow.operators.changes import ChangeConsumer
-from dimflow.operators.conform import conform
+from dimflow.operators.conform import conform, with_defaults
 from dimflow.operators.merge import When, merge, s, t
 from dimflow.operators.upsert import clean_as_of
 from dimflow.plans.loads import CUSTOMER_LOAD_SQL, DELIVERY_LOAD_SQL, EntityLoad, _load
 from dimflow.session import configure, read_table, work_dir
-from dimflow.spec import AUDIT_COLUMNS, BATCH
+from dimflow.sources.csv_files import load_new_files
+from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 from dimflow.streaming.runner import LoadStopped, full_refresh, run_load, stream_load
 from dimflow.streaming.warehouse import Warehouse
 
@@ -36,7 +39,7 @@ def _applied_batches(load) -> list:
     return sorted(r[0] for r in load.status.filter(~F.col("rejected")).select("batch_ts").collect())
 
 
-def _layer(spark, wh: Warehouse, layer: str, entity, tables_dir):
+def committed_layer(spark, wh: Warehouse, layer: str, entity, tables_dir):
     """A committed layer, or an empty table of the right schema when no batch
     was ever applied (for instance when every batch was rejected)."""
     df = wh.read(layer, entity.name)
@@ -55,7 +58,7 @@ def customer_stream_load(spark, tables_dir):
     configure(spark)
     root = work_dir(spark, "customer-stream")
     wh = stream_load(spark, CUSTOMER, tables_dir, f"{CUSTOMER.stage_table}.parquet", root)
-    return _layer(spark, wh, "dim", CUSTOMER, tables_dir)
+    return committed_layer(spark, wh, "dim", CUSTOMER, tables_dir)
 
 
 def delivery_stream_upsert(spark, tables_dir):
@@ -63,7 +66,7 @@ def delivery_stream_upsert(spark, tables_dir):
     configure(spark)
     root = work_dir(spark, "delivery-stream")
     wh = stream_load(spark, DELIVERY, tables_dir, f"{DELIVERY.stage_table}.parquet", root)
-    return _layer(spark, wh, "clean", DELIVERY, tables_dir)
+    return committed_layer(spark, wh, "clean", DELIVERY, tables_dir)
 
 
 def resume_after_stop(spark, entity, stage, root, stop_at) -> Warehouse:
@@ -89,7 +92,7 @@ def customer_load_restart(spark, tables_dir, stop_at=None):
         wh = run_load(spark, CUSTOMER, load.stage, root)
     else:
         wh = resume_after_stop(spark, CUSTOMER, load.stage, root, stop_at)
-    return _layer(spark, wh, "dim", CUSTOMER, tables_dir)
+    return committed_layer(spark, wh, "dim", CUSTOMER, tables_dir)
 
 
 def restaurant_full_refresh(spark, tables_dir):
@@ -107,7 +110,7 @@ def restaurant_full_refresh(spark, tables_dir):
         except LoadStopped:
             pass
     wh = full_refresh(spark, RESTAURANT, load.stage, root)
-    return _layer(spark, wh, "dim", RESTAURANT, tables_dir)
+    return committed_layer(spark, wh, "dim", RESTAURANT, tables_dir)
 
 
 def pending_changes(spark, tables_dir, position: str = CONSUMER_POSITION):
@@ -165,3 +168,53 @@ def customer_bulk_insert(spark, tables_dir):
     insert_select(target, rows)
     return spark.read.parquet(target)
 
+
+def insert_short_feed(entity: Entity, feed: DataFrame, target_path: str, load_ts) -> None:
+    """Insert a typed feed that lacks some columns into the empty clean table at ``target_path``.
+
+    A missing column gets its declared default, or NULL where it has none; the
+    load time is ``load_ts``. A NULL that the feed gives stays NULL.
+    """
+    defaults = {f.name: f.default for f in entity.fields} | dict.fromkeys(AUDIT_COLUMNS) | {BATCH: load_ts}
+    types = {f.name: f.dtype for f in entity.fields} | {"_stg_file_name": "string", "_stg_file_md5": "string",
+                                                        "_stg_file_load_ts": "timestamp_ntz", BATCH: "timestamp_ntz"}
+    rows = with_defaults(feed, defaults, types)
+    insert_select(target_path, rows.select((F.monotonically_increasing_id() + 1).alias(entity.surrogate_key),
+                                           *entity.business_columns, *AUDIT_COLUMNS))
+
+
+def stage_landed_files(spark, entity: Entity, landing: str, stage_path: str, batch_ts) -> DataFrame | None:
+    """Append the files of a landing folder that were not loaded before to the tagged stage table.
+
+    They form batch ``batch_ts``. Returns the whole stage table, which ``run_load``
+    applies from the last batch it knows on; None while no file was ever loaded.
+    """
+    configure(spark)
+    try:
+        loaded = spark.read.parquet(stage_path)
+    except AnalysisException:
+        loaded = None
+    new = load_new_files(spark, landing, entity.stage_columns, stage_path, batch_ts, loaded, entity.stage_tags)
+    return loaded if new is None else spark.read.parquet(stage_path)
+
+
+def saved_positions(wh: Warehouse, entity: Entity, stage: DataFrame) -> DataFrame:
+    """Last committed batch of each layer of ``entity``, and how many batches of ``stage`` came after it."""
+    layers = {"stage": "stage", "clean": "clean"} | ({"dimension": "dim"} if entity.dimension else {})
+    at = {layer: F.lit(wh.position(entity.name, stored)).cast("timestamp_ntz") for layer, stored in layers.items()}
+    counts = stage.select(BATCH).distinct().agg(
+        *[F.count_if(t.isNull() | (F.col(BATCH) > t)).alias(layer) for layer, t in at.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(entity.name).alias("entity"), F.lit(layer).alias("layer"), t.alias("last_batch_ts"),
+                 F.col(layer).alias("batches_behind")) for layer, t in at.items()])))
+
+
+def load_positions(spark, tables_dir):
+    """Last batch that the incremental loader committed, per entity and layer, to find layers that lag."""
+    configure(spark)
+    root = work_dir(spark, "load-positions")
+    parts = []
+    for e in ENTITIES.values():
+        stage = read_table(spark, tables_dir, e.stage_table)
+        parts.append(saved_positions(run_load(spark, e, stage, root), e, stage))
+    return reduce(DataFrame.unionByName, parts)

@@ -215,27 +215,22 @@ class EntityLoad:
     def upsert(self) -> Upsert:
         return apply_batches(self.entity, self.winners)
 
-    @property
-    def tags(self) -> dict[str, str]:
-        """Column tags of the clean and dimension layers."""
-        return {f.name: f.tag for f in self.entity.fields if f.tag}
-
     @property
     def tagged_stage(self) -> DataFrame:
-        return tag(self.stage, {f.stage: f.tag for f in self.entity.fields if f.tag and f.stage})
+        return tag(self.stage, self.entity.stage_tags)
 
     @property
     def clean(self) -> DataFrame:
-        return tag(self.upsert.clean.select(*self.entity.clean_columns), self.tags)
+        return tag(self.upsert.clean.select(*self.entity.clean_columns), self.entity.tags)
 
     @property
     def changes(self) -> DataFrame:
-        return tag(self.upsert.changes.select(*self.entity.clean_columns, *CHANGE_COLUMNS), self.tags)
+        return tag(self.upsert.changes.select(*self.entity.clean_columns, *CHANGE_COLUMNS), self.entity.tags)
 
     @property
     def dimension(self) -> DataFrame:
         dim = dimension_from_changes(self.entity, self.upsert.feed).select(*dimension_columns(self.entity))
-        return tag(dim, self.tags)
+        return tag(dim, self.entity.tags)
 
 
 def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:

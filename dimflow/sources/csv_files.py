@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dimflow.operators.governance import tag
 
 CSV_OPTIONS = {
     "header": "true",
@@ -37,8 +38,8 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str], prefix: str | None = None) -> DataFrame:
-    """All-text rows of the CSV files under ``path`` (a file or a folder),
+def read_csv(spark: SparkSession, path: str | list[str], columns: list[str], prefix: str | None = None) -> DataFrame:
+    """All-text rows of the CSV files under ``path`` (a file, a folder or a list of files),
     field ``n`` named after ``columns[n]``.
 
     ``prefix`` keeps only files whose path relative to ``path`` starts with
@@ -63,26 +64,24 @@ def _relative(path_col, root: str, decode: bool = False):
     return rel
 
 
-def list_files(spark: SparkSession, root: str, checksum: bool = False) -> DataFrame:
-    """One row per file under ``root``: relative name, size, modification
-    time and (when ``checksum``) the MD5 of its bytes."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    cols = [F.col("_metadata.file_path").alias("_file_path"), _relative(F.col("path"), root).alias("file_name"),
+def list_files(spark: SparkSession, root: str, checksum: bool = False, paths: list[str] | None = None) -> DataFrame:
+    """One row per file under ``root`` (or only those of ``paths``): path,
+    relative name, size, modification time and (when ``checksum``) the MD5 of
+    its bytes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths or root)
+    cols = [F.col("_metadata.file_path").alias("_file_path"), F.col("path"), _relative(F.col("path"), root).alias("file_name"),
             F.col("length"), F.col("modificationTime").cast("timestamp_ntz").alias("modified")]
     if checksum:
         cols.append(F.md5(F.col("content")).alias("md5"))
     return files.select(*cols)
 
 
-def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts) -> DataFrame:
-    """Add the four audit columns to CSV rows read from under ``root``."""
-    files = list_files(spark, root, checksum=True).select("_file_path", "file_name", "modified", "md5")
-    if "_file_path" in rows.columns:
-        tagged = rows
-    else:
-        tagged = rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
-    joined = tagged.join(files, "_file_path")
-    return joined.select(*[c for c in rows.columns if c != "_file_path"],
+def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts, paths: list[str] | None = None) -> DataFrame:
+    """Add the four audit columns to CSV rows read from under ``root`` (or
+    from the files ``paths`` there)."""
+    files = list_files(spark, root, True, paths).select("_file_path", "file_name", "modified", "md5")
+    joined = rows.select("*", F.col("_metadata.file_path").alias("_file_path")).join(files, "_file_path")
+    return joined.select(*rows.columns,
                          F.col("file_name").alias("_stg_file_name"),
                          F.col("modified").alias("_stg_file_load_ts"),
                          F.col("md5").alias("_stg_file_md5"),
@@ -90,38 +89,36 @@ def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts) -> Dat
 
 
 def load_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts,
-               prefix: str | None = None) -> DataFrame:
-    """Load every CSV file under ``root`` into the stage table folder
-    ``stage_path`` as one append job, and return the rows written.
+               prefix: str | None = None, tags: dict[str, str] | None = None,
+               paths: list[str] | None = None) -> DataFrame:
+    """Load every CSV file under ``root`` (or only ``paths``) into the stage
+    table folder ``stage_path`` as one append job, with ``tags`` on its
+    columns, and return the rows written.
 
     The rows are written by a single job: if any line is malformed the job
     fails and the stage table gains no rows at all.
     """
-    rows = with_audit(spark, read_csv(spark, root, columns, prefix), root, batch_ts)
-    rows.write.mode("append").parquet(stage_path)
+    rows = with_audit(spark, read_csv(spark, paths or root, columns, prefix), root, batch_ts, paths)
+    tag(rows, tags or {}).write.mode("append").parquet(stage_path)
     return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))
 
 
 def load_new_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts,
-                   loaded: DataFrame | None) -> DataFrame | None:
+                   loaded: DataFrame | None, tags: dict[str, str] | None = None) -> DataFrame | None:
     """Like :func:`load_files`, but skip files whose (name, checksum) the
-    stage table ``loaded`` already holds. Returns None when nothing is new."""
+    stage table ``loaded`` already holds. Returns None when nothing is new.
+
+    Known files are only checksummed; the CSV reader opens the new ones alone.
+    """
     files = list_files(spark, root, checksum=True)
     if loaded is not None:
         done = loaded.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_file_md5").alias("md5")).distinct()
         files = files.join(done, ["file_name", "md5"], "left_anti")
-    new = files.select("_file_path")
-    if new.isEmpty():
-        return None
-    rows = read_csv(spark, root, columns)
-    rows = (rows.select("*", F.col("_metadata.file_path").alias("_file_path"))
-                .join(new, "_file_path", "left_semi"))
-    out = with_audit(spark, rows, root, batch_ts)
-    out.write.mode("append").parquet(stage_path)
-    return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))
+    # Spark lists the files of a scan on the driver in any case; a path may hold letters that patterns use.
+    new = [re.sub(r"([\\*?{}\[\]])", r"\\\1", r.path) for r in files.select("path").collect()]
+    return load_files(spark, root, columns, stage_path, batch_ts, tags=tags, paths=new) if new else None
 
 
 def preview_file(spark: SparkSession, path: str, columns: list[str], n: int = 10) -> DataFrame:
     """Up to ``n`` data lines of one landed file, read in place by position."""
     return read_csv(spark, path, columns).limit(n)
-

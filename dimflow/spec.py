@@ -25,7 +25,8 @@ class Field:
     derived by the entity's ``enrich`` step). ``parse`` turns that text into
     the typed value. ``strict``: present text that fails to parse rejects the
     batch. ``lenient``: present text that fails to parse becomes NULL (and is
-    counted by the lenient-cast report).
+    counted by the lenient-cast report). ``default``: the value an insert gives
+    the column when it does not list it.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Field:
     required: bool = False
     max_len: int | None = None
     tag: str | None = None
+    default: object = None
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,16 @@ class Entity:
     def clean_columns(self) -> list[str]:
         return [self.surrogate_key, *self.business_columns, *AUDIT_COLUMNS]
 
+    @property
+    def tags(self) -> dict[str, str]:
+        """Column tags of the clean and dimension layers."""
+        return {f.name: f.tag for f in self.fields if f.tag}
+
+    @property
+    def stage_tags(self) -> dict[str, str]:
+        """Column tags of the stage layer."""
+        return {f.stage: f.tag for f in self.fields if f.tag and f.stage}
+
     def field(self, name: str) -> Field:
         for f in self.fields:
             if f.name == name:

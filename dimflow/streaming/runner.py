@@ -35,10 +35,6 @@ class LoadStopped(RuntimeError):
     """Raised when a load is asked to stop between the clean and dimension writes."""
 
 
-def _tags(entity: Entity) -> dict[str, str]:
-    return {f.name: f.tag for f in entity.fields if f.tag}
-
-
 def finish_dimension(wh: Warehouse, entity: Entity) -> None:
     """Bring the dimension up to the clean layer's position from the committed change feed."""
     if entity.dimension is None:
@@ -53,7 +49,7 @@ def finish_dimension(wh: Warehouse, entity: Entity) -> None:
         dim = prior
     else:
         dim = dimension_from_changes(entity, feed, prior).select(*dimension_columns(entity))
-    wh.write("dim", name, cpos, tag(dim, _tags(entity)))
+    wh.write("dim", name, cpos, tag(dim, entity.tags))
     wh.commit("dim", name, cpos)
 
 
@@ -74,6 +70,8 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
     runs = status.select("batch_ts", "rejected").collect()  # one row per load run
     applied = sorted(r["batch_ts"] for r in runs if not r["rejected"])
     rejected = [r["batch_ts"] for r in runs if r["rejected"]]
+    if runs:
+        wh.commit("stage", name, max(r["batch_ts"] for r in runs))
     if rejected:
         wh.write("rejected", name, max(rejected), status.filter("rejected").select("batch_ts", "bad_rows"))
         wh.commit("rejected", name, max(rejected))
@@ -85,8 +83,8 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
         prior = wh.read("clean", name)
         up = apply_batches(entity, winners, prior)
         feed = wh.write("changes", name, end,
-                        tag(up.changes.select(*entity.clean_columns, *CHANGE_COLUMNS), _tags(entity)))
-        wh.write("clean", name, end, tag(apply_changes(entity, prior, feed), _tags(entity)))
+                        tag(up.changes.select(*entity.clean_columns, *CHANGE_COLUMNS), entity.tags))
+        wh.write("clean", name, end, tag(apply_changes(entity, prior, feed), entity.tags))
         wh.commit("clean", name, end)
         if stop_before_dimension and i + step >= len(applied):
             raise LoadStopped(f"{name}: stopped after the clean write of {end}")
