@@ -1,4 +1,4 @@
-"""Digest-based keys for dimension versions."""
+"""Digest of the attributes that a dimension version describes."""
 
 from __future__ import annotations
 
@@ -14,22 +14,3 @@ def concat_sha1_hex(*cols: Column | str) -> Column:
     """Lower-case hex SHA-1 of the values' text joined with no separator;
     NULL when any value is NULL (dates render as ``yyyy-MM-dd``)."""
     return F.sha1(F.concat(*[_c(c).cast("string") for c in cols]))
-
-
-def unambiguous_text(*cols: Column | str) -> Column:
-    """Length-prefixed, NULL-marked text of the values, so that different
-    tuples (``('ab', 'c')`` and ``('a', 'bc')``, or NULL and ``''``) never
-    give the same text."""
-    pieces = []
-    for c in cols:
-        s = _c(c).cast("string")
-        pieces.append(F.when(s.isNull(), F.lit("-")).otherwise(F.concat(F.length(s).cast("string"), F.lit(":"), s)))
-    return F.concat_ws("|", *pieces)
-
-
-def hash_key(*cols: Column | str) -> Column:
-    """60-bit non-negative key from the first 15 hex digits of the SHA-1 of
-    :func:`unambiguous_text`. Collisions stay negligible below ~10^8 rows
-    per dimension."""
-    digest = F.sha1(unambiguous_text(*cols))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")

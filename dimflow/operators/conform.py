@@ -12,6 +12,8 @@ batch. Rejection depends only on the batch itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,16 @@ from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 RAW = "_raw"
 
 
-def conform(stage: DataFrame, entity: Entity) -> DataFrame:
-    """Typed clean columns, the audit columns and the staged text."""
+def conform(stage: DataFrame, entity: Entity, typed_already: Sequence[str] = ()) -> DataFrame:
+    """Typed clean columns, the audit columns and the staged text.
+
+    ``typed_already``: clean columns that ``stage`` holds beside the staged text, taken as they are.
+    """
     cols = []
     for f in entity.fields:
-        if f.stage is not None:
+        if f.name in typed_already:
+            cols.append(F.col(f.name))
+        elif f.stage is not None:
             cols.append(f.parse(F.col(f.stage)).cast(f.dtype).alias(f.name))
     raw = F.struct(*[F.col(s) for s in entity.stage_columns]).alias(RAW)
     typed = stage.select(*cols, *[F.col(a) for a in AUDIT_COLUMNS], raw)

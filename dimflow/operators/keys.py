@@ -1,15 +1,12 @@
-"""Auto-increment surrogate keys, assigned without a single-task sort.
+"""Auto-increment surrogate keys, assigned without a single-task sort, and the
+keys of dimension versions built on them.
 
 A new key's surrogate key is its rank among all keys ordered by (the batch
-that first inserted it, the key itself), counted from ``base``. The rank is
-computed like a distributed ``zipWithIndex``: a range repartition on
-(batch, key) and a sort within each partition give a total order across
-partitions; one small aggregate counts the rows of each partition (one row
-per partition), a running sum over those counts gives each partition's
-offset, and a row's key is its partition offset plus its position in the
-partition. The result is dense, grows with load order, equals
-``row_number() OVER (ORDER BY batch, key)``, and does not depend on how many
-partitions the sort used, so a retry reproduces it.
+that first inserted it, a slice of the key's digest, the key itself), counted
+from ``base``. Each (batch, slice) is numbered on its own and starts where the
+ones before it end, which small counts tell. The result is dense, grows with
+load order and depends on the data alone, so a retried or repeated task gives
+the same keys.
 """
 
 from __future__ import annotations
@@ -17,26 +14,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Hex digits of the digest that name a slice: one batch is numbered in 16^3 slices.
+SLICE_DIGITS = 3
 
+#: Version numbers a surrogate key has room for.
+VERSIONS = 1 << 20
 
-def assign_surrogate_keys(new_keys: DataFrame, keys: list[str], batch_col: str, name: str,
-                          base: int = 1, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+
+def assign_surrogate_keys(new_keys: DataFrame, keys: list[str], batch_col: str, name: str, base: int = 1) -> DataFrame:
     """Number ``new_keys`` (one row per key, with the batch that inserts it)
-    from ``base`` upwards in (batch, key) order; returns ``keys`` plus ``name``.
-    ``buckets`` is the number of range partitions of the sort."""
-    ordered = (new_keys.select(*keys, batch_col)
-                       .repartitionByRange(buckets, batch_col, *keys)
-                       .sortWithinPartitions(batch_col, *keys)
-                       .select(*keys, F.spark_partition_id().alias("_part"),
-                               F.monotonically_increasing_id().alias("_pos")))
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition of the sort: a bounded table, safe to broadcast.
-    return (ordered.join(F.broadcast(offsets), "_part")
-                   .select(*keys, (F.lit(base) + F.col("_offset") + F.col("_pos") - F.col("_first"))
-                           .cast("bigint").alias(name)))
+    from ``base`` upwards in (batch, slice, key) order; returns ``keys`` plus ``name``."""
+    digest = F.md5(key_column(keys).cast("binary"))
+    placed = new_keys.select(*keys, F.col(batch_col).alias("_b"), F.substring(digest, 1, SLICE_DIGITS).alias("_slice"))
+    counts = placed.groupBy("_b", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+
+    def before(w):
+        return F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # The window without partitions runs over one row per batch.
+    batches = counts.groupBy("_b").agg(F.sum("_n").alias("_n")).select("_b", before(Window.orderBy("_b")).alias("_earlier"))
+    starts = (counts.select("_b", "_slice", before(Window.partitionBy("_b").orderBy("_slice")).alias("_within"))
+                    .join(batches, "_b").select("_b", "_slice", (F.col("_earlier") + F.col("_within")).alias("_start")))
+    at = F.row_number().over(Window.partitionBy("_b", "_slice").orderBy(*keys)) - 1
+    return (placed.withColumn("_at", at).join(starts, ["_b", "_slice"])
+                  .select(*keys, (F.lit(base) + F.col("_start") + F.col("_at")).cast("bigint").alias(name)))
+
+
+def version_key(surrogate: Column, number: Column) -> Column:
+    """Key of a key's ``number``-th version (from 1): unique by construction.
+
+    Fails rather than repeat a key when a surrogate key runs out of version numbers.
+    """
+    return F.when(number < VERSIONS, surrogate * VERSIONS + number).otherwise(
+        F.raise_error(F.lit(f"a key has {VERSIONS} versions or more")).cast("bigint"))
 
 
 def max_key(df: DataFrame, name: str) -> int:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.functions.hashing import hash_key
+from dimflow.operators.keys import VERSIONS, version_key
 from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE
 from dimflow.spec import Entity
 
@@ -31,23 +31,30 @@ def _any_differs(cols: list[str], prev: str) -> Column:
 
 
 def opened_versions(entity: Entity, changes: DataFrame) -> DataFrame:
-    """Versions opened by the change rows: key, tracked columns, ``_start``."""
+    """Versions opened by the change rows: key, surrogate key (where the
+    changes carry it), tracked columns, ``_start``."""
     dim = entity.dimension
     keys = list(entity.keys)
+    sk = [c for c in changes.columns if c == entity.surrogate_key]
     tracked = list(dim.tracked)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_TS), F.col(ACTION))
     prev = F.lag(F.struct(F.col(ACTION).alias("a"), F.col(BATCH_TS).alias("b"),
                           *[F.col(c) for c in tracked])).over(w)
-    marked = changes.select(*keys, *tracked, ACTION, IS_UPDATE, BATCH_TS, prev.alias("_p"))
+    marked = changes.select(*keys, *sk, *tracked, ACTION, IS_UPDATE, BATCH_TS, prev.alias("_p"))
     paired_delete = (F.col("_p").isNotNull() & (F.col("_p.a") == "DELETE") & (F.col("_p.b") == F.col(BATCH_TS)))
     opens = (F.col(ACTION) == "INSERT") & (~F.col(IS_UPDATE) | ~paired_delete | _any_differs(tracked, "_p"))
-    return marked.filter(opens).select(*keys, *tracked, F.col(BATCH_TS).alias("_start"))
+    return marked.filter(opens).select(*keys, *sk, *tracked, F.col(BATCH_TS).alias("_start"))
 
 
 def _finish(entity: Entity, versions: DataFrame) -> DataFrame:
-    """Attach hash key, validity and current flag; ``_end`` NULL means open."""
+    """Attach version key, validity and current flag; ``_end`` NULL means open.
+
+    ``_number`` counts a key's versions from 1. Versions without a surrogate
+    key get no version key."""
     dim = entity.dimension
-    out = [hash_key(*entity.keys, F.col("_start").cast("string"), *dim.tracked).alias(dim.hash_key)]
+    out = []
+    if entity.surrogate_key in versions.columns:
+        out.append(version_key(F.col(entity.surrogate_key), F.col("_number")).alias(dim.hash_key))
     for c in dim.columns:
         out.append(F.col(c).cast(dim.casts[c]).alias(c) if c in dim.casts else F.col(c))
     out += [F.col("_start").cast(dim.validity_type).alias(dim.start),
@@ -60,15 +67,16 @@ def dimension_from_changes(entity: Entity, changes: DataFrame, prior: DataFrame
     """The dimension after applying ``changes`` to ``prior`` (None: empty).
 
     ``prior`` has the dimension's own columns; its open versions of keys that
-    get a new version are closed at the first new start.
+    get a new version are closed at the first new start. Changes without the
+    surrogate key give a dimension without the version key, for queries that
+    do not read it; they can have no ``prior``.
     """
     dim = entity.dimension
     keys = list(entity.keys)
     opened = opened_versions(entity, changes)
     w = Window.partitionBy(*keys).orderBy(F.col("_start"))
     if prior is None:
-        versions = opened.withColumn("_end", F.lead(F.col("_start")).over(w))
-        return _finish(entity, versions)
+        return _finish(entity, opened.select("*", F.lead("_start").over(w).alias("_end"), F.row_number().over(w).alias("_number")))
 
     touched = opened.select(*keys).distinct()
     open_prior = prior.filter(F.col(dim.current))
@@ -79,8 +87,10 @@ def dimension_from_changes(entity: Entity, changes: DataFrame, prior: DataFrame
                       .withColumn(dim.end, F.col("_close_at").cast(dim.validity_type))
                       .withColumn(dim.current, F.lit(False))
                       .drop("_close_at"))
-    # New versions take the column order of the stored dimension.
-    new = _finish(entity, opened.withColumn("_end", F.lead(F.col("_start")).over(w)))
+    # A known key's versions are numbered on from its open one; the column order is that of the stored dimension.
+    last = to_close.select(*keys, (F.col(dim.hash_key) % VERSIONS).alias("_last"))
+    new = _finish(entity, opened.join(last, keys, "left").select(
+        "*", F.lead("_start").over(w).alias("_end"), (F.row_number().over(w) + F.coalesce("_last", F.lit(0))).alias("_number")))
     return keep.unionByName(closed).unionByName(new.select(*prior.columns))
 
 
@@ -101,16 +111,17 @@ def literal_location_merge(changes: DataFrame) -> DataFrame:
     """
     from dimflow.entities import LOCATION
     dim = LOCATION.dimension
-    pair = ["location_id", "active_flag"]
+    pair, sk = ["location_id", "active_flag"], LOCATION.surrogate_key
     cols = [c for c in dim.columns if c not in pair]
     ins = (changes.filter(F.col(ACTION) == "INSERT")
                   .groupBy(*pair)
-                  .agg(F.min_by(F.struct(*cols), F.col(BATCH_TS)).alias("_v"),
+                  .agg(F.min_by(F.struct(*cols), F.col(BATCH_TS)).alias("_v"), F.min(sk).alias(sk),
                        F.min(BATCH_TS).alias("_start")))
     dels = changes.filter(F.col(ACTION) == "DELETE").select(*pair, F.col(BATCH_TS).alias("_del"))
     closing = (ins.select(*pair, "_start").join(dels, pair)
                   .filter(F.col("_del") > F.col("_start"))
                   .groupBy(*pair).agg(F.max("_del").alias("_end")))
     rows = ins.join(closing, pair, "left")
-    versions = rows.select(*pair, *[F.col(f"_v.{c}").alias(c) for c in cols], "_start", "_end")
+    number = F.row_number().over(Window.partitionBy("location_id").orderBy("_start", "active_flag"))
+    versions = rows.select(*pair, sk, *[F.col(f"_v.{c}").alias(c) for c in cols], "_start", "_end", number.alias("_number"))
     return _finish(LOCATION, versions).select(*dimension_columns(LOCATION))

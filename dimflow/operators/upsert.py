@@ -26,8 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.operators.conform import RAW
-from dimflow.operators.keys import DEFAULT_BUCKETS, assign_surrogate_keys, max_key
+from dimflow.operators.conform import RAW, conform
+from dimflow.operators.keys import assign_surrogate_keys, max_key
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
 SEED = "_seed"
@@ -43,20 +43,22 @@ BATCH_TS = "_batch_ts"
 def winning_rows(applied: DataFrame, entity: Entity) -> DataFrame:
     """One row per (key, batch): latest modified time (NULL lowest), then
     latest file time, then greatest file name, then greatest staged text in
-    column order (exact repeats are the same row)."""
+    column order (exact repeats are the same row).
+
+    Only the staged text is shuffled; the winner's other columns are cast from
+    it afterwards."""
     keys = list(entity.keys)
-    payload = [c for c in [*entity.business_columns, *AUDIT_COLUMNS] if c not in keys and c != BATCH]
     best = F.max(F.struct(
         F.col(entity.modified).alias("o1"),
         F.col("_stg_file_load_ts").alias("o2"),
         F.col("_stg_file_name").alias("o3"),
         F.col(RAW).alias("o4"),
         F.col("_stg_file_md5").alias("o5"),
-        F.struct(*payload).alias("p"),
     ))
     won = applied.groupBy(*keys, BATCH).agg(best.alias("_w"))
-    return won.select(*keys, BATCH, *[F.col(f"_w.p.{c}").alias(c) for c in payload]).select(
-        *entity.business_columns, *AUDIT_COLUMNS)
+    staged = won.select(*keys, BATCH, F.col("_w.o2").alias("_stg_file_load_ts"), F.col("_w.o3").alias("_stg_file_name"),
+                        F.col("_w.o5").alias("_stg_file_md5"), "_w.o4.*")
+    return conform(staged, entity, typed_already=keys).select(*entity.business_columns, *AUDIT_COLUMNS)
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -93,8 +95,7 @@ class Upsert:
     feed = property(lambda self: self._get("feed"))
 
 
-def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> Upsert:
+def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None = None) -> Upsert:
     """Apply the winning rows of one or more batches, in batch order, to
     ``prior`` (the clean table before them; None for an empty table)."""
     keys = list(entity.keys)
@@ -164,7 +165,7 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         return stepped.select(*keys, SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed"))
 
     def states() -> DataFrame:
-        numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base, buckets=buckets)
+        numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base)
         return (stepped.join(numbered, keys, "left")
                        .select(*keys, F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
                                SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed")))

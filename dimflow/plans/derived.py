@@ -73,7 +73,7 @@ def dimension_hash_key(spark, tables_dir):
 
 def menu_price_history(spark, tables_dir):
     """Every price change of every menu item, from consecutive dimension versions."""
-    dim = _load(spark, tables_dir, MENU).dimension
+    dim = _load(spark, tables_dir, MENU).versions
     w = Window.partitionBy("menu_id").orderBy("eff_start_date")
     return (dim.select("menu_id", "eff_start_date", "price", F.lag("price").over(w).alias("old_price"),
                        (F.row_number().over(w) > 1).alias("_has_prev"))
@@ -91,7 +91,7 @@ def restaurant_as_of(spark, tables_dir, t: str = AS_OF):
 
 def agent_phone_conflicts(spark, tables_dir):
     """Phones held by two or more current delivery agents."""
-    dim = _load(spark, tables_dir, AGENT).dimension
+    dim = _load(spark, tables_dir, AGENT).versions
     cur = dim.filter(F.col("is_current")).select("phone", "delivery_agent_id")
     return (cur.groupBy("phone")
                .agg(F.count_distinct("delivery_agent_id").alias("agents"),
@@ -114,9 +114,9 @@ def delivery_reassignments(spark, tables_dir):
 
 def current_menu_catalog(spark, tables_dir):
     """Current menu items with their current restaurant and its current location."""
-    menu = _load(spark, tables_dir, MENU).dimension.filter(F.col("is_current"))
-    rest = _load(spark, tables_dir, RESTAURANT).dimension.filter(F.col("is_current"))
-    loc = _load(spark, tables_dir, LOCATION).dimension.filter(F.col("current_flag"))
+    menu = _load(spark, tables_dir, MENU).versions.filter(F.col("is_current"))
+    rest = _load(spark, tables_dir, RESTAURANT).versions.filter(F.col("is_current"))
+    loc = _load(spark, tables_dir, LOCATION).versions.filter(F.col("current_flag"))
     r = rest.select(F.col("restaurant_id"), F.col("name").alias("restaurant_name"), F.col("location_id_fk"))
     lo = loc.select("location_id", "city", "state_code", "city_tier")
     return (menu.select("menu_id", "item_name", "price", "availability", "restaurant_id_fk")
@@ -133,7 +133,7 @@ def _stage_ids(spark, tables_dir, column: str) -> DataFrame:
 def delivery_agent_asof(spark, tables_dir):
     """Each delivery with the agent version valid at its delivery time."""
     deliveries = _load(spark, tables_dir, DELIVERY).clean
-    dim = _load(spark, tables_dir, AGENT).dimension
+    dim = _load(spark, tables_dir, AGENT).versions
     versions = dim.select(F.col("delivery_agent_id").alias("_vk"), F.col("name").alias("agent_name"),
                           "vehicle_type", F.col("status").alias("agent_status"), "rating",
                           F.col("eff_start_date").alias("version_start"), F.col("eff_end_date").alias("_end"))
@@ -148,7 +148,7 @@ def delivery_agent_asof(spark, tables_dir):
 def delivery_address_asof(spark, tables_dir):
     """Each delivery with the customer address version valid at its delivery time."""
     deliveries = _load(spark, tables_dir, DELIVERY).clean
-    dim = _load(spark, tables_dir, ADDRESS).dimension
+    dim = _load(spark, tables_dir, ADDRESS).versions
     versions = dim.select(F.col("address_id").alias("_vk"), "customer_id_fk", "city", "pincode", "locality",
                           "address_type",
                           F.col("eff_start_date").cast("timestamp_ntz").alias("version_start"),

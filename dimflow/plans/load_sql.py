@@ -111,6 +111,11 @@ def _batches_sql(e: Entity) -> str:
     )
 
 
+def _key_text(e: Entity) -> str:
+    parts = [f"CAST({k} AS VARCHAR)" for k in e.keys]
+    return parts[0] if len(parts) == 1 else "concat_ws('|', " + ", ".join(parts) + ")"
+
+
 def _states_sql(e: Entity) -> str:
     """CTE ``states``: the clean row of each key after each applied batch
     (``state_row``), the row before it (``prev_row``), ``first_batch`` and ``sk``."""
@@ -146,7 +151,7 @@ def _states_sql(e: Entity) -> str:
         pre + "folded AS (SELECT " + ", ".join(cols) + ", _copy_data_ts AS batch,"
         f" min(_copy_data_ts) OVER (PARTITION BY {keys}) AS first_batch FROM {source}),\n"
         f"states AS (SELECT *, {state} AS state_row, lag({state}) OVER (PARTITION BY {keys} ORDER BY batch) AS prev_row,"
-        f" dense_rank() OVER (ORDER BY first_batch, {keys}) AS sk FROM folded)\n"
+        f" dense_rank() OVER (ORDER BY first_batch, substr(md5({_key_text(e)}), 1, 3), {keys}) AS sk FROM folded)\n"
     )
 
 
@@ -169,23 +174,18 @@ def changes_sql(e: Entity) -> str:
               " WHERE prev_row IS NOT NULL AND prev_row IS DISTINCT FROM state_row")
 
 
-def _piece(expr: str) -> str:
-    text = f"CAST({expr} AS VARCHAR)"
-    return f"CASE WHEN {expr} IS NULL THEN '-' ELSE CAST(length({text}) AS VARCHAR) || ':' || {text} END"
-
-
 def dimension_sql(e: Entity) -> str:
     d = e.dimension
     keys = ", ".join(e.keys)
     tracked = "struct_pack(" + ", ".join(d.tracked) + ")"
-    digest = "concat_ws('|', " + ", ".join(_piece(c) for c in [*e.keys, "batch", *d.tracked]) + ")"
     cols = ", ".join(f"CAST({c} AS {d.casts[c].upper()}) AS {c}" if c in d.casts else c for c in d.columns)
     vtype = "TIMESTAMP"
     return (_batches_sql(e) + _states_sql(e).rstrip("\n") + ",\n"
             + f"marked AS (SELECT *, lag({tracked}) OVER (PARTITION BY {keys} ORDER BY batch) AS prev_tracked FROM states),\n"
             + f"opened AS (SELECT * FROM marked WHERE prev_tracked IS NULL OR prev_tracked IS DISTINCT FROM {tracked}),\n"
-            + f"versions AS (SELECT *, lead(batch) OVER (PARTITION BY {keys} ORDER BY batch) AS end_batch FROM opened)\n"
-            + f"SELECT ('0x' || substr(sha1({digest}), 1, 15))::BIGINT AS {d.hash_key}, {cols},"
+            + f"versions AS (SELECT *, lead(batch) OVER (PARTITION BY {keys} ORDER BY batch) AS end_batch,"
+              f" row_number() OVER (PARTITION BY {keys} ORDER BY batch) AS number FROM opened)\n"
+            + f"SELECT sk * 1048576 + number AS {d.hash_key}, {cols},"
               f" CAST(batch AS {vtype}) AS {d.start}, CAST(end_batch AS {vtype}) AS {d.end},"
               f" end_batch IS NULL AS {d.current} FROM versions")
 
@@ -211,15 +211,13 @@ LOCATION_LOAD_SQL = dimension_sql(LOCATION)
 # by its first INSERT image and closed by the latest later DELETE image.
 LOCATION_LITERAL_SCD2_SQL = (
     "WITH ch AS (" + LOCATION_CHANGES_SQL + "),\n"
-    "ins AS (SELECT location_id, active_flag, min(_batch_ts) AS batch,"
+    "ins AS (SELECT location_id, active_flag, min(_batch_ts) AS batch, min(restaurant_location_sk) AS sk,"
     " arg_min(struct_pack(city, state, state_code, is_union_territory, capital_city_flag, city_tier, zip_code),"
     " _batch_ts) AS v FROM ch WHERE _action = 'INSERT' GROUP BY ALL),\n"
     "closing AS (SELECT i.location_id, i.active_flag, max(d._batch_ts) AS end_batch FROM ins i"
     " JOIN ch d ON d._action = 'DELETE' AND d.location_id = i.location_id AND d.active_flag = i.active_flag"
     " AND d._batch_ts > i.batch GROUP BY ALL)\n"
-    "SELECT ('0x' || substr(sha1(concat_ws('|', " + ", ".join(
-        _piece(c) for c in ["location_id", "batch", "v.city", "v.state", "v.state_code", "v.is_union_territory",
-                            "v.capital_city_flag", "v.city_tier", "v.zip_code", "active_flag"]) + ")), 1, 15))::BIGINT"
+    "SELECT sk * 1048576 + row_number() OVER (PARTITION BY location_id ORDER BY batch, active_flag)"
     " AS restaurant_location_hk, location_id, v.city AS city, v.state AS state, v.state_code AS state_code,"
     " v.is_union_territory AS is_union_territory, v.capital_city_flag AS capital_city_flag, v.city_tier AS city_tier,"
     " v.zip_code AS zip_code, active_flag, CAST(batch AS TIMESTAMP) AS eff_start_dt,"
@@ -336,11 +334,6 @@ REQUIRED_FIELD_VIOLATIONS_SQL = _union([
     for e in ALL])
 
 
-def _key_text(e: Entity) -> str:
-    parts = [f"CAST({k} AS VARCHAR)" for k in e.keys]
-    return parts[0] if len(parts) == 1 else "concat_ws('|', " + ", ".join(parts) + ")"
-
-
 DUPLICATE_BUSINESS_KEYS_SQL = _union([
     _typed_sql(e) + f"\nSELECT '{e.name}' AS entity, _copy_data_ts AS batch_ts, {_key_text(e)} AS key_value,"
     " count(*) AS lines, count(DISTINCT struct_pack(" + ", ".join(f"r_{s}" for s in e.stage_columns) + "))"

@@ -32,9 +32,10 @@ CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
 # Reference SQL (DuckDB dialect) for the customer tables over the stage table
 # as a view. Casts, batch rejection and the winning row of each batch are
 # shared; the clean table takes each key's latest applied state, with the
-# surrogate key as the rank of (first batch, key); the change feed pairs each
-# state with the one before it; the dimension opens a version whenever the
-# tracked columns change, keyed by the digest of its unambiguous text.
+# surrogate key as the rank of (first batch, slice of the key's digest, key);
+# the change feed pairs each state with the one before it; the dimension opens
+# a version whenever the tracked columns change, keyed by surrogate key and
+# version number.
 _CUSTOMER_BATCHES_SQL = r"""
 WITH typed AS (
     SELECT customerid AS customer_id, name, mobile, email, loginbyusing AS login_by_using, gender,
@@ -68,7 +69,7 @@ CUSTOMER_CLEAN_SQL = _CUSTOMER_BATCHES_SQL + """,
 latest AS (
     SELECT *, min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch FROM won
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _copy_data_ts DESC) = 1)
-SELECT row_number() OVER (ORDER BY first_batch, customer_id) AS customer_sk,
+SELECT row_number() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS customer_sk,
        customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
        preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts
 FROM latest
@@ -80,7 +81,7 @@ seq AS (
            min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch
     FROM won),
 numbered AS (
-    SELECT customer_id, row_number() OVER (ORDER BY first_batch, customer_id) AS customer_sk
+    SELECT customer_id, row_number() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS customer_sk
     FROM (SELECT DISTINCT customer_id, first_batch FROM seq)),
 images AS (
     SELECT customer_id, name, mobile, email, login_by_using, gender, dob_d, anniversary_d, preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts,
@@ -122,7 +123,7 @@ _DELIVERY_TS = {"delivery_date": "deliverydate", "created_date": "createddate",
 # Reference SQL (DuckDB dialect) for the clean delivery table: strict casts
 # reject a batch, the winning row per (delivery, order, agent) and batch, the
 # latest applied row per key, and the surrogate key as the rank of
-# (first batch, key).
+# (first batch, slice of the key's digest, key).
 DELIVERY_LOAD_SQL = (
     "WITH typed AS (SELECT "
     + ", ".join(f"{_sql_id(raw)} AS {name}" for name, raw in _DELIVERY_IDS.items())
@@ -143,33 +144,31 @@ DELIVERY_LOAD_SQL = (
     " AS first_batch FROM won\n"
     "    QUALIFY row_number() OVER (PARTITION BY delivery_id, order_id_fk, delivery_agent_id_fk"
     " ORDER BY _copy_data_ts DESC) = 1)\n"
-    "SELECT row_number() OVER (ORDER BY first_batch, delivery_id, order_id_fk, delivery_agent_id_fk) AS delivery_sk,"
+    "SELECT row_number() OVER (ORDER BY first_batch, substr(md5(concat_ws('|', delivery_id, order_id_fk, delivery_agent_id_fk)), 1, 3),"
+    " delivery_id, order_id_fk, delivery_agent_id_fk) AS delivery_sk,"
     " delivery_id, order_id_fk, delivery_agent_id_fk, delivery_status, estimated_time, customer_address_id_fk,"
     " delivery_date, created_date, modified_date, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts"
     " FROM latest"
 )
 
-def _sql_piece(expr: str) -> str:
-    """SQL for one length-prefixed, NULL-marked piece of a digest input."""
-    text = f"CAST({expr} AS VARCHAR)"
-    return f"CASE WHEN {expr} IS NULL THEN '-' ELSE CAST(length({text}) AS VARCHAR) || ':' || {text} END"
-
 
 _CUSTOMER_TRACKED = "name, mobile, email, login_by_using, gender, dob_d, anniversary_d, preferences"
 
 CUSTOMER_LOAD_SQL = _CUSTOMER_BATCHES_SQL + """,
 marked AS (
-    SELECT *, lag(struct_pack(""" + _CUSTOMER_TRACKED + """))
+    SELECT *, min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch,
+           lag(struct_pack(""" + _CUSTOMER_TRACKED + """))
               OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS prev_tracked
     FROM won),
 opened AS (
     SELECT * FROM marked
     WHERE prev_tracked IS NULL OR prev_tracked IS DISTINCT FROM struct_pack(""" + _CUSTOMER_TRACKED + """)),
 versions AS (
-    SELECT *, lead(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS end_batch FROM opened)
-SELECT ('0x' || substr(sha1(concat_ws('|', """ + ", ".join(
-    _sql_piece(c.strip()) for c in ["customer_id", "_copy_data_ts", *_CUSTOMER_TRACKED.split(",")]) + """)), 1, 15))::BIGINT
-           AS customer_hk,
+    SELECT *, lead(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS end_batch,
+           dense_rank() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS sk,
+           row_number() OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS number
+    FROM opened)
+SELECT sk * 1048576 + number AS customer_hk,
        customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
        preferences, _copy_data_ts AS eff_start_date, end_batch AS eff_end_date, end_batch IS NULL AS is_current
 FROM versions
@@ -229,9 +228,14 @@ class EntityLoad:
 
     @property
     def dimension(self) -> DataFrame:
-        dim = dimension_from_changes(self.entity, self.upsert.feed).select(*dimension_columns(self.entity))
+        dim = dimension_from_changes(self.entity, self.upsert.changes).select(*dimension_columns(self.entity))
         return tag(dim, self.entity.tags)
 
+    @property
+    def versions(self) -> DataFrame:
+        """The dimension without its version key, which spares numbering the keys."""
+        return dimension_from_changes(self.entity, self.upsert.feed)
+
 
 def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:
     configure(spark)
@@ -354,7 +358,7 @@ def agent_load(spark, tables_dir):
 def location_literal_scd2(spark, tables_dir):
     """The location dimension as the literal merge on (location id, active flag) leaves it."""
     load = _load(spark, tables_dir, LOCATION)
-    return literal_location_merge(load.upsert.feed)
+    return literal_location_merge(load.upsert.changes)
 
 
 def updates_only(spark, tables_dir):

@@ -121,7 +121,7 @@ def layer_row_counts(spark, tables_dir):
                              none.alias("current_rows")))
         if e.dimension is not None:
             cur = e.dimension.current
-            parts.append(load.dimension.agg(
+            parts.append(load.versions.agg(
                 F.count(F.lit(1)).alias("dim_rows"),
                 F.count(F.when(F.col(cur), 1)).alias("current_rows"))
                 .select(name, none.alias("stage_rows"), none.alias("clean_rows"), "dim_rows", "current_rows"))
@@ -134,7 +134,7 @@ def version_churn(spark, tables_dir):
     out = []
     loads = load_all(spark, tables_dir, WITH_DIMENSION)
     for e in WITH_DIMENSION:
-        dim = loads[e.name].dimension
+        dim = loads[e.name].versions
         key = e.keys[0]
         per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_v"),
                                        F.sum(F.when(F.col(e.dimension.current), 1).otherwise(0)).alias("_c"))
@@ -281,9 +281,9 @@ def orphan_references(spark, tables_dir):
 def scd2_integrity_report(spark, tables_dir):
     """Keys whose version history breaks the dimension rules, per dimension."""
     out = []
-    dims = [("literal_location", LOCATION, literal_location_merge(_load(spark, tables_dir, LOCATION).upsert.feed))]
+    dims = [("literal_location", LOCATION, literal_location_merge(_load(spark, tables_dir, LOCATION).upsert.changes))]
     for e in WITH_DIMENSION:
-        dims.append((e.dimension.table, e, _load(spark, tables_dir, e).dimension))
+        dims.append((e.dimension.table, e, _load(spark, tables_dir, e).versions))
     far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
     for name, e, dim in dims:
         d = e.dimension

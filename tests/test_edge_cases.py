@@ -7,8 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
-from dimflow.functions.hashing import hash_key
-from dimflow.operators.scd2 import literal_location_merge
+from dimflow.operators.scd2 import dimension_from_changes, literal_location_merge
 from dimflow.plans.loads import EntityLoad
 from helpers import stage_frame, ts
 
@@ -42,10 +41,15 @@ def test_null_to_value_closes_the_old_version(spark):
     assert dim[0]["eff_end_date"] == dim[1]["eff_start_date"]
 
 
-def test_hash_input_is_unambiguous(spark):
-    df = spark.createDataFrame([("ab", "c"), ("a", "bc"), (None, "x"), ("", "x")], "a string, b string")
-    keys = [r[0] for r in df.select(hash_key("a", "b")).collect()]
-    assert len(set(keys)) == 4 and all(k is not None and k >= 0 for k in keys)
+def test_version_keys_are_unique_and_number_on(spark):
+    days = [(d, f"{d}.csv", [_customer(str(k), f"{k}{d}") for k in range(5)]) for d in (D1, D2, D3)]
+    load = EntityLoad(spark, CUSTOMER, stage_frame(spark, CUSTOMER, days))
+    keys = {(r.customer_id, r.eff_start_date): r.customer_hk for r in load.dimension.collect()}
+    assert len(set(keys.values())) == len(keys) == 15
+    feed = load.upsert.changes
+    stored = dimension_from_changes(CUSTOMER, feed.where(F.col("_batch_ts") < F.lit(D2).cast("timestamp_ntz")))
+    later = dimension_from_changes(CUSTOMER, feed.where(F.col("_batch_ts") >= F.lit(D2).cast("timestamp_ntz")), stored)
+    assert {(r.customer_id, r.eff_start_date): r.customer_hk for r in later.collect()} == keys
 
 
 def test_unchanged_resend_opens_no_version(spark):

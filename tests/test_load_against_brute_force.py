@@ -76,7 +76,8 @@ def test_surrogate_keys_rank_keys_by_first_batch(spark, small):
     load = EntityLoad.read(spark, small, MENU)
     first = (load.changes.filter((F.col("_action") == "INSERT") & ~F.col("_is_update"))
                  .select("menu_id", "menu_sk", "_batch_ts"))
-    ranked = first.withColumn("_rank", F.row_number().over(Window.orderBy("_batch_ts", "menu_id")))
+    ranked = first.withColumn("_rank", F.row_number().over(Window.orderBy(
+        "_batch_ts", F.substring(F.md5(F.col("menu_id").cast("string").cast("binary")), 1, 3), "menu_id")))
     assert ranked.filter(F.col("_rank") != F.col("menu_sk")).count() == 0
 
 
@@ -84,6 +85,6 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark, small):
     from dimflow.operators.keys import assign_surrogate_keys
     rows = [(k, f"2024-01-0{1 + k % 3} 00:00:00") for k in range(500)]
     df = spark.createDataFrame(rows, "k bigint, b string").withColumn("b", F.col("b").cast("timestamp_ntz"))
-    a = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "b", "sk", base=10, buckets=1).collect()}
-    b = {r["k"]: r["sk"] for r in assign_surrogate_keys(df.repartition(7), ["k"], "b", "sk", base=10, buckets=13).collect()}
+    a = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "b", "sk", base=10).collect()}
+    b = {r["k"]: r["sk"] for r in assign_surrogate_keys(df.repartition(7), ["k"], "b", "sk", base=10).collect()}
     assert a == b and sorted(a.values()) == list(range(10, 510))
