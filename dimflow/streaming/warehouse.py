@@ -9,7 +9,8 @@ Layout under a root folder (any Hadoop-compatible path)::
     rejected/<entity>/e=<epoch>/b=<batch>/  batches the load rejected
     progress/<entity>/<layer>-<epoch>-<batch>/  one-row commit marker
 
-The stage layer has markers only: they name the last stage batch a load saw.
+Markers of the stage layer name the last stage batch a load saw. Data folders
+of that layer hold the stage table after a correction (``stage/<entity>/...``).
 
 Every write goes to its own new folder; a layer's progress advances only
 after its data folder is complete, by writing a small commit marker with
