@@ -44,7 +44,7 @@ LOCATION = Entity(
     modified="modified_ts",
     enrich=_enrich_location,
     compare=("city", "state", "state_code", "is_union_territory", "capital_city_flag", "city_tier",
-             "zip_code", "active_flag", "created_ts", "modified_ts"),
+             "zip_code", "active_flag", "modified_ts"),
     insert_only=("created_ts",),
     dimension=Dimension(
         table="restaurant_location_dim",

@@ -104,7 +104,10 @@ def inactive_customers(customers: EntityLoad, addresses: EntityLoad, deliveries:
 
 
 def erase_keys(wh: Warehouse, entity: Entity, stage: DataFrame, gone: DataFrame) -> None:
-    """Remove all rows of the keys in ``gone`` from the stage table and every layer."""
+    """Remove all rows of the keys in ``gone`` from the stage table and every layer.
+
+    Readers no longer see them; the folders of earlier epochs are for the owner of the storage to delete.
+    """
     (key,) = entity.keys
     parse = entity.field(key).parse
     staged = stage.join(gone, parse(stage[entity.field(key).stage]) == gone[key], "left_anti")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import brute_load
-from dimflow.entities import CUSTOMER, RESTAURANT
+from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, RESTAURANT
 from dimflow.operators.conform import offends
 from dimflow.plans import derived, incremental, reports
 from dimflow.plans.loads import EntityLoad
@@ -75,3 +75,37 @@ def test_bulk_insert_keeps_every_line_of_the_first_batch(spark, small, customers
     cols = CUSTOMER.business_columns
     assert Counter(tuple(r[c] for c in cols) for r in got.collect()) == Counter(tuple(r[c] for c in cols) for r in rows if r[BATCH] == first)
     assert got.agg(F.count_distinct("customer_sk")).first()[0] == got.count()
+
+
+def test_noop_resends(spark, small, customers):
+    rows, bad = customers
+    known, expected = {}, {}
+    for batch in sorted({r[BATCH] for r in rows} - bad):
+        won, _, _ = brute_load(CUSTOMER, [r for r in rows if r[BATCH] == batch], bad)
+        images = {r["customer_id"]: tuple(r[c] for c in CUSTOMER.business_columns) for r in won}
+        expected[batch] = sum(known.get(k) == image for k, image in images.items())
+        known |= images
+    got = {r.batch_ts: r.unchanged_keys for r in reports.noop_resends(spark, small).where("entity = 'customer'").collect()}
+    assert any(expected.values()) and got == expected
+
+
+@pytest.mark.parametrize("query, fact, parent, fk, values", [
+    (derived.delivery_agent_asof, DELIVERY, AGENT, "delivery_agent_id_fk",
+     {"agent_name": "name", "vehicle_type": "vehicle_type", "agent_status": "status", "rating": "rating"}),
+    (derived.delivery_address_asof, DELIVERY, ADDRESS, "customer_address_id_fk",
+     {"customer_id_fk": "customer_id_fk", "city": "city", "pincode": "pincode", "locality": "locality", "address_type": "address_type"}),
+], ids=["agent", "address"])
+def test_versions_at_delivery_time(spark, small, query, fact, parent, fk, values):
+    versions = {}
+    for v in EntityLoad.read(spark, small, parent).dimension.collect():
+        versions.setdefault(v[parent.keys[0]], []).append(v)
+    expected = {}
+    for d in EntityLoad.read(spark, small, fact).clean.collect():
+        at = d.delivery_date
+        valid = [v for v in versions.get(d[fk], []) if at and v.eff_start_date <= at and (v.eff_end_date is None or at < v.eff_end_date)]
+        assert len(valid) <= 1
+        expected[tuple(d[k] for k in fact.keys)] = (
+            *[valid[0][c] if valid else None for c in values.values()], valid[0].eff_start_date if valid else None)
+    rows = query(spark, small).collect()
+    got = {tuple(r[k] for k in fact.keys): (*[r[c] for c in values], r.version_start) for r in rows}
+    assert len(rows) == len(expected) and got == expected and any(v[-1] for v in got.values())
