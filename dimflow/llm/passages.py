@@ -5,8 +5,8 @@ one with the least hash is a seed, so two texts that share 23 words in a row
 share a seed. Every seed points from each document that holds it to the first
 one that does; a passage in a thousand documents gives a thousand matches, not
 a million. Matches between two documents are chained in order, with a cost for
-gaps, through a Fenwick tree. The words around each chain are then aligned to
-find where the passage begins and ends and how much of it is equal.
+gaps. The words around each chain are then aligned to find where its passages
+begin and end and how much of them is equal.
 """
 
 from __future__ import annotations
@@ -56,50 +56,27 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at].view(np.int64)
 
 
-class Fenwick:
-    """Largest (score, match) over the first places of a list."""
-
-    def __init__(self, size: int):
-        self.best = [(0.0, -1)] * (size + 1)
-
-    def put(self, at: int, value: tuple[float, int]) -> None:
-        at += 1
-        while at < len(self.best):
-            self.best[at] = max(self.best[at], value)
-            at += at & -at
-
-    def first(self, end: int) -> tuple[float, int]:
-        found = (0.0, -1)
-        while end > 0:
-            found = max(found, self.best[end])
-            end -= end & -end
-        return found
-
-
 def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Collinear chains of matches: first and last word in both documents.
 
-    A match extends the best chain that ends before it in both documents. The
-    tree holds each chain's score raised by its place, so that the cost of the
-    words in between falls out of one query; a chain too far off or too far
-    drifted is not extended.
+    A match extends the best of all chains that end before it, and near it, in
+    both documents. Chains farther back take no part, however long they are.
     """
     matches = sorted(set(matches))
-    places = {b: i for i, b in enumerate(sorted({b for _, b in matches}))}
-    tree, score, before, waiting = Fenwick(len(places)), [], [], []
+    score, before, top = [], [], []
     for i, (a, b) in enumerate(matches):
-        while waiting and matches[waiting[0]][0] < a:
-            j = waiting.pop(0)
-            tree.put(places[matches[j][1]], (score[j] + BETWEEN * sum(matches[j]), j))
-        raised, j = tree.first(places[b])
         gain, link = 0.0, -1
-        if j >= 0:
+        for j in range(i - 1, -1, -1):
             da, db = a - matches[j][0], b - matches[j][1]
-            gain = raised - BETWEEN * (a + b) - DRIFT * abs(da - db)
-            link = j if gain > 0 and max(da, db) <= GAP + SHINGLE else -1
-        score.append(SHINGLE + (gain if link >= 0 else 0.0))
+            if da > GAP + SHINGLE or top[j] - BETWEEN * da <= gain:
+                break  # no chain that ends here or earlier can do better
+            if da > 0 and 0 < db <= GAP + SHINGLE:
+                found = score[j] - BETWEEN * (da + db) - DRIFT * abs(da - db)
+                if found > gain:
+                    gain, link = found, j
+        score.append(SHINGLE + gain)
         before.append(link)
-        waiting.append(i)
+        top.append(max(score[i], top[-1] if top else 0.0))
     out, used = [], set()
     for i in sorted(range(len(matches)), key=lambda i: (-score[i], i)):
         last, first = i, None
@@ -111,15 +88,32 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     return sorted(out)
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int] | None:
-    """Begin and end of the common passage in both word lists and its number of equal words."""
+def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Common passages of two word lists: begin and end in both, and the number of equal words.
+
+    Where too few words of the whole are equal, it is split at gaps into the
+    longest parts that hold enough.
+    """
     if len(a) == len(b) and (a == b).all():
-        return 0, len(a), 0, len(b), len(a)
+        return [(0, len(a), 0, len(b), len(a))] if len(a) >= PASSAGE else []
     blocks = [m for m in SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks() if m.size > 1]
-    if not blocks:
-        return None
-    first, last = blocks[0], blocks[-1]
-    return first.a, last.a + last.size, first.b, last.b + last.size, sum(m.size for m in blocks)
+    at_a, at_b, size = np.array(blocks, dtype=np.int64).reshape(-1, 3).T
+    equal = np.concatenate([[0], np.cumsum(size)])
+    out, parts = [], [(0, len(blocks))]
+    while parts:
+        low, high = parts.pop()
+        for n in range(high - low, 0, -1):
+            first, last = slice(low, high - n + 1), slice(low + n - 1, high)
+            length = np.maximum(at_a[last] + size[last] - at_a[first], at_b[last] + size[last] - at_b[first])
+            held = equal[low + n:high + 1] - equal[first]
+            fits = np.flatnonzero((length >= PASSAGE) & (held >= EQUAL * length))
+            if fits.size:
+                k = fits[held[fits].argmax()]
+                i, j = low + int(k), low + int(k) + n
+                out.append(tuple(map(int, (at_a[i], at_a[j - 1] + size[j - 1], at_b[i], at_b[j - 1] + size[j - 1], held[k]))))
+                parts += [(low, i), (j, high)]
+                break
+    return sorted(out)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,18 +173,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                            .agg(F.collect_list("part").alias("wanted")), "id").select("text", "wanted")
                 .mapInArrow(excerpts, "chain bigint, side int, begin int, words binary"))
 
-    @F.pandas_udf("struct<a: int, a_end: int, b: int, b_end: int, equal_words: int>")
-    def aligned(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        rows = [align(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) or (0,) * 5 for x, y in zip(a, b)]
-        return pd.DataFrame(rows, columns=["a", "a_end", "b", "b_end", "equal_words"])
+    @F.pandas_udf("array<struct<a: int, a_end: int, b: int, b_end: int, equal_words: int>>")
+    def aligned(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([align(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b)], dtype=object)
 
     both = (cut.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.struct("begin", "words"))).alias(s) for i, s in enumerate("xy")])
-               .withColumn("at", aligned("x.words", "y.words"))
-               .select("chain", "at.equal_words", *[(F.col(f"{s}.begin") + F.col(f"at.{c}")).alias(name) for s, c, name in (
+               .select("chain", F.col("x.begin").alias("x"), F.col("y.begin").alias("y"), F.inline(aligned("x.words", "y.words")))
+               .select("chain", "equal_words", *[(F.col(s) + F.col(c)).alias(name) for s, c, name in (
                    ("x", "a", "first_word"), ("x", "a_end", "end_word"), ("y", "b", "source_first"), ("y", "b_end", "source_end"))]))
-    length = F.greatest(F.col("end_word") - F.col("first_word"), F.col("source_end") - F.col("source_first"))
     return (found.select("chain", F.col("id").alias(id_col), "source_id").join(both, "chain")
-                 .where((length >= PASSAGE) & (F.col("equal_words") >= EQUAL * length))
                  .select(id_col, "first_word", "end_word", "source_id", "source_first", "source_end", "equal_words").distinct())
 
 

@@ -191,6 +191,14 @@ def test_repeated_passages_are_found_with_their_places(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("first, between, second", [(100, 150, 60), (1000, 2000, 100), (60, 40, 60)])
+def test_every_passage_of_two_documents_is_found(spark, first, between, second):
+    one, two = prose(21, first), prose(22, second)
+    rows = [(i, f"{prose(30 + i, 80)} {one} {prose(40 + i, between)} {two} {prose(50 + i, 80)}") for i in (1, 2)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("first_word").collect()
+    assert [(r.first_word, r.end_word) for r in got] == [(80, 80 + first), (80 + first + between, 80 + first + between + second)]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: a few carry one of two bad words, others are shouted or repeated."""
