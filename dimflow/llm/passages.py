@@ -1,8 +1,8 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-Each text is sampled by minimizers: of any 16 consecutive 8-word shingles the
-one with the least hash is a seed, so two texts that share 23 words in a row
-share a seed. Every seed points from each document that holds it to the first
+Each text is sampled by minimizers: of any 6 consecutive 5-word shingles the
+one with the least hash is a seed, so two texts that share 10 words in a row
+share a seed, and passages with every fifth word changed still share some. Every seed points from each document that holds it to the first
 one that does; a passage in a thousand documents gives a thousand matches, not
 a million. Matches between two documents are chained in order, with a cost for
 gaps. The words around each chain are then aligned to find where its passages
@@ -24,23 +24,27 @@ from dimflow.llm.storage import shared_table
 from dimflow.llm.wordhash import shingle_hashes, word_hashes
 from dimflow.session import read_table
 
-SHINGLE, WINDOW = 8, 16
+SHINGLE, WINDOW = 5, 6
 
 #: Words that a passage has at least, and the share of them that must be equal in both documents.
 PASSAGE, EQUAL = 50, 0.8
 
+#: What a match adds to its chain.
+WORTH = 16.0
+
 #: Cost of a word by which two neighbouring matches drift apart, or that lies between them; words between them at most.
 DRIFT, BETWEEN, GAP = 1.0, 0.1, 64
 
 #: Words beyond the outer seeds in which a passage may still go on.
-MARGIN = SHINGLE + WINDOW
+MARGIN = GAP
 
 
 def _over_window(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     """Minimum or maximum of every WINDOW consecutive values, by doubling."""
     width = 1
     while width < WINDOW:
-        values, width = pick(values[:-width], values[width:]), 2 * width
+        step = min(width, WINDOW - width)
+        values, width = pick(values[:-step], values[step:]), width + step
     return values
 
 
@@ -74,7 +78,7 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
                 found = score[j] - BETWEEN * (da + db) - DRIFT * abs(da - db)
                 if found > gain:
                     gain, link = found, j
-        score.append(SHINGLE + gain)
+        score.append(WORTH + gain)
         before.append(link)
         top.append(max(score[i], top[-1] if top else 0.0))
     out, used = [], set()
@@ -92,11 +96,14 @@ def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Common passages of two word lists: begin and end in both, and the number of equal words.
 
     Where too few words of the whole are equal, it is split at gaps into the
-    longest parts that hold enough.
+    longest parts that hold enough. A single equal word counts if it stands in
+    line with its neighbours, but no passage begins or ends with one.
     """
     if len(a) == len(b) and (a == b).all():
         return [(0, len(a), 0, len(b), len(a))] if len(a) >= PASSAGE else []
-    blocks = [m for m in SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks() if m.size > 1]
+    every = SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks()[:-1]
+    drift = [None, *(m.a - m.b for m in every), None]
+    blocks = [m for i, m in enumerate(every) if m.size > 1 or drift[i + 1] in (drift[i], drift[i + 2])]
     at_a, at_b, size = np.array(blocks, dtype=np.int64).reshape(-1, 3).T
     equal = np.concatenate([[0], np.cumsum(size)])
     out, parts = [], [(0, len(blocks))]
@@ -106,7 +113,7 @@ def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
             first, last = slice(low, high - n + 1), slice(low + n - 1, high)
             length = np.maximum(at_a[last] + size[last] - at_a[first], at_b[last] + size[last] - at_b[first])
             held = equal[low + n:high + 1] - equal[first]
-            fits = np.flatnonzero((length >= PASSAGE) & (held >= EQUAL * length))
+            fits = np.flatnonzero((length >= PASSAGE) & (held >= EQUAL * length) & (size[first] > 1) & (size[last] > 1))
             if fits.size:
                 k = fits[held[fits].argmax()]
                 i, j = low + int(k), low + int(k) + n
@@ -116,6 +123,15 @@ def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     return sorted(out)
 
 
+def outermost(passages: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Passages (begin and end in both documents, equal words) that do not lie within another one in both."""
+    out: list[tuple[int, ...]] = []
+    for p in sorted(set(passages), key=lambda p: (p[0] - p[1], p)):
+        if not any(q[0] <= p[0] and p[1] <= q[1] and q[2] <= p[2] and p[3] <= q[3] for q in out):
+            out.append(p)
+    return sorted(out)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``PASSAGE`` words or more that a document shares with an earlier one.
 
@@ -147,7 +163,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = (sampled.join(first, "seed").where("id != source_id").groupBy("id", "source_id")
                     .agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
                     .where("size(matches) > 1").select("id", "source_id", F.inline(chain("matches"))))
-    found = shared_table(pairs.where(F.col("end") - F.col("first") >= PASSAGE - 2 * MARGIN + SHINGLE)
+    found = shared_table(pairs.where(F.col("end") - F.col("first") > SHINGLE)
                               .select(F.monotonically_increasing_id().alias("chain"), "*"), "chains")
 
     # Both documents of a chain send the words around it; the texts are read once more, the chains are small.
@@ -181,8 +197,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .select("chain", F.col("x.begin").alias("x"), F.col("y.begin").alias("y"), F.inline(aligned("x.words", "y.words")))
                .select("chain", "equal_words", *[(F.col(s) + F.col(c)).alias(name) for s, c, name in (
                    ("x", "a", "first_word"), ("x", "a_end", "end_word"), ("y", "b", "source_first"), ("y", "b_end", "source_end"))]))
-    return (found.select("chain", F.col("id").alias(id_col), "source_id").join(both, "chain")
-                 .select(id_col, "first_word", "end_word", "source_id", "source_first", "source_end", "equal_words").distinct())
+    places = ["first_word", "end_word", "source_first", "source_end", "equal_words"]
+
+    @F.pandas_udf("array<struct<first_word: int, end_word: int, source_first: int, source_end: int, equal_words: int>>")
+    def whole(passages: pd.Series) -> pd.Series:
+        return passages.map(lambda found: outermost([tuple(p[c] for c in places) for p in found]))
+
+    # Neighbouring chains may see the same passage, one of them only in part.
+    return (found.select("chain", "id", "source_id").join(both, "chain")
+                 .groupBy("id", "source_id").agg(F.collect_set(F.struct(*places)).alias("passages"))
+                 .select(F.col("id").alias(id_col), "source_id", F.inline(whole("passages")))
+                 .select(id_col, "first_word", "end_word", "source_id", "source_first", "source_end", "equal_words"))
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,6 +199,18 @@ def test_every_passage_of_two_documents_is_found(spark, first, between, second):
     assert [(r.first_word, r.end_word) for r in got] == [(80, 80 + first), (80 + first + between, 80 + first + between + second)]
 
 
+def test_passages_with_many_changed_words_are_found(spark):
+    rows, pick = [], random.Random(5)
+    for i in range(120):
+        n, share = [(60, 0.1), (60, 0.15), (100, 0.2)][i % 3]
+        words = prose(3000 + i, n).split(" ")
+        changed = set(pick.sample(range(2, n - 2), int(n * share)))
+        other = [f"other{i}x{k}" if k in changed else w for k, w in enumerate(words)]
+        rows += [(2 * i, f"{prose(4000 + i, 60)} {' '.join(words)}"), (2 * i + 1, f"{' '.join(other)} {prose(5000 + i, 60)}")]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len({r.doc_id for r in got if r.source_id == r.doc_id - 1}) >= 116
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: a few carry one of two bad words, others are shouted or repeated."""
