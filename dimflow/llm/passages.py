@@ -4,7 +4,8 @@ Each text is sampled by minimizers: of any 6 consecutive 5-word shingles the
 one with the least hash is a seed, so two texts that share 10 words in a row
 share a seed, and passages with every fifth word changed still share some. Every seed points from each document that holds it to the first
 one that does; a passage in a thousand documents gives a thousand matches, not
-a million. Matches between two documents are chained in order, with a cost for
+a million. Runs of seeds point to their own first holder too, so that documents
+that share a text made of older lines meet each other. Matches between two documents are chained in order, with a cost for
 gaps. The words around each chain are then aligned to find where its passages
 begin and end and how much of them is equal.
 """
@@ -26,6 +27,9 @@ from dimflow.session import read_table
 
 SHINGLE, WINDOW = 5, 6
 
+#: Consecutive seeds that are linked as one, beside each seed on its own.
+RUN = 4
+
 #: Words that a passage has at least, and the share of them that must be equal in both documents.
 PASSAGE, EQUAL = 50, 0.8
 
@@ -49,7 +53,7 @@ def _over_window(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
 
 
 def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's minimizers."""
+    """Positions and hashes of a text's minimizers, then of all runs of ``RUN`` minimizers."""
     hashes = shingle_hashes(word_hashes(text), SHINGLE)
     if len(hashes) <= WINDOW:
         at = hashes.argmin(keepdims=True) if hashes.size else np.empty(0, dtype=np.int64)
@@ -57,7 +61,8 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         # The least of some window equals the greatest of the minima of all windows around it.
         minima = np.pad(_over_window(hashes, np.minimum), WINDOW - 1)
         at = np.flatnonzero(_over_window(minima, np.maximum) == hashes)
-    return at, hashes[at].view(np.int64)
+    runs = shingle_hashes(hashes[at], RUN)
+    return np.concatenate([at, at[:len(runs)]]), np.concatenate([hashes[at], runs]).view(np.int64)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:

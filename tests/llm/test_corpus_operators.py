@@ -211,6 +211,16 @@ def test_passages_with_many_changed_words_are_found(spark):
     assert len({r.doc_id for r in got if r.source_id == r.doc_id - 1}) >= 116
 
 
+def test_passages_made_of_older_lines_are_found(spark):
+    rows = []
+    for i in range(0, 200, 4):
+        one, two = prose(6000 + i, 45), prose(7000 + i, 45)
+        rows += [(i + k, f"{prose(8000 + i + k, 70)} {text} {prose(9000 + i + k, 70)}")
+                 for k, text in enumerate([one, two, f"{one} {two}", f"{one} {two}"])]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in got} == {(i + 3, i + 2, 70, 160) for i in range(0, 200, 4)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: a few carry one of two bad words, others are shouted or repeated."""
