@@ -26,9 +26,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A string worth measuring: one run of the characters that keys are written in.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-SENSITIVE = re.compile(r"\b(?:key|secret|token|passw(?:or)?d|passphrase|credentials?|auth|authorization|bearer|private|signature)\b", re.I | re.A)
+#: A string worth measuring: one run of the characters that keys are written in, with base64 padding.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+
+_WORDS = ("key", "apikey", "secret", "token", "password", "passwd", "passphrase", "credential", "credentials", "auth",
+          "authorization", "bearer", "private", "signature")
+_LOWER, _TITLE, _UPPER = ("|".join(map(form, _WORDS)) for form in (str.lower, str.title, str.upper))
+
+#: A sensitive word, also as a part of an identifier: ``signing_key``, ``accessKey``, ``API_KEY_2``, but not ``monkey``.
+SENSITIVE = re.compile(rf"\b(?i:{_LOWER})\b|(?<![A-Za-z])(?:{_LOWER})(?![a-z])|(?:{_TITLE})(?![a-z])|(?<![A-Z])(?:{_UPPER})(?![A-Za-z])", re.A)
 
 #: Identifiers and fragments that surround credentials without being any.
 IDENTIFIERS = """access account address algorithm application async attribute authorization bearer boolean bucket
@@ -45,6 +51,9 @@ version virtual window workspace 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHI
 #: Characters before a string in which a sensitive word counts, and around it that prime the compressor.
 NEAR, AROUND = 48, 1024
 
+#: Characters that are measured at once. In longer strings the compressor gains from a small alphabet alone.
+PIECE = 40
+
 #: Share of its own length that a string must still take when compressed.
 NOVEL_AT = 0.9
 
@@ -52,11 +61,13 @@ Span = tuple[str, int, int, float]
 
 
 def novelty(candidate: str, surroundings: str, identifiers: bytes = IDENTIFIERS) -> float:
-    """Compressed bytes that a string adds to its surroundings, per byte of the string."""
+    """Compressed bytes that a string adds to its surroundings, piece by piece, per byte of the string."""
     known = zstandard.ZstdCompressionDict(identifiers + surroundings.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     pack = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False).compress
     data = candidate.encode()
-    return (len(pack(data)) - len(pack(b""))) / len(data)
+    n = -(-len(data) // PIECE)
+    pieces = [data[len(data) * i // n:len(data) * (i + 1) // n] for i in range(n)]
+    return (sum(len(pack(piece)) for piece in pieces) - n * len(pack(b""))) / len(data)
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -70,7 +81,7 @@ def find_spans(text: str | None) -> list[Span]:
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if mixed and SENSITIVE.search(text, max(0, a - NEAR), a) and not any(x < b and a < y for x, y in known):
+        if mixed and SENSITIVE.search(text, max(0, a - NEAR), a) and not any(x <= a and b <= y for x, y in known):
             share = novelty(m[0], text[max(0, a - AROUND):a] + text[b:b + AROUND])
             if share >= NOVEL_AT:
                 found.append(("novel", a, b, share))

@@ -164,6 +164,22 @@ def test_secret_spans():
     assert secrets.find_spans(None) == secrets.find_spans("") == []
 
 
+@pytest.mark.parametrize("name", ["aws_secret_access_key=", "encryption_key: ", "private_key = ", "SIGNING_KEY=", '"accessKey": "'])
+@pytest.mark.parametrize("alphabet, size", [("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", n) for n in (40, 344, 1600)]
+                         + [("0123456789ABCDEF", n) for n in (64, 88, 512)])
+def test_long_keys_after_compound_names(name, alphabet, size):
+    pick = random.Random(size)
+    for _ in range(20):
+        key = "".join(pick.choice(alphabet) for _ in range(size))  # made up for the test
+        text = f"the client reads {name}{key} from its settings"
+        assert ("novel", key) in [(kind, text[a:b]) for kind, a, b, _ in secrets.find_spans(text)]
+
+
+def test_words_that_only_contain_a_sensitive_one():
+    for text in ("monkey", "MONKEY", "keyboard", "Keyboard", "author", "tokenizer", "secretary"):
+        assert not secrets.SENSITIVE.search(text)
+
+
 def test_redaction_leaves_other_texts_alone(spark, docs, texts):
     got = docs.select("doc_id", secrets.redact(F.col("text")).alias("t")).orderBy("doc_id").collect()
     assert [r.t for r in got] == texts
