@@ -36,6 +36,9 @@ PRIOR = 2.0
 #: What a word of no evidence costs a segment.
 NEUTRAL = 0.15
 
+#: Words within which a repeated word counts less.
+NEARBY = 50
+
 #: Log-odds below which a word counts as neutral.
 LEAST = 1.0
 
@@ -110,7 +113,8 @@ class ToxicityModel:
     def passages(self, text: str | None, left_out: int | None = None) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and the maximal segments of a text.
 
-        Words come in bursts, so the k-th occurrence of a word adds 1/k^2 of its log-odds.
+        Words come in bursts, so the k-th occurrence of a word among ``NEARBY`` words adds 1/k^2 of its
+        log-odds. Occurrences farther back do not matter: a passage scores alike wherever it stands.
         """
         words, memo = words_of((text or "").lower()), self.memo
         if len(memo) > MEMO:
@@ -121,11 +125,12 @@ class ToxicityModel:
                 memo[w, left_out] = self.log_odds(w, left_out)
             if memo[w, left_out] > LEAST:
                 telling[w] = memo[w, left_out]
-        seen, scores = Counter(), []
+        recent: dict[str, list[int]] = {}
+        scores = []
         for i, w in enumerate(words) if telling else ():
             if w in telling:
-                seen[w] += 1
-                scores.append((i, telling[w] / seen[w] ** 2))
+                recent[w] = [at for at in recent.get(w, ()) if i - at < NEARBY] + [i]
+                scores.append((i, telling[w] / len(recent[w]) ** 2))
         return len(words), segments(scores)
 
     def surprise(self, n_words: int, score: float) -> float:

@@ -263,6 +263,15 @@ def test_classifiers_on_held_out_documents(labelled, docs, label):
     assert score(docs, unlabelled).where("score between 0 and 1").count() == docs.count()
 
 
+def test_a_toxic_passage_scores_alike_wherever_it_stands():
+    bad = ["vilegrub", "snarkoid", "grimlout", "mudwort"]  # made-up words
+    model = toxicity.ToxicityModel({t: (50, 0) for w in bad for t in toxicity.tokens(w)}, toxic=100, clean=900)
+    passage, calm = " ".join(bad), " " + "calm " * 200
+    (*_, alone), = model.passages(passage)[1]
+    found = model.passages(calm.join([*bad, passage, passage]))[1]
+    assert [round(s, 9) for a, b, s in found if b - a == 4] == [round(alone, 9)] * 2
+
+
 def test_segments_are_the_maximal_ones():
     found = toxicity.segments([(0, 4.0), (1, -5.0), (2, 3.0), (3, -3.0), (4, 1.0), (5, 2.0), (6, -2.0), (7, 2.0)], neutral=1.0)
     assert found == [(0, 1, 4.0), (2, 3, 3.0), (4, 6, 3.0), (7, 8, 2.0)]
