@@ -33,10 +33,11 @@ class Encoder(dict):
         super().__init__()
         with open(vocabulary, encoding="utf-8") as f:
             described = json.load(f)
-        special = {t["content"] for t in described.get("added_tokens", [])}
+        self._special = special = {t["content"]: t["id"] for t in described.get("added_tokens", [])}
         byte = _byte_of_char()
         ranks = {bytes(byte[c] for c in t): i for t, i in described["model"]["vocab"].items() if t not in special}
-        self._encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._encode = self._encoding.encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > MEMO:
@@ -48,7 +49,9 @@ class Encoder(dict):
         return np.array(self._encode(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian uint32. Special tokens' strings are ordinary text."""
+        """Ids of a text as little-endian uint32. The strings of the vocabulary's added tokens get these tokens' ids."""
+        if any(token in text for token in self._special):
+            return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         if RUN_OF_SPACE.search(text):
             return self.packed(text)
         first, *rest = text.split(" ")  # a single space always begins a new word

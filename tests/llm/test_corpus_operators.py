@@ -25,7 +25,8 @@ def prose(seed: int, n: int) -> str:
 def texts():
     base = prose(1, 400).split(" ")
     near = [" ".join(base[:i * 9] + ["changed"] + base[i * 9 + 1:]) for i in range(1, 12)]
-    return [None, "", "  \n", "Short text", "Short text", prose(2, 6000), " ".join(base), *near, *(prose(i, 80) for i in range(10, 20))]
+    return [None, "", "  \n", "Short text", "Short text", prose(2, 6000), " ".join(base), *near, *(prose(i, 80) for i in range(10, 20)),
+            "end <|endoftext|> of  <|endoftext|><|endoftext|>\n one<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +135,8 @@ def test_packing_is_an_exact_round_trip(docs, none, texts):
     assert packing.pack_documents(none, vocabulary).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b", "it's  1234 €5 x  y", "x\t\ty \n"])
+@pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b", "it's  1234 €5 x  y", "x\t\ty \n",
+                                  "end <|endoftext|> of", "a  <|endoftext|>  b<|endoftext|>c <|endoftext", "<|endoftext|>"])
 def test_tokens_of_odd_white_space(text):
     from tokenizers import Tokenizer
 
