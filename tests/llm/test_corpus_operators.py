@@ -197,6 +197,18 @@ def test_licenses_are_found_wherever_they_stand():
     assert licenses.find_licenses(prose(3, 9000), known) == licenses.find_licenses(None, known) == []
 
 
+@pytest.mark.parametrize("notice, name", [
+    ("Licensed under the MIT License", "MIT"), ("Distributed under the MIT License", "MIT"), ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0"), ("Apache License 2.0", "Apache-2.0"), ("GNU Affero General Public License v3", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License", "LGPL-2.1")])
+def test_usual_wordings_and_versions_of_licenses(notice, name):
+    known = tuple(sorted([*licenses.TEMPLATES.items(), *licenses.WORDINGS]))
+    assert [f[0] for f in licenses.find_licenses(f"{prose(1, 50)} {notice}. {prose(2, 90)}", known)] == [name]
+
+
 def test_repeated_passages_are_found_with_their_places(spark, none):
     shared = prose(99, 120).split(" ")
     changed = [w if i % 30 else "other" for i, w in enumerate(shared)]
