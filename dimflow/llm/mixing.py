@@ -132,8 +132,8 @@ def mixed_texts(docs: DataFrame, weights: DataFrame, passes: int = 3, id_col: st
     rows = _sized(docs, F.struct("*").alias("row"), **names).join(cuts, F.col("source").eqNullSafe(F.col("_source")))
     uses = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
     words = F.least("size", F.col("taken") - F.col("pass") * F.col("size")).cast("int")
-    cut = F.regexp_extract(F.col(f"row.{text_col}"), F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]++){"), words, F.lit("}")), 0)
-    text = F.when(words == F.col("size"), F.col(f"row.{text_col}")).otherwise(cut)
+    spaced = F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    text = F.when(words == F.col("size"), F.col(f"row.{text_col}")).otherwise(F.array_join(F.slice(spaced, 1, words), ""))
     return (rows.withColumn("taken", _taken()).where("taken > 0").withColumn("pass", F.explode(uses))
                 .select(*[(text if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "pass"], "pass"))
 
