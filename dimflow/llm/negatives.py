@@ -11,7 +11,7 @@ out with all its vectors; in the leaves that remain every product is computed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 from dimflow.llm.storage import shared_table
 
 #: Split points of a node, and rows a leaf is meant to hold.
-FANOUT, LEAF_ROWS = 12, 2048
+FANOUT, LEAF_ROWS = 12, 4096
 
 #: The tree is fitted on at most LEAVES * SAMPLE_PER_LEAF vectors; every vector is then put into its leaf.
 LEAVES, SAMPLE_PER_LEAF = 2048, 24
 
 #: Vectors in a block of a leaf, and anchors in a block.
-BLOCK, ASKED = 1024, 128
+BLOCK, ASKED = 2048, 128
+
+#: Blocks of anchors for which a task remembers the scores that a result has to reach.
+REMEMBERED = 1000
 
 PACKED = "leaf int, ids binary, labels binary, vectors binary, ranges array<struct<node: int, child: int, point: int, low: double, high: double>>"
+FOUND = "block bigint, at int, place int, anchor_id bigint, id bigint, score bigint"
 
 
 @dataclass
@@ -110,11 +114,6 @@ def leaves_in_rings(node: Node, asked: np.ndarray, inner: np.ndarray, outer: np.
     return found
 
 
-def _arrays(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, labels = (np.frombuffer(row[prefix + c], "<i8") for c in ("ids", "labels"))
-    return ids, labels, np.frombuffer(row[prefix + "vectors"], "<i8").reshape(len(ids), -1)
-
-
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores, ties to the smaller id."""
     some = np.arange(len(scores)) if len(scores) <= k else np.flatnonzero(scores >= np.partition(scores, -k)[-k])
@@ -128,12 +127,12 @@ class Index:
         squared = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
         n, longest = rows.agg(F.count("v"), F.max(squared)).first()
         self.longest = longest or 0.0
-        # Whole numbers stay exact in floating point as long as no product can pass 2^53.
-        self.exact = np.float64 if self.longest < 2 ** 53 else np.int64
+        # No sum in a product exceeds the longest squared length: below these limits floating point holds it exactly.
+        self.number = np.dtype("<f4" if self.longest < 2 ** 24 else "<f8" if self.longest < 2 ** 53 else "<i8")
         leaves = min(n // LEAF_ROWS + 1, LEAVES)
         sample = rows.select("v").orderBy(F.xxhash64("id"), "id").limit(leaves * SAMPLE_PER_LEAF).toPandas()["v"]
         self.tree = grow(lifted(np.stack(sample), self.longest) if len(sample) else np.empty((0, 1)), leaves, iter(range(1 << 31)))
-        self.blocks = self._pack(rows, BLOCK, n // LEAF_ROWS + 1)
+        self.blocks = self.pack(rows, BLOCK, n // LEAF_ROWS + 1)
         for row in (self.blocks.select(F.inline("ranges")).groupBy("node", "child", "point")
                                .agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()):  # as many as the tree has
             node = self._node(self.tree, row.node)
@@ -148,9 +147,9 @@ class Index:
             node = [c for c in node.children if c.number <= number][-1]
         return node
 
-    def _pack(self, rows: DataFrame, size: int, parts: int) -> DataFrame:
-        """Blocks of at most ``size`` rows of one leaf each, those near each other together."""
-        tree, longest = self.tree, self.longest
+    def pack(self, rows: DataFrame, size: int, parts: int, by_leaf: bool = True) -> DataFrame:
+        """Blocks of at most ``size`` rows in the order of the leaves; with ``by_leaf`` a block holds rows of one leaf only."""
+        tree, longest, number = self.tree, self.longest, self.number
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -161,63 +160,95 @@ class Index:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaf = batch.column("leaf").to_numpy()
-                for own in np.unique(leaf):
-                    at = np.flatnonzero(leaf == own)
-                    for part in (batch.take(pa.array(at[i:i + size])) for i in range(0, len(at), size)):
-                        ids, labels, v = (c.to_numpy().astype("<i8") for c in (part.column("id"), part.column("label"), part.column("v").flatten()))
+                ends = np.flatnonzero(np.diff(leaf)) + 1 if by_leaf else []
+                for start, end in zip([0, *ends], [*ends, len(leaf)]):
+                    for part in (batch.slice(i, min(size, end - i)) for i in range(start, end, size)):
+                        ids, labels, v = part.column("id").to_numpy(), part.column("label").to_numpy(), part.column("v").flatten().to_numpy()
+                        ranges = path_ranges(tree, leaf[start], lifted(v.reshape(len(ids), -1), longest)) if by_leaf else None
                         yield pa.RecordBatch.from_pylist([{
-                            "leaf": int(own), "ids": ids.tobytes(), "labels": labels.tobytes(), "vectors": v.tobytes(),
-                            "ranges": path_ranges(tree, own, lifted(v.reshape(len(ids), -1), longest))}], schema=packed_schema)
+                            "leaf": int(leaf[start]), "ids": ids.astype("<i8").tobytes(), "labels": labels.astype("<i8").tobytes(),
+                            "vectors": v.astype(number).tobytes(), "ranges": ranges}], schema=schema)
 
         ranges = pa.list_(pa.struct([("node", pa.int32()), ("child", pa.int32()), ("point", pa.int32()), ("low", pa.float64()), ("high", pa.float64())]))
-        packed_schema = pa.schema([("leaf", pa.int32()), ("ids", pa.binary()), ("labels", pa.binary()), ("vectors", pa.binary()), ("ranges", ranges)])
+        schema = pa.schema([("leaf", pa.int32()), ("ids", pa.binary()), ("labels", pa.binary()), ("vectors", pa.binary()), ("ranges", ranges)])
         placed = rows.select("id", "label", "v").mapInArrow(place, "id bigint, label bigint, v array<bigint>, leaf int")
         spread = placed.repartitionByRange(parts, "leaf", "id").sortWithinPartitions("leaf", "id")
         return shared_table(spread.mapInArrow(pack, PACKED).select(F.monotonically_increasing_id().alias("block"), "*"), "vectors")
 
-    def search(self, asked: DataFrame, rings: Callable, find: Callable, found: str, own_leaf: bool | None = None) -> DataFrame:
-        """Let blocks of anchors meet the blocks of all leaves that their rings touch.
+    def search(self, asked: DataFrame, k: int, same_label: bool, own_leaves: bool | None = None) -> DataFrame:
+        """The best ``k`` vectors, or a few more, for every wish of the anchors.
 
-        ``rings(row)`` gives for a block of anchors the positions of those that ask, with the lowest and
-        highest score each looks for. ``find(row, scores, ids, labels)`` yields rows of type ``found`` from
-        the products with one block. ``own_leaf`` restricts the search to the anchors' leaf, or to all others.
+        ``asked`` holds blocks of anchors with their ``wanted`` list: the anchor's
+        place in the block (``at``), the number of its wish (``place``), and the ``low``est and ``high``est
+        score to find, among vectors of the anchor's label or among all others.
+        Each block of anchors meets the leaves that a ring of it touches;
+        ``own_leaves`` restricts this to the leaves the anchors are in, or to the others.
         """
-        tree, longest, exact = self.tree, self.longest, self.exact
-        slack = 1e-6 * (1 + np.sqrt(longest))
+        tree, longest, number, slack = self.tree, self.longest, self.number, 1e-6 * (1 + np.sqrt(self.longest))
+
+        def read(batch: pa.RecordBatch, i: int, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, labels, v = (np.frombuffer(batch.column(prefix + c)[i].as_buffer(), t)
+                              for c, t in (("ids", "<i8"), ("labels", "<i8"), ("vectors", number)))
+            return ids, labels, v.reshape(len(ids), -1)
+
+        def wishes(batch: pa.RecordBatch, i: int) -> list[np.ndarray]:
+            return [batch.column("wanted")[i].values.field(c).to_numpy() for c in ("at", "place", "low", "high")]
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
-                    leaves = {row["leaf"]}
-                    if not own_leaf:
-                        at, lowest, highest = rings(row)
-                        v = _arrays(row)[2][at].astype(np.float64)
-                        reach = (v * v).sum(axis=1) + longest
-                        inner, outer = (np.sqrt(np.maximum(reach - 2 * s, 0)) for s in (highest, lowest))
-                        leaves = leaves_in_rings(tree, np.column_stack([v, np.zeros(len(v))]), inner, outer, slack) if len(v) else set()
-                        leaves -= {row["leaf"]} if own_leaf is False else set()
-                    yield pa.RecordBatch.from_pydict({"asked": pa.array([row["block"]] * len(leaves), pa.int64()),
+                for i in range(batch.num_rows):
+                    v = lifted(read(batch, i)[2], longest)
+                    leaves = own = set(leaves_of(tree, v).tolist())
+                    if not own_leaves:
+                        at, _, low, high = wishes(batch, i)
+                        v[:, -1] = 0  # an anchor is not lifted: its distances then depend on the products alone
+                        reach = (v[at] * v[at]).sum(axis=1) + longest
+                        inner, outer = (np.sqrt(np.maximum(reach - 2 * s, 0)) for s in (high, low))
+                        leaves = leaves_in_rings(tree, v[at], inner, outer, slack) - (own if own_leaves is False else set())
+                    yield pa.RecordBatch.from_pydict({"asked": pa.array([batch.column("block")[i].as_py()] * len(leaves), pa.int64()),
                                                       "leaf": pa.array(sorted(leaves), pa.int32())})
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reached: dict[int, np.ndarray] = {}  # the k-th best score of each wish so far in this task
             for batch in batches:
-                for row in batch.to_pylist():
-                    ids, labels, v = _arrays(row, "met_")
-                    rows = list(find(row, _arrays(row)[2].astype(exact) @ v.astype(exact).T, ids, labels))
-                    yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(names)})
+                for i in range(batch.num_rows):
+                    block = batch.column("block")[i].as_py()
+                    (own, own_labels, asked), (ids, labels, v), (at, place, low, high) = read(batch, i), read(batch, i, "met_"), wishes(batch, i)
+                    if block not in reached and len(reached) == REMEMBERED:
+                        reached.clear()
+                    floor = reached.setdefault(block, low.copy())
+                    scores = asked @ v.T
+                    fits = (labels == own_labels[:, None]) == same_label
+                    if same_label:
+                        fits &= ids != own[:, None]
+                    found = []
+                    for w in np.flatnonzero(np.where(fits, scores, -np.inf).max(axis=1)[at] >= floor):
+                        s = scores[at[w]]
+                        some = np.flatnonzero(fits[at[w]] & (s >= floor[w]) & (s <= high[w]))
+                        some = some[best(s[some], ids[some], k)]
+                        if len(some) == k:
+                            floor[w] = max(floor[w], s[some[-1]])
+                        found.append((np.full(len(some), w), ids[some], s[some]))
+                    w, found_ids, s = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, int),) * 3
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(w), block), pa.int64()), pa.array(at[w], pa.int32()), pa.array(place[w], pa.int32()), pa.array(own[at[w]], pa.int64()),
+                        pa.array(found_ids, pa.int64()), pa.array(s.astype(np.int64), pa.int64())], ["block", "at", "place", "anchor_id", "id", "score"])
 
-        names = [c.split()[0] for c in found.split(", ")]
         visits = asked.mapInArrow(visit, "asked bigint, leaf int").join(self.blocks.select("leaf", F.col("block").alias("met")), "leaf")
         met = self.blocks.select(F.col("block").alias("met"), *[F.col(c).alias(f"met_{c}") for c in ("ids", "labels", "vectors")])
-        return (visits.select("asked", "met").join(asked, F.col("asked") == F.col("block")).join(met, "met").drop("met", "asked", "ranges")
-                      .mapInArrow(products, found))
+        return (visits.select("asked", "met").join(asked, F.col("asked") == F.col("block")).join(met, "met")
+                      .select("block", "ids", "labels", "vectors", "wanted", "met_ids", "met_labels", "met_vectors").mapInArrow(products, FOUND))
 
 
-def _top(found: DataFrame, by: list[str], k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("score"), "id"))
+def _top(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("block", "at", "place").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _wanted(wishes: DataFrame) -> DataFrame:
+    return wishes.groupBy("block").agg(F.collect_list(F.struct("at", "place", "low", "high")).alias("wanted"))
+
+
 def hard_negatives(rows: DataFrame, positives: int = 5, negatives: int = 10, lowest: int = 30, highest: int = 90) -> DataFrame:
     """For every anchor and each of its positives, the best negatives whose score is a given share of the positive's.
 
@@ -233,44 +264,23 @@ def hard_negatives(rows: DataFrame, positives: int = 5, negatives: int = 10, low
     anchor id is mined for.
     """
     known = rows.select("id", F.col("label").cast("bigint").alias("label"), "v", "anchor").dropna(subset=["id", "label", "v"])
-    index = Index(known)
-    asked = index._pack(known.where("anchor"), ASKED, known.where("anchor").count() // LEAF_ROWS + 1)
-
-    # The anchor's own leaf gives a score that positives from elsewhere have to reach.
-    def same_label(row, scores, ids, labels):
-        own, own_labels, _ = _arrays(row)
-        for at, (i, label) in enumerate(zip(own, own_labels)):
-            some = np.flatnonzero((labels == label) & (ids != i))
-            for p in some[best(scores[at, some], ids[some], positives)]:
-                yield row["block"], at, int(i), int(ids[p]), int(scores[at, p])
-
-    def reaching(row):
-        bounds = np.full(len(row["ids"]) // 8, -np.inf)
-        for b in row["bounds"] or []:
-            bounds[b["at"]] = b["score"]
-        return np.arange(len(bounds)), bounds, np.full(len(bounds), np.inf)
-
-    scored = "block bigint, at bigint, anchor_id bigint, id bigint, score bigint"
-    near = shared_table(_top(index.search(asked, None, same_label, scored, own_leaf=True), ["block", "at"], positives), "positives")
-    bounds = near.where(F.col("rank") == positives).groupBy("block").agg(F.collect_list(F.struct("at", "score")).alias("bounds"))
-    far = index.search(asked.join(bounds, "block", "left"), reaching, same_label, scored, own_leaf=False)
-    chosen = shared_table(_top(near.drop("rank").unionByName(far), ["block", "at"], positives), "positives")
-
-    def windows(row):
-        at, scores = (np.array([p[c] for p in row["wanted"]]) for c in ("at", "score"))
-        return at, scores * lowest / 100 - 0.5, scores * highest / 100 + 0.5
-
-    def in_window(row, scores, ids, labels):
-        own, own_labels, _ = _arrays(row)
-        for p in row["wanted"]:
-            s, base = scores[p["at"]], p["score"]
-            some = np.flatnonzero((labels != own_labels[p["at"]]) & (100 * s >= lowest * base) & (100 * s <= highest * base))
-            for x in some[best(s[some], ids[some], negatives)]:
-                yield row["block"], p["at"], p["rank"], int(own[p["at"]]), p["id"], base, int(ids[x]), int(s[x])
-
-    # Only a positive score leaves room between its shares.
-    wanted = chosen.where("score >= 0").groupBy("block").agg(F.collect_list(F.struct("at", "rank", "id", "score")).alias("wanted"))
-    mined = index.search(asked.join(wanted, "block"), windows, in_window,
-                         "block bigint, at bigint, place bigint, anchor_id bigint, positive_id bigint, positive_score bigint, id bigint, score bigint")
-    return _top(mined, ["block", "at", "place"], negatives).select(
-        "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
+    index, anchors = Index(known), known.where("anchor")
+    asked = index.pack(anchors, ASKED, anchors.count() // LEAF_ROWS + 1, by_leaf=False)
+
+    # What the leaves around an anchor hold sets the score that positives from elsewhere have to reach.
+    every = asked.select("block", F.explode(F.sequence(F.lit(0), (F.octet_length("ids") / 8).cast("int") - 1)).alias("at"), F.lit(0).alias("place"))
+    any_score = every.select("*", F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    near = shared_table(_top(index.search(asked.join(_wanted(any_score), "block"), positives, True, own_leaves=True), positives), "positives")
+    bounds = near.where(F.col("rank") == positives).select("block", "at", F.col("score").cast("double").alias("bound"))
+    reaching = any_score.join(bounds, ["block", "at"], "left").withColumn("low", F.coalesce("bound", "low"))
+    far = index.search(asked.join(_wanted(reaching), "block"), positives, True, own_leaves=False)
+    chosen = shared_table(_top(near.drop("rank").unionByName(far), positives).select(
+        "block", "at", F.col("rank").alias("place"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
+
+    # The whole scores within the shares; only a score from 0 on leaves room between them.
+    base = F.col("positive_score")
+    windows = chosen.where(base >= 0).select("block", "at", "place", F.ceil(base * lowest / 100).cast("double").alias("low"),
+                                             F.floor(base * highest / 100).cast("double").alias("high"))
+    mined = _top(index.search(asked.join(_wanted(windows), "block"), negatives, False), negatives)
+    return (mined.join(chosen, ["block", "at", "place"])
+                 .select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")))
