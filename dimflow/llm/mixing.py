@@ -87,7 +87,8 @@ def source_cuts(sized: DataFrame, weights: DataFrame, passes: int) -> DataFrame:
     opened = inside.unionByName(inside.groupBy("source", "earlier").agg(F.lit(None).cast("bigint").alias("key"), F.max("earlier").alias("words")))
     cuts = ending(opened.select("source", "key", "words"), "key").where("key is not null").select(
         F.col("source").alias("_cut_source"), F.col("key").alias("cut"), (F.col("left") - F.col("before")).alias("rest"), F.col("words").alias("unit"))
-    return sources.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").drop("_cut_source", "left")
+    # Once stored, its size is known: unless there are very many sources, the documents need not be shuffled to meet it.
+    return shared_table(sources.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left").drop("_cut_source", "left"), "cuts")
 
 
 def _sized(docs: DataFrame, *columns: Column, id_col: str, source_col: str, text_col: str) -> DataFrame:
