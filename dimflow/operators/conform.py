@@ -76,8 +76,8 @@ def offends(entity: Entity) -> Column:
     return out
 
 
-def batch_status(typed: DataFrame, entity: Entity) -> DataFrame:
-    """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``.
+def batch_status(typed: DataFrame, entity: Entity, *more: Column) -> DataFrame:
+    """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``, and ``more`` aggregates.
 
     A partial-then-final aggregate; its output has one row per load run, so
     it stays small however large the stage table grows.
@@ -85,7 +85,7 @@ def batch_status(typed: DataFrame, entity: Entity) -> DataFrame:
     bad = offends(entity)
     return (typed.groupBy(F.col(BATCH).alias("batch_ts"))
                  .agg(F.count(F.lit(1)).alias("rows"),
-                      F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("bad_rows"))
+                      F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("bad_rows"), *more)
                  .withColumn("rejected", F.col("bad_rows") > 0))
 
 

@@ -1,62 +1,62 @@
-"""Auto-increment surrogate keys, assigned without a single-task sort, and the
-keys of dimension versions built on them.
-
-A new key's surrogate key is its rank among all keys ordered by (the batch
-that first inserted it, a slice of the key's digest, the key itself), counted
-from ``base``. Each (batch, slice) is numbered on its own and starts where the
-ones before it end, which small counts tell. The result is dense, grows with
-load order and depends on the data alone, so a retried or repeated task gives
-the same keys.
+"""Surrogate keys and version keys, numbered where the rows already are.
+
+Rows are dealt by slices of their business key. Within a slice the keys that a
+batch brings in are ranked; the key's number is made of that rank, the slice,
+and the count of rows staged before the batch, which no rank can exceed. So keys
+are unique, grow with load order and depend on the data alone, and numbering
+needs neither a join nor another shuffle. The numbers have gaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Hex digits of the digest that name a slice: one batch is numbered in 16^3 slices.
-SLICE_DIGITS = 3
+from dimflow.spec import BATCH
 
-#: Version numbers a surrogate key has room for.
-VERSIONS = 1 << 20
+#: Slices that business keys are dealt into, by the first hex digits of their digest.
+SLICE_DIGITS = 4
+SLICES = 16 ** SLICE_DIGITS
 
+SLICE = "_slice"
 
-def assign_surrogate_keys(new_keys: DataFrame, keys: list[str], batch_col: str, name: str, base: int = 1) -> DataFrame:
-    """Number ``new_keys`` (one row per key, with the batch that inserts it)
-    from ``base`` upwards in (batch, slice, key) order; returns ``keys`` plus ``name``."""
-    digest = F.md5(key_column(keys).cast("binary"))
-    placed = new_keys.select(*keys, F.col(batch_col).alias("_b"), F.substring(digest, 1, SLICE_DIGITS).alias("_slice"))
-    counts = placed.groupBy("_b", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+#: Rows staged before a row's batch.
+BASE = "_base"
 
-    def before(w):
-        return F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    # The window without partitions runs over one row per batch.
-    batches = counts.groupBy("_b").agg(F.sum("_n").alias("_n")).select("_b", before(Window.orderBy("_b")).alias("_earlier"))
-    starts = (counts.select("_b", "_slice", before(Window.partitionBy("_b").orderBy("_slice")).alias("_within"))
-                    .join(batches, "_b").select("_b", "_slice", (F.col("_earlier") + F.col("_within")).alias("_start")))
-    at = F.row_number().over(Window.partitionBy("_b", "_slice").orderBy(*keys)) - 1
-    return (placed.withColumn("_at", at).join(starts, ["_b", "_slice"])
-                  .select(*keys, (F.lit(base) + F.col("_start") + F.col("_at")).cast("bigint").alias(name)))
+def key_column(cols: Sequence[str]) -> Column:
+    """Business key as plain decimal text; a composite key is joined with ``|``."""
+    if len(cols) == 1:
+        return F.col(cols[0]).cast("string")
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
 
-def version_key(surrogate: Column, number: Column) -> Column:
-    """Key of a key's ``number``-th version (from 1): unique by construction.
+def key_slice(cols: Sequence[str]) -> Column:
+    """The slice of a business key, from 0 to ``SLICES`` - 1."""
+    digest = F.md5(key_column(cols).cast("binary"))
+    return F.conv(F.substring(digest, 1, SLICE_DIGITS), 16, 10).cast("int").alias(SLICE)
 
-    Fails rather than repeat a key when a surrogate key runs out of version numbers.
-    """
-    return F.when(number < VERSIONS, surrogate * VERSIONS + number).otherwise(
-        F.raise_error(F.lit(f"a key has {VERSIONS} versions or more")).cast("bigint"))
 
+def batch_bases(spark: SparkSession, runs: Sequence[tuple], start: int = 0) -> DataFrame:
+    """``BATCH`` and ``BASE`` for batches given as (time, rows), after ``start`` earlier rows; one row per load run."""
+    values, at = [], start
+    for batch, rows in sorted(runs):
+        values.append(f"(TIMESTAMP_NTZ '{batch}', {at}L)")
+        at += rows
+    known = ", ".join(values) or "(CAST(NULL AS TIMESTAMP_NTZ), 0L)"
+    return spark.sql(f"SELECT * FROM VALUES {known} AS runs({BATCH}, {BASE})")
 
-def max_key(df: DataFrame, name: str) -> int:
-    """Largest surrogate key in ``df`` (0 when empty): a one-value aggregate."""
-    v = df.agg(F.max(F.col(name))).collect()[0][0]
-    return int(v) if v is not None else 0
 
+def number(rank: Column, base: Column | str = BASE) -> Column:
+    """Key of the row with this rank, from 1, among those of its slice and batch."""
+    base = F.col(base) if isinstance(base, str) else base
+    return ((base + rank) * SLICES + F.col(SLICE)).cast("bigint")
 
-def key_column(cols: list[str]) -> Column:
-    """Business key as plain decimal text; a composite key is joined with ``|``."""
-    if len(cols) == 1:
-        return F.col(cols[0]).cast("string")
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
+def number_sql(stage: str, batch: str, key_text: str, keys: str) -> str:
+    """The same number in reference SQL (DuckDB dialect): ``batch`` names a column, ``stage`` the staged table."""
+    part = f"CAST('0x' || substr(md5({key_text}), 1, {SLICE_DIGITS}) AS INTEGER)"
+    return (f"((SELECT count(*) FROM {stage} earlier WHERE earlier.{BATCH} < {batch})"
+            f" + dense_rank() OVER (PARTITION BY {batch}, {part} ORDER BY {keys})) * {SLICES} + {part}")

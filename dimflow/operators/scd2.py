@@ -8,10 +8,10 @@ a version; an overwrite whose tracked columns differ from the old image
 image of an overwrite always equals the current version in the tracked
 columns, so the comparison needs no lookup into the dimension.
 
-All windows are partitioned by the business key, the same partitioning the
-change feed already has, so the versions are computed without another
-shuffle of the feed. Closing needs only the current rows of keys that got a
-new version; all other dimension rows pass through.
+All windows run on slices of the business key, the distribution the change
+feed already has, so versions are found and numbered without another shuffle
+of the feed. A version ends where the key's next one starts; applying changes
+to a stored dimension therefore needs its current rows only.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.operators.keys import VERSIONS, version_key
+from dimflow.operators.keys import BASE, SLICE, key_slice, number
 from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE
 from dimflow.spec import Entity
 
@@ -31,67 +31,52 @@ def _any_differs(cols: list[str], prev: str) -> Column:
 
 
 def opened_versions(entity: Entity, changes: DataFrame) -> DataFrame:
-    """Versions opened by the change rows: key, surrogate key (where the
-    changes carry it), tracked columns, ``_start``."""
-    dim = entity.dimension
-    keys = list(entity.keys)
-    sk = [c for c in changes.columns if c == entity.surrogate_key]
-    tracked = list(dim.tracked)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_TS), F.col(ACTION))
+    """Versions opened by the change rows: key, its slice, tracked columns,
+    ``_start``, and the batch's base where the changes carry it."""
+    keys, tracked = list(entity.keys), list(entity.dimension.tracked)
+    base = [c for c in changes.columns if c == BASE]
+    w = Window.partitionBy(SLICE, *keys).orderBy(F.col(BATCH_TS), F.col(ACTION))
     prev = F.lag(F.struct(F.col(ACTION).alias("a"), F.col(BATCH_TS).alias("b"),
                           *[F.col(c) for c in tracked])).over(w)
-    marked = changes.select(*keys, *sk, *tracked, ACTION, IS_UPDATE, BATCH_TS, prev.alias("_p"))
+    marked = changes.select(*keys, SLICE, *base, *tracked, ACTION, IS_UPDATE, BATCH_TS, prev.alias("_p"))
     paired_delete = (F.col("_p").isNotNull() & (F.col("_p.a") == "DELETE") & (F.col("_p.b") == F.col(BATCH_TS)))
     opens = (F.col(ACTION) == "INSERT") & (~F.col(IS_UPDATE) | ~paired_delete | _any_differs(tracked, "_p"))
-    return marked.filter(opens).select(*keys, *sk, *tracked, F.col(BATCH_TS).alias("_start"))
-
+    return marked.filter(opens).select(*keys, SLICE, *base, *tracked, F.col(BATCH_TS).alias("_start"))
 
-def _finish(entity: Entity, versions: DataFrame) -> DataFrame:
-    """Attach version key, validity and current flag; ``_end`` NULL means open.
 
-    ``_number`` counts a key's versions from 1. Versions without a surrogate
-    key get no version key."""
+def _typed(entity: Entity, versions: DataFrame) -> DataFrame:
+    """The dimension's columns up to the start, and the slice. Versions with a ``BASE`` also get their version key:
+    a key opens at most one version per batch, so its place among those of its slice and batch is its own."""
     dim = entity.dimension
     out = []
-    if entity.surrogate_key in versions.columns:
-        out.append(version_key(F.col(entity.surrogate_key), F.col("_number")).alias(dim.hash_key))
+    if BASE in versions.columns:
+        place = F.row_number().over(Window.partitionBy(SLICE, "_start").orderBy(*entity.keys))
+        out.append(number(place).alias(dim.hash_key))
     for c in dim.columns:
         out.append(F.col(c).cast(dim.casts[c]).alias(c) if c in dim.casts else F.col(c))
-    out += [F.col("_start").cast(dim.validity_type).alias(dim.start),
-            F.col("_end").cast(dim.validity_type).alias(dim.end),
-            F.col("_end").isNull().alias(dim.current)]
-    return versions.select(*out)
+    return versions.select(*out, F.col("_start").cast(dim.validity_type).alias(dim.start), SLICE,
+                           *[c for c in versions.columns if c == "_end"])
 
 
 def dimension_from_changes(entity: Entity, changes: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """The dimension after applying ``changes`` to ``prior`` (None: empty).
+    """The versions after applying ``changes`` to ``prior`` (None: empty), with the slice of their key.
 
-    ``prior`` has the dimension's own columns; its open versions of keys that
-    get a new version are closed at the first new start. Changes without the
-    surrogate key give a dimension without the version key, for queries that
-    do not read it; they can have no ``prior``.
+    ``prior`` has the dimension's own columns. Its closed versions stay as they
+    are and may be left out; then the result lacks them too. Changes without
+    ``BASE`` give versions without a version key, for queries that do not read it.
     """
     dim = entity.dimension
     keys = list(entity.keys)
-    opened = opened_versions(entity, changes)
-    w = Window.partitionBy(*keys).orderBy(F.col("_start"))
-    if prior is None:
-        return _finish(entity, opened.select("*", F.lead("_start").over(w).alias("_end"), F.row_number().over(w).alias("_number")))
-
-    touched = opened.select(*keys).distinct()
-    open_prior = prior.filter(F.col(dim.current))
-    keep = prior.filter(~F.col(dim.current)).unionByName(open_prior.join(touched, keys, "left_anti"))
-    to_close = open_prior.join(touched, keys, "left_semi")
-    first_new = opened.groupBy(*keys).agg(F.min("_start").alias("_close_at"))
-    closed = (to_close.join(first_new, keys)
-                      .withColumn(dim.end, F.col("_close_at").cast(dim.validity_type))
-                      .withColumn(dim.current, F.lit(False))
-                      .drop("_close_at"))
-    # A known key's versions are numbered on from its open one; the column order is that of the stored dimension.
-    last = to_close.select(*keys, (F.col(dim.hash_key) % VERSIONS).alias("_last"))
-    new = _finish(entity, opened.join(last, keys, "left").select(
-        "*", F.lead("_start").over(w).alias("_end"), (F.row_number().over(w) + F.coalesce("_last", F.lit(0))).alias("_number")))
-    return keep.unionByName(closed).unionByName(new.select(*prior.columns))
+    if SLICE not in changes.columns:
+        changes = changes.withColumn(SLICE, key_slice(keys))
+    rows, closed = _typed(entity, opened_versions(entity, changes)), F.lit(None).cast(dim.validity_type)
+    if prior is not None:
+        old = prior.select(*[c for c in rows.columns if c != SLICE], dim.end).withColumn(SLICE, key_slice(keys))
+        rows, closed = rows.withColumn(dim.end, closed).unionByName(old), F.col(dim.end)
+    following = F.lead(dim.start).over(Window.partitionBy(SLICE, *keys).orderBy(dim.start))
+    ended = rows.withColumn(dim.end, F.coalesce(closed, following))
+    return ended.withColumn(dim.current, F.col(dim.end).isNull()).select(*[c for c in rows.columns if c not in (SLICE, dim.end)],
+                                                                        dim.end, dim.current, SLICE)
 
 
 def dimension_columns(entity: Entity) -> list[str]:
@@ -111,17 +96,18 @@ def literal_location_merge(changes: DataFrame) -> DataFrame:
     """
     from dimflow.entities import LOCATION
     dim = LOCATION.dimension
-    pair, sk = ["location_id", "active_flag"], LOCATION.surrogate_key
+    pair = ["location_id", "active_flag"]
     cols = [c for c in dim.columns if c not in pair]
     ins = (changes.filter(F.col(ACTION) == "INSERT")
-                  .groupBy(*pair)
-                  .agg(F.min_by(F.struct(*cols), F.col(BATCH_TS)).alias("_v"), F.min(sk).alias(sk),
+                  .groupBy(SLICE, *pair)
+                  .agg(F.min_by(F.struct(*cols), F.col(BATCH_TS)).alias("_v"), F.min(BASE).alias(BASE),
                        F.min(BATCH_TS).alias("_start")))
     dels = changes.filter(F.col(ACTION) == "DELETE").select(*pair, F.col(BATCH_TS).alias("_del"))
     closing = (ins.select(*pair, "_start").join(dels, pair)
                   .filter(F.col("_del") > F.col("_start"))
                   .groupBy(*pair).agg(F.max("_del").alias("_end")))
     rows = ins.join(closing, pair, "left")
-    number = F.row_number().over(Window.partitionBy("location_id").orderBy("_start", "active_flag"))
-    versions = rows.select(*pair, sk, *[F.col(f"_v.{c}").alias(c) for c in cols], "_start", "_end", number.alias("_number"))
-    return _finish(LOCATION, versions).select(*dimension_columns(LOCATION))
+    versions = rows.select(*pair, SLICE, BASE, *[F.col(f"_v.{c}").alias(c) for c in cols], "_start",
+                           F.col("_end").cast(dim.validity_type).alias("_end"))
+    return (_typed(LOCATION, versions).withColumnRenamed("_end", dim.end).withColumn(dim.current, F.col(dim.end).isNull())
+                                      .select(*dimension_columns(LOCATION)))

@@ -13,10 +13,12 @@ state, so the fold runs as window functions partitioned by key:
    row per load run per key) yields the clean state after each batch, the
    change events, and the final snapshot.
 
-The same function applies a single daily batch to an existing snapshot
-(``prior``): only the snapshot rows whose keys occur in the batch take part
-in the window; the rest pass through untouched. Applying N batches at once
-gives exactly what N sequential applications give.
+All windows run on one distribution, by slices of the key: the fold, the
+numbering of new keys and the versions of a dimension share it.
+
+The same function applies a single daily batch to an existing table
+(``prior``), or to those slices of it that the batch touches. Applying N
+batches at once gives exactly what N sequential applications give.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.conform import RAW, conform
-from dimflow.operators.keys import assign_surrogate_keys, max_key
+from dimflow.operators.keys import BASE, SLICE, key_slice, number
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
 SEED = "_seed"
@@ -76,6 +78,8 @@ class Upsert:
     ``changes``: the change feed, one row per image. ``core`` and ``feed``:
     ``states`` and ``changes`` without the surrogate key, for plans that do
     not need it (dimensions, counts, checks), so they skip the key numbering.
+    All but ``states`` also carry the key's slice, and the feeds the base of
+    their batch, from which versions are numbered.
     """
 
     def __init__(self, entity: Entity, builders: dict):
@@ -95,31 +99,29 @@ class Upsert:
     feed = property(lambda self: self._get("feed"))
 
 
-def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None = None) -> Upsert:
+def apply_batches(entity: Entity, winners: DataFrame, bases: DataFrame, prior: DataFrame | None = None) -> Upsert:
     """Apply the winning rows of one or more batches, in batch order, to
-    ``prior`` (the clean table before them; None for an empty table)."""
+    ``prior`` (the clean table before them; None for an empty table).
+
+    ``bases`` has a row for each of the batches, see :func:`dimflow.operators.keys.batch_bases`.
+    """
     keys = list(entity.keys)
     sk = entity.surrogate_key
     body = [c for c in entity.business_columns if c not in keys]
     clean_cols = [*entity.business_columns, *AUDIT_COLUMNS]
 
-    seq = winners.select(*clean_cols, F.lit(None).cast("bigint").alias(sk), F.lit(False).alias(SEED),
-                         F.col(BATCH).alias(STEP))
-    base = 1
-    untouched = None
+    seq = winners.join(F.broadcast(bases), BATCH).select(
+        *clean_cols, BASE, F.lit(None).cast("bigint").alias(sk), F.lit(False).alias(SEED), F.col(BATCH).alias(STEP))
     if prior is not None:
-        touched_keys = winners.select(*keys).distinct()
-        seed = prior.join(touched_keys, keys, "left_semi")
-        untouched = prior.join(touched_keys, keys, "left_anti").select(sk, *clean_cols)
-        seq = seq.unionByName(seed.select(*clean_cols, F.col(sk), F.lit(True).alias(SEED),
-                                          F.lit(None).cast("timestamp_ntz").alias(STEP)))
-        base = max_key(prior, sk) + 1
-
-    w = Window.partitionBy(*keys).orderBy(F.col(SEED).desc(), F.col(STEP))
+        seq = seq.unionByName(prior.select(*clean_cols, F.lit(None).cast("bigint").alias(BASE), sk, F.lit(True).alias(SEED),
+                                           F.lit(None).cast("timestamp_ntz").alias(STEP)))
+    seq = seq.withColumn(SLICE, key_slice(keys)).repartition(SLICE)
+
+    w = Window.partitionBy(SLICE, *keys).orderBy(F.col(SEED).desc(), F.col(STEP))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Pass 1: per-row facts that need the key's earlier rows.
-    facts = [F.first(F.col(sk)).over(upto).alias("_seed_sk"),
+    facts = [F.first(F.col(sk)).over(upto).alias("_seed_sk"), F.first(F.col(BASE)).over(upto).alias("_first_base"),
              (F.row_number().over(w) == 1).alias("_first_row")]
     for c in entity.insert_only:
         facts.append(F.first(F.col(c)).over(upto).alias(f"_first_{c}"))
@@ -129,7 +131,7 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         diffs = [_differs(F.col(c), F.first(F.col(c)).over(upto) if c in entity.insert_only
                           else F.lag(F.col(c)).over(w)) for c in entity.compare]
         facts.append(reduce(lambda a, b: a | b, diffs).alias("_differs"))
-    p1 = seq.select(*keys, SEED, STEP, *body, *AUDIT_COLUMNS, *facts)
+    p1 = seq.select(*keys, SLICE, BASE, SEED, STEP, *body, *AUDIT_COLUMNS, *facts)
 
     # Pass 2: the clean row after this batch.
     state = {k: F.col(k) for k in keys}
@@ -146,34 +148,26 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
     state_struct = F.struct(*[state[c].alias(c) for c in entity.business_columns],
                             *[audit[a].alias(a) for a in AUDIT_COLUMNS])
     won = F.struct(*[F.col(c) for c in entity.business_columns])
-    p2 = p1.select(*keys, SEED, STEP, "_seed_sk", (F.col("_first_row") & ~F.col(SEED)).alias("_new_key"),
-                   state_struct.alias(STATE), won.alias(WON))
+    p2 = p1.select(*keys, SLICE, BASE, SEED, STEP, "_seed_sk", "_first_base", state_struct.alias(STATE), won.alias(WON))
 
     # Pass 3: the row before it, and whether this is the key's last batch.
-    stepped = p2.select(*keys, SEED, STEP, "_seed_sk", "_new_key", STATE, WON,
-                        F.lag(F.col(STATE)).over(w).alias(PREV),
-                        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
-
-    if prior is None:
-        # Every key is new: its first batch is a cheap partial/final aggregate.
-        new_keys = winners.groupBy(*keys).agg(F.min(BATCH).alias(STEP))
-    else:
-        new_keys = stepped.filter(F.col("_new_key")).select(*keys, STEP)
+    stepped = p2.select("*", F.lag(F.col(STATE)).over(w).alias(PREV), F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     changed = F.col(PREV).isNull() | _differs(F.col(STATE), F.col(PREV))
+    parts = [SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed"), SLICE, BASE]
 
     def core() -> DataFrame:
-        return stepped.select(*keys, SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed"))
+        return stepped.select(*keys, *parts)
 
     def states() -> DataFrame:
-        numbered = assign_surrogate_keys(new_keys, keys, STEP, "_new_sk", base=base)
-        return (stepped.join(numbered, keys, "left")
-                       .select(*keys, F.coalesce(F.col("_seed_sk"), F.col("_new_sk")).alias(sk),
-                               SEED, STEP, "_last", STATE, PREV, WON, changed.alias("_changed")))
+        # Keys of the prior table have no first base and form groups of their own.
+        rank = F.dense_rank().over(Window.partitionBy(SLICE, "_first_base").orderBy(*keys))
+        ranked = stepped.withColumn("_rank", rank)
+        new = number(F.col("_rank"), "_first_base")
+        return ranked.select(*keys, F.coalesce("_seed_sk", new).alias(sk), *parts)
 
     def clean() -> DataFrame:
-        last = up.states.filter(F.col("_last")).select(
-            sk, *[F.col(c) if c in keys else F.col(f"{STATE}.{c}").alias(c) for c in clean_cols])
-        return last if untouched is None else untouched.unionByName(last)
+        return up.states.filter(F.col("_last")).select(
+            sk, *[F.col(c) if c in keys else F.col(f"{STATE}.{c}").alias(c) for c in clean_cols], SLICE)
 
     def feed_of(rows: DataFrame, extra: list[str]) -> DataFrame:
         ins_new = F.when(F.col(PREV).isNull(),
@@ -183,13 +177,13 @@ def apply_batches(entity: Entity, winners: DataFrame, prior: DataFrame | None =
         ins_upd = F.when(F.col(PREV).isNotNull() & F.col("_changed"),
                          F.struct(F.lit("INSERT").alias("a"), F.lit(True).alias("u"), F.col(STATE).alias("r")))
         events = rows.filter(~F.col(SEED)).select(
-            *keys, *extra, STEP,
+            *keys, *extra, SLICE, BASE, STEP,
             F.explode(F.filter(F.array(ins_new, del_old, ins_upd), lambda x: x.isNotNull())).alias("_e"))
         # Keys stay top-level columns so the feed keeps the key partitioning
         # of the fold, and windows over the feed need no new shuffle.
         return events.select(*keys, *extra, *[F.col(f"_e.r.{c}").alias(c) for c in clean_cols if c not in keys],
                              F.col("_e.a").alias(ACTION), F.col("_e.u").alias(IS_UPDATE),
-                             F.col(STEP).alias(BATCH_TS))
+                             F.col(STEP).alias(BATCH_TS), SLICE, BASE)
 
     up = Upsert(entity, {
         "core": core,

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
 from dimflow.functions import casts as C
 from dimflow.functions import geo
+from dimflow.operators.keys import number_sql
 from dimflow.spec import AUDIT_COLUMNS, Entity
 
 _NUMBER = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
@@ -151,7 +152,7 @@ def _states_sql(e: Entity) -> str:
         pre + "folded AS (SELECT " + ", ".join(cols) + ", _copy_data_ts AS batch,"
         f" min(_copy_data_ts) OVER (PARTITION BY {keys}) AS first_batch FROM {source}),\n"
         f"states AS (SELECT *, {state} AS state_row, lag({state}) OVER (PARTITION BY {keys} ORDER BY batch) AS prev_row,"
-        f" dense_rank() OVER (ORDER BY first_batch, substr(md5({_key_text(e)}), 1, 3), {keys}) AS sk FROM folded)\n"
+        f" {number_sql(e.stage_table, 'first_batch', _key_text(e), keys)} AS sk FROM folded)\n"
     )
 
 
@@ -183,9 +184,8 @@ def dimension_sql(e: Entity) -> str:
     return (_batches_sql(e) + _states_sql(e).rstrip("\n") + ",\n"
             + f"marked AS (SELECT *, lag({tracked}) OVER (PARTITION BY {keys} ORDER BY batch) AS prev_tracked FROM states),\n"
             + f"opened AS (SELECT * FROM marked WHERE prev_tracked IS NULL OR prev_tracked IS DISTINCT FROM {tracked}),\n"
-            + f"versions AS (SELECT *, lead(batch) OVER (PARTITION BY {keys} ORDER BY batch) AS end_batch,"
-              f" row_number() OVER (PARTITION BY {keys} ORDER BY batch) AS number FROM opened)\n"
-            + f"SELECT sk * 1048576 + number AS {d.hash_key}, {cols},"
+            + f"versions AS (SELECT *, lead(batch) OVER (PARTITION BY {keys} ORDER BY batch) AS end_batch FROM opened)\n"
+            + f"SELECT {number_sql(e.stage_table, 'batch', _key_text(e), keys)} AS {d.hash_key}, {cols},"
               f" CAST(batch AS {vtype}) AS {d.start}, CAST(end_batch AS {vtype}) AS {d.end},"
               f" end_batch IS NULL AS {d.current} FROM versions")
 
@@ -211,13 +211,13 @@ LOCATION_LOAD_SQL = dimension_sql(LOCATION)
 # by its first INSERT image and closed by the latest later DELETE image.
 LOCATION_LITERAL_SCD2_SQL = (
     "WITH ch AS (" + LOCATION_CHANGES_SQL + "),\n"
-    "ins AS (SELECT location_id, active_flag, min(_batch_ts) AS batch, min(restaurant_location_sk) AS sk,"
+    "ins AS (SELECT location_id, active_flag, min(_batch_ts) AS batch,"
     " arg_min(struct_pack(city, state, state_code, is_union_territory, capital_city_flag, city_tier, zip_code),"
     " _batch_ts) AS v FROM ch WHERE _action = 'INSERT' GROUP BY ALL),\n"
     "closing AS (SELECT i.location_id, i.active_flag, max(d._batch_ts) AS end_batch FROM ins i"
     " JOIN ch d ON d._action = 'DELETE' AND d.location_id = i.location_id AND d.active_flag = i.active_flag"
     " AND d._batch_ts > i.batch GROUP BY ALL)\n"
-    "SELECT sk * 1048576 + row_number() OVER (PARTITION BY location_id ORDER BY batch, active_flag)"
+    "SELECT " + number_sql("stage_location", "batch", "CAST(location_id AS VARCHAR)", "location_id, active_flag") +
     " AS restaurant_location_hk, location_id, v.city AS city, v.state AS state, v.state_code AS state_code,"
     " v.is_union_territory AS is_union_territory, v.capital_city_flag AS capital_city_flag, v.city_tier AS city_tier,"
     " v.zip_code AS zip_code, active_flag, CAST(batch AS TIMESTAMP) AS eff_start_dt,"

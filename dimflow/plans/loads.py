@@ -6,9 +6,8 @@ a lazy DataFrame; ``tables_dir`` holds one ``<table>.parquet`` per table.
 
 Plan shape per entity (see ``explain``): one Parquet scan with the rejected
 batches pushed down as a filter, a partial/final aggregate on (key, batch)
-to pick each batch's winning row, one exchange on the key for the window
-fold, and a small bucketed numbering of new keys. The dimension windows
-reuse the key partitioning of the change feed.
+to pick each batch's winning row, and one exchange of these rows by key
+slice, on which the fold, the numbering of keys and the versions all run.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
-from dimflow.operators.conform import applied_rows, batch_status, conform, offends, rejected_batch_list
+from dimflow.operators.conform import applied_rows, batch_status, conform
 from dimflow.operators.governance import tag
+from dimflow.operators.keys import BASE, SLICE, batch_bases, number_sql
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes, literal_location_merge
 from dimflow.operators.upsert import Upsert, apply_batches, winning_rows
 from dimflow.session import configure, read_table
@@ -32,10 +32,9 @@ CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
 # Reference SQL (DuckDB dialect) for the customer tables over the stage table
 # as a view. Casts, batch rejection and the winning row of each batch are
 # shared; the clean table takes each key's latest applied state, with the
-# surrogate key as the rank of (first batch, slice of the key's digest, key);
-# the change feed pairs each state with the one before it; the dimension opens
-# a version whenever the tracked columns change, keyed by surrogate key and
-# version number.
+# surrogate key numbered within its first batch and slice; the change feed pairs
+# each state with the one before it; the dimension opens a version whenever the
+# tracked columns change, numbered in the same way by its own first batch.
 _CUSTOMER_BATCHES_SQL = r"""
 WITH typed AS (
     SELECT customerid AS customer_id, name, mobile, email, loginbyusing AS login_by_using, gender,
@@ -65,11 +64,13 @@ won AS (
                  modifieddate DESC NULLS LAST, _stg_file_md5 DESC NULLS LAST) = 1)
 """
 
+_CUSTOMER_SK = number_sql("stage_customer", "first_batch", "customer_id", "customer_id")
+
 CUSTOMER_CLEAN_SQL = _CUSTOMER_BATCHES_SQL + """,
 latest AS (
     SELECT *, min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch FROM won
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _copy_data_ts DESC) = 1)
-SELECT row_number() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS customer_sk,
+SELECT """ + _CUSTOMER_SK + """ AS customer_sk,
        customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
        preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts
 FROM latest
@@ -81,7 +82,7 @@ seq AS (
            min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch
     FROM won),
 numbered AS (
-    SELECT customer_id, row_number() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS customer_sk
+    SELECT customer_id, """ + _CUSTOMER_SK + """ AS customer_sk
     FROM (SELECT DISTINCT customer_id, first_batch FROM seq)),
 images AS (
     SELECT customer_id, name, mobile, email, login_by_using, gender, dob_d, anniversary_d, preferences, created_dt, modified_dt, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts,
@@ -122,8 +123,7 @@ _DELIVERY_TS = {"delivery_date": "deliverydate", "created_date": "createddate",
 
 # Reference SQL (DuckDB dialect) for the clean delivery table: strict casts
 # reject a batch, the winning row per (delivery, order, agent) and batch, the
-# latest applied row per key, and the surrogate key as the rank of
-# (first batch, slice of the key's digest, key).
+# latest applied row per key, and its surrogate key.
 DELIVERY_LOAD_SQL = (
     "WITH typed AS (SELECT "
     + ", ".join(f"{_sql_id(raw)} AS {name}" for name, raw in _DELIVERY_IDS.items())
@@ -144,8 +144,8 @@ DELIVERY_LOAD_SQL = (
     " AS first_batch FROM won\n"
     "    QUALIFY row_number() OVER (PARTITION BY delivery_id, order_id_fk, delivery_agent_id_fk"
     " ORDER BY _copy_data_ts DESC) = 1)\n"
-    "SELECT row_number() OVER (ORDER BY first_batch, substr(md5(concat_ws('|', delivery_id, order_id_fk, delivery_agent_id_fk)), 1, 3),"
-    " delivery_id, order_id_fk, delivery_agent_id_fk) AS delivery_sk,"
+    "SELECT " + number_sql("stage_delivery", "first_batch", "concat_ws('|', delivery_id, order_id_fk, delivery_agent_id_fk)",
+                           "delivery_id, order_id_fk, delivery_agent_id_fk") + " AS delivery_sk,"
     " delivery_id, order_id_fk, delivery_agent_id_fk, delivery_status, estimated_time, customer_address_id_fk,"
     " delivery_date, created_date, modified_date, _stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts"
     " FROM latest"
@@ -156,19 +156,16 @@ _CUSTOMER_TRACKED = "name, mobile, email, login_by_using, gender, dob_d, anniver
 
 CUSTOMER_LOAD_SQL = _CUSTOMER_BATCHES_SQL + """,
 marked AS (
-    SELECT *, min(_copy_data_ts) OVER (PARTITION BY customer_id) AS first_batch,
-           lag(struct_pack(""" + _CUSTOMER_TRACKED + """))
+    SELECT *, lag(struct_pack(""" + _CUSTOMER_TRACKED + """))
               OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS prev_tracked
     FROM won),
 opened AS (
     SELECT * FROM marked
     WHERE prev_tracked IS NULL OR prev_tracked IS DISTINCT FROM struct_pack(""" + _CUSTOMER_TRACKED + """)),
 versions AS (
-    SELECT *, lead(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS end_batch,
-           dense_rank() OVER (ORDER BY first_batch, substr(md5(customer_id), 1, 3), customer_id) AS sk,
-           row_number() OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS number
+    SELECT *, _copy_data_ts AS start_batch, lead(_copy_data_ts) OVER (PARTITION BY customer_id ORDER BY _copy_data_ts) AS end_batch
     FROM opened)
-SELECT sk * 1048576 + number AS customer_hk,
+SELECT """ + number_sql("stage_customer", "start_batch", "customer_id", "customer_id") + """ AS customer_hk,
        customer_id, name, mobile, email, login_by_using, gender, dob_d AS dob, anniversary_d AS anniversary,
        preferences, _copy_data_ts AS eff_start_date, end_batch AS eff_end_date, end_batch IS NULL AS is_current
 FROM versions
@@ -197,10 +194,15 @@ class EntityLoad:
         """One row per batch: ``batch_ts``, ``rows``, ``bad_rows``, ``rejected``."""
         return batch_status(self.typed, self.entity)
 
+    @cached_property
+    def runs(self) -> list:
+        """The rows of ``status``, one per load run."""
+        return self.status.collect()
+
     @cached_property
     def rejected(self) -> list:
         """Timestamps of the batches that are rejected whole."""
-        return rejected_batch_list(self.typed, self.entity)
+        return [r.batch_ts for r in self.runs if r.rejected]
 
     @cached_property
     def applied(self) -> DataFrame:
@@ -212,7 +214,7 @@ class EntityLoad:
 
     @cached_property
     def upsert(self) -> Upsert:
-        return apply_batches(self.entity, self.winners)
+        return apply_batches(self.entity, self.winners, batch_bases(self.spark, [(r.batch_ts, r.rows) for r in self.runs]))
 
     @property
     def tagged_stage(self) -> DataFrame:
@@ -228,13 +230,13 @@ class EntityLoad:
 
     @property
     def dimension(self) -> DataFrame:
-        dim = dimension_from_changes(self.entity, self.upsert.changes).select(*dimension_columns(self.entity))
+        dim = dimension_from_changes(self.entity, self.upsert.feed).select(*dimension_columns(self.entity))
         return tag(dim, self.entity.tags)
 
     @property
     def versions(self) -> DataFrame:
-        """The dimension without its version key, which spares numbering the keys."""
-        return dimension_from_changes(self.entity, self.upsert.feed)
+        """The dimension without its version key, which spares numbering the versions."""
+        return dimension_from_changes(self.entity, self.upsert.feed.drop(BASE)).drop(SLICE)
 
 
 def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:
@@ -245,10 +247,9 @@ def _load(spark: SparkSession, tables_dir: str, entity: Entity) -> EntityLoad:
 def load_all(spark: SparkSession, tables_dir: str, entities: list[Entity]) -> dict[str, EntityLoad]:
     """Loads of several entities whose rejected batches are found by one job."""
     loads = {e.name: _load(spark, tables_dir, e) for e in entities}
-    parts = [ld.typed.filter(offends(ld.entity)).select(F.lit(name), F.col(BATCH)).distinct() for name, ld in loads.items()]
-    rows = reduce(DataFrame.union, parts).collect()
+    rows = reduce(DataFrame.union, [ld.status.select("*", F.lit(name).alias("entity")) for name, ld in loads.items()]).collect()
     for name, ld in loads.items():
-        ld.__dict__["rejected"] = [batch for entity, batch in rows if entity == name]
+        ld.__dict__["runs"] = [r for r in rows if r.entity == name]
     return loads
 
 

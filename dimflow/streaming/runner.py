@@ -2,12 +2,11 @@
 batch mode or as a Structured Streaming query.
 
 ``run_load`` applies every stage batch newer than the clean layer's saved
-position: it publishes the change feed of the new batches, builds the next
-clean snapshot from that feed, commits both, and then brings the dimension
-up to the clean position from the committed feed. Because each layer keeps
-its own position, a load stopped at any point resumes where it stopped:
-nothing is applied twice and nothing is lost, and versions keep their own
-batch time (never the restart time).
+position: it publishes the change feed of the new batches, and brings the clean
+table and the dimension up to date from that feed. A run reads and rewrites only
+the parts that its keys belong to. Because each layer keeps its own position, a
+load stopped at any point resumes where it stopped: nothing is applied twice and
+nothing is lost, and versions keep their own batch time (never the restart time).
 
 ``stream_load`` drives the same function from ``foreachBatch`` of a file
 stream over the stage table, with the stream's checkpoint in the warehouse
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 from dimflow.operators.apply import apply_changes
 from dimflow.operators.conform import batch_status, conform
 from dimflow.operators.governance import tag
+from dimflow.operators.keys import BASE, SLICE, batch_bases, key_slice
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
 from dimflow.operators.upsert import apply_batches, winning_rows
 from dimflow.spec import BATCH, Entity
-from dimflow.streaming.warehouse import Warehouse
+from dimflow.streaming.warehouse import PART, Warehouse, token
 
 CHANGE_COLUMNS = ("_action", "_is_update", "_batch_ts")
 
@@ -35,60 +35,95 @@ class LoadStopped(RuntimeError):
     """Raised when a load is asked to stop between the clean and dimension writes."""
 
 
-def finish_dimension(wh: Warehouse, entity: Entity) -> None:
-    """Bring the dimension up to the clean layer's position from the committed change feed."""
-    if entity.dimension is None:
-        return
+def store_changes(wh: Warehouse, entity: Entity, b, feed: DataFrame) -> DataFrame:
+    """Write change rows with what versions are numbered from; returns them read back."""
+    return wh.write("changes", entity.name, b, tag(feed.select(*entity.clean_columns, *CHANGE_COLUMNS, SLICE, BASE), entity.tags))
+
+
+def store_clean(wh: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Replace the parts of the clean table that ``rows`` belong to."""
+    wh.replace_parts("clean", entity.name, tag(rows.select(*entity.clean_columns, wh.part(key_slice(entity.keys))), entity.tags))
+
+
+def store_versions(wh: Warehouse, entity: Entity, b, versions: DataFrame) -> None:
+    """Replace the current versions in the parts concerned, and add those that the run up to ``b`` closed."""
+    dim = entity.dimension
+    part = F.when(F.col(dim.current), wh.part(key_slice(entity.keys))).otherwise(F.lit(f"b{token(b)}"))
+    wh.replace_parts("dim", entity.name, tag(versions.select(*dimension_columns(entity), part.alias(PART)), entity.tags))
+
+
+def resume(wh: Warehouse, entity: Entity) -> None:
+    """Bring clean table and dimension up to the committed change feed.
+
+    A stopped run may have left parts half replaced, so those it touched are
+    built anew from all change rows of their keys.
+    """
     name = entity.name
-    cpos, dpos = wh.position(name, "clean"), wh.position(name, "dim")
-    if cpos is None or (dpos is not None and dpos >= cpos):
-        return
-    feed = wh.read_changes(name, after=dpos, upto=cpos)
-    prior = wh.read("dim", name)
-    if feed is None:
-        dim = prior
-    else:
-        dim = dimension_from_changes(entity, feed, prior).select(*dimension_columns(entity))
-    wh.write("dim", name, cpos, tag(dim, entity.tags))
-    wh.commit("dim", name, cpos)
+
+    def pending(layer: str, upto):
+        at = wh.position(name, layer)
+        if upto is None or (at is not None and at >= upto):
+            return None
+        parts = {p for m in wh.committed(name, "changes") if (at is None or m.b > at) and m.b <= upto for p in m.parts}
+        return wh.read_changes(name, upto=upto, numbered=True).where(wh.part(F.col(SLICE)).isin(list(parts)))
+
+    done = wh.committed(name, "changes")
+    feed = pending("clean", done[-1].b if done else None)
+    if feed is not None:
+        store_clean(wh, entity, apply_changes(entity, None, feed))
+        wh.commit("clean", name, done[-1].b, done[-1].rows)
+    end, versioned = wh.position(name, "clean"), wh.position(name, "dim")
+    feed = pending("dim", end) if entity.dimension else None
+    if feed is not None:
+        closed = F.col(entity.dimension.end)
+        late = F.lit(True) if versioned is None else closed.isNull() | (closed.cast("timestamp_ntz") > F.lit(versioned))
+        store_versions(wh, entity, end, dimension_from_changes(entity, feed).where(late))
+        wh.commit("dim", name, end)
 
 
 def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, upto=None,
-             batches_per_run: int | None = None, stop_before_dimension: bool = False) -> Warehouse:
+             batches_per_run: int | None = None, stop_before_dimension: bool = False, wh: Warehouse | None = None) -> Warehouse:
     """Apply the stage batches newer than the saved clean position (and at
-    most ``upto``), ``batches_per_run`` at a time (all at once by default)."""
-    wh = Warehouse(spark, root)
+    most ``upto``), ``batches_per_run`` at a time (all at once by default).
+
+    Pass the warehouse ``wh`` of an earlier run to spare reading its progress again.
+    """
+    wh = wh or Warehouse(spark, root)
     name = entity.name
-    finish_dimension(wh, entity)
-    done = wh.position(name, "clean")
+    resume(wh, entity)
+    done = wh.committed(name, "clean")
     typed = conform(stage, entity)
-    if done is not None:
-        typed = typed.filter(F.col(BATCH) > F.lit(done))
+    if done:
+        typed = typed.filter(F.col(BATCH) > F.lit(done[-1].b))
     if upto is not None:
         typed = typed.filter(F.col(BATCH) <= F.lit(upto).cast("timestamp_ntz"))
-    status = batch_status(typed, entity)
-    runs = status.select("batch_ts", "rejected").collect()  # one row per load run
-    applied = sorted(r["batch_ts"] for r in runs if not r["rejected"])
-    rejected = [r["batch_ts"] for r in runs if r["rejected"]]
+    status = batch_status(typed, entity, F.collect_set(wh.part(key_slice(entity.keys))).alias("parts"))
+    runs = sorted(status.collect(), key=lambda r: r.batch_ts)  # one row per load run
+    applied = [r for r in runs if not r.rejected]
+    rejected = [r for r in runs if r.rejected]
     if runs:
-        wh.commit("stage", name, max(r["batch_ts"] for r in runs))
+        wh.commit("stage", name, runs[-1].batch_ts)
     if rejected:
-        wh.write("rejected", name, max(rejected), status.filter("rejected").select("batch_ts", "bad_rows"))
-        wh.commit("rejected", name, max(rejected))
+        wh.write("rejected", name, rejected[-1].batch_ts, status.filter("rejected").select("batch_ts", "bad_rows"))
+        wh.commit("rejected", name, rejected[-1].batch_ts)
+    earlier = done[-1].rows if done else 0
+    bases = batch_bases(spark, [(r.batch_ts, r.rows) for r in runs], earlier)
     step = batches_per_run or max(len(applied), 1)
     for i in range(0, len(applied), step):
         chunk = applied[i:i + step]
-        end = chunk[-1]
-        winners = winning_rows(typed.filter(F.col(BATCH).isin(chunk)), entity)
-        prior = wh.read("clean", name)
-        up = apply_batches(entity, winners, prior)
-        feed = wh.write("changes", name, end,
-                        tag(up.changes.select(*entity.clean_columns, *CHANGE_COLUMNS), entity.tags))
-        wh.write("clean", name, end, tag(apply_changes(entity, prior, feed), entity.tags))
-        wh.commit("clean", name, end)
+        end, parts = chunk[-1].batch_ts, sorted({p for r in chunk for p in r.parts})
+        rows = earlier + sum(r.rows for r in runs if r.batch_ts <= end)
+        winners = winning_rows(typed.filter(F.col(BATCH).isin([r.batch_ts for r in chunk])), entity)
+        before = wh.read("clean", name, parts)
+        feed = store_changes(wh, entity, end, apply_batches(entity, winners, bases, before).changes)
+        wh.commit("changes", name, end, rows, parts)
+        store_clean(wh, entity, apply_changes(entity, before, feed))
+        wh.commit("clean", name, end, rows)
         if stop_before_dimension and i + step >= len(applied):
             raise LoadStopped(f"{name}: stopped after the clean write of {end}")
-        finish_dimension(wh, entity)
+        if entity.dimension is not None:
+            store_versions(wh, entity, end, dimension_from_changes(entity, feed, wh.read("dim", name, parts)))
+            wh.commit("dim", name, end)
     return wh
 
 

@@ -176,3 +176,19 @@ def test_golden_enrichment(spark):
     for k, v in expected.items():
         r = clean[k]
         assert (r["state_code"], r["is_union_territory"], r["capital_city_flag"], r["city_tier"]) == v
+
+
+def test_a_final_line_break_is_no_date(spark):
+    from dimflow.functions import casts
+    parsers = {casts.to_date: "2024-01-01", casts.ts_space: "2024-01-01 10:00:00", casts.ts_space_ntz: "2024-01-01 10:00:00",
+               casts.ts_t: "2024-01-01T10:00:00", casts.ts_space_nanos: "2024-01-01 10:00:00.5", casts.ts_either_micros: "2024-01-01T10:00:00.5"}
+    for parse, text in parsers.items():
+        got = spark.createDataFrame([(text,), (text + "\n",), (text + "\r\n",)], "t string").select(parse("t").isNotNull()).collect()
+        assert [r[0] for r in got] == [True, False, False], parse.__name__
+
+
+def test_a_final_line_break_rejects_a_strict_batch(spark):
+    row = {"deliveryid": "1", "orderid": "2", "deliveryagentid": "3", "addressid": "4"}
+    stage = stage_frame(spark, DELIVERY, [(D1, "a.csv", [{**row, "createddate": "2024-01-01 10:00:00"}]),
+                                          (D2, "b.csv", [{**row, "createddate": "2024-01-01 10:00:00\n"}])])
+    assert EntityLoad(spark, DELIVERY, stage).rejected == [ts(D2)]

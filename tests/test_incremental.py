@@ -2,6 +2,8 @@
 the clean and dimension writes, a stream, and a full refresh all give the
 same tables as the one-pass load."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dimflow.plans.loads import EntityLoad
 from dimflow.session import work_dir
 from dimflow.streaming.runner import full_refresh, run_load, stream_load
 from dimflow.streaming.warehouse import Warehouse
+from helpers import stage_frame
 
 
 def _same(a, b, drop):
@@ -28,10 +31,10 @@ def test_runs_of_any_size_equal_one_pass(spark, small, per_run):
     load = EntityLoad.read(spark, small, CUSTOMER)
     root = work_dir(spark, "test-chunks")
     wh = run_load(spark, CUSTOMER, load.stage, root, batches_per_run=per_run)
-    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
-    assert _same(wh.read("clean", "customer"), load.clean, {"customer_sk"})
+    assert _same(wh.read("dim", "customer"), load.dimension, set())
+    assert _same(wh.read("clean", "customer"), load.clean, set())
     feed = wh.read_changes("customer")
-    assert _same(feed, load.changes, {"customer_sk"})
+    assert _same(feed, load.changes, set())
 
 
 def test_rerun_adds_nothing(spark, small):
@@ -39,7 +42,7 @@ def test_rerun_adds_nothing(spark, small):
     root = work_dir(spark, "test-rerun")
     run_load(spark, DELIVERY, load.stage, root)
     wh = run_load(spark, DELIVERY, load.stage, root)
-    assert _same(wh.read("clean", "delivery"), load.clean, {"delivery_sk"})
+    assert _same(wh.read("clean", "delivery"), load.clean, set())
     assert wh.read_changes("delivery").count() == load.changes.count()
 
 
@@ -49,17 +52,17 @@ def test_restart_between_clean_and_dimension(spark, small):
     for k in (batches[0], batches[len(batches) // 2], batches[-1]):
         root = work_dir(spark, "test-restart")
         wh = resume_after_stop(spark, CUSTOMER, load.stage, root, k)
-        assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
+        assert _same(wh.read("dim", "customer"), load.dimension, set())
 
 
 def test_stream_equals_batch(spark, small):
     root = work_dir(spark, "test-stream")
     wh = stream_load(spark, CUSTOMER, small, "stage_customer.parquet", root)
     load = EntityLoad.read(spark, small, CUSTOMER)
-    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
+    assert _same(wh.read("dim", "customer"), load.dimension, set())
     # Starting the stream again finds no new input and changes nothing.
     wh2 = stream_load(spark, CUSTOMER, small, "stage_customer.parquet", root)
-    assert _same(wh2.read("dim", "customer"), load.dimension, {"customer_hk"})
+    assert _same(wh2.read("dim", "customer"), load.dimension, set())
 
 
 def test_full_refresh_discards_earlier_state(spark, small):
@@ -87,24 +90,56 @@ def test_stream_over_a_folder_applies_split_and_late_batches(spark, small, in_pa
     wh = stream_load(spark, CUSTOMER, in_parts, "stage_customer.parquet", work_dir(spark, "test-parts"), files_per_trigger)
     load = EntityLoad.read(spark, small, CUSTOMER)
     assert wh.read("clean", "customer").count() > 0
-    assert _same(wh.read("clean", "customer"), load.clean, {"customer_sk"})
-    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
+    assert _same(wh.read("clean", "customer"), load.clean, set())
+    assert _same(wh.read("dim", "customer"), load.dimension, set())
 
 
-def test_stop_between_feed_and_clean_then_new_batches(spark, small, monkeypatch):
+@pytest.mark.parametrize("layer", ["clean", "dim"])
+def test_stop_while_parts_are_replaced_then_new_batches(spark, small, monkeypatch, layer):
+    """Half of the parts of a layer are lost, as after a crash while Spark swaps folders."""
     load = EntityLoad.read(spark, small, CUSTOMER)
-    batches, root = _applied(load), work_dir(spark, "test-feed-stop")
-    write = Warehouse.write
+    batches, root = _applied(load), work_dir(spark, "test-part-stop")
+    run_load(spark, CUSTOMER, load.stage, root, upto=batches[3])
+    replace = Warehouse.replace_parts
 
-    def stop_at_clean(self, layer, *args):
-        if layer == "clean":
-            raise RuntimeError("stopped")
-        return write(self, layer, *args)
+    def stop(self, at, entity, df):
+        if at != layer:
+            return replace(self, at, entity, df)
+        touched = df.withColumn(df.columns[0], F.lit(None).cast(df.schema[0].dataType)).where("part like '%1' or part like '%2'")
+        replace(self, at, entity, touched)
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "write", stop_at_clean)
+        patched.setattr(Warehouse, "replace_parts", stop)
         with pytest.raises(RuntimeError):
             run_load(spark, CUSTOMER, load.stage, root, upto=batches[len(batches) // 2])
     wh = run_load(spark, CUSTOMER, load.stage, root)
-    assert _same(wh.read_changes("customer"), load.changes, {"customer_sk"})
-    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
+    assert _same(wh.read_changes("customer"), load.changes, set())
+    assert _same(wh.read("clean", "customer"), load.clean, set())
+    assert _same(wh.read("dim", "customer"), load.dimension, set())
+
+
+def _files(root, layer):
+    folder = Path(root.replace("file:", "", 1)) / layer
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_a_run_replaces_only_the_parts_of_its_keys(spark):
+    def people(day, keys):
+        return [(f"2024-01-{day:02d} 02:00:00", f"{day}.csv", [{"customerid": str(k), "name": f"{k} on {day}"} for k in keys])]
+
+    root, first = work_dir(spark, "test-parts"), people(1, range(2000))
+    wh = run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root)
+    assert wh.read("clean", "customer").count() == 2000
+    for day, keys in ((2, [7]), (3, [7, 5000])):
+        before = {layer: _files(root, layer) for layer in ("clean", "dim")}
+        first += people(day, keys)
+        run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root)
+        for layer, old in before.items():
+            now = _files(root, layer)
+            replaced = {f for f in old if now.get(f) != old[f]}
+            assert len(old) >= 100 and 1 <= len(replaced) <= len(keys)
+            assert not any("part=b" in f for f in replaced)  # no closed version is ever rewritten
+    expected = EntityLoad(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first))
+    wh = Warehouse(spark, root)
+    assert _same(wh.read("dim", "customer"), expected.dimension, set()) and _same(wh.read("clean", "customer"), expected.clean, set())

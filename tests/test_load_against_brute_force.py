@@ -70,21 +70,17 @@ def test_surrogate_keys_unique_and_stable(spark, small, name):
         assert a["hi"] < b["lo"]
 
 
-def test_surrogate_keys_rank_keys_by_first_batch(spark, small):
-    from dimflow.entities import MENU
-    from pyspark.sql import Window
-    load = EntityLoad.read(spark, small, MENU)
-    first = (load.changes.filter((F.col("_action") == "INSERT") & ~F.col("_is_update"))
-                 .select("menu_id", "menu_sk", "_batch_ts"))
-    ranked = first.withColumn("_rank", F.row_number().over(Window.orderBy(
-        "_batch_ts", F.substring(F.md5(F.col("menu_id").cast("string").cast("binary")), 1, 3), "menu_id")))
-    assert ranked.filter(F.col("_rank") != F.col("menu_sk")).count() == 0
-
-
-def test_surrogate_keys_do_not_depend_on_partitioning(spark, small):
-    from dimflow.operators.keys import assign_surrogate_keys
-    rows = [(k, f"2024-01-0{1 + k % 3} 00:00:00") for k in range(500)]
-    df = spark.createDataFrame(rows, "k bigint, b string").withColumn("b", F.col("b").cast("timestamp_ntz"))
-    a = {r["k"]: r["sk"] for r in assign_surrogate_keys(df, ["k"], "b", "sk", base=10).collect()}
-    b = {r["k"]: r["sk"] for r in assign_surrogate_keys(df.repartition(7), ["k"], "b", "sk", base=10).collect()}
-    assert a == b and sorted(a.values()) == list(range(10, 510))
+def test_keys_do_not_depend_on_partitioning(spark, small):
+    stage = EntityLoad.read(spark, small, "menu").stage
+    loads = [EntityLoad(spark, ENTITIES["menu"], s) for s in (stage, stage.repartition(7))]
+    assert len({frozenset((r.menu_id, r.menu_sk) for r in ld.clean.collect()) for ld in loads}) == 1
+    assert len({frozenset((r.menu_dim_hk, r.menu_id) for r in ld.dimension.collect()) for ld in loads}) == 1
+
+
+def test_one_scan_and_no_shuffle_for_numbering(spark, small):
+    """Besides the small table of batches, a dimension reads the stage once and moves rows twice:
+    to find each batch's row of a key, and to bring a key's batches together."""
+    plan = EntityLoad.read(spark, small, "customer").dimension._jdf.queryExecution().sparkPlan().toString()
+    prepared = EntityLoad.read(spark, small, "customer").dimension._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert prepared.count("Exchange hashpartitioning") == 2
