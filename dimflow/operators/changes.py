@@ -1,9 +1,10 @@
 """Change-feed operators: net effect between two snapshots, per-column
-differences of overwrites, and a consumer that peeks at or consumes the
-rows it has not yet read."""
+differences of overwrites, and a consumer of the rows it has not yet read."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,36 +56,41 @@ def changed_columns(entity: Entity, changes: DataFrame, tracked: list[str]) -> D
 
 class ChangeConsumer:
     """A reader of a change feed with a saved position (the last batch it
-    consumed), kept as a small Parquet table under ``root``, which may be on
+    is done with), kept as a small Parquet table under ``root``, which may be on
     any file system Spark reads. Every move appends a row; the last one counts.
 
-    ``peek`` returns the unread rows without moving the position;
-    ``consume`` returns the same rows and moves the position to the last
-    batch among them.
+    ``peek`` hands out the unread rows and leaves the position alone; only
+    ``acknowledge`` moves it. A consumer that fails in between gets the same
+    rows again. What it made of them can be named in the same move, so that
+    its result and its position never disagree.
     """
 
+    MOVE = "move int, batch_ts string, result string"
+
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}.position"
 
-    def _last_move(self) -> tuple[int, str | None]:
+    def last_move(self) -> tuple[int, str | None, str | None]:
+        """Number, batch and result of the last move."""
         try:
-            row = self.spark.read.schema("move int, batch_ts string").parquet(self.path).orderBy(F.desc("move")).first()
+            row = self.spark.read.schema(self.MOVE).parquet(self.path).orderBy(F.desc("move")).first()
         except AnalysisException:
             row = None
-        return (row.move, row.batch_ts) if row else (0, None)
+        return tuple(row) if row else (0, None, None)
 
     def position(self) -> str | None:
-        return self._last_move()[1]
+        return self.last_move()[1]
 
-    def _save(self, batch_ts: str) -> None:
-        move = self._last_move()[0] + 1
-        (self.spark.range(1).select(F.lit(move).alias("move"), F.lit(batch_ts).alias("batch_ts"))
+    def acknowledge(self, batch_ts: str, result: str | None = None) -> None:
+        """Count all rows up to ``batch_ts`` as consumed, with ``result`` as their outcome."""
+        move = F.lit(self.last_move()[0] + 1)
+        (self.spark.range(1).select(move.alias("move"), F.lit(batch_ts).alias("batch_ts"), F.lit(result).cast("string").alias("result"))
              .coalesce(1).write.mode("append").parquet(self.path))
 
     def seek(self, batch_ts: str) -> None:
         """Set the position explicitly (e.g. a consumer that stopped at a known batch)."""
-        self._save(batch_ts)
+        self.acknowledge(batch_ts)
 
     def peek(self, feed: DataFrame) -> DataFrame:
         pos = self.position()
@@ -92,10 +98,14 @@ class ChangeConsumer:
             return feed
         return feed.filter(F.col(BATCH_TS) > F.lit(pos).cast("timestamp_ntz"))
 
-    def consume(self, feed: DataFrame) -> DataFrame:
+    def consume(self, feed: DataFrame, use: Callable[[DataFrame], str | None]) -> bool:
+        """Give the unread rows to ``use`` and acknowledge them once it returns, with what it returns.
+
+        Returns whether there were any.
+        """
         rows = self.peek(feed)
         last = rows.agg(F.max(BATCH_TS)).collect()[0][0]
-        if last is not None:
-            self._save(str(last))
-        return rows
-
+        if last is None:
+            return False
+        self.acknowledge(str(last), use(rows.filter(F.col(BATCH_TS) <= F.lit(last))))
+        return True

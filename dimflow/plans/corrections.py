@@ -3,19 +3,19 @@ erased, and a history put in the order of the source's own times."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, CUSTOMER, DELIVERY, MENU
 from dimflow.operators.apply import apply_changes
-from dimflow.operators.conform import conform
+from dimflow.operators.conform import conform, offends
 from dimflow.operators.keys import batch_bases
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
 from dimflow.operators.upsert import apply_batches, winning_rows
 from dimflow.plans.incremental import committed_layer
 from dimflow.plans.loads import EntityLoad, _load
 from dimflow.session import work_dir
-from dimflow.spec import BATCH, Entity
+from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 from dimflow.streaming.runner import run_load, store_changes, store_clean, store_versions
 from dimflow.streaming.warehouse import Warehouse
 
@@ -73,15 +73,44 @@ def back_out_file(wh: Warehouse, entity: Entity, stage: DataFrame, file_name: st
     Only keys that the file held are computed anew, and those of batches that
     were rejected because of its rows and now apply.
     """
-    back_out_rows(wh, entity, stage, F.col("_stg_file_name") == file_name)
+    wrong = F.col("_stg_file_name") == file_name
+    back_out_rows(wh, entity, stage, stage.where(wrong), stage.where(~wrong))
 
 
-def back_out_rows(wh: Warehouse, entity: Entity, stage: DataFrame, wrong: Column) -> None:
-    """Correct all layers to what they would be had the stage rows that are ``wrong`` never been loaded."""
-    before, after = EntityLoad(wh.spark, entity, stage), EntityLoad(wh.spark, entity, stage.where(~wrong))
+def back_out_rows(wh: Warehouse, entity: Entity, stage: DataFrame, wrong: DataFrame, kept: DataFrame) -> None:
+    """Correct all layers to what they would be had the ``wrong`` rows of ``stage`` never been loaded, but only the ``kept`` ones."""
+    before, after = EntityLoad(wh.spark, entity, stage), EntityLoad(wh.spark, entity, kept)
     freed = sorted(set(before.rejected) - set(after.rejected))
-    touched = conform(stage.where(wrong | F.col(BATCH).isin(freed) if freed else wrong), entity)
-    replace_keys(wh, entity, after.stage, touched.select(*entity.keys).dropna(), after)
+    touched = conform(wrong, entity)
+    if freed:
+        touched = touched.unionByName(after.typed.where(F.col(BATCH).isin(freed)))
+    replace_keys(wh, entity, kept, touched.select(*entity.keys).dropna(), after)
+
+
+def quarantine_bad_rows(wh: Warehouse, entity: Entity, stage: DataFrame) -> DataFrame:
+    """Move the rows that reject their batch from ``stage`` to a quarantine table, and apply the rest of these batches.
+
+    The sound rows take effect at the time their batch was due, so histories
+    may start earlier or gain versions in between. Returns the quarantined
+    rows; where there are none, nothing changes.
+    """
+    typed = conform(stage, entity)
+    rows = ["_raw.*", *AUDIT_COLUMNS]
+    bad = typed.where(offends(entity)).select(*rows)
+    if bad.isEmpty():
+        return bad
+    bad = wh.write("quarantine", entity.name, wh.position(entity.name, "stage"), bad)
+    back_out_rows(wh, entity, stage, bad, typed.where(~offends(entity)).select(*rows))
+    return bad
+
+
+def address_quarantine_recovery(spark, tables_dir):
+    """The address dimension after the sound rows of rejected batches were won back, their bad rows set aside."""
+    stage = _load(spark, tables_dir, ADDRESS).stage
+    wh = run_load(spark, ADDRESS, stage, work_dir(spark, "address-recovery"))
+    if wh.position(ADDRESS.name, "stage") is not None:
+        quarantine_bad_rows(wh, ADDRESS, stage)
+    return committed_layer(spark, wh, "dim", ADDRESS, tables_dir)
 
 
 def menu_file_backout(spark, tables_dir, since: str = BACK_OUT_FROM):

@@ -21,7 +21,7 @@ from dimflow.operators.merge import When, merge, s, t
 from dimflow.operators.upsert import clean_as_of
 from dimflow.plans.loads import CUSTOMER_LOAD_SQL, DELIVERY_LOAD_SQL, EntityLoad, _load
 from dimflow.session import configure, read_table, work_dir
-from dimflow.sources.csv_files import load_new_files
+from dimflow.sources.stage_table import StageTable
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 from dimflow.streaming.runner import LoadStopped, full_refresh, run_load, stream_load
 from dimflow.streaming.warehouse import Warehouse
@@ -190,12 +190,9 @@ def stage_landed_files(spark, entity: Entity, landing: str, stage_path: str, bat
     applies from the last batch it knows on; None while no file was ever loaded.
     """
     configure(spark)
-    try:
-        loaded = spark.read.parquet(stage_path)
-    except AnalysisException:
-        loaded = None
-    new = load_new_files(spark, landing, entity.stage_columns, stage_path, batch_ts, loaded, entity.stage_tags)
-    return loaded if new is None else spark.read.parquet(stage_path)
+    table = StageTable(spark, stage_path, entity.stage_columns, entity.stage_tags)
+    table.load(landing, batch_ts)
+    return table.read()
 
 
 def saved_positions(wh: Warehouse, entity: Entity, stage: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Landed CSV files: listing, in-place preview and all-or-nothing loading
-into an all-text stage table with audit columns.
+"""Landed CSV files: listing, checksums, in-place preview and rows with audit
+columns. :mod:`dimflow.sources.stage_table` copies them into a stage table.
 
 Dialect: comma separated, one header line, optional double quotes with
 inner quotes doubled, ``\\N`` for NULL, ``""`` for empty text, gzip by file
@@ -11,20 +11,23 @@ Audit columns: ``_stg_file_name`` is the path relative to the landing root
 time, ``_stg_file_md5`` the MD5 of the file's bytes, ``_copy_data_ts`` the
 one time of the load run. File identity comes from the ``binaryFile``
 source, joined to the CSV rows on ``_metadata.file_path`` (the same
-encoding on both sides). A single ``binaryFile`` row holds a whole file, so
-files over 2 GB need another checksum source.
+encoding on both sides). A ``binaryFile`` row holds a whole file, so larger
+files are read in blocks for their checksum.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimflow.operators.governance import tag
-
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -38,6 +41,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Files above this size are read in blocks for their checksum.
+WHOLE_FILE_BYTES, BLOCK_BYTES = 256 << 20, 8 << 20
+
+
 def read_csv(spark: SparkSession, path: str | list[str], columns: list[str], prefix: str | None = None) -> DataFrame:
     """All-text rows of the CSV files under ``path`` (a file, a folder or a list of files),
     field ``n`` named after ``columns[n]``.
@@ -64,22 +71,38 @@ def _relative(path_col, root: str, decode: bool = False):
     return rel
 
 
+@F.pandas_udf(StringType())
+def md5_in_blocks(paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """MD5 of the files at some URIs, in constant memory."""
+    def md5(uri: str) -> str:
+        system, path = fs.FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", uri), safe=":/@"))
+        digest = hashlib.md5()
+        with system.open_input_stream(path) as stream:
+            while block := stream.read(BLOCK_BYTES):
+                digest.update(block)
+        return digest.hexdigest()
+
+    for batch in paths:
+        yield batch.map(md5)
+
+
 def list_files(spark: SparkSession, root: str, checksum: bool = False, paths: list[str] | None = None) -> DataFrame:
     """One row per file under ``root`` (or only those of ``paths``): path,
     relative name, size, modification time and (when ``checksum``) the MD5 of
-    its bytes."""
+    its bytes. Without ``checksum`` no file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths or root)
     cols = [F.col("_metadata.file_path").alias("_file_path"), F.col("path"), _relative(F.col("path"), root).alias("file_name"),
             F.col("length"), F.col("modificationTime").cast("timestamp_ntz").alias("modified")]
-    if checksum:
-        cols.append(F.md5(F.col("content")).alias("md5"))
-    return files.select(*cols)
+    if not checksum:
+        return files.select(*cols)
+    small = files.where(F.col("length") <= WHOLE_FILE_BYTES).select(*cols, F.md5(F.col("content")).alias("md5"))
+    large = files.where(F.col("length") > WHOLE_FILE_BYTES).select(*cols, md5_in_blocks("path").alias("md5"))
+    return small.unionByName(large)
 
 
-def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts, paths: list[str] | None = None) -> DataFrame:
-    """Add the four audit columns to CSV rows read from under ``root`` (or
-    from the files ``paths`` there)."""
-    files = list_files(spark, root, True, paths).select("_file_path", "file_name", "modified", "md5")
+def with_audit(rows: DataFrame, files: DataFrame, batch_ts) -> DataFrame:
+    """Add the four audit columns to CSV rows read from ``files`` (as :func:`list_files` describes them)."""
+    files = files.select("_file_path", "file_name", "modified", "md5")
     joined = rows.select("*", F.col("_metadata.file_path").alias("_file_path")).join(files, "_file_path")
     return joined.select(*rows.columns,
                          F.col("file_name").alias("_stg_file_name"),
@@ -88,37 +111,6 @@ def with_audit(spark: SparkSession, rows: DataFrame, root: str, batch_ts, paths:
                          F.lit(batch_ts).cast("timestamp_ntz").alias("_copy_data_ts"))
 
 
-def load_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts,
-               prefix: str | None = None, tags: dict[str, str] | None = None,
-               paths: list[str] | None = None) -> DataFrame:
-    """Load every CSV file under ``root`` (or only ``paths``) into the stage
-    table folder ``stage_path`` as one append job, with ``tags`` on its
-    columns, and return the rows written.
-
-    The rows are written by a single job: if any line is malformed the job
-    fails and the stage table gains no rows at all.
-    """
-    rows = with_audit(spark, read_csv(spark, paths or root, columns, prefix), root, batch_ts, paths)
-    tag(rows, tags or {}).write.mode("append").parquet(stage_path)
-    return spark.read.parquet(stage_path).filter(F.col("_copy_data_ts") == F.lit(batch_ts).cast("timestamp_ntz"))
-
-
-def load_new_files(spark: SparkSession, root: str, columns: list[str], stage_path: str, batch_ts,
-                   loaded: DataFrame | None, tags: dict[str, str] | None = None) -> DataFrame | None:
-    """Like :func:`load_files`, but skip files whose (name, checksum) the
-    stage table ``loaded`` already holds. Returns None when nothing is new.
-
-    Known files are only checksummed; the CSV reader opens the new ones alone.
-    """
-    files = list_files(spark, root, checksum=True)
-    if loaded is not None:
-        done = loaded.select(F.col("_stg_file_name").alias("file_name"), F.col("_stg_file_md5").alias("md5")).distinct()
-        files = files.join(done, ["file_name", "md5"], "left_anti")
-    # Spark lists the files of a scan on the driver in any case; a path may hold letters that patterns use.
-    new = [re.sub(r"([\\*?{}\[\]])", r"\\\1", r.path) for r in files.select("path").collect()]
-    return load_files(spark, root, columns, stage_path, batch_ts, tags=tags, paths=new) if new else None
-
-
 def preview_file(spark: SparkSession, path: str, columns: list[str], n: int = 10) -> DataFrame:
     """Up to ``n`` data lines of one landed file, read in place by position."""
     return read_csv(spark, path, columns).limit(n)

@@ -25,6 +25,7 @@ from dimflow.operators.governance import tag
 from dimflow.operators.keys import BASE, SLICE, batch_bases, key_slice
 from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
 from dimflow.operators.upsert import apply_batches, winning_rows
+from dimflow.session import local_rows
 from dimflow.spec import BATCH, Entity
 from dimflow.streaming.warehouse import PART, Warehouse, token
 
@@ -104,7 +105,8 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
     if runs:
         wh.commit("stage", name, runs[-1].batch_ts)
     if rejected:
-        wh.write("rejected", name, rejected[-1].batch_ts, status.filter("rejected").select("batch_ts", "bad_rows"))
+        bad = [(r.batch_ts, r.bad_rows) for r in rejected]
+        wh.write("rejected", name, rejected[-1].batch_ts, local_rows(spark, bad, "batch_ts timestamp_ntz, bad_rows bigint"))
         wh.commit("rejected", name, rejected[-1].batch_ts)
     earlier = done[-1].rows if done else 0
     bases = batch_bases(spark, [(r.batch_ts, r.rows) for r in runs], earlier)

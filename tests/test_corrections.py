@@ -46,6 +46,32 @@ def test_batch_rejected_for_the_file_alone_applies_after_its_removal(spark):
     assert {r.menu_id: r.menu_sk for r in wh.read("clean", "menu").collect()}.keys() == {1, 2, 3}
 
 
+def test_sound_rows_of_rejected_batches_are_won_back(spark):
+    from dimflow.entities import ADDRESS
+    from helpers import stage_frame
+
+    def home(key, city, owner="1"):
+        return {"addressid": key, "customerid": owner, "city": city}
+
+    stage = stage_frame(spark, ADDRESS, [
+        ("2024-01-01 02:00:00", "a.csv", [home("1", "Pune"), home("2", "Agra")]),
+        ("2024-01-02 02:00:00", "b.csv", [home("1", "Delhi"), home("3", "Kochi", "7"), home("x", "Goa"), home("x", "Goa")]),
+        ("2024-01-03 02:00:00", "c.csv", [home("1", "Pune"), home("3", "Kochi", "8")]),
+        ("2024-01-04 02:00:00", "d.csv", [home("y", "Goa")])])
+    wh = run_load(spark, ADDRESS, stage, work_dir(spark, "quarantine-test"))
+    before = {(r.address_id, r.eff_start_date): r.customer_address_hk for r in wh.read("dim", "address").collect()}
+    bad = corrections.quarantine_bad_rows(wh, ADDRESS, stage)
+    kept = wh.read("stage", "address")
+    assert _rows(bad.unionByName(kept)) == _rows(stage) and bad.count() == 3
+    expected = EntityLoad(spark, ADDRESS, stage.where("addressid in ('1', '2', '3')"))
+    dim = wh.read("dim", "address")
+    assert _rows(dim, "customer_address_hk") == _rows(expected.dimension, "customer_address_hk")
+    assert _rows(wh.read("clean", "address"), "customer_address_sk") == _rows(expected.clean, "customer_address_sk")
+    now = {(r.address_id, r.eff_start_date): r.customer_address_hk for r in dim.collect()}
+    assert len(set(now.values())) == len(now) == 5 and [now[k] for k in before if k[0] == 2] == [before[k] for k in before if k[0] == 2]
+    assert corrections.quarantine_bad_rows(wh, ADDRESS, kept).isEmpty()
+
+
 def test_inactive_customers(spark, small):
     from dimflow.entities import ADDRESS, DELIVERY
     loads = {e.name: EntityLoad.read(spark, small, e) for e in (CUSTOMER, ADDRESS, DELIVERY)}

@@ -9,7 +9,9 @@ from datetime import datetime, timezone
 import pytest
 
 from dimflow.session import work_dir
-from dimflow.sources.csv_files import list_files, load_files, load_new_files, preview_file, read_csv
+from dimflow.sources import csv_files, stage_table
+from dimflow.sources.csv_files import list_files, preview_file, read_csv
+from dimflow.sources.stage_table import StageTable
 
 COLS = ["id", "name", "note"]
 HEADER = "id,name,note\n"
@@ -26,13 +28,19 @@ def _write(root, rel, text, gz=False):
     return hashlib.md5(data).hexdigest()
 
 
+def _load(spark, root, path, run):
+    table = StageTable(spark, path, COLS)
+    table.load(root, run)
+    return table
+
+
 def test_dialect_and_audit_columns(spark):
     root = work_dir(spark, "test-landing").replace("file:", "", 1)
     md5_a = _write(root, "initial/x/a b+c.csv", HEADER + '1,"Doe, J","say ""hi"""\n2,\\N,""\n3,"multi\nline",plain\n')
     md5_b = _write(root, "delta/x/day-02.csv.gz", HEADER + "4,gz,ok\n", gz=True)
     stage = work_dir(spark, "test-stage")
     run = datetime(2024, 1, 2, 3, 4, 5)
-    rows = {r["id"]: r for r in load_files(spark, root, COLS, f"{stage}/t", run).collect()}
+    rows = {r["id"]: r for r in _load(spark, root, f"{stage}/t", run).read().collect()}
     assert rows["1"]["name"] == "Doe, J" and rows["1"]["note"] == 'say "hi"'
     assert rows["2"]["name"] is None and rows["2"]["note"] == ""
     assert rows["3"]["name"] == "multi\nline"
@@ -54,23 +62,54 @@ def test_malformed_line_loads_nothing(spark, bad):
     _write(root, "initial/x/bad.csv", HEADER + "2,a,b\n" + bad)
     stage = f"{work_dir(spark, 'test-stage')}/t"
     with pytest.raises(Exception):
-        load_files(spark, root, COLS, stage, datetime(2024, 1, 1))
-    with pytest.raises(Exception):
-        spark.read.parquet(stage).count()
+        _load(spark, root, stage, datetime(2024, 1, 1))
+    assert StageTable(spark, stage, COLS).read() is None
 
 
-def test_second_load_of_same_files_adds_nothing(spark):
+def test_a_run_opens_new_files_only(spark, monkeypatch):
+    root = work_dir(spark, "test-landing").replace("file:", "", 1)
+    for i in range(20):
+        _write(root, f"initial/x/{i}.csv", HEADER + f"{i},a,b\n")
+    stage, opened = f"{work_dir(spark, 'test-stage')}/t", []
+
+    def listing(spark, root, checksum=False, paths=None):
+        opened.extend(paths or [] if checksum else [])
+        return list_files(spark, root, checksum, paths)
+
+    monkeypatch.setattr(stage_table, "list_files", listing)
+    assert _load(spark, root, stage, datetime(2024, 1, 1)).read().count() == 20 and len(opened) == 20
+    opened.clear()
+    assert _load(spark, root, stage, datetime(2024, 1, 2)).read().count() == 20 and not opened
+    _write(root, "delta/x/b.csv", HEADER + "20,c,d\n")
+    _write(root, "initial/x/3.csv", HEADER + "3,changed,b\n")  # new content under a known name
+    os.utime(os.path.join(root, "initial/x/4.csv"), (1, 1))  # known content with another time
+    table = _load(spark, root, stage, datetime(2024, 1, 3))
+    assert len(opened) == 3
+    assert sorted(r.id for r in table.read().where("day(_copy_data_ts) = 3").collect()) == ["20", "3"]
+    opened.clear()
+    _load(spark, root, stage, datetime(2024, 1, 4))
+    assert not opened
+
+
+def test_a_run_that_dies_shows_nothing_and_can_be_repeated(spark, monkeypatch):
     root = work_dir(spark, "test-landing").replace("file:", "", 1)
-    _write(root, "initial/x/a.csv", HEADER + "1,a,b\n")
+    _write(root, "a.csv", HEADER + "1,a,b\n")
     stage = f"{work_dir(spark, 'test-stage')}/t"
-    first = load_new_files(spark, root, COLS, stage, datetime(2024, 1, 1), None)
-    assert first.count() == 1
-    again = load_new_files(spark, root, COLS, stage, datetime(2024, 1, 2), spark.read.parquet(stage))
-    assert again is None
-    _write(root, "delta/x/b.csv", HEADER + "2,c,d\n")
-    more = load_new_files(spark, root, COLS, stage, datetime(2024, 1, 3), spark.read.parquet(stage))
-    assert [r["id"] for r in more.collect()] == ["2"]
-    assert read_csv(spark, root, COLS).count() == 2
+    _load(spark, root, stage, datetime(2024, 1, 1))
+    _write(root, "b.csv", HEADER + "2,a,b\n2,a,b\n")
+    with monkeypatch.context() as patched:
+        patched.setattr(StageTable, "_finish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            _load(spark, root, stage, datetime(2024, 1, 2))
+    assert [r.id for r in StageTable(spark, stage, COLS).read().collect()] == ["1"]
+    assert sorted(r.id for r in _load(spark, root, stage, datetime(2024, 1, 2)).read().collect()) == ["1", "2", "2"]
+
+
+def test_large_files_are_checksummed_in_blocks(spark, monkeypatch):
+    root = work_dir(spark, "test-landing").replace("file:", "", 1)
+    digests = {_write(root, f"big {i}+.csv", HEADER + "1,a,b\n" * 5000) for i in range(2)} | {_write(root, "s.csv", HEADER)}
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    assert {r.md5 for r in list_files(spark, root, checksum=True).collect()} == digests
 
 
 def test_prefix_selects_folder_file_or_name_start(spark):

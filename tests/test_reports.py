@@ -102,7 +102,12 @@ def test_consumer_peek_and_consume(spark, small):
     first = consumer.peek(feed).count()
     assert first == consumer.peek(feed).count()
     assert first == feed.filter(F.col("_batch_ts") > F.lit("2024-03-15 00:00:00").cast("timestamp_ntz")).count()
-    assert consumer.consume(feed).count() == first
+    with pytest.raises(ZeroDivisionError):  # a consumer that fails after reading gets the same rows again
+        consumer.consume(feed, lambda rows: rows.count() / 0)
+    assert consumer.peek(feed).count() == first
+    seen = []
+    assert consumer.consume(feed, lambda rows: seen.append(rows.count())) and seen == [first]
+    assert not consumer.consume(feed, seen.append)
     assert consumer.peek(feed).count() == 0
 
 
