@@ -7,66 +7,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, CUSTOMER, DELIVERY, MENU
-from dimflow.operators.apply import apply_changes
 from dimflow.operators.conform import conform, offends
-from dimflow.operators.keys import batch_bases
-from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
-from dimflow.operators.upsert import apply_batches, winning_rows
 from dimflow.plans.incremental import committed_layer
 from dimflow.plans.loads import EntityLoad, _load
 from dimflow.session import work_dir
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
-from dimflow.streaming.runner import run_load, store_changes, store_clean, store_versions
+from dimflow.streaming.replay import replace_keys
+from dimflow.streaming.runner import run_load
 from dimflow.streaming.warehouse import Warehouse
 
 BACK_OUT_FROM = "2024-02-01 00:00:00"
 INACTIVE_SINCE = "2024-02-01 00:00:00"
 
 
-def replace_keys(wh: Warehouse, entity: Entity, stage: DataFrame, gone: DataFrame, corrected: EntityLoad | None = None) -> None:
-    """Replace everything the layers of ``entity`` hold on the keys in ``gone``.
-
-    ``stage`` is the corrected stage table. ``corrected`` is the load of it,
-    whose batches now apply to these keys; without it the keys vanish. Known
-    keys keep their surrogate key, all other keys their rows. The corrected
-    layers form a new epoch; should the job stop in between, ``run_load`` over
-    the corrected stage table rebuilds what is missing.
-    """
-    name, keys, sk = entity.name, list(entity.keys), entity.surrogate_key
-    end, applied = wh.position(name, "stage"), wh.position(name, "clean")
-    rows = wh.committed(name, "clean")[-1].rows if applied else 0
-    empty = EntityLoad(wh.spark, entity, stage.limit(0))
-    clean = wh.read("clean", name) or empty.clean
-    feed = wh.read_changes(name, numbered=True) or empty.upsert.changes
-    dim = (wh.read("dim", name) or empty.dimension) if entity.dimension is not None else None
-    wh.reset(name)
-    gone = gone.distinct().persist()  # needed in every layer, and never stored
-    kept_clean, kept_feed, kept_dim = (t and t.join(gone, keys, "left_anti").select(*t.columns) for t in (clean, feed, dim))
-    wh.write("stage", name, end, stage)
-    wh.commit("stage", name, end)
-    if corrected is not None:
-        runs = [(r.batch_ts, r.rows) for r in corrected.runs]
-        applied = max((r.batch_ts for r in corrected.runs if not r.rejected), default=None)
-        known = clean.join(gone, keys, "left_semi").select(*keys, F.col(sk).alias("_known"))
-        winners = winning_rows(corrected.applied.join(gone, keys, "left_semi"), entity)
-        fresh = apply_batches(entity, winners, batch_bases(wh.spark, runs, rows)).changes
-        rows += sum(n for _, n in runs)
-        numbered = fresh.join(known, keys, "left").withColumn(sk, F.coalesce("_known", sk))
-        fresh = wh.write("corrections", name, end, numbered.select(*feed.columns))
-        kept_feed = kept_feed.unionByName(fresh)
-        kept_clean = apply_changes(entity, kept_clean, fresh)
-        if entity.dimension is not None:
-            kept_dim = kept_dim.unionByName(dimension_from_changes(entity, fresh).select(*dimension_columns(entity)))
-    if applied is not None:
-        store_changes(wh, entity, applied, kept_feed)
-        store_clean(wh, entity, kept_clean)
-        if entity.dimension is not None:
-            store_versions(wh, entity, applied, kept_dim)
-        for layer in ("changes", "clean", "dim"):
-            wh.commit(layer, name, applied, rows, [])
-    gone.unpersist()
-
-
 def back_out_file(wh: Warehouse, entity: Entity, stage: DataFrame, file_name: str) -> None:
     """Correct all layers to what they would be had the file never been loaded.
 

@@ -23,7 +23,8 @@ from dimflow.plans.loads import CUSTOMER_LOAD_SQL, DELIVERY_LOAD_SQL, EntityLoad
 from dimflow.session import configure, read_table, work_dir
 from dimflow.sources.stage_table import StageTable
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
-from dimflow.streaming.runner import LoadStopped, full_refresh, run_load, stream_load
+from dimflow.streaming.runner import LoadStopped, full_refresh, run_load
+from dimflow.streaming.stream import stream_load
 from dimflow.streaming.warehouse import Warehouse
 
 CONSUMER_POSITION = "2024-03-15 00:00:00"

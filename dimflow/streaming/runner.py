@@ -1,5 +1,4 @@
-"""Incremental, restartable entity loads over the persistent warehouse, in
-batch mode or as a Structured Streaming query.
+"""Incremental, restartable entity loads over the persistent warehouse.
 
 ``run_load`` applies every stage batch newer than the clean layer's saved
 position: it publishes the change feed of the new batches, and brings the clean
@@ -7,11 +6,6 @@ table and the dimension up to date from that feed. A run reads and rewrites only
 the parts that its keys belong to. Because each layer keeps its own position, a
 load stopped at any point resumes where it stopped: nothing is applied twice and
 nothing is lost, and versions keep their own batch time (never the restart time).
-
-``stream_load`` drives the same function from ``foreachBatch`` of a file
-stream over the stage table, with the stream's checkpoint in the warehouse
-root. A micro-batch may hold several stage batches, or part of one; any
-grouping into micro-batches gives the same tables.
 """
 
 from __future__ import annotations
@@ -133,42 +127,3 @@ def full_refresh(spark: SparkSession, entity: Entity, stage: DataFrame, root: st
     """Empty the entity's clean table and dimension, then reload every stage batch."""
     Warehouse(spark, root).reset(entity.name)
     return run_load(spark, entity, stage, root)
-
-
-def stream_load(spark: SparkSession, entity: Entity, source_dir: str, source_name: str, root: str,
-                max_files_per_trigger: int | None = None) -> Warehouse:
-    """Run the load as a file stream over the table ``<source_dir>/<source_name>``,
-    one file or a folder of them, until all available input is processed.
-
-    Every micro-batch first goes to an inbox under ``root``. If it only brings
-    batches newer than the clean table, they are applied on top. If it brings
-    rows of a batch already passed, because the batch arrived late or in
-    several files, the tables are rebuilt from the inbox: whether a batch
-    applies, and what follows from it, depends on all of its rows.
-    """
-    table = f"{source_dir.rstrip('/')}/{source_name}"
-    schema = spark.read.parquet(table).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # As a pattern (its last letter in brackets) the path may name a file as well as a folder.
-    stream = reader.parquet(f"{table[:-1]}[{table[-1]}]")
-    inbox = f"{root.rstrip('/')}/inbox/{entity.name}"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{inbox}/micro_batch={batch_id}")
-        oldest = session.read.schema(schema).parquet(f"{inbox}/micro_batch={batch_id}").agg(F.min(BATCH)).first()[0]
-        if oldest is None:
-            return
-        arrived = session.read.schema(schema).parquet(inbox).select(*schema.names)
-        seen = [b for layer in ("clean", "rejected") if (b := Warehouse(session, root).position(entity.name, layer))]
-        load = full_refresh if seen and oldest <= max(seen) else run_load
-        load(session, entity, arrived, root)
-
-    query = (stream.writeStream.foreachBatch(each)
-                   .option("checkpointLocation", f"{root}/_stream/{entity.name}")
-                   .trigger(availableNow=True)
-                   .start())
-    query.awaitTermination()
-    return Warehouse(spark, root)

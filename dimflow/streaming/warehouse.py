@@ -62,7 +62,7 @@ class Warehouse:
     the rewriting of its part, so choose it to give parts of about a gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = 128):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = parts

@@ -11,7 +11,9 @@ from dimflow.entities import CUSTOMER, DELIVERY, RESTAURANT
 from dimflow.plans.incremental import resume_after_stop
 from dimflow.plans.loads import EntityLoad
 from dimflow.session import work_dir
-from dimflow.streaming.runner import full_refresh, run_load, stream_load
+from dimflow.streaming import replay
+from dimflow.streaming.runner import full_refresh, run_load
+from dimflow.streaming.stream import stream_load
 from dimflow.streaming.warehouse import Warehouse
 from helpers import stage_frame
 
@@ -90,8 +92,8 @@ def test_stream_over_a_folder_applies_split_and_late_batches(spark, small, in_pa
     wh = stream_load(spark, CUSTOMER, in_parts, "stage_customer.parquet", work_dir(spark, "test-parts"), files_per_trigger)
     load = EntityLoad.read(spark, small, CUSTOMER)
     assert wh.read("clean", "customer").count() > 0
-    assert _same(wh.read("clean", "customer"), load.clean, set())
-    assert _same(wh.read("dim", "customer"), load.dimension, set())
+    assert _same(wh.read("clean", "customer"), load.clean, {"customer_sk"})
+    assert _same(wh.read("dim", "customer"), load.dimension, {"customer_hk"})
 
 
 @pytest.mark.parametrize("layer", ["clean", "dim"])
@@ -129,12 +131,12 @@ def test_a_run_replaces_only_the_parts_of_its_keys(spark):
         return [(f"2024-01-{day:02d} 02:00:00", f"{day}.csv", [{"customerid": str(k), "name": f"{k} on {day}"} for k in keys])]
 
     root, first = work_dir(spark, "test-parts"), people(1, range(2000))
-    wh = run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root)
+    wh = run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root, wh=Warehouse(spark, root, 128))
     assert wh.read("clean", "customer").count() == 2000
     for day, keys in ((2, [7]), (3, [7, 5000])):
         before = {layer: _files(root, layer) for layer in ("clean", "dim")}
         first += people(day, keys)
-        run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root)
+        run_load(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first), root, wh=Warehouse(spark, root, 128))
         for layer, old in before.items():
             now = _files(root, layer)
             replaced = {f for f in old if now.get(f) != old[f]}
@@ -143,3 +145,26 @@ def test_a_run_replaces_only_the_parts_of_its_keys(spark):
     expected = EntityLoad(spark, CUSTOMER, stage_frame(spark, CUSTOMER, first))
     wh = Warehouse(spark, root)
     assert _same(wh.read("dim", "customer"), expected.dimension, set()) and _same(wh.read("clean", "customer"), expected.clean, set())
+
+
+def test_a_late_row_recomputes_its_own_keys(spark, tmp_path, monkeypatch):
+    """The second file brings rows of a passed batch, one of which rejects another passed batch."""
+    def day(d, *rows):
+        return (f"2024-01-0{d} 02:00:00", f"{d}.csv", [{"customerid": k, "name": n} for k, n in rows])
+
+    files = [[day(1, ("1", "Ann"), ("2", "Bo")), day(2, ("1", "Anna"), ("3", "Cy")), day(3, ("2", "Bob"))],
+             [day(1, ("4", "Di")), day(2, ("5", None)), day(4, ("1", "Anne"))]]
+    folder, replayed = str(tmp_path / "late.parquet"), []
+    replace = replay.replace_keys
+    monkeypatch.setattr(replay, "replace_keys", lambda wh, e, stage, gone, after: (
+        replayed.extend(sorted({r[0] for r in gone.collect()})), replace(wh, e, stage, gone, after)))
+    root = work_dir(spark, "test-late")
+    for file in files:
+        stage_frame(spark, CUSTOMER, file).coalesce(1).write.mode("append").parquet(folder)
+        wh = stream_load(spark, CUSTOMER, str(tmp_path), "late.parquet", root)
+    expected = EntityLoad(spark, CUSTOMER, spark.read.parquet(folder))
+    assert replayed == ["1", "3", "4", "5"]
+    assert _same(wh.read("dim", "customer"), expected.dimension, {"customer_hk"})
+    assert _same(wh.read_changes("customer"), expected.changes, {"customer_sk"})
+    keys = [r.customer_hk for r in wh.read("dim", "customer").collect()]
+    assert len(set(keys)) == len(keys)
