@@ -1,4 +1,4 @@
-"""Change-feed operators: net effect between two snapshots, per-column
+"""Change-feed operators: net effect of several batches, per-column
 differences of overwrites, and a consumer of the rows it has not yet read."""
 
 from __future__ import annotations
@@ -9,36 +9,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE
+from dimflow.operators.keys import SLICE
+from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, STATE, STEP, Upsert
 from dimflow.spec import AUDIT_COLUMNS, Entity
 
 
-def diff_snapshots(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Change rows that turn ``before`` into ``after`` (both clean tables):
-    (INSERT, false) for a key only in ``after``; (DELETE, true) and
-    (INSERT, true) for a key whose row differs in any column (NULL equals
-    NULL); (DELETE, false) for a key only in ``before``."""
-    keys = list(entity.keys)
-    cols = [entity.surrogate_key, *entity.business_columns, *AUDIT_COLUMNS]
-    b = before.select(*keys, F.struct(*cols).alias("_b"))
-    a = after.select(*keys, F.struct(*cols).alias("_a"))
-    j = b.join(a, keys, "full_outer")
-    ev = F.filter(F.array(
-        F.when(F.col("_b").isNull(), F.struct(F.lit("INSERT").alias("x"), F.lit(False).alias("u"), F.col("_a").alias("r"))),
-        F.when(F.col("_a").isNull(), F.struct(F.lit("DELETE").alias("x"), F.lit(False).alias("u"), F.col("_b").alias("r"))),
-        F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull() & ~F.col("_a").eqNullSafe(F.col("_b")),
-               F.struct(F.lit("DELETE").alias("x"), F.lit(True).alias("u"), F.col("_b").alias("r"))),
-        F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull() & ~F.col("_a").eqNullSafe(F.col("_b")),
-               F.struct(F.lit("INSERT").alias("x"), F.lit(True).alias("u"), F.col("_a").alias("r"))),
-    ), lambda e: e.isNotNull())
-    return (j.select(F.explode(ev).alias("_e"))
-             .select(*[F.col(f"_e.r.{c}").alias(c) for c in cols],
-                     F.col("_e.x").alias(ACTION), F.col("_e.u").alias(IS_UPDATE)))
-
-
-def net_changes(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Net effect of everything that happened between two clean snapshots."""
-    return diff_snapshots(entity, before, after)
+def net_changes(up: Upsert, after) -> DataFrame:
+    """Net effect of the batches later than ``after``, as change rows.
+
+    (INSERT, false) for a new key; (DELETE, true) and (INSERT, true) with the
+    first old and the last new row of a key that differs in any column (NULL
+    equals NULL); nothing for other keys, however often they changed between.
+    The states of a key lie together already, so this only adds an aggregate.
+    """
+    e = up.entity
+    keys, body = list(e.keys), [c for c in (*e.business_columns, *AUDIT_COLUMNS) if c not in e.keys]
+    ends = (up.states.where(~F.col(SEED) & (F.col(STEP) > F.lit(after).cast("timestamp_ntz")))
+              .groupBy(SLICE, *keys, e.surrogate_key)
+              .agg(F.min_by(PREV, STEP).alias("_b"), F.max_by(STATE, STEP).alias("_a")))
+    old, new = F.col("_b"), F.col("_a")
+    changed = old.isNotNull() & ~old.eqNullSafe(new)
+    events = F.filter(F.array(
+        F.when(changed, F.struct(F.lit("DELETE").alias("x"), F.lit(True).alias("u"), old.alias("r"))),
+        F.when(changed | old.isNull(), F.struct(F.lit("INSERT").alias("x"), old.isNotNull().alias("u"), new.alias("r")))),
+        lambda x: x.isNotNull())
+    images = ends.select(*keys, e.surrogate_key, F.explode(events).alias("_e"))
+    return images.select(*keys, e.surrogate_key, *[F.col(f"_e.r.{c}").alias(c) for c in body],
+                         F.col("_e.x").alias(ACTION), F.col("_e.u").alias(IS_UPDATE)).select(*e.clean_columns, ACTION, IS_UPDATE)
 
 
 def changed_columns(entity: Entity, changes: DataFrame, tracked: list[str]) -> DataFrame:
@@ -70,23 +67,27 @@ class ChangeConsumer:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}.position"
+        self._last: tuple | None = None
 
     def last_move(self) -> tuple[int, str | None, str | None]:
-        """Number, batch and result of the last move."""
-        try:
-            row = self.spark.read.schema(self.MOVE).parquet(self.path).orderBy(F.desc("move")).first()
-        except AnalysisException:
-            row = None
-        return tuple(row) if row else (0, None, None)
+        """Number, batch and result of the last move; read once, as no other consumer may move this position."""
+        if self._last is None:
+            try:
+                row = self.spark.read.schema(self.MOVE).parquet(self.path).orderBy(F.desc("move")).first()
+            except AnalysisException:
+                row = None
+            self._last = tuple(row) if row else (0, None, None)
+        return self._last
 
     def position(self) -> str | None:
         return self.last_move()[1]
 
     def acknowledge(self, batch_ts: str, result: str | None = None) -> None:
         """Count all rows up to ``batch_ts`` as consumed, with ``result`` as their outcome."""
-        move = F.lit(self.last_move()[0] + 1)
-        (self.spark.range(1).select(move.alias("move"), F.lit(batch_ts).alias("batch_ts"), F.lit(result).cast("string").alias("result"))
+        move = self.last_move()[0] + 1
+        (self.spark.range(1).select(F.lit(move).alias("move"), F.lit(batch_ts).alias("batch_ts"), F.lit(result).cast("string").alias("result"))
              .coalesce(1).write.mode("append").parquet(self.path))
+        self._last = move, batch_ts, result
 
     def seek(self, batch_ts: str) -> None:
         """Set the position explicitly (e.g. a consumer that stopped at a known batch)."""

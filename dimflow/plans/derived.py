@@ -12,8 +12,8 @@ from dimflow.operators.asof import asof_join, hot_keys
 from dimflow.operators.changes import changed_columns as changed_columns_of
 from dimflow.operators.changes import net_changes as net_changes_of
 from dimflow.operators.conform import conform
-from dimflow.operators.upsert import STEP, clean_as_of, clean_states
-from dimflow.plans.loads import CUSTOMER_CLEAN_SQL, _load
+from dimflow.operators.upsert import STEP, clean_states
+from dimflow.plans.loads import CUSTOMER_CLEAN_SQL, EntityLoad, _load
 from dimflow.spec import AUDIT_COLUMNS, BATCH
 
 # Reference SQL (DuckDB dialect): the digest of each final customer row's attributes.
@@ -30,9 +30,9 @@ AS_OF = "2024-02-15 12:00:00"
 def net_changes(spark, tables_dir, t1: str = NET_FROM, t2: str = NET_TO):
     """Net effect of all customer changes between two points of the load
     history, as a reader that missed the batches in between sees it."""
-    up = _load(spark, tables_dir, CUSTOMER).upsert
-    before, after = clean_as_of(up, t1), clean_as_of(up, t2)
-    return net_changes_of(CUSTOMER, before, after)
+    stage = _load(spark, tables_dir, CUSTOMER).stage
+    known = EntityLoad(spark, CUSTOMER, stage.where(F.col(BATCH) <= F.lit(t2).cast("timestamp_ntz")))
+    return net_changes_of(known.upsert, t1)
 
 
 def changed_columns(spark, tables_dir):

@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
+from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
 from dimflow.operators.conform import RAW, cast_failures, rule_violations
 from dimflow.operators.keys import key_column
-from dimflow.operators.scd2 import dimension_from_changes, literal_location_merge
-from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE, PREV, SEED, STATE, STEP, WON
+from dimflow.operators.scd2 import literal_location_merge
+from dimflow.operators.upsert import ACTION, BATCH_TS, PREV, SEED, STATE, STEP, WON
 from dimflow.plans.loads import EntityLoad, _load, load_all
+from dimflow.session import stored
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 
 ALL = [LOCATION, RESTAURANT, CUSTOMER, ADDRESS, MENU, AGENT, DELIVERY]
@@ -251,31 +252,34 @@ def change_feed_replay_check(spark, tables_dir):
     return _union(out)
 
 
+#: Declared foreign keys: child entity, column, parent entity.
+REFERENCES = [
+    ("restaurant", "location_id_fk", "location"),
+    ("agent", "location_id_fk", "location"),
+    ("menu", "restaurant_id_fk", "restaurant"),
+    ("address", "customer_id_fk", "customer"),
+    ("delivery", "delivery_agent_id_fk", "agent"),
+    ("delivery", "customer_address_id_fk", "address"),
+]
+
+
 def orphan_references(spark, tables_dir):
-    """Clean rows whose declared foreign key has no parent row in the final clean tables."""
-    clean = {n: _load(spark, tables_dir, ENTITIES[n]).clean for n in ("location", "restaurant", "customer",
-                                                                       "address", "menu", "agent", "delivery")}
-    relations = [
-        ("restaurant", "location_id_fk", ["restaurant_id"], "location", "location_id"),
-        ("agent", "location_id_fk", ["delivery_agent_id"], "location", "location_id"),
-        ("menu", "restaurant_id_fk", ["menu_id"], "restaurant", "restaurant_id"),
-        ("address", "customer_id_fk", ["address_id"], "customer", "customer_id"),
-        ("delivery", "delivery_agent_id_fk", ["delivery_id", "order_id_fk", "delivery_agent_id_fk"], "agent",
-         "delivery_agent_id"),
-        ("delivery", "customer_address_id_fk", ["delivery_id", "order_id_fk", "delivery_agent_id_fk"], "address",
-         "address_id"),
-    ]
-    out = []
-    for child, fk, child_keys, parent, pk in relations:
-        c = clean[child].filter(F.col(fk).isNotNull()).select(
-            key_column(child_keys).alias("child_key"), F.col(fk).cast("string").alias("_fk"))
-        p = clean[parent].select(F.col(pk).cast("string").alias("_fk"))
-        # Distinct foreign keys first (a partial aggregate absorbs hot keys),
-        # then only the missing ones are matched back to child rows.
-        missing = c.select("_fk").distinct().join(p, "_fk", "left_anti")
-        out.append(c.join(missing, "_fk", "left_semi")
-                    .select(F.lit(f"{child}.{fk}").alias("relation"), "child_key", F.col("_fk").alias("missing_key")))
-    return _union(out)
+    """Clean rows whose declared foreign key has no parent row in the final clean tables.
+
+    Each clean table is computed once and gives its own keys and the keys it
+    refers to; one join over all relations then finds those without a parent.
+    """
+    held = []
+    for name, load in load_all(spark, tables_dir, ALL).items():
+        e = load.entity
+        own = F.struct(F.lit(name).alias("parent"), key_column(list(e.keys)).alias("key"), F.lit(None).cast("string").alias("relation"))
+        refers = [F.struct(F.lit(parent).alias("parent"), F.col(fk).cast("string").alias("key"), F.lit(f"{child}.{fk}").alias("relation"))
+                  for child, fk, parent in REFERENCES if child == name]
+        held.append(load.clean.select(key_column(list(e.keys)).alias("child_key"), F.inline(F.array(own, *refers))))
+    keys = stored(_union(held).where("key is not null"), "references")
+    parents = keys.where("relation is null").select("parent", "key")
+    return (keys.where("relation is not null").join(parents, ["parent", "key"], "left_anti")
+                .select("relation", "child_key", F.col("key").alias("missing_key")))
 
 
 def scd2_integrity_report(spark, tables_dir):
@@ -295,6 +299,7 @@ def scd2_integrity_report(spark, tables_dir):
         v = dim.select(F.col(key).cast("string").alias("key_value"), F.col(d.start).cast("timestamp_ntz").alias("_s"),
                        F.col(d.end).cast("timestamp_ntz").alias("_e"), F.col(d.current).alias("_c"),
                        F.struct(*tracked_dim).alias("_t"))
+        v = stored(v, "versions")
         w = Window.partitionBy("key_value").orderBy("_s", "_e")
         whole = Window.partitionBy("key_value")
         seq = v.select("*", F.max(F.coalesce(F.col("_e"), far)).over(

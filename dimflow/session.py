@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Wall-clock timestamps are stored without zone; pin the session to UTC so
 # that TIMESTAMP values read and print as the wall-clock text they came from.
@@ -62,6 +62,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, for plans that use it several times."""
+    path = f"{work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_rows(spark: SparkSession, rows: list[tuple], ddl: str):
     """A small DataFrame of literal rows (a JVM-side local relation, so no
     Python worker runs when it is read). For bounded driver-side lists only:

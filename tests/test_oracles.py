@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from dimflow.plans import derived, governance, incremental, load_sql, loads, lookups, reports
+from dimflow.plans import derived, governance, incremental, load_sql, loads, lookups, reports, totals
 from dimflow.sources import stage
 
 CASES = [
@@ -38,6 +38,7 @@ CASES = [
     (derived.menu_price_history, load_sql.MENU_PRICE_HISTORY_SQL),
     (derived.agent_phone_conflicts, load_sql.AGENT_PHONE_CONFLICTS_SQL),
     (incremental.delivery_stream_upsert, incremental.DELIVERY_STREAM_UPSERT_SQL),
+    (totals.delivery_totals_from_changes, totals.DELIVERY_TOTALS_SQL),
     (derived.dimension_hash_key, derived.DIMENSION_HASH_KEY_SQL),
     (governance.masked_customer_dim, governance.MASKED_CUSTOMER_DIM_SQL),
     (incremental.customer_stream_load, incremental.CUSTOMER_STREAM_LOAD_SQL),
