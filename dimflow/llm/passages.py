@@ -2,23 +2,29 @@
 
 Each text is sampled by minimizers: of any 6 consecutive 5-word shingles the
 one with the least hash is a seed, so two texts that share 10 words in a row
-share a seed, and passages with every fifth word changed still share some. Every seed points from each document that holds it to the first
-one that does; a passage in a thousand documents gives a thousand matches, not
-a million. Runs of seeds point to their own first holder too, so that documents
-that share a text made of older lines meet each other. Matches between two documents are chained in order, with a cost for
-gaps. The words around each chain are then aligned to find where its passages
-begin and end and how much of them is equal.
+share a seed, and passages with every fifth word changed still share some. Every
+seed points from each document that holds it to the first one that does; a
+passage in a thousand documents gives a thousand matches, not a million. Where
+the seeds of a passage point to different documents, runs of them point to their
+own first holder too, so that documents that share a text made of older lines
+meet each other. Matches between two documents are chained in order, with a cost
+for gaps, through Fenwick trees. The words around each chain are then aligned to
+find where its passages begin and end and how much of them is equal.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.llm.storage import shared_table
@@ -27,20 +33,23 @@ from dimflow.session import read_table
 
 SHINGLE, WINDOW = 5, 6
 
-#: Consecutive seeds that are linked as one, beside each seed on its own.
+#: Consecutive repeated seeds that are linked as one where their first holders differ.
 RUN = 4
 
 #: Words that a passage has at least, and the share of them that must be equal in both documents.
 PASSAGE, EQUAL = 50, 0.8
 
-#: What a match adds to its chain.
-WORTH = 16.0
+#: What a match adds to its chain, and what each word between two matches costs in either document.
+WORTH, BETWEEN = 16.0, 0.1
 
-#: Cost of a word by which two neighbouring matches drift apart, or that lies between them; words between them at most.
-DRIFT, BETWEEN, GAP = 1.0, 0.1, 64
+#: A chain goes on over gaps of this many words, and over none of twice as many.
+GAP = 48
 
 #: Words beyond the outer seeds in which a passage may still go on.
-MARGIN = GAP
+MARGIN = 64
+
+#: Words that are aligned at once.
+PIECE = 200
 
 
 def _over_window(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -53,7 +62,7 @@ def _over_window(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
 
 
 def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's minimizers, then of all runs of ``RUN`` minimizers."""
+    """Positions and hashes of a text's minimizers."""
     hashes = shingle_hashes(word_hashes(text), SHINGLE)
     if len(hashes) <= WINDOW:
         at = hashes.argmin(keepdims=True) if hashes.size else np.empty(0, dtype=np.int64)
@@ -61,42 +70,107 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         # The least of some window equals the greatest of the minima of all windows around it.
         minima = np.pad(_over_window(hashes, np.minimum), WINDOW - 1)
         at = np.flatnonzero(_over_window(minima, np.maximum) == hashes)
-    runs = shingle_hashes(hashes[at], RUN)
-    return np.concatenate([at, at[:len(runs)]]), np.concatenate([hashes[at], runs]).view(np.int64)
+    return at, hashes[at].view(np.int64)
+
+
+class _Ends:
+    """Best chain by where it ends in the source, within ``GAP`` words: a Fenwick tree of maxima."""
+
+    def __init__(self) -> None:
+        self.tree = [(0.0, -1)] * (GAP + 1)
 
+    def add(self, at: int, chain: tuple[float, int]) -> None:
+        at += 1
+        while at <= GAP:
+            self.tree[at] = max(self.tree[at], chain)
+            at += at & -at
 
-def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    def best_before(self, at: int) -> tuple[float, int]:
+        best = (0.0, -1)
+        while at:
+            best = max(best, self.tree[at])
+            at &= at - 1
+        return best
+
+
+def chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Collinear chains of matches: first and last word in both documents.
 
-    A match extends the best of all chains that end before it, and near it, in
-    both documents. Chains farther back take no part, however long they are.
+    Neighbouring matches at equal distance are one fragment. A fragment extends
+    the best of all chains that end before it, and near it, in both documents.
+    Chains farther back take no part, however long they are: there is one tree
+    for each square of ``GAP`` words, and only the nearest four are asked.
     """
-    matches = sorted(set(matches))
-    score, before, top = [], [], []
-    for i, (a, b) in enumerate(matches):
-        gain, link = 0.0, -1
-        for j in range(i - 1, -1, -1):
-            da, db = a - matches[j][0], b - matches[j][1]
-            if da > GAP + SHINGLE or top[j] - BETWEEN * da <= gain:
-                break  # no chain that ends here or earlier can do better
-            if da > 0 and 0 < db <= GAP + SHINGLE:
-                found = score[j] - BETWEEN * (da + db) - DRIFT * abs(da - db)
-                if found > gain:
-                    gain, link = found, j
-        score.append(WORTH + gain)
-        before.append(link)
-        top.append(max(score[i], top[-1] if top else 0.0))
+    a, b = np.unique(np.stack([at, source_at]), axis=1)
+    order = np.lexsort((a, a - b))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.append(True, (np.diff(a - b) != 0) | (np.diff(a) > GAP)))
+    last = np.append(first[1:], len(a)) - 1
+    score = (WORTH * (last - first + 1) - 2 * BETWEEN * (a[last] - a[first])).tolist()
+    begin, end = (list(zip(a[at].tolist(), b[at].tolist())) for at in (first, last))
+    before, trees = [-1] * len(first), {}
+    # At equal places a fragment looks for its predecessor before others end there.
+    steps = [(x, 0, i) for i, (x, _) in enumerate(begin)] + [(x, 1, i) for i, (x, _) in enumerate(end)]
+    for _, ends, i in sorted(steps) if len(first) > 1 else ():
+        x, y = (end if ends else begin)[i]
+        row, column = x // GAP, y // GAP
+        if ends:
+            trees.setdefault((row, column), _Ends()).add(y % GAP, (score[i] + BETWEEN * (x + y), i))
+            continue
+        near = [(trees.get((r, c)), y % GAP if c == column else GAP) for r in (row - 1, row) for c in (column - 1, column)]
+        found, link = max((tree.best_before(at) for tree, at in near if tree), default=(0.0, -1))
+        if found > BETWEEN * (x + y):
+            score[i], before[i] = score[i] + found - BETWEEN * (x + y), link
     out, used = [], set()
-    for i in sorted(range(len(matches)), key=lambda i: (-score[i], i)):
-        last, first = i, None
+    for i in sorted(range(len(first)), key=lambda i: (-score[i], i)):
+        tail, head = i, None
         while i >= 0 and i not in used:
             used.add(i)
-            first, i = i, before[i]
-        if first is not None:
-            out.append((matches[first][0], matches[last][0] + SHINGLE, matches[first][1], matches[last][1] + SHINGLE))
+            head, i = i, before[i]
+        if head is not None:
+            out.append((begin[head][0], end[tail][0] + SHINGLE, begin[head][1], end[tail][1] + SHINGLE))
     return sorted(out)
 
 
+def _cuts(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Places where two long word lists can be cut alike, about ``PIECE`` words apart."""
+    sides = []
+    for words in (a, b):
+        shingles, at, count = np.unique(shingle_hashes(words.astype(np.uint64), SHINGLE), return_index=True, return_counts=True)
+        sides.append((shingles[count == 1], at[count == 1]))
+    _, i, j = np.intersect1d(sides[0][0], sides[1][0], assume_unique=True, return_indices=True)
+    pairs = sorted(zip(sides[0][1][i].tolist(), sides[1][1][j].tolist()))
+    # The longest ascending row of shingles that occur once on both sides.
+    lowest, held, before = [], [], []
+    for n, (_, y) in enumerate(pairs):
+        k = bisect_left(lowest, y)
+        before.append(held[k - 1] if k else -1)
+        lowest[k:k + 1], held[k:k + 1] = [y], [n]
+    row, n = [], held[-1] if held else -1
+    while n >= 0:
+        row.append(pairs[n])
+        n = before[n]
+    cuts = [(0, 0)]
+    for x, y in [*row[::-1], (len(a), len(b))]:
+        (x0, y0), wide = cuts[-1], max(x - cuts[-1][0], y - cuts[-1][1])
+        if wide >= PIECE or x == len(a):
+            parts = max(wide // (2 * PIECE), 1)  # without a common shingle, both sides are cut evenly
+            cuts += [(x0 + (x - x0) * k // parts, y0 + (y - y0) * k // parts) for k in range(1, parts + 1)]
+    return cuts
+
+
+def equal_blocks(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of equal words in order: begin in both lists and length. Takes time in proportion to the lists."""
+    cuts = _cuts(a, b) if max(len(a), len(b)) > 2 * PIECE else [(0, 0), (len(a), len(b))]
+    out: list[tuple[int, int, int]] = []
+    for (i, j), (i_end, j_end) in zip(cuts, cuts[1:]):
+        for x, y, n in SequenceMatcher(None, a[i:i_end].tolist(), b[j:j_end].tolist(), autojunk=False).get_matching_blocks()[:-1]:
+            if out and (out[-1][0] + out[-1][2], out[-1][1] + out[-1][2]) == (i + x, j + y):
+                x, y, n = out[-1][0] - i, out[-1][1] - j, out.pop()[2] + n
+            out.append((i + x, j + y, n))
+    return out
+
+
 def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Common passages of two word lists: begin and end in both, and the number of equal words.
 
@@ -106,9 +180,9 @@ def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """
     if len(a) == len(b) and (a == b).all():
         return [(0, len(a), 0, len(b), len(a))] if len(a) >= PASSAGE else []
-    every = SequenceMatcher(None, a.tolist(), b.tolist(), autojunk=False).get_matching_blocks()[:-1]
-    drift = [None, *(m.a - m.b for m in every), None]
-    blocks = [m for i, m in enumerate(every) if m.size > 1 or drift[i + 1] in (drift[i], drift[i + 2])]
+    every = equal_blocks(a, b)
+    drift = [None, *(x - y for x, y, _ in every), None]
+    blocks = [m for i, m in enumerate(every) if m[2] > 1 or drift[i + 1] in (drift[i], drift[i + 2])]
     at_a, at_b, size = np.array(blocks, dtype=np.int64).reshape(-1, 3).T
     equal = np.concatenate([[0], np.cumsum(size)])
     out, parts = [], [(0, len(blocks))]
@@ -137,6 +211,66 @@ def outermost(passages: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
     return sorted(out)
 
 
+def first_holders(seeds: DataFrame) -> DataFrame:
+    """Link every row (id, at, seed) of a seed that several ids hold to its first holder: ``source_id``, ``source_at``.
+
+    The rows are sorted over the cluster by seed and id; a task passes once over
+    its range and remembers one row. A seed in very many documents fills several
+    ranges. Each range therefore reports the first holders of its first and last
+    seed, two rows in all, which settle such seeds.
+    """
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(rows: pa.Table, which: np.ndarray, source: np.ndarray, edge: bool) -> list[pa.RecordBatch]:
+            out, first = rows.take(pa.array(which)), rows.take(pa.array(source))
+            return (out.append_column("source_id", first["id"]).append_column("source_at", first["at"])
+                       .append_column("edge", pa.array(np.full(len(which), edge))).combine_chunks().to_batches())
+
+        only, held, told = np.zeros(1, dtype=np.int64), None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            if held is None:
+                yield from linked(rows, only, only, True)
+            else:
+                rows = pa.concat_tables([held, rows]).combine_chunks()
+            seed, ids = rows["seed"].to_numpy(), rows["id"]
+            starts = np.append(True, seed[1:] != seed[:-1])
+            source = np.maximum.accumulate(np.where(starts, np.arange(len(seed)), 0))
+            others = np.flatnonzero(pc.not_equal(ids, ids.take(pa.array(source))).to_numpy())
+            # The first holder is its own source, once, as soon as a second one turns up.
+            firsts = np.unique(source[others])
+            which = np.concatenate([firsts[int(told and 0 in firsts):], others])
+            yield from linked(rows, which, source[which], False)
+            last = int(source[-1])
+            told = last in firsts or (told and last == 0)
+            held = rows.slice(last, 1)
+        if held is not None:
+            yield from linked(held, only, only, True)
+
+    kind = seeds.schema["id"].dataType.simpleString()
+    found = shared_table(
+        seeds.select("id", "at", "seed").repartitionByRange("seed", "id").sortWithinPartitions("seed", "id", "at")
+             .mapInArrow(follow, f"id {kind}, at int, seed bigint, source_id {kind}, source_at int, edge boolean"), "links")
+    edges = (found.where("edge").groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
+                  .where("first.id < last"))
+    return (found.join(F.broadcast(edges), "seed", "left").where("not edge or last is not null")
+                 .select("id", "at", "seed", F.coalesce("first.id", "source_id").alias("source_id"),
+                         F.coalesce("first.at", "source_at").alias("source_at")))
+
+
+def mixed_runs(links: DataFrame) -> DataFrame:
+    """Runs of ``RUN`` repeated seeds in a row, as seeds of their own, unless one first holder has them all in that order."""
+    in_text = Window.partitionBy("id").orderBy("at", "seed")
+    row = [F.struct("seed", "source_id", "source_at"), *(F.lead(F.struct("seed", "source_id", "source_at"), k).over(in_text)
+                                                          for k in range(1, RUN))]
+    runs = links.select("id", "at", F.array(*row).alias("run"))
+    in_order = [(F.col("run")[k]["source_id"] == F.col("run")[k - 1]["source_id"])
+                & (F.col("run")[k]["source_at"] - F.col("run")[k - 1]["source_at"]).between(1, GAP) for k in range(1, RUN)]
+    return (runs.where(F.col("run")[RUN - 1].isNotNull() & ~reduce(and_, in_order))
+                .select("id", "at", F.xxhash64("run.seed").alias("seed")))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``PASSAGE`` words or more that a document shares with an earlier one.
 
@@ -158,16 +292,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     kind = texts.schema["id"].dataType.simpleString()
     sampled = shared_table(texts.mapInArrow(sample, f"id {kind}, at int, seed bigint"), "seeds")
-    first = (sampled.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last"))
-                    .where("source.id < last").select("seed", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at")))
+    links = first_holders(sampled)
+    links = links.unionByName(first_holders(mixed_runs(links))).where("id != source_id")
 
     @F.pandas_udf("array<struct<first: int, end: int, source_first: int, source_end: int>>")
     def chain(matches: pd.Series) -> pd.Series:
-        return matches.map(lambda m: chains([(x["at"], x["source_at"]) for x in m]))
+        return matches.map(lambda m: chains(m >> 32, m & 0xFFFFFFFF))
 
-    pairs = (sampled.join(first, "seed").where("id != source_id").groupBy("id", "source_id")
-                    .agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
-                    .where("size(matches) > 1").select("id", "source_id", F.inline(chain("matches"))))
+    pairs = (links.groupBy("id", "source_id")
+                  .agg(F.collect_list(F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")).alias("matches"))
+                  .where("size(matches) > 1").select("id", "source_id", F.inline(chain("matches"))))
     found = shared_table(pairs.where(F.col("end") - F.col("first") > SHINGLE)
                               .select(F.monotonically_increasing_id().alias("chain"), "*"), "chains")
 

@@ -4,6 +4,7 @@ small rows with NULLs, empty and long texts, ties, repeated rows and extra colum
 import json
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -251,6 +252,40 @@ def test_passages_made_of_older_lines_are_found(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in got} == {(i + 3, i + 2, 70, 160) for i in range(0, 200, 4)}
 
 
+def test_first_holders_of_seeds_that_fill_several_ranges(spark):
+    pick = random.Random(8)
+    rows = [(pick.randrange(400), at, 7 if at % 3 == 0 else pick.randrange(900)) for at in range(3000)]
+    first, holders = {}, {}
+    for doc, at, seed in rows:
+        first[seed] = min(first.get(seed, (doc, at)), (doc, at))
+        holders.setdefault(seed, set()).add(doc)
+    table = spark.createDataFrame(rows, "id bigint, at int, seed bigint")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = passages.first_holders(table).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in got if r.id != r.source_id} == {(*r, *first[r[2]]) for r in rows if r[0] != first[r[2]][0]}
+    assert {(r.seed, r.id, r.at) for r in got if r.id == r.source_id} >= {(s, *f) for s, f in first.items() if len(holders[s]) > 1}
+
+
+def test_near_copies_of_very_long_texts_are_aligned_in_seconds():
+    draw = np.random.default_rng(4)
+    one = draw.integers(0, 2**32, 50_000).astype(np.uint32)
+    two = np.where(draw.random(one.size) < 0.05, 7, one).astype(np.uint32)
+    two = np.concatenate([two[:20_000], draw.integers(0, 2**32, 30).astype(np.uint32), two[20_010:]])
+    begun = time.monotonic()
+    (a, a_end, b, b_end, equal), = passages.align(one, two)
+    assert time.monotonic() - begun < 20
+    assert a < 10 and b < 10 and a_end > 49_990 and b_end > 50_010 and equal >= 0.98 * (one[20_010:] == two[20_030:]).mean() * 50_000
+
+
+def test_the_same_line_over_and_over_is_aligned():
+    line = np.arange(9, dtype=np.uint32)
+    (a, a_end, _, _, equal), = passages.align(np.tile(line, 2000), np.tile(line, 2100)[4:])
+    assert a_end - a > 17_900 and equal > 17_000
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: a few carry one of two bad words, others are shouted or repeated."""
