@@ -216,8 +216,8 @@ def first_holders(seeds: DataFrame) -> DataFrame:
 
     The rows are sorted over the cluster by seed and id; a task passes once over
     its range and remembers one row. A seed in very many documents fills several
-    ranges. Each range therefore reports the first holders of its first and last
-    seed, two rows in all, which settle such seeds.
+    ranges. Each range therefore reports who comes first for its first and last
+    seed, which settles such seeds.
     """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(rows: pa.Table, which: np.ndarray, source: np.ndarray, edge: bool) -> list[pa.RecordBatch]:
@@ -225,19 +225,22 @@ def first_holders(seeds: DataFrame) -> DataFrame:
             return (out.append_column("source_id", first["id"]).append_column("source_at", first["at"])
                        .append_column("edge", pa.array(np.full(len(which), edge))).combine_chunks().to_batches())
 
-        only, held, told = np.zeros(1, dtype=np.int64), None, False
+        only, held, told, head = np.zeros(1, dtype=np.int64), None, False, None
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = pa.Table.from_batches([batch])
-            if held is None:
-                yield from linked(rows, only, only, True)
-            else:
+            fresh = int(held is not None)  # the remembered row stands before the new ones
+            if held is not None:
                 rows = pa.concat_tables([held, rows]).combine_chunks()
             seed, ids = rows["seed"].to_numpy(), rows["id"]
             starts = np.append(True, seed[1:] != seed[:-1])
             source = np.maximum.accumulate(np.where(starts, np.arange(len(seed)), 0))
-            others = np.flatnonzero(pc.not_equal(ids, ids.take(pa.array(source))).to_numpy())
+            other = pc.not_equal(ids, ids.take(pa.array(source))).to_numpy()
+            others = np.flatnonzero(other)
+            head = seed[0] if head is None else head
+            leading = fresh + np.flatnonzero((seed == head)[fresh:] & ~other[fresh:])
+            yield from linked(rows, leading, source[leading], True)
             # The first holder is its own source, once, as soon as a second one turns up.
             firsts = np.unique(source[others])
             which = np.concatenate([firsts[int(told and 0 in firsts):], others])
