@@ -62,24 +62,25 @@ def segments(scores: list[tuple[int, float]], neutral: float = NEUTRAL) -> list[
     ``scores`` has the position and score of the words with evidence; each
     other word costs ``neutral``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    # First, end, sum before, sum after, and the nearest segment to the left that starts from a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in scores:
         total -= neutral * (at - last - 1)
         before, total, last = total, total + score, at
         if score <= 0:
             continue
-        first, end, left = at, at + 1, before
+        first, end, left, k = at, at + 1, before, len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            first, left = found[k][0], found[k][2]
+            first, _, left, _, lower = found[k]
             del found[k:]
-        found.append((first, end, left, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = lower
+        found.append((first, end, left, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass

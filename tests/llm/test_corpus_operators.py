@@ -326,6 +326,28 @@ def test_segments_are_the_maximal_ones():
     assert found == [(0, 1, 4.0), (2, 3, 3.0), (4, 6, 3.0), (7, 8, 2.0)]
 
 
+def test_segments_equal_repeated_splitting_at_the_best_one():
+    def split(scores, at=0):
+        """The highest segment, then those on its left and right."""
+        sums = [(sum(scores[i:j]), i - j, -i) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        best, size, i = max(sums, default=(0, 0, 0))
+        if best <= 0:
+            return []
+        i, j = -i, -i - size
+        return [*split(scores[:i], at), (at + i, at + j, best), *split(scores[j:], at + j)]
+
+    pick = random.Random(6)
+    for _ in range(200):
+        scores = [pick.choice((-1, 1)) * (pick.randrange(1, 2**30) / 2**20) for _ in range(pick.randrange(1, 25))]
+        assert toxicity.segments(list(enumerate(scores))) == split(scores)
+
+
+def test_many_telling_words_take_linear_time():
+    begun = time.monotonic()
+    assert len(toxicity.segments([(40 * i, 2.0) for i in range(100_000)])) == 100_000
+    assert time.monotonic() - begun < 5
+
+
 def test_vocabulary_has_no_unknown_special_tokens():
     with open(packing.byte_bpe_vocabulary(), encoding="utf-8") as f:
         assert [t["content"] for t in json.load(f)["added_tokens"]] == ["<|endoftext|>"]
