@@ -5,7 +5,8 @@ access keys and long hexadecimal strings. Beyond them, a string that stands
 close to a sensitive word is measured against what surrounds it: zstandard,
 primed with the neighbouring text and a dictionary of common identifiers,
 shrinks names and repeated code to a few bytes but leaves a random key at its
-full length. Strings that do not shrink are reported as ``novel``.
+full length. Strings that do not shrink are reported as ``novel``, unless they read
+like names: slugs, paths, identifiers and UUIDs.
 """
 
 from __future__ import annotations
@@ -57,6 +58,17 @@ PIECE = 40
 #: Share of its own length that a string must still take when compressed.
 NOVEL_AT = 0.9
 
+#: Letters that read like a word: one case throughout or a capital first. In names they make up most of the string.
+WORDLIKE = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}(?![a-z])")
+NAMED_AT = 0.45
+
+#: No word has as many consonants in a row, and few names more groups of digits; random keys are full of both.
+CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]{5}", re.I)
+NUMBERS = 2
+
+#: Generated record numbers are no credentials, however random they are.
+UUID = re.compile(r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}", re.I)
+
 Span = tuple[str, int, int, float]
 
 
@@ -70,6 +82,13 @@ def novelty(candidate: str, surroundings: str, identifiers: bytes = IDENTIFIERS)
     return (sum(len(pack(piece)) for piece in pieces) - n * len(pack(b""))) / len(data)
 
 
+def is_name(candidate: str) -> bool:
+    """True for slugs, paths, identifiers and UUIDs: strings made of words, which short compressed pieces can't tell from keys."""
+    words = [w for w in WORDLIKE.findall(candidate) if 0.2 <= sum(c in "aeiouyAEIOUY" for c in w) / len(w) <= 0.7]
+    readable = len(re.findall(r"\d+", candidate)) <= NUMBERS and not any(map(CONSONANTS.search, words))
+    return readable and sum(map(len, words)) >= NAMED_AT * len(candidate) or UUID.fullmatch(candidate) is not None
+
+
 def find_spans(text: str | None) -> list[Span]:
     """(kind, start, end, novelty) of every finding in a text, by start and kind; novelty of known shapes is 1.0."""
     text = text or ""
@@ -81,7 +100,7 @@ def find_spans(text: str | None) -> list[Span]:
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if mixed and SENSITIVE.search(text, max(0, a - NEAR), a) and not any(x <= a and b <= y for x, y in known):
+        if mixed and SENSITIVE.search(text, max(0, a - NEAR), a) and not any(x <= a and b <= y for x, y in known) and not is_name(m[0]):
             share = novelty(m[0], text[max(0, a - AROUND):a] + text[b:b + AROUND])
             if share >= NOVEL_AT:
                 found.append(("novel", a, b, share))

@@ -178,6 +178,13 @@ def test_long_keys_after_compound_names(name, alphabet, size):
         assert ("novel", key) in [(kind, text[a:b]) for kind, a, b, _ in secrets.find_spans(text)]
 
 
+@pytest.mark.parametrize("name", [
+    "figure-12-comparison-of-methods", "customer_address_line_2_normalized", "/wiki/2014_FIFA_World_Cup_Final",
+    "123e4567-e89b-12d3-a456-426614174000", "AbstractUserTokenFactoryBean2Impl"])
+def test_names_near_sensitive_words_are_no_secrets(name):
+    assert secrets.find_spans(f"the private key and the auth token are described in {name} below") == []
+
+
 def test_words_that_only_contain_a_sensitive_one():
     for text in ("monkey", "MONKEY", "keyboard", "Keyboard", "author", "tokenizer", "secretary"):
         assert not secrets.SENSITIVE.search(text)
