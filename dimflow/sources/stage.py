@@ -181,20 +181,21 @@ def daily_load_summary(spark, tables_dir):
     return _union(out)
 
 
-def approx_distinct_keys_per_batch(spark, tables_dir, rsd: float = 0.003):
-    """Estimated distinct business-key texts per entity and batch (HyperLogLog++).
+def approx_distinct_keys_per_batch(spark, tables_dir, lg_registers: int = 15):
+    """Estimated distinct business-key texts per entity and batch (HyperLogLog sketches).
 
-    ``rsd`` 0.003 gives 2^18 registers per batch (about 200 KB of aggregation
-    buffer): a 5% error is over ten standard deviations at any count, and
-    small counts are effectively exact. The sketch merges map-side, so a
-    batch of any size costs one pass and a tiny shuffle.
+    With 2^15 registers a 5% error is over eight standard deviations at any
+    count, and small counts are exact. A sketch is one binary value of at most
+    some 30 KB, so the plan stays small and a batch of any size costs one pass
+    and a tiny shuffle.
     """
     configure(spark)
     out = []
     for e in ENTITIES.values():
         stage = read_table(spark, tables_dir, e.stage_table)
+        key = F.concat(F.lit("k"), e.first_stage_column)  # a sketch leaves out empty text
         out.append(stage.groupBy(F.col(BATCH).alias("batch_ts"))
-                        .agg(F.approx_count_distinct(e.first_stage_column, rsd).cast("double").alias("approx_keys"))
+                        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_registers)).cast("double").alias("approx_keys"))
                         .select(F.lit(e.name).alias("entity"), "batch_ts", "approx_keys"))
     return _union(out)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimflow.plans import derived, governance, reports
 from dimflow.sources import stage as stage_queries
+from helpers import stage_frame
 
 
 def _bfs(edges, start):
@@ -73,6 +74,23 @@ def test_approx_distinct_within_five_percent(spark, data_root):
             assert abs(est[(e.name, r["_copy_data_ts"])] - r["n"]) <= 0.05 * r["n"]
 
 
+def test_distinct_key_estimates_need_a_small_plan_and_count_empty_text(spark, tmp_path):
+    from dimflow.entities import ENTITIES
+    for e in ENTITIES.values():
+        keys = ["", "", "a", "A", "a ", None] if e.name == "menu" else [None]
+        rows = [("2024-01-01 00:00:00", "f.csv", [{e.first_stage_column: k} for k in keys])]
+        stage_frame(spark, e, rows).write.parquet(f"{tmp_path}/{e.stage_table}.parquet")
+    est = stage_queries.approx_distinct_keys_per_batch(spark, str(tmp_path))
+    assert {r["entity"]: r["approx_keys"] for r in est.collect()} == {name: 4.0 if name == "menu" else 0.0 for name in ENTITIES}
+    plan = est._jdf.queryExecution().sparkPlan()
+    nodes, widest = [plan], 0
+    while nodes:
+        node = nodes.pop()
+        widest = max(widest, node.output().size())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert widest < 100
+
+
 def test_heavy_hitters_are_exact(spark, small):
     st = pq.read_table(f"{small}/stage_delivery.parquet").to_pandas()
     total = len(st)
