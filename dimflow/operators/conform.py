@@ -22,10 +22,11 @@ from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
 RAW = "_raw"
 
 
-def conform(stage: DataFrame, entity: Entity, typed_already: Sequence[str] = ()) -> DataFrame:
+def conform(stage: DataFrame, entity: Entity, typed_already: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
     """Typed clean columns, the audit columns and the staged text.
 
     ``typed_already``: clean columns that ``stage`` holds beside the staged text, taken as they are.
+    ``also``: further columns of ``stage`` to keep.
     """
     cols = []
     for f in entity.fields:
@@ -34,10 +35,10 @@ def conform(stage: DataFrame, entity: Entity, typed_already: Sequence[str] = ())
         elif f.stage is not None:
             cols.append(f.parse(F.col(f.stage)).cast(f.dtype).alias(f.name))
     raw = F.struct(*[F.col(s) for s in entity.stage_columns]).alias(RAW)
-    typed = stage.select(*cols, *[F.col(a) for a in AUDIT_COLUMNS], raw)
+    typed = stage.select(*cols, *[F.col(a) for a in AUDIT_COLUMNS], raw, *also)
     if entity.enrich is not None:
         typed = entity.enrich(typed)
-    return typed.select(*entity.business_columns, *AUDIT_COLUMNS, RAW)
+    return typed.select(*entity.business_columns, *AUDIT_COLUMNS, RAW, *also)
 
 
 def cast_failures(entity: Entity) -> list[tuple[str, Column]]:

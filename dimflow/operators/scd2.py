@@ -26,22 +26,60 @@ from dimflow.operators.upsert import ACTION, BATCH_TS, IS_UPDATE
 from dimflow.spec import Entity
 
 
+#: What becomes of the change rows of a first run, see :func:`outcomes`.
+LATEST, PLACE, UNTIL = OUTCOMES = ("_latest", "_place", "_until")
+
+
 def _any_differs(cols: list[str], prev: str) -> Column:
     return reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"{prev}.{c}")) for c in cols])
 
 
-def opened_versions(entity: Entity, changes: DataFrame) -> DataFrame:
-    """Versions opened by the change rows: key, its slice, tracked columns,
-    ``_start``, and the batch's base where the changes carry it."""
+def _marked(entity: Entity, changes: DataFrame) -> DataFrame:
+    """The change rows with ``_opens``: whether they open a version."""
     keys, tracked = list(entity.keys), list(entity.dimension.tracked)
-    base = [c for c in changes.columns if c == BASE]
     w = Window.partitionBy(SLICE, *keys).orderBy(F.col(BATCH_TS), F.col(ACTION))
     prev = F.lag(F.struct(F.col(ACTION).alias("a"), F.col(BATCH_TS).alias("b"),
                           *[F.col(c) for c in tracked])).over(w)
-    marked = changes.select(*keys, SLICE, *base, *tracked, ACTION, IS_UPDATE, BATCH_TS, prev.alias("_p"))
     paired_delete = (F.col("_p").isNotNull() & (F.col("_p.a") == "DELETE") & (F.col("_p.b") == F.col(BATCH_TS)))
     opens = (F.col(ACTION) == "INSERT") & (~F.col(IS_UPDATE) | ~paired_delete | _any_differs(tracked, "_p"))
-    return marked.filter(opens).select(*keys, SLICE, *base, *tracked, F.col(BATCH_TS).alias("_start"))
+    return changes.withColumn("_p", prev).withColumn("_opens", opens).drop("_p")
+
+
+def opened_versions(entity: Entity, changes: DataFrame) -> DataFrame:
+    """Versions opened by the change rows: key, its slice, tracked columns,
+    ``_start``, and the batch's base where the changes carry it."""
+    keys, tracked = list(entity.keys), list(entity.dimension.tracked)
+    base = [c for c in changes.columns if c == BASE]
+    marked = _marked(entity, changes.select(*keys, SLICE, *base, *tracked, ACTION, IS_UPDATE, BATCH_TS))
+    return marked.filter("_opens").select(*keys, SLICE, *base, *tracked, F.col(BATCH_TS).alias("_start"))
+
+
+def outcomes(entity: Entity, changes: DataFrame) -> DataFrame:
+    """The change rows of a first run, with what becomes of them.
+
+    ``_latest`` marks the image that each key is left with. A row that opens a
+    version has the version's place among those of its slice and batch, and
+    the start of the key's next version. The rows lie together by key when they
+    leave the fold, so finding this out here spares dealing them again for
+    the clean table and for the dimension.
+    """
+    keys = list(entity.keys)
+    last = F.lead(F.lit(1)).over(Window.partitionBy(SLICE, *keys).orderBy(BATCH_TS, ACTION)).isNull()
+    changes = changes.withColumn(LATEST, last)
+    if entity.dimension is None:
+        return changes
+    following = F.lead(BATCH_TS).over(Window.partitionBy(SLICE, *keys, "_opens").orderBy(BATCH_TS))
+    place = F.row_number().over(Window.partitionBy(SLICE, BATCH_TS, "_opens").orderBy(*keys))
+    return (_marked(entity, changes).withColumn(UNTIL, F.when(F.col("_opens"), following))
+                                    .withColumn(PLACE, F.when(F.col("_opens"), place)).drop("_opens"))
+
+
+def first_versions(entity: Entity, changes: DataFrame) -> DataFrame:
+    """The dimension after a first run, from change rows with their ``outcomes``, and the slice of each key."""
+    dim = entity.dimension
+    opened = changes.where(F.col(PLACE).isNotNull()).select(
+        *entity.keys, SLICE, BASE, PLACE, *dim.tracked, F.col(BATCH_TS).alias("_start"), F.col(UNTIL).cast(dim.validity_type).alias("_end"))
+    return _typed(entity, opened).withColumnRenamed("_end", dim.end).withColumn(dim.current, F.col(dim.end).isNull())
 
 
 def _typed(entity: Entity, versions: DataFrame) -> DataFrame:
@@ -51,7 +89,7 @@ def _typed(entity: Entity, versions: DataFrame) -> DataFrame:
     out = []
     if BASE in versions.columns:
         place = F.row_number().over(Window.partitionBy(SLICE, "_start").orderBy(*entity.keys))
-        out.append(number(place).alias(dim.hash_key))
+        out.append(number(F.col(PLACE) if PLACE in versions.columns else place).alias(dim.hash_key))
     for c in dim.columns:
         out.append(F.col(c).cast(dim.casts[c]).alias(c) if c in dim.casts else F.col(c))
     return versions.select(*out, F.col("_start").cast(dim.validity_type).alias(dim.start), SLICE,

@@ -6,9 +6,8 @@ load order. Every rule of the clean tables (overwrite, keep-first columns,
 the guarded overwrite of locations) only looks at the key's own earlier
 state, so the fold runs as window functions partitioned by key:
 
-1. ``winning_rows``: one row per (key, batch). A ``max`` over an ordering
-   struct is a partial-then-final aggregate, so repeated lines and hot keys
-   are combined map-side before the shuffle.
+1. ``winning_rows``: one row per (key, batch), found after the staged text
+   is dealt by slices of the key. This is the only shuffle of a load.
 2. ``apply_batches``: one window pass per key over its batches (at most one
    row per load run per key) yields the clean state after each batch, the
    change events, and the final snapshot.
@@ -48,19 +47,21 @@ def winning_rows(applied: DataFrame, entity: Entity) -> DataFrame:
     column order (exact repeats are the same row).
 
     Only the staged text is shuffled; the winner's other columns are cast from
-    it afterwards."""
+    it afterwards. The rows come dealt by the slice of their key, as
+    ``apply_batches`` needs them."""
     keys = list(entity.keys)
-    best = F.max(F.struct(
+    staged = F.struct(
         F.col(entity.modified).alias("o1"),
         F.col("_stg_file_load_ts").alias("o2"),
         F.col("_stg_file_name").alias("o3"),
         F.col(RAW).alias("o4"),
         F.col("_stg_file_md5").alias("o5"),
-    ))
-    won = applied.groupBy(*keys, BATCH).agg(best.alias("_w"))
-    staged = won.select(*keys, BATCH, F.col("_w.o2").alias("_stg_file_load_ts"), F.col("_w.o3").alias("_stg_file_name"),
+    )
+    dealt = applied.select(key_slice(keys), *keys, BATCH, staged.alias("_w")).repartition(SLICE)
+    won = dealt.groupBy(SLICE, *keys, BATCH).agg(F.max("_w").alias("_w"))
+    rows = won.select(SLICE, *keys, BATCH, F.col("_w.o2").alias("_stg_file_load_ts"), F.col("_w.o3").alias("_stg_file_name"),
                         F.col("_w.o5").alias("_stg_file_md5"), "_w.o4.*")
-    return conform(staged, entity, typed_already=keys).select(*entity.business_columns, *AUDIT_COLUMNS)
+    return conform(rows, entity, typed_already=keys, also=[SLICE]).select(*entity.business_columns, *AUDIT_COLUMNS, SLICE)
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -111,11 +112,10 @@ def apply_batches(entity: Entity, winners: DataFrame, bases: DataFrame, prior: D
     clean_cols = [*entity.business_columns, *AUDIT_COLUMNS]
 
     seq = winners.join(F.broadcast(bases), BATCH).select(
-        *clean_cols, BASE, F.lit(None).cast("bigint").alias(sk), F.lit(False).alias(SEED), F.col(BATCH).alias(STEP))
+        *clean_cols, SLICE, BASE, F.lit(None).cast("bigint").alias(sk), F.lit(False).alias(SEED), F.col(BATCH).alias(STEP))
     if prior is not None:
-        seq = seq.unionByName(prior.select(*clean_cols, F.lit(None).cast("bigint").alias(BASE), sk, F.lit(True).alias(SEED),
-                                           F.lit(None).cast("timestamp_ntz").alias(STEP)))
-    seq = seq.withColumn(SLICE, key_slice(keys)).repartition(SLICE)
+        seq = seq.unionByName(prior.select(*clean_cols, key_slice(keys), F.lit(None).cast("bigint").alias(BASE), sk, F.lit(True).alias(SEED),
+                                           F.lit(None).cast("timestamp_ntz").alias(STEP))).repartition(SLICE)
 
     w = Window.partitionBy(SLICE, *keys).orderBy(F.col(SEED).desc(), F.col(STEP))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,9 +5,9 @@ table. Every public function here takes ``(spark, tables_dir)`` and returns
 a lazy DataFrame; ``tables_dir`` holds one ``<table>.parquet`` per table.
 
 Plan shape per entity (see ``explain``): one Parquet scan with the rejected
-batches pushed down as a filter, a partial/final aggregate on (key, batch)
-to pick each batch's winning row, and one exchange of these rows by key
-slice, on which the fold, the numbering of keys and the versions all run.
+batches pushed down as a filter, and one exchange by key slice, on which the
+choice of each batch's winning row, the fold, the numbering of keys and the
+versions all run.
 """
 
 from __future__ import annotations

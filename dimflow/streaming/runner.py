@@ -17,7 +17,7 @@ from dimflow.operators.apply import apply_changes
 from dimflow.operators.conform import batch_status, conform
 from dimflow.operators.governance import tag
 from dimflow.operators.keys import BASE, SLICE, batch_bases, key_slice
-from dimflow.operators.scd2 import dimension_columns, dimension_from_changes
+from dimflow.operators.scd2 import LATEST, OUTCOMES, dimension_columns, dimension_from_changes, first_versions, outcomes
 from dimflow.operators.upsert import apply_batches, winning_rows
 from dimflow.session import local_rows
 from dimflow.spec import BATCH, Entity
@@ -32,19 +32,22 @@ class LoadStopped(RuntimeError):
 
 def store_changes(wh: Warehouse, entity: Entity, b, feed: DataFrame) -> DataFrame:
     """Write change rows with what versions are numbered from; returns them read back."""
-    return wh.write("changes", entity.name, b, tag(feed.select(*entity.clean_columns, *CHANGE_COLUMNS, SLICE, BASE), entity.tags))
+    more = [c for c in feed.columns if c in OUTCOMES]
+    return wh.write("changes", entity.name, b, tag(feed.select(*entity.clean_columns, *CHANGE_COLUMNS, SLICE, BASE, *more), entity.tags))
 
 
-def store_clean(wh: Warehouse, entity: Entity, rows: DataFrame) -> None:
+def store_clean(wh: Warehouse, entity: Entity, rows: DataFrame, gather: bool = True) -> None:
     """Replace the parts of the clean table that ``rows`` belong to."""
-    wh.replace_parts("clean", entity.name, tag(rows.select(*entity.clean_columns, wh.part(key_slice(entity.keys))), entity.tags))
+    put = wh.replace_parts if gather else wh.fill_parts
+    put("clean", entity.name, tag(rows.select(*entity.clean_columns, wh.part(key_slice(entity.keys))), entity.tags))
 
 
-def store_versions(wh: Warehouse, entity: Entity, b, versions: DataFrame) -> None:
+def store_versions(wh: Warehouse, entity: Entity, b, versions: DataFrame, gather: bool = True) -> None:
     """Replace the current versions in the parts concerned, and add those that the run up to ``b`` closed."""
     dim = entity.dimension
     part = F.when(F.col(dim.current), wh.part(key_slice(entity.keys))).otherwise(F.lit(f"b{token(b)}"))
-    wh.replace_parts("dim", entity.name, tag(versions.select(*dimension_columns(entity), part.alias(PART)), entity.tags))
+    put = wh.replace_parts if gather else wh.fill_parts
+    put("dim", entity.name, tag(versions.select(*dimension_columns(entity), part.alias(PART)), entity.tags))
 
 
 def resume(wh: Warehouse, entity: Entity) -> None:
@@ -111,14 +114,17 @@ def run_load(spark: SparkSession, entity: Entity, stage: DataFrame, root: str, u
         rows = earlier + sum(r.rows for r in runs if r.batch_ts <= end)
         winners = winning_rows(typed.filter(F.col(BATCH).isin([r.batch_ts for r in chunk])), entity)
         before = wh.read("clean", name, parts)
-        feed = store_changes(wh, entity, end, apply_batches(entity, winners, bases, before).changes)
+        first = before is None  # its change rows tell all that the other layers need, without another shuffle
+        changes = apply_batches(entity, winners, bases, before).changes
+        feed = store_changes(wh, entity, end, outcomes(entity, changes) if first else changes)
         wh.commit("changes", name, end, rows, parts)
-        store_clean(wh, entity, apply_changes(entity, before, feed))
+        store_clean(wh, entity, feed.where(LATEST) if first else apply_changes(entity, before, feed), gather=not first)
         wh.commit("clean", name, end, rows)
         if stop_before_dimension and i + step >= len(applied):
             raise LoadStopped(f"{name}: stopped after the clean write of {end}")
         if entity.dimension is not None:
-            store_versions(wh, entity, end, dimension_from_changes(entity, feed, wh.read("dim", name, parts)))
+            versions = first_versions(entity, feed) if first else dimension_from_changes(entity, feed, wh.read("dim", name, parts))
+            store_versions(wh, entity, end, versions, gather=not first)
             wh.commit("dim", name, end)
     return wh
 

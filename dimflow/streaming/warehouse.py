@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.keys import BASE, SLICE, SLICES
+from dimflow.operators.scd2 import OUTCOMES
 from dimflow.session import local_rows
 
 PART = "part"
@@ -122,7 +123,11 @@ class Warehouse:
 
     def replace_parts(self, layer: str, entity: str, df: DataFrame) -> None:
         """Replace the parts of ``layer`` that ``df`` has rows of; all others stay untouched."""
-        (df.hint("rebalance", F.col(PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self.fill_parts(layer, entity, df.hint("rebalance", F.col(PART)))
+
+    def fill_parts(self, layer: str, entity: str, df: DataFrame) -> None:
+        """The same without a shuffle that gathers the rows of a part; every task adds a file to each part."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PART).parquet(self.folder(layer, entity)))
 
     def read(self, layer: str, entity: str, parts: Sequence[str] | None = None) -> DataFrame | None:
@@ -150,4 +155,4 @@ class Warehouse:
         if not bs:
             return None
         feed = self.spark.read.parquet(*[f"{self.folder('changes', entity)}/b={token(b)}" for b in bs])
-        return feed if numbered else feed.drop(SLICE, BASE)
+        return feed.drop(*OUTCOMES, *(() if numbered else (SLICE, BASE)))

@@ -168,3 +168,17 @@ def test_a_late_row_recomputes_its_own_keys(spark, tmp_path, monkeypatch):
     assert _same(wh.read_changes("customer"), expected.changes, {"customer_sk"})
     keys = [r.customer_hk for r in wh.read("dim", "customer").collect()]
     assert len(set(keys)) == len(keys)
+
+
+def test_staged_rows_are_dealt_once_for_all_layers(spark, small, tmp_path):
+    """A load shuffles the staged text, and nothing after it: the fold, the versions and the check of the feed use that distribution."""
+    load = EntityLoad.read(spark, small, CUSTOMER)
+    for layer in (load.clean, load.changes, load.dimension):
+        plan = layer._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    wh = run_load(spark, CUSTOMER, load.stage, str(tmp_path))
+    feed = wh.spark.read.parquet(wh.folder("changes", "customer"))
+    assert feed.where("_latest").count() == load.clean.count()
+    assert feed.where("_place is not null").count() == load.dimension.count()
+    assert _same(wh.read("clean", "customer"), load.clean, set())
+    assert _same(wh.read("dim", "customer"), load.dimension, set())
