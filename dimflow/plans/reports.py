@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dimflow.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
 from dimflow.operators.conform import RAW, cast_failures, rule_violations
-from dimflow.operators.keys import key_column
+from dimflow.operators.keys import SLICE, key_column
 from dimflow.operators.scd2 import literal_location_merge
 from dimflow.operators.upsert import ACTION, BATCH_TS, PREV, SEED, STATE, STEP, WON
 from dimflow.plans.loads import EntityLoad, _load, load_all
@@ -227,25 +227,20 @@ def change_feed_replay_check(spark, tables_dir):
         load = loads[e.name]
         keys = list(e.keys)
         cols = [*e.business_columns, *AUDIT_COLUMNS]
-        st = (load.upsert.core.filter(~F.col(SEED))
-                  .select(*keys, F.col(STEP).alias(BATCH_TS),
-                          F.struct(*[F.col(f"{PREV}.{c}").alias(c) for c in cols]).alias("_before"),
-                          F.col(PREV).isNull().alias("_no_before"),
-                          F.struct(*[F.col(f"{STATE}.{c}").alias(c) for c in cols]).alias("_after")))
-        ch = load.upsert.feed
-        img = F.struct(*[F.col(c) for c in cols])
-        feed = ch.groupBy(*keys, BATCH_TS).agg(
-            F.max_by(img, F.col(ACTION) == "DELETE").alias("_del"),
-            F.max(F.when(F.col(ACTION) == "DELETE", 1)).alias("_has_del"),
-            F.max_by(img, F.col(ACTION) == "INSERT").alias("_ins"),
-            F.max(F.when(F.col(ACTION) == "INSERT", 1)).alias("_has_ins"))
-        j = st.join(feed, [*keys, BATCH_TS], "full_outer")
-        before = F.when(~F.col("_no_before"), F.col("_before"))
-        removed = F.col("_has_del").isNotNull() & F.col("_del").eqNullSafe(before)
-        rebuilt = F.when(F.col("_has_ins").isNotNull(), F.col("_ins")).when(removed, F.lit(None)).otherwise(before)
-        stray_delete = F.col("_has_del").isNotNull() & ~removed
+        states, feed, img = load.upsert.core.filter(~F.col(SEED)), load.upsert.feed, F.struct(*cols)
+        # Snapshots and change rows lie by the slices of their keys already, so they meet without another shuffle.
+        rows = {name: F.when(F.col(row).isNotNull(), F.struct(*[F.col(f"{row}.{c}").alias(c) for c in cols])).alias(name)
+                for name, row in (("_before", PREV), ("_after", STATE))}
+        images = {name: F.when(F.col(ACTION) == action, img).alias(name) for name, action in (("_del", "DELETE"), ("_ins", "INSERT"))}
+        met = (states.select(SLICE, *keys, F.col(STEP).alias(BATCH_TS), *rows.values())
+                     .unionByName(feed.select(SLICE, *keys, BATCH_TS, *images.values()), allowMissingColumns=True)
+                     .groupBy(SLICE, *keys, BATCH_TS).agg(*[F.max(name).alias(name) for name in (*rows, *images)]))
+        before = F.col("_before")
+        removed = F.col("_del").isNotNull() & F.col("_del").eqNullSafe(before)
+        rebuilt = F.when(F.col("_ins").isNotNull(), F.col("_ins")).when(removed, F.lit(None)).otherwise(before)
+        stray_delete = F.col("_del").isNotNull() & ~removed
         bad = stray_delete | ~rebuilt.eqNullSafe(F.col("_after"))
-        counts = j.groupBy(BATCH_TS).agg(F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("mismatched_keys"))
+        counts = met.groupBy(BATCH_TS).agg(F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("mismatched_keys"))
         out.append(_applied_batches(load).join(counts.withColumnRenamed(BATCH_TS, "batch_ts"), "batch_ts", "left")
                    .select(F.lit(e.name).alias("entity"), "batch_ts",
                            F.coalesce("mismatched_keys", F.lit(0)).cast("bigint").alias("mismatched_keys")))

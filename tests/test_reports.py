@@ -57,6 +57,12 @@ def test_change_feed_replays_and_dimensions_are_sound(spark, small):
     assert bad.count() == 0
 
 
+def test_replay_check_joins_no_snapshots(spark, small):
+    """Snapshots and change rows meet where they lie, without a join that would shuffle both."""
+    plan = reports.change_feed_replay_check(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
+
+
 def test_merge_counts_law(spark, small):
     rows = reports.merge_change_counts(spark, small).collect()
     assert rows and all(r["change_rows"] == r["inserted"] + 2 * r["updated"] for r in rows)
