@@ -279,22 +279,24 @@ def orphan_references(spark, tables_dir):
 
 def scd2_integrity_report(spark, tables_dir):
     """Keys whose version history breaks the dimension rules, per dimension."""
-    out = []
-    dims = [("literal_location", LOCATION, literal_location_merge(_load(spark, tables_dir, LOCATION).upsert.changes))]
+    out, loads = [], load_all(spark, tables_dir, WITH_DIMENSION)
+    dims = [("literal_location", LOCATION, literal_location_merge(loads[LOCATION.name].upsert.changes))]
     for e in WITH_DIMENSION:
-        dims.append((e.dimension.table, e, _load(spark, tables_dir, e).versions))
+        dims.append((e.dimension.table, e, loads[e.name].versions))
     far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
     for name, e, dim in dims:
         d = e.dimension
         key = e.keys[0]
         tracked_dim = [F.col(c) for c in d.tracked]
-        clean = _load(spark, tables_dir, e).clean.select(
+        clean = loads[e.name].clean.select(
             F.col(key).cast("string").alias("key_value"),
             F.struct(*[(F.col(c).cast(d.casts[c]) if c in d.casts else F.col(c)).alias(c) for c in d.tracked]).alias("_clean_t"))
         v = dim.select(F.col(key).cast("string").alias("key_value"), F.col(d.start).cast("timestamp_ntz").alias("_s"),
                        F.col(d.end).cast("timestamp_ntz").alias("_e"), F.col(d.current).alias("_c"),
                        F.struct(*tracked_dim).alias("_t"))
-        v = stored(v, "versions")
+        # Written by one job, in which versions and clean rows share the shuffle of the staged text.
+        both = stored(v.unionByName(clean, allowMissingColumns=True), "versions")
+        v, clean = both.where("_c is not null").select(*v.columns), both.where("_clean_t is not null").select(*clean.columns)
         w = Window.partitionBy("key_value").orderBy("_s", "_e")
         whole = Window.partitionBy("key_value")
         seq = v.select("*", F.max(F.coalesce(F.col("_e"), far)).over(

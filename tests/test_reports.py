@@ -63,6 +63,14 @@ def test_replay_check_joins_no_snapshots(spark, small):
     assert "FullOuter" not in plan
 
 
+def test_integrity_report_stores_versions_with_clean_rows(spark, small, monkeypatch):
+    """One job per dimension computes both, so they share the shuffle of the staged text."""
+    written = []
+    monkeypatch.setattr(reports, "stored", lambda df, purpose: written.append(df.columns) or df)
+    reports.scd2_integrity_report(spark, small)
+    assert len(written) == 7 and all({"_t", "_clean_t"} <= set(columns) for columns in written)
+
+
 def test_merge_counts_law(spark, small):
     rows = reports.merge_change_counts(spark, small).collect()
     assert rows and all(r["change_rows"] == r["inserted"] + 2 * r["updated"] for r in rows)
