@@ -11,7 +11,7 @@ from dimflow.entities import DELIVERY
 from dimflow.operators.changes import ChangeConsumer
 from dimflow.operators.upsert import ACTION, BATCH_TS
 from dimflow.plans.loads import DELIVERY_LOAD_SQL, _load
-from dimflow.session import work_dir
+from dimflow.session import stored, work_dir
 from dimflow.streaming.runner import run_load
 
 GROUP = ("delivery_agent_id_fk", "work_date")
@@ -34,6 +34,12 @@ def adjusted_totals(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
     return both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("deliveries", *STATUSES)]).where("deliveries > 0")
 
 
+def by_batch(changes: DataFrame) -> DataFrame:
+    """What the totals need of the change rows, stored in order of their batch, so that an update opens only its own rows."""
+    needed = changes.select("delivery_agent_id_fk", "created_date", "delivery_status", ACTION, BATCH_TS)
+    return stored(needed.sortWithinPartitions(BATCH_TS), "delivery-changes")
+
+
 class DeliveryTotals:
     """Stored totals that follow the change feed. A new version of them is
     written beside the old one and takes its place with the consumer's move."""
@@ -70,7 +76,8 @@ def delivery_totals_from_changes(spark, tables_dir, fail_at: int | None = None):
     """
     load = _load(spark, tables_dir, DELIVERY)
     root = work_dir(spark, "delivery-totals")
-    feed = run_load(spark, DELIVERY, load.stage, root).read_changes("delivery")
+    published = run_load(spark, DELIVERY, load.stage, root).read_changes("delivery")
+    feed = by_batch(published) if published is not None else None
     totals = DeliveryTotals(spark, root)
     batches = [r.batch_ts for r in sorted(load.runs, key=lambda r: r.batch_ts) if not r.rejected]
     fail_at = len(batches) // 2 if fail_at is None else fail_at

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from dimflow.entities import DELIVERY
-from dimflow.plans.totals import DeliveryTotals
+from dimflow.plans.totals import DeliveryTotals, by_batch
 from dimflow.plans.loads import EntityLoad
 from dimflow.session import work_dir
 from helpers import stage_frame
@@ -38,3 +38,14 @@ def test_totals_follow_changes_through_a_failure(spark, fail_at):
     got = Counter({(r.delivery_agent_id_fk, r.work_date, c): r[c] for r in totals.read().collect()
                    for c in ("deliveries", "delivered", "cancelled", "returned") if r[c]})
     assert got == Counter({k: n for k, n in expected.items() if k[2] in ("deliveries", "delivered", "cancelled", "returned")})
+
+
+def test_change_rows_are_stored_in_order_of_their_batch(spark):
+    stage = stage_frame(spark, DELIVERY, [
+        (f"2024-01-0{day} 02:00:00", f"{day}.csv", [report(str(i), "1", f"Step {day}") for i in range(20)]) for day in (1, 2, 3)])
+    changes = EntityLoad(spark, DELIVERY, stage).changes
+    files = {}
+    for r in by_batch(changes).select("_batch_ts", "_metadata.file_path", "_metadata.row_index").orderBy("row_index").collect():
+        files.setdefault(r.file_path, []).append(r._batch_ts)
+    assert sum(map(len, files.values())) == changes.count() == 100
+    assert all(batches == sorted(batches) for batches in files.values())
