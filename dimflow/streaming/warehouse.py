@@ -146,13 +146,14 @@ class Warehouse:
             return None
         return (df if parts is None else df.where(F.col(PART).isin(list(parts)))).drop(PART)
 
-    def read_changes(self, entity: str, after=None, upto=None, numbered: bool = False) -> DataFrame | None:
+    def read_changes(self, entity: str, after=None, upto=None, numbered: bool = False, noted: bool = False) -> DataFrame | None:
         """Change rows of the committed runs with batch in (after, upto].
 
         ``numbered``: with each row's key slice and the base of its batch.
+        ``noted``: also with their outcomes, where a first run noted them and no other run followed.
         """
         bs = [m.b for m in self.committed(entity, "changes") if (after is None or m.b > after) and (upto is None or m.b <= upto)]
         if not bs:
             return None
         feed = self.spark.read.parquet(*[f"{self.folder('changes', entity)}/b={token(b)}" for b in bs])
-        return feed.drop(*OUTCOMES, *(() if numbered else (SLICE, BASE)))
+        return feed.drop(*(() if noted and len(bs) == 1 else OUTCOMES), *(() if numbered else (SLICE, BASE)))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.entities import CUSTOMER, MENU
@@ -9,6 +10,7 @@ from dimflow.plans import corrections
 from dimflow.plans.loads import EntityLoad
 from dimflow.session import read_table, work_dir
 from dimflow.spec import BATCH
+from dimflow.streaming import replay
 from dimflow.streaming.runner import run_load
 
 
@@ -109,6 +111,32 @@ def test_erased_keys_leave_every_layer(spark, small):
     assert _rows(wh.read("stage", "customer")) == _rows(stage.where(~F.col("customerid").isin(gone) | F.col("customerid").isNull()))
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_corrected_layers_are_stored_where_their_rows_lie(spark, monkeypatch, few):
+    """Whether the keys are few or many; surrogate and version keys of all other rows stay."""
+    from helpers import stage_frame
+
+    def person(key, name):
+        return {"customerid": key, "name": name}
+
+    stage = stage_frame(spark, CUSTOMER, [
+        ("2024-01-01 02:00:00", "a.csv", [person(str(i), "Asha") for i in range(30)]),
+        ("2024-01-02 02:00:00", "b.csv", [person(str(i), "Ravi") for i in range(0, 40, 2)])])
+    wh = run_load(spark, CUSTOMER, stage, work_dir(spark, "erasure-test"))
+    kept = F.col("customer_id").cast("int") % 3 > 0
+
+    def layers():
+        return [wh.read("clean", "customer"), wh.read("dim", "customer"), wh.read_changes("customer")]
+
+    before, gone = [_rows(t.where(kept)) for t in layers()], wh.read("clean", "customer").where(~kept).select("customer_id")
+    monkeypatch.setattr(replay, "FEW", few)
+    monkeypatch.setattr(wh, "replace_parts", None)  # gathers the rows of each part in another shuffle
+    corrections.erase_keys(wh, CUSTOMER, stage, gone)
+    assert [_rows(t) for t in layers()] == before
+    corrections.erase_keys(wh, CUSTOMER, wh.read("stage", "customer"), gone)
+    assert [_rows(t) for t in layers()] == before
+
+
 def test_menu_history_by_source_time(spark, small):
     load = EntityLoad.read(spark, small, MENU)
     won, tracked = defaultdict(dict), MENU.dimension.tracked
