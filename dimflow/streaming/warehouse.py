@@ -36,6 +36,10 @@ from dimflow.operators.scd2 import OUTCOMES
 from dimflow.session import local_rows
 
 PART = "part"
+
+#: Every correction writes whole layers, so they are packed more tightly than by default.
+CODEC = "zstd"
+
 MARKER = "layer string, epoch int, b timestamp_ntz, rows bigint, parts array<string>"
 
 
@@ -114,7 +118,7 @@ class Warehouse:
     def write(self, layer: str, entity: str, b, df: DataFrame) -> DataFrame:
         """Write ``df`` as the ``layer`` data of the run up to ``b`` and return it read back."""
         p = f"{self.folder(layer, entity)}/b={token(b)}"
-        df.write.mode("overwrite").parquet(p)
+        df.write.mode("overwrite").option("compression", CODEC).parquet(p)
         return self.spark.read.parquet(p)
 
     def part(self, key_slice: Column) -> Column:
@@ -127,7 +131,7 @@ class Warehouse:
 
     def fill_parts(self, layer: str, entity: str, df: DataFrame) -> None:
         """The same without a shuffle that gathers the rows of a part; every task adds a file to each part."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC)
            .partitionBy(PART).parquet(self.folder(layer, entity)))
 
     def read(self, layer: str, entity: str, parts: Sequence[str] | None = None) -> DataFrame | None:
