@@ -12,7 +12,7 @@ from dimflow.plans.incremental import committed_layer
 from dimflow.plans.loads import EntityLoad, _load
 from dimflow.session import work_dir
 from dimflow.spec import AUDIT_COLUMNS, BATCH, Entity
-from dimflow.streaming.replay import replace_keys
+from dimflow.streaming.replay import replace_keys, sought
 from dimflow.streaming.runner import run_load
 from dimflow.streaming.warehouse import Warehouse
 
@@ -79,17 +79,21 @@ def menu_file_backout(spark, tables_dir, since: str = BACK_OUT_FROM):
     return committed_layer(spark, wh, "dim", MENU, tables_dir)
 
 
-def inactive_customers(customers: EntityLoad, addresses: EntityLoad, deliveries: EntityLoad, since: str) -> tuple[DataFrame, DataFrame]:
-    """Customers known before ``since`` without a delivery from then on, with what each layer holds on them, and their addresses."""
+def inactive_customers(lines: DataFrame, customers: DataFrame, addresses: DataFrame, address_versions: DataFrame,
+                       deliveries: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
+    """Customers known before ``since`` without a delivery from then on, with what each layer holds on them, and their addresses.
+
+    ``lines`` are the staged customers, ``customers`` their versions; ``addresses`` and ``deliveries`` are clean tables.
+    """
     t = F.lit(since).cast("timestamp_ntz")
-    visits = deliveries.clean.groupBy(F.col("customer_address_id_fk").alias("address_id")).agg(F.max("delivery_date").alias("last"))
-    homes = addresses.clean.select("address_id", F.col("customer_id_fk").cast("string").alias("customer_id")).dropna()
-    versions = addresses.versions.groupBy("address_id").agg(F.count(F.lit(1)).alias("versions"))
+    visits = deliveries.groupBy(F.col("customer_address_id_fk").alias("address_id")).agg(F.max("delivery_date").alias("last"))
+    homes = addresses.select("address_id", F.col("customer_id_fk").cast("string").alias("customer_id")).dropna()
+    versions = address_versions.groupBy("address_id").agg(F.count(F.lit(1)).alias("versions"))
     by_owner = homes.join(visits, "address_id", "left").join(versions, "address_id", "left").groupBy("customer_id").agg(
         F.max("last").cast("timestamp_ntz").alias("last_delivery"), F.count(F.lit(1)).alias("addresses"),
         F.sum("versions").alias("address_versions"))
-    lines = customers.stage.groupBy(F.col("customerid").alias("customer_id")).agg(F.count(F.lit(1)).alias("customer_rows"))
-    known = customers.versions.groupBy("customer_id").agg(
+    lines = lines.groupBy(F.col("customerid").alias("customer_id")).agg(F.count(F.lit(1)).alias("customer_rows"))
+    known = customers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"), F.min("eff_start_date").cast("timestamp_ntz").alias("since"))
     record = (known.where(F.col("since") < t).join(by_owner, "customer_id", "left")
                    .where(F.col("last_delivery").isNull() | (F.col("last_delivery") < t)).join(lines, "customer_id")
@@ -105,21 +109,25 @@ def erase_keys(wh: Warehouse, entity: Entity, stage: DataFrame, gone: DataFrame)
     """
     (key,) = entity.keys
     parse = entity.field(key).parse
-    staged = stage.join(gone, parse(stage[entity.field(key).stage]) == gone[key], "left_anti")
+    gone = gone.distinct().persist()
+    staged = stage.join(sought(gone), parse(stage[entity.field(key).stage]) == gone[key], "left_anti")
     replace_keys(wh, entity, staged, gone)
+    gone.unpersist()
 
 
 def inactive_customer_erasure(spark, tables_dir, since: str = INACTIVE_SINCE):
     """Erase customers without recent deliveries, and their addresses, from every layer; returns the record of it."""
-    loads = [_load(spark, tables_dir, e) for e in (CUSTOMER, ADDRESS, DELIVERY)]
+    customers, addresses, deliveries = (_load(spark, tables_dir, e) for e in (CUSTOMER, ADDRESS, DELIVERY))
     root = work_dir(spark, "erasure")
-    record, homes = inactive_customers(*loads, since)
+    stored = [(load, run_load(spark, load.entity, load.stage, root)) for load in (customers, addresses)]
+    versions, address_versions = (committed_layer(spark, wh, "dim", load.entity, tables_dir) for load, wh in stored)
+    record, homes = inactive_customers(customers.stage, versions, committed_layer(spark, stored[1][1], "clean", ADDRESS, tables_dir),
+                                       address_versions, deliveries.clean, since)
     record.write.parquet(f"{root}/record")
     record = spark.read.parquet(f"{root}/record")
     gone = {"customer": record.select("customer_id"), "address": homes.join(record, "customer_id", "left_semi").select("address_id")}
-    for load in loads[:2]:
+    for load, wh in stored:
         e, (key,) = load.entity, load.entity.keys
-        wh = run_load(spark, e, load.stage, root)
         if wh.position(e.name, "stage") is not None:
             erase_keys(wh, e, load.stage, gone[e.name].withColumnRenamed(gone[e.name].columns[0], key))
     return record
