@@ -274,6 +274,22 @@ def mixed_runs(links: DataFrame) -> DataFrame:
                 .select("id", "at", F.xxhash64("run.seed").alias("seed")))
 
 
+def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted words of each text; rows of one text that follow each other share its word hashes."""
+    last, words = None, None
+    for batch in batches:
+        for text, wanted in zip(batch.column(0), batch.column(1)):
+            text, wanted = text.as_py(), wanted.as_py()
+            if words is None or text != last:  # the shares of a text come one after another
+                last, words = text, word_hashes(text).astype(np.uint32)
+            for at in range(0, len(wanted), 1000):
+                some = wanted[at:at + 1000]
+                yield pa.RecordBatch.from_pydict({
+                    "chain": pa.array([w["chain"] for w in some], pa.int64()), "side": pa.array([w["side"] for w in some], pa.int32()),
+                    "begin": pa.array([w["begin"] for w in some], pa.int32()),
+                    "words": pa.array([words[w["begin"]:w["end"]].tobytes() for w in some], pa.binary())})
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``PASSAGE`` words or more that a document shares with an earlier one.
 
@@ -316,17 +332,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     parts = part("id", "first", "end", 0).unionByName(part("source_id", "source_first", "source_end", 1))
 
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, wanted in zip(batch.column(0), batch.column(1)):
-                words, wanted = word_hashes(text.as_py()).astype(np.uint32), wanted.as_py()
-                for at in range(0, len(wanted), 1000):
-                    some = wanted[at:at + 1000]
-                    yield pa.RecordBatch.from_pydict({
-                        "chain": pa.array([w["chain"] for w in some], pa.int64()), "side": pa.array([w["side"] for w in some], pa.int32()),
-                        "begin": pa.array([w["begin"] for w in some], pa.int32()),
-                        "words": pa.array([words[w["begin"]:w["end"]].tobytes() for w in some], pa.binary())})
-
     cut = (texts.join(parts.groupBy("id", F.pmod(F.hash("part.chain"), F.lit(16)).alias("share"))
                            .agg(F.collect_list("part").alias("wanted")), "id").select("text", "wanted")
                 .mapInArrow(excerpts, "chain bigint, side int, begin int, words binary"))

@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,6 +260,17 @@ def test_passages_made_of_older_lines_are_found(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in got} == {(i + 3, i + 2, 70, 160) for i in range(0, 200, 4)}
 
 
+def test_a_text_is_hashed_once_for_all_its_excerpts(monkeypatch):
+    hashed, word_hashes = [], passages.word_hashes
+    monkeypatch.setattr(passages, "word_hashes", lambda text: hashed.append(text) or word_hashes(text))
+    texts, chains = ["one two three", "one two three", "four five", "", "one two three"], range(5)
+    wanted = [[{"chain": i, "side": 0, "begin": 1, "end": 3}] for i in chains]
+    batches = [pa.RecordBatch.from_pydict({"text": texts[a:b], "wanted": wanted[a:b]}) for a, b in ((0, 1), (1, 5))]
+    got = [r for batch in passages.excerpts(iter(batches)) for r in batch.to_pylist()]
+    assert hashed == ["one two three", "four five", "", "one two three"]
+    assert [(r["chain"], r["words"]) for r in got] == [(i, word_hashes(texts[i]).astype(np.uint32)[1:3].tobytes()) for i in chains]
+
+
 def test_first_holders_of_seeds_that_fill_several_ranges(spark):
     pick = random.Random(8)
     rows = [(pick.randrange(400), at, 7 if at % 3 == 0 else pick.randrange(900)) for at in range(3000)]
