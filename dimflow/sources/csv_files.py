@@ -13,6 +13,9 @@ one time of the load run. File identity comes from the ``binaryFile``
 source, joined to the CSV rows on ``_metadata.file_path`` (the same
 encoding on both sides). A ``binaryFile`` row holds a whole file, so larger
 files are read in blocks for their checksum.
+
+A quoted field may hold line breaks, so one task reads a whole file. Large files
+without such fields (see :func:`with_broken_lines`) can be split among tasks.
 """
 
 from __future__ import annotations
@@ -44,17 +47,38 @@ CSV_OPTIONS = {
 #: Files above this size are read in blocks for their checksum.
 WHOLE_FILE_BYTES, BLOCK_BYTES = 256 << 20, 8 << 20
 
+#: Plain files above this size are split among tasks where their records are single lines.
+SPLIT_BYTES = 32 << 20
+
+#: A line whose quotes all belong to fields that begin and end in it.
+WHOLE_FIELDS = r'^(?:[^"]*+(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,]))*+[^"]*+\z'
+
+#: Lines with more quotes are not matched, since Java's patterns recurse for each of them.
+MOST_QUOTES = 500
+
 
-def read_csv(spark: SparkSession, path: str | list[str], columns: list[str], prefix: str | None = None) -> DataFrame:
+def with_broken_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``_file_path`` of those files in which some line may not be a record of its own."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    whole = (F.when(line.contains("\r") | ~line.rlike(r"[^\x00-\x20]") | (quotes > MOST_QUOTES), False)
+             .when(quotes == 0, True).otherwise(line.rlike(WHOLE_FIELDS)))
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    return lines.where(~whole).select(F.col("_metadata.file_path").alias("_file_path")).distinct()
+
+
+def read_csv(spark: SparkSession, path: str | list[str], columns: list[str], prefix: str | None = None, by_line: bool = False) -> DataFrame:
     """All-text rows of the CSV files under ``path`` (a file, a folder or a list of files),
     field ``n`` named after ``columns[n]``.
 
     ``prefix`` keeps only files whose path relative to ``path`` starts with
     it, byte for byte: a folder when it ends in ``/``, one file when it is a
     full name, otherwise every name beginning with it.
+
+    ``by_line`` splits files among tasks; every line must be a record of its own.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS | {"multiLine": str(not by_line).lower()}).csv(path)
     if prefix is None:
         return rows
     return rows.filter(_relative(F.col("_metadata.file_path"), path, decode=True).startswith(prefix))

@@ -12,13 +12,15 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.governance import tag
-from dimflow.sources.csv_files import list_files, read_csv, with_audit
+from dimflow.sources import csv_files
+from dimflow.sources.csv_files import list_files, read_csv, with_audit, with_broken_lines
 
 LEDGER = "file_name string, length bigint, modified timestamp_ntz, md5 string, batch_ts timestamp_ntz, folder string"
 
@@ -57,11 +59,14 @@ class StageTable:
             return False
         folder = f"{batch_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         known = ledger.select("file_name", "md5", F.lit(only_new).alias("known")).distinct()
-        files = (list_files(self.spark, landing, True, paths).join(known, ["file_name", "md5"], "left")
+        files = (list_files(self.spark, landing, True, list(paths)).join(known, ["file_name", "md5"], "left")
                  .withColumn("folder", F.when(~F.coalesce("known", F.lit(False)), F.lit(folder))).persist())
         new = self._paths(files.where("folder is not null"))
         if new:
-            rows = with_audit(read_csv(self.spark, new, self.columns), files, batch_ts)
+            split = self._splittable(files, new)
+            groups = [(split, True), ([p for p in new if p not in split], False)]
+            rows = reduce(DataFrame.unionByName, [with_audit(read_csv(self.spark, paths, self.columns, by_line=by_line), files, batch_ts)
+                                                  for paths, by_line in groups if paths])
             tag(rows, self.tags).write.parquet(f"{self.path}/rows/{folder}")
         self._finish(folder, files.select("file_name", "length", "modified", "md5", F.lit(batch_ts).cast("timestamp_ntz").alias("batch_ts"), "folder"))
         files.unpersist()
@@ -71,7 +76,13 @@ class StageTable:
         """Make the run visible: its ledger entries are one file, which is there or isn't."""
         entries.coalesce(1).write.parquet(f"{self.path}/files/{folder}")
 
+    def _splittable(self, files: DataFrame, new: Mapping[str, int]) -> list[str]:
+        """Those of the ``new`` files that are large and that several tasks can read."""
+        large = [p for p, size in new.items() if size > csv_files.SPLIT_BYTES and not p.endswith(".gz")]
+        broken = self._paths(files.join(with_broken_lines(self.spark, large), "_file_path", "left_semi")) if large else {}
+        return [p for p in large if p not in broken]
+
     @staticmethod
-    def _paths(files: DataFrame) -> list[str]:
-        """Paths to read; Spark lists the files of a scan on the driver in any case. A path may hold letters that patterns use."""
-        return [re.sub(r"([\\*?{}\[\]])", r"\\\1", r.path) for r in files.select("path").collect()]
+    def _paths(files: DataFrame) -> dict[str, int]:
+        """Paths to read, with sizes; Spark lists the files of a scan on the driver in any case. A path may hold letters that patterns use."""
+        return {re.sub(r"([\\*?{}\[\]])", r"\\\1", r.path): r.length for r in files.select("path", "length").collect()}

@@ -125,3 +125,24 @@ def test_prefix_selects_folder_file_or_name_start(spark):
     assert ids("delta/x/day-01 a+b.csv") == ["1"]
     assert ids("delta/") == ["1", "2", "3"]
     assert ids("Delta/") == []
+
+
+@pytest.mark.parametrize("name, note, tasks", [("plain", '"a, ""b"""', 2), ("broken", '"a\nb"', 1), ("stray", 'a"b,"c\nd"', 1), ("return", '"a\rb"', 1)])
+def test_large_files_are_split_only_between_records(spark, monkeypatch, name, note, tasks):
+    root = work_dir(spark, "test-landing").replace("file:", "", 1)
+    columns = COLS + ["more"] if name == "stray" else COLS
+    _write(root, f"initial/x/{name} [1].csv", ",".join(columns) + "\n" + "".join(f'{i},"",{note}\n' for i in range(20000)))
+    path = f"{work_dir(spark, 'test-stage')}/t"
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        table = StageTable(spark, path, columns)
+        table.load(root, datetime(2024, 1, 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = table.read()
+    assert rows.select("id").distinct().count() == rows.count() == 20000
+    note = {"plain": 'a, "b"', "broken": "a\nb", "stray": 'a"b', "return": "a\rb"}[name]
+    assert [tuple(r) for r in rows.select("name", "note").distinct().collect()] == [("", note)]
+    written = rows.select("_metadata.file_path").distinct().count()
+    assert written >= tasks if tasks > 1 else written == 1
